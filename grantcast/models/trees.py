@@ -1,0 +1,150 @@
+"""Grow Gini trees on the rows of one cell, inside a task.
+
+Several trees grow together, a level at a time. Each row in play is one integer that packs its
+node, its rank in a feature, its weight and its outcome, so a plain sort lines up every node's
+rows for an exact search of all split points.
+"""
+
+from __future__ import annotations
+
+from itertools import pairwise
+
+import numpy as np
+
+from grantcast.operators.split_tree import SplitTree
+
+# Nodes are sorted in runs of 2^_NODE_BITS, which is faster than one long sort.
+_NODE_BITS = 5
+
+
+class TreeGrower:
+    """Ranks the rows of a cell once, for any number of trees."""
+
+    def __init__(self, points: np.ndarray, outcomes: np.ndarray):
+        distinct = [np.unique(column, return_inverse=True) for column in points.T]
+        self.outcomes = outcomes.astype(np.int64)
+        self.ranks = np.array([ranks for _, ranks in distinct])
+        self.values = np.concatenate([values for values, _ in distinct])
+        self.first_value = np.cumsum([0] + [len(values) for values, _ in distinct])
+
+    def grow(
+        self, weights: np.ndarray, mtry: int, min_n: float, random: np.random.Generator
+    ) -> tuple[SplitTree, np.ndarray]:
+        """Grow a tree per row of ``weights``. Returns them, roots first, and each node's grants.
+
+        A node takes the best split among ``mtry`` random features. It stays a leaf if it is pure,
+        weighs less than ``min_n`` or is constant in those features.
+        """
+        width, count = self.ranks.shape
+        root, row = np.nonzero(weights)
+        keys = _KeyLayout(int(self.ranks.max()), int(weights.max()), int(weights.sum(1).max()))
+        ranks = (self.ranks << keys.rank_shift).astype(keys.dtype).ravel()
+        payload = (weights[root, row] << 1 | self.outcomes[row]).astype(keys.dtype)
+        node, entries = np.arange(len(weights)), np.bincount(root)
+        trees, granted = SplitTree.leaves_only(2 * len(row)), np.zeros(2 * len(row))
+        trees.size[node], granted[node] = weights.sum(1), weights @ self.outcomes
+        used = len(node)
+
+        def may_split(nodes: np.ndarray) -> np.ndarray:
+            size, grants = trees.size[nodes], granted[nodes]
+            return (size >= min_n) & (grants > 0) & (grants < size)
+
+        growing = may_split(node)
+        stay = np.flatnonzero(growing.repeat(entries))
+        while len(stay):
+            node, entries = node[growing], entries[growing]
+            row, payload = row.take(stay, mode="wrap"), payload.take(stay, mode="wrap")
+            drawn = random.permuted(np.tile(np.arange(width), (len(node), 1)), axis=1).T[:mtry]
+            lined_up = ranks.take((drawn * count).repeat(entries, axis=1) + row, mode="wrap")
+            keys.sort_by_node(lined_up, payload, entries)
+            parent, slot, last, left_size, left_grants = _best_splits(
+                lined_up, keys, entries, trees.size[node], granted[node]
+            )
+
+            split, feature = node[parent], drawn[slot, parent]
+            left = used + 2 * np.arange(len(parent))
+            used += 2 * len(parent)
+            below, above = keys.rank(lined_up[slot, last]), keys.rank(lined_up[slot, last + 1])
+            trees.feature[split], trees.left[split] = feature, left
+            trees.threshold[split] = self._midpoint(feature, below, above)
+            trees.size[left], trees.size[left + 1] = left_size, trees.size[split] - left_size
+            granted[left], granted[left + 1] = left_grants, granted[split] - left_grants
+
+            # Rows move on only if their rank falls on the side of a child that may split again.
+            left_grows, right_grows = may_split(left), may_split(left + 1)
+            offset = np.zeros(len(node), dtype=np.int64)
+            left_end = np.zeros(len(node), dtype=keys.dtype)
+            right_start = ~left_end
+            offset[parent] = feature * count
+            left_end[parent[left_grows]] = above[left_grows] << keys.rank_shift
+            right_start[parent[right_grows]] = above[right_grows] << keys.rank_shift
+            rank = ranks.take(offset.repeat(entries) + row, mode="wrap")
+            sides = rank < left_end.repeat(entries), rank >= right_start.repeat(entries)
+            stay = np.concatenate([np.flatnonzero(side) for side in sides])
+            right_entries = np.cumsum(entries)[parent] - 1 - last
+            entries = np.concatenate([entries[parent] - right_entries, right_entries])
+            node = np.concatenate([left, left + 1])
+            growing = np.concatenate([left_grows, right_grows])
+        return trees.first_nodes(used), granted[:used]
+
+    def _midpoint(self, feature: np.ndarray, below: np.ndarray, above: np.ndarray) -> np.ndarray:
+        low, high = (self.values[self.first_value[feature] + rank] for rank in (below, above))
+        middle = low / 2 + high / 2
+        return np.where(middle < high, middle, low)
+
+
+class _KeyLayout:
+    """Where node, rank, weight and outcome lie in a sort key. 32 bits serve wherever they fit."""
+
+    def __init__(self, top_rank: int, top_weight: int, total_weight: int):
+        self.rank_shift = top_weight.bit_length() + 1
+        self.node_shift = self.rank_shift + top_rank.bit_length()
+        narrow = self.node_shift <= 29 and total_weight < 2**24
+        self.dtype, self.signed, self.real = (
+            (np.uint32, np.int32, np.float32) if narrow else (np.uint64, np.int64, np.float64)
+        )
+        self.nodes_per_run = 1 << min(_NODE_BITS, (32 if narrow else 64) - self.node_shift)
+        self.payload_mask = (1 << self.rank_shift) - 1
+
+    def rank(self, keys: np.ndarray) -> np.ndarray:
+        return (keys & ((1 << self.node_shift) - 1)).astype(np.int64) >> self.rank_shift
+
+    def sort_by_node(self, ranks: np.ndarray, payload: np.ndarray, entries: np.ndarray) -> None:
+        """Turn shifted ranks into keys, in place, and sort them within each node."""
+        in_run = np.arange(len(entries), dtype=self.dtype) % self.nodes_per_run
+        ranks |= payload | (in_run << self.node_shift).repeat(entries)
+        starts = (np.cumsum(entries) - entries)[:: self.nodes_per_run]
+        for start, stop in pairwise([*starts.tolist(), len(payload)]):
+            ranks[:, start:stop].sort()
+
+
+def _best_splits(
+    lined_up: np.ndarray, keys: _KeyLayout, entries: np.ndarray, size: np.ndarray, grants: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """The nodes that can split, with the best feature slot, last left entry and left totals."""
+    ends = np.cumsum(entries)
+    weight = ((lined_up & keys.payload_mask) >> 1).view(keys.signed)
+    grant = weight * (lined_up & 1).view(keys.signed)
+
+    def running(values: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        values[:, ends[:-1]] -= totals[:-1].astype(keys.signed)
+        return np.cumsum(values, axis=1, dtype=keys.signed).astype(keys.real)
+
+    left_size, left_grants = running(weight, size), running(grant, grants)
+    right_size = size.astype(keys.real).repeat(entries) - left_size
+    right_size[:, ends - 1] = np.inf
+    # Proportional to the fall in Gini impurity, and above 0 wherever a split is possible.
+    gain = left_grants - left_size * (grants / size).astype(keys.real).repeat(entries)
+    gain *= gain
+    gain += 1e-12
+    right_size *= left_size
+    gain /= right_size
+    gain[:, :-1] *= (lined_up[:, :-1] ^ lined_up[:, 1:]) > keys.payload_mask
+
+    by_entry = gain.max(axis=0)
+    best = np.maximum.reduceat(by_entry, ends - entries)
+    parent = np.flatnonzero(best > 0)
+    winners = np.flatnonzero(by_entry == best.repeat(entries))
+    last = winners[np.searchsorted(winners, (ends - entries)[parent])]
+    slot = gain[:, last].argmax(axis=0)
+    return parent, slot, last, left_size[slot, last], left_grants[slot, last]

@@ -1,0 +1,74 @@
+"""The shared folder that holds checkpoints and, by default, job outputs."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, as the session names it.
+
+    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if context.getCheckpointDir() is None:
+        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="grantcast-"))
+    return (folder or context.getCheckpointDir()).rstrip("/")
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them in the shared folder, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The folder that the caller chose, or else a new one inside the shared folder."""
+    if output_dir:
+        return output_dir.rstrip("/")
+    return f"{shared_folder(spark)}/grantcast-output-{uuid.uuid4().hex}"
+
+
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table in place of any earlier one and return the stored rows."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to this folder ran to its end."""
+    return has_marker(spark, path, "_SUCCESS")
+
+
+def has_marker(spark: SparkSession, path: str, marker: str) -> bool:
+    """Whether the folder holds a file of this name."""
+    file_system, location = _locate(spark, f"{path}/{marker}")
+    return file_system.exists(location)
+
+
+def set_marker(spark: SparkSession, path: str, marker: str) -> None:
+    """Put an empty file in the folder. Readers skip it if its name starts with an underscore."""
+    file_system, location = _locate(spark, f"{path}/{marker}")
+    file_system.createNewFile(location)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the entries of a folder; none if the folder does not exist."""
+    file_system, folder = _locate(spark, path)
+    if not file_system.exists(folder):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(folder)]
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
