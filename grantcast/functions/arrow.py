@@ -1,11 +1,17 @@
-"""Conversions between Arrow list columns and NumPy matrices, for use inside tasks."""
+"""NumPy on Arrow batches, for the dense arithmetic on feature arrays.
+
+Written as SQL, a matrix product makes Spark generate methods too long for the JVM to compile, and
+then runs some fifty times slower than it does here.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -22,6 +28,11 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def row_products(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``points @ weights.T``, except that equal rows always give exactly equal results."""
+    return sum(np.multiply.outer(*columns) for columns in zip(weights.T, points.T.copy())).T
+
+
 def positions_by_key(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct integer key with the positions at which it occurs, both in rising order."""
     order = np.argsort(keys, kind="stable")
@@ -34,3 +45,22 @@ def split_batch(batch: pa.RecordBatch, key: str) -> Iterator[tuple[int, pa.Recor
     """Cut a batch into one part per value of an integer column."""
     for value, positions in positions_by_key(batch[key].to_numpy()):
         yield value, batch if len(positions) == len(batch) else batch.take(positions)
+
+
+def array_by_split(function: Callable[..., np.ndarray], *columns: str) -> Column:
+    """An array per row, from ``function(split, *columns)`` on batches of the rows of one split."""
+
+    def on_batch(splits, *values):
+        keys, parts = zip(*positions_by_key(splits.to_numpy()))
+        results = [
+            from_matrix(function(split, *(column.take(part) for column in values)))
+            for split, part in zip(keys, parts)
+        ]
+        return pa.concat_arrays(results).take(np.argsort(np.concatenate(parts), kind="stable"))
+
+    return F.arrow_udf(on_batch, "array<double>")("split", *columns)
+
+
+def map_features(function: Callable[[int, np.ndarray], np.ndarray]) -> Column:
+    """``array_by_split`` for a function of the split and the matrix of ``features``."""
+    return array_by_split(lambda split, features: function(split, to_matrix(features)), "features")

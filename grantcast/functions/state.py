@@ -12,6 +12,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def sql_literal(value: int | str) -> str:
+    """A whole number or a text as SQL."""
+    if isinstance(value, int):
+        return f"{value}L"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of a few tuples that reaches the JVM at once, without any Python task."""
     struct = StructType.fromDDL(schema)

@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grantcast.conventions import COARSE_POOLING, FINE_POOLING, FULL_SPLIT, PREDICTORS
-from grantcast.operators.components import score_columns
+from grantcast.operators.components import component_names
 from grantcast.operators.encoding import encode_every_code, encoding_table
 from grantcast.operators.features import feature_columns
 from grantcast.operators.folds import in_full_split
 from grantcast.operators.indicators import indicator_lists
 from grantcast.operators.levels import count_codes
-from grantcast.operators.neighbors import nearest_neighbors
+from grantcast.operators.neighbors import Points, nearest_neighbors
 from grantcast.operators.pooling import apply_pools, fit_pools, list_pooled_levels
 from grantcast.operators.smote import balance_classes, balanced_columns
 from grantcast.plans import catalog
 from grantcast.plans.resamples import Resamples
 from grantcast.sources.storage import checkpoint, output_folder, publish
-from grantcast.sources.tables import read_labelled_requests, read_scoring_requests, spread
+from grantcast.sources.tables import read_labelled_requests, read_scoring_requests
 
 
 def pool_rare_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +74,9 @@ def recipe_bake_components(
 ) -> DataFrame:
     """Write the principal component scores of the requests to be scored."""
     recipe = catalog.COMPONENTS.fit(Resamples.whole(read_labelled_requests(spark, data_dir)))
+    names, kept = component_names(len(PREDICTORS)), len(recipe.components[FULL_SPLIT].loadings)
     scores = recipe.bake(in_full_split(read_scoring_requests(spark, data_dir))).selectExpr(
-        "id", *score_columns(recipe.components[FULL_SPLIT], len(PREDICTORS))
+        "id", *feature_columns(names[:kept]), *(f"double(NULL) AS {name}" for name in names[kept:])
     )
     return publish(scores, f"{output_folder(spark, output_dir)}/component_features")
 
@@ -84,17 +85,19 @@ def balanced_training_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the encoded training table with synthetic rows that make the classes equal."""
-    resamples = Resamples.whole(spread(read_labelled_requests(spark, data_dir)))
+    resamples = Resamples.whole(read_labelled_requests(spark, data_dir))
     encoded = catalog.COARSELY_ENCODED.fit(resamples).bake(resamples.analysis())
-    table = balance_classes(encoded, resamples.counts).selectExpr(*balanced_columns(PREDICTORS))
+    balanced = balance_classes(encoded, resamples.census.classes)
+    table = balanced.selectExpr(*balanced_columns(PREDICTORS))
     return publish(table, f"{output_folder(spark, output_dir)}/balanced_training")
 
 
 def knn_join_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten decided requests most similar to each request to be scored."""
-    resamples = Resamples.whole(spread(read_labelled_requests(spark, data_dir)))
+    resamples = Resamples.whole(read_labelled_requests(spark, data_dir))
     recipe = catalog.STANDARDIZED.fit(resamples)
     corpus = recipe.bake(resamples.analysis()).selectExpr("split", "row_id neighbor_id", "features")
     queries = recipe.bake(in_full_split(read_scoring_requests(spark, data_dir)))
-    pairs = nearest_neighbors(queries, corpus, 10, ["id"], ["neighbor_id"])
+    sizes = {FULL_SPLIT: resamples.census.stacked_rows}
+    pairs = nearest_neighbors(Points(queries, ["id"]), Points(corpus, ["neighbor_id"], sizes), 10)
     return pairs.select("id", "place", "neighbor_id", "distance")

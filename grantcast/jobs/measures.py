@@ -6,6 +6,8 @@ with a null outcome are *pending*.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from grantcast.conventions import FULL_SPLIT, MEASURES, VARIANCE_SHARE
@@ -13,55 +15,67 @@ from grantcast.functions.numeric import all_finite, finite_or_null
 from grantcast.functions.outcomes import is_labelled
 from grantcast.functions.state import small_table
 from grantcast.operators import smote
-from grantcast.operators.classes import count_classes
-from grantcast.operators.components import Components, fit_components, project, score_columns
+from grantcast.operators.classes import ClassCounts
+from grantcast.operators.components import Components, fit_components
 from grantcast.operators.densities import estimate_densities
-from grantcast.operators.features import assemble, class_moments, feature_columns
+from grantcast.operators.features import Moments, assemble, class_moments
 from grantcast.operators.folds import in_full_split
-from grantcast.operators.neighbors import APPROXIMATE, EXACT, nearest_neighbors, neighbors_within
-from grantcast.operators.scaling import fit_scaler, standardize
+from grantcast.operators.neighbors import (
+    APPROXIMATE,
+    EXACT,
+    Points,
+    nearest_neighbors,
+    neighbors_within,
+)
+from grantcast.operators.scaling import Scaler
 from grantcast.sources.tables import read_table
 
 
 class Measures:
-    """The parts of the measures table, each with the measures as ``features``."""
+    """The kinds of rows in the measures table, and what its training rows tell about them."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        rows = in_full_split(read_table(spark, data_dir, "access_measures"))
-        pending, complete = rows.where("outcome IS NULL").drop("outcome"), all_finite(*MEASURES)
-        cleaned = rows.withColumns({name: finite_or_null(name) for name in MEASURES})
-        self.everything = assemble(cleaned, MEASURES)
-        self.training = assemble(rows.where(is_labelled()).where(complete), MEASURES)
-        self.pending = assemble(pending, MEASURES)
-        self.complete_pending = assemble(pending.where(complete), MEASURES)
-        self.incomplete_pending = pending.where(~complete).select("row_id")
+        self.rows = in_full_split(read_table(spark, data_dir, "access_measures"))
+        self.training = self.rows.where(is_labelled()).where(all_finite(*MEASURES))
+        self.pending = self.rows.where("outcome IS NULL").drop("outcome")
+        self.complete_pending = self.pending.where(all_finite(*MEASURES))
 
+    @cached_property
+    def by_class(self) -> dict[int, Moments]:
+        return class_moments(assemble(self.training, MEASURES)).get(FULL_SPLIT, {})
 
-class _Scaled:
-    """The measures table with the means and deviations of its training rows."""
+    @property
+    def counts(self) -> dict[int, ClassCounts]:
+        return {FULL_SPLIT: ClassCounts.of(self.by_class)}
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.raw = Measures(spark, data_dir)
-        self._scaler = fit_scaler(self.raw.training, len(MEASURES))
-        self.training = self.standardize(self.raw.training)
+    @property
+    def scaler(self) -> Scaler:
+        if not self.by_class:
+            return Scaler([0.0] * len(MEASURES), [0.0] * len(MEASURES))
+        return Scaler.of(Moments.combine(self.by_class.values()))
+
+    def z_scores(self) -> DataFrame:
+        """All rows with standardised measures, which are null where they were not finite."""
+        cleaned = self.rows.withColumns({name: finite_or_null(name) for name in MEASURES})
+        return self.scaler.scale_columns(cleaned, MEASURES)
 
-    def standardize(self, rows: DataFrame) -> DataFrame:
-        return standardize(rows, {FULL_SPLIT: self._scaler})
+    def standardized(self, complete_rows: DataFrame) -> DataFrame:
+        """Complete rows with their standardised measures as ``features``."""
+        return assemble(self.scaler.scale_columns(complete_rows, MEASURES), MEASURES)
 
-    def components(self) -> dict[int, Components]:
-        return fit_components(self.training, len(MEASURES), VARIANCE_SHARE, [FULL_SPLIT])
+    def components(self) -> Components:
+        centred = self.standardized(self.training)
+        return fit_components(centred, len(MEASURES), VARIANCE_SHARE, [FULL_SPLIT])[FULL_SPLIT]
 
 
 def normalize_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre and scale the measures of every row; values that are not finite become null."""
-    measures = _Scaled(spark, data_dir)
-    scaled = measures.standardize(measures.raw.everything)
-    return scaled.selectExpr("row_id", *feature_columns(MEASURES))
+    return Measures(spark, data_dir).z_scores().select("row_id", *MEASURES)
 
 
 def pca_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the loadings of the fewest principal components that hold 90% of the variance."""
-    fitted = _Scaled(spark, data_dir).components()[FULL_SPLIT]
+    fitted = Measures(spark, data_dir).components()
     kept = zip(fitted.loadings, fitted.variances, fitted.cumulative_shares)
     rows = [
         (number, measure, loading, variance, share)
@@ -74,69 +88,66 @@ def pca_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every row its scores on those components; null where a measure is not finite."""
-    measures = _Scaled(spark, data_dir)
-    components = measures.components()
-    scores = project(measures.standardize(measures.raw.everything), components, len(MEASURES))
-    return scores.selectExpr("row_id", *score_columns(components[FULL_SPLIT], len(MEASURES)))
+    measures = Measures(spark, data_dir)
+    return measures.z_scores().selectExpr("row_id", *measures.components().score_columns(MEASURES))
 
 
 def knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten training rows nearest to every complete pending row."""
-    return _ten_nearest(_Scaled(spark, data_dir), EXACT)
+    return _ten_nearest(Measures(spark, data_dir), EXACT)
 
 
 def approx_knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find nearly all of those ten while searching far fewer regions."""
-    return _ten_nearest(_Scaled(spark, data_dir), APPROXIMATE)
+    return _ten_nearest(Measures(spark, data_dir), APPROXIMATE)
 
 
 def minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each row of the rarer class to its five nearest, the graph that balancing draws on."""
-    measures = _Scaled(spark, data_dir)
-    minority = smote.minority_rows(measures.training, count_classes(measures.raw.training))
-    pairs = neighbors_within(minority, smote.NEIGHBORS)
+    measures = Measures(spark, data_dir)
+    minority = smote.minority_rows(measures.standardized(measures.training), measures.counts)
+    sizes = {split: min(classes) for split, classes in measures.counts.items()}
+    pairs = neighbors_within(minority, sizes, smote.NEIGHBORS)
     return pairs.select("row_id", "place", "neighbor_id", "distance")
 
 
 def smote_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the standardised training rows with synthetic rows that make the classes equal."""
-    measures = _Scaled(spark, data_dir)
-    balanced = smote.balance_classes(measures.training, count_classes(measures.raw.training))
+    measures = Measures(spark, data_dir)
+    balanced = smote.balance_classes(measures.standardized(measures.training), measures.counts)
     return balanced.selectExpr(*smote.balanced_columns(MEASURES))
 
 
 def approx_smote_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make only the synthetic rows, from approximate neighbours."""
-    measures = _Scaled(spark, data_dir)
-    counts = count_classes(measures.raw.training)
-    added = smote.synthetic_rows(measures.training, counts, shrink=APPROXIMATE)
+    measures = Measures(spark, data_dir)
+    training = measures.standardized(measures.training)
+    added = smote.synthetic_rows(training, measures.counts, shrink=APPROXIMATE)
     return added.selectExpr(*smote.balanced_columns(MEASURES)).drop("synthetic")
 
 
 def naive_bayes_densities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each measure's density within each class on a grid of 512 points."""
-    return _density_table(Measures(spark, data_dir).training, approximate=False).drop("n")
+    return _density_table(Measures(spark, data_dir), approximate=False).drop("n")
 
 
 def approx_kernel_densities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the same densities in fewer passes, with sketched quartiles."""
-    return _density_table(Measures(spark, data_dir).training, approximate=True)
+    return _density_table(Measures(spark, data_dir), approximate=True)
 
 
-def _ten_nearest(measures: _Scaled, shrink: float) -> DataFrame:
-    queries = measures.standardize(measures.raw.complete_pending)
+def _ten_nearest(measures: Measures, shrink: float) -> DataFrame:
+    queries = measures.standardized(measures.complete_pending).withColumnRenamed("row_id", "query_id")
+    corpus = measures.standardized(measures.training).withColumnRenamed("row_id", "neighbor_id")
+    sizes = {split: sum(classes) for split, classes in measures.counts.items()}
     pairs = nearest_neighbors(
-        queries.withColumnRenamed("row_id", "query_id"),
-        measures.training.selectExpr("split", "row_id AS neighbor_id", "features"),
-        10,
-        ["query_id"],
-        ["neighbor_id"],
-        shrink,
+        Points(queries, ["query_id"]), Points(corpus, ["neighbor_id"], sizes), 10, shrink
     )
     return pairs.select("query_id", "place", "neighbor_id", "distance")
 
 
-def _density_table(training: DataFrame, approximate: bool) -> DataFrame:
+def _density_table(measures: Measures, approximate: bool) -> DataFrame:
+    training = assemble(measures.training, MEASURES)
     rows = [
         (MEASURES[curves.feature], curves.outcome, curves.n, h, curves.grid(h), density)
         for curves in estimate_densities(training, class_moments(training), approximate=approximate)

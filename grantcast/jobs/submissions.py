@@ -18,12 +18,7 @@ from grantcast.plans.grid import Grid
 from grantcast.plans.workflow import Workflow
 from grantcast.sources.csv_files import write_submission
 from grantcast.sources.storage import checkpoint, output_folder
-from grantcast.sources.tables import (
-    read_labelled_requests,
-    read_scoring_requests,
-    read_table,
-    spread,
-)
+from grantcast.sources.tables import read_labelled_requests, read_scoring_requests, read_table
 
 
 def submit_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -159,7 +154,7 @@ def run_all_submissions(
 
 def submit(spark: SparkSession, data_dir: str, workflow: Workflow, path: str) -> DataFrame:
     """Fit any workflow on the labelled requests and write its submission to ``path``."""
-    fitted = workflow.fit(spread(read_labelled_requests(spark, data_dir)))
+    fitted = workflow.fit(read_labelled_requests(spark, data_dir))
     scored = fitted.predict(read_scoring_requests(spark, data_dir))
     predictions = checkpoint(scored.selectExpr("id", "pred_1 AS action"))
     write_submission(predictions, path)

@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from grantcast.conventions import FULL_SPLIT
+from grantcast.functions.arrow import map_features
 from grantcast.operators.classes import ClassCounts, require_class_rows
 from grantcast.operators.features import Moments, class_moments
 from grantcast.operators.scaling import Scaler
@@ -43,6 +46,10 @@ class TrainingSet:
     def counts(self) -> dict[int, ClassCounts]:
         return {split: ClassCounts.of(parts) for split, parts in self.moments.items()}
 
+    @property
+    def sizes(self) -> dict[int, int]:
+        return {split: sum(classes) for split, classes in self.counts.items()}
+
     @property
     def scalers(self) -> dict[int, Scaler]:
         return {split: Scaler.of(self.overall(split)) for split in self.moments}
@@ -64,7 +71,7 @@ class FittedGrid(ABC):
 
     @abstractmethod
     def score(self, rows: DataFrame) -> DataFrame:
-        """Replace ``features`` by a ``config`` and its ``score``, one row per candidate.
+        """Replace ``features`` by ``scores``, an array with the score of each candidate.
 
         Each row is scored by the fits of its ``split``. Its other columns are kept and must
         together identify it.
@@ -72,7 +79,23 @@ class FittedGrid(ABC):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by the score of the only candidate, as ``pred_1``."""
-        return self.score(rows).withColumnRenamed("score", "pred_1").drop("config")
+        return self.score(rows).withColumn("pred_1", F.expr("scores[0]")).drop("scores")
+
+
+class RowwiseGrid(FittedGrid):
+    """Fits so small that every task can hold them and score its rows without any shuffle."""
+
+    @abstractmethod
+    def score_points(self, split: int, points: np.ndarray) -> np.ndarray:
+        """Inside a task: a row per point with a column per candidate."""
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("scores", map_features(self.score_points)).drop("features")
+
+
+def probability(log_odds: np.ndarray) -> np.ndarray:
+    """The sigmoid, without overflow."""
+    return 1 / (1 + np.exp(-np.maximum(log_odds, -700)))
 
 
 class Classifier(ABC):

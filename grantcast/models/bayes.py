@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from grantcast.conventions import FULL_SPLIT
-from grantcast.functions.arrow import from_matrix, split_batch, to_matrix
-from grantcast.functions.numeric import sigmoid
-from grantcast.models.base import Classifier, FittedGrid, TrainingSet
-from grantcast.operators.classes import count_classes, require_class_rows
+from grantcast.models.base import Classifier, RowwiseGrid, TrainingSet, probability
+from grantcast.operators.classes import require_class_rows, take_census
 from grantcast.operators.densities import Curves, estimate_densities
-from grantcast.operators.folds import in_full_split
-from grantcast.operators.pooling import Pool, fit_pools, replace_codes
+from grantcast.operators.pooling import Pool, fit_pools_by_split
 
 # Stands in for a density of 0, so that one feature cannot rule a class out.
 ZERO_DENSITY = 0.001
@@ -48,30 +44,15 @@ class KernelBayes(Classifier):
 
 
 @dataclass(frozen=True)
-class DensityRatios(FittedGrid):
+class DensityRatios(RowwiseGrid):
     """Prior log-odds by split, and the class densities of every feature that varies."""
 
     candidates: int
     prior_log_odds: dict[int, float]
     curves: list[Curves]
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Score rows on their finite features; null, NaN and infinite ones are skipped."""
-
-        def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for split, part in split_batch(batch, "split"):
-                    log_odds = self._log_odds(split, to_matrix(part["features"]))
-                    yield part.drop_columns("features").append_column("_odds", from_matrix(log_odds))
-
-        kept = rows.drop("features").schema
-        return (
-            rows.mapInArrow(weigh, StructType([*kept, StructField("_odds", ArrayType(DoubleType()))]))
-            .selectExpr(*kept.names, "posexplode(_odds) AS (config, score)")
-            .withColumns({"config": F.expr("config + 1"), "score": sigmoid("score")})
-        )
-
-    def _log_odds(self, split: int, points: np.ndarray) -> np.ndarray:
+    def score_points(self, split: int, points: np.ndarray) -> np.ndarray:
+        """Score points on their finite features; null, NaN and infinite ones are skipped."""
         log_odds = np.full((self.candidates, len(points)), self.prior_log_odds[split])
         distinct = [np.unique(column, return_inverse=True) for column in points.T]
         for curves in self.curves:
@@ -82,7 +63,7 @@ class DensityRatios(FittedGrid):
                 density[density == 0] = ZERO_DENSITY
                 density[:, ~np.isfinite(values)] = 1
                 log_odds += ((2 * curves.outcome - 1) * np.log(density))[:, positions]
-        return log_odds.T
+        return probability(log_odds.T)
 
 
 @dataclass(frozen=True)
@@ -99,19 +80,22 @@ class NominalBayes:
     ) -> NominalBayes:
         if laplace <= 0:
             raise ValueError("laplace must be above 0, or one level could rule a class out")
-        counts = count_classes(rows)
-        require_class_rows(counts)
-        denied, granted = counts[FULL_SPLIT]
-        return cls(fit_pools(rows, predictors, threshold), float(np.log(granted / denied)), laplace)
+        census = take_census(rows, predictors)
+        require_class_rows(census.classes)
+        denied, granted = census.classes[FULL_SPLIT]
+        pools = fit_pools_by_split(rows, census, threshold)[FULL_SPLIT]
+        return cls(pools, float(np.log(granted / denied)), laplace)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace the predictors by ``pred_1``. A predictor without a level is skipped."""
-        evidence = {name: pool.assign(self._log_ratios(pool), 0.0) for name, pool in self.pools.items()}
-        return (
-            replace_codes(in_full_split(rows), {FULL_SPLIT: evidence}, "double")
-            .withColumn("pred_1", sigmoid(" + ".join([f"{self.prior_log_odds!r}D", *self.pools])))
-            .drop("split", *self.pools)
-        )
+        evidence = [pool.assign(self._log_ratios(pool), 0.0) for pool in self.pools.values()]
+
+        @F.arrow_udf("double")
+        def weigh(*codes: pa.Array) -> pa.Array:
+            ratios = (levels.look_up(column) for levels, column in zip(evidence, codes))
+            return pa.array(probability(sum(ratios, start=self.prior_log_odds)))
+
+        return rows.withColumn("pred_1", weigh(*self.pools)).drop(*self.pools)
 
     def _log_ratios(self, pool: Pool) -> list[float]:
         granted = np.array(pool.granted) + self.laplace

@@ -23,7 +23,6 @@ from pyspark.sql.types import StructType
 from grantcast.conventions import DEFAULT_SEED
 from grantcast.functions.arrow import to_matrix
 from grantcast.functions.numeric import random_bits
-from grantcast.functions.state import small_table
 from grantcast.models.base import Classifier, FittedGrid, TrainingSet
 from grantcast.models.trees import TreeGrower
 from grantcast.operators.cell_search import split_by_variance
@@ -79,7 +78,9 @@ class ForestVote(FittedGrid):
             .withColumn("_draw", random_bits(forest.seed, "forest", "features", "outcome"))
         )
         rows = checkpoint(rows)
-        cells = CellMap.fit(distinct, groves.per_split, forest.cell_rows, groves.grow_trunk)
+        cells = CellMap.fit(
+            distinct, self.training.sizes, forest.cell_rows, groves.grow_trunk, groves.per_split
+        )
         # The slowest cells start first, so that none is left running alone at the end.
         visits = sorted(cells.visits(rows).items(), key=lambda at: -groves.mtry(layout_of(at[0])))
         shards = {cell: math.ceil(count / _VISITORS_PER_SHARD) for cell, count in visits}
@@ -95,17 +96,13 @@ class ForestVote(FittedGrid):
             StructType([*key, *added]),
             shards_per_task=2,
         )
-        configs = [
-            (config, candidate.mtry, groves.min_ns.index(candidate.min_n))
-            for config, candidate in enumerate(self.candidates, 1)
-        ]
-        grid = small_table(rows.sparkSession, configs, "config int, _mtry bigint, _tally int")
-        return (
-            votes.groupBy(*key.names, "_mtry")
-            .agg(F.expr(f"array({', '.join(f'sum({tally})' for tally in tallies)}) AS _votes"))
-            .join(F.broadcast(grid), "_mtry")
-            .selectExpr(*key.names, "config", f"_votes[_tally] / {forest.trees * _VOTE_UNITS}D score")
+        shares = ", ".join(
+            f"sum(IF(_mtry = {one.mtry}, _votes_{one.min_n}, 0)) / {forest.trees * _VOTE_UNITS}"
+            for one in self.candidates
         )
+        # A task sees each row once, so there is nothing to add up before the shuffle.
+        by_row = votes.repartition(*key.names).groupBy(*key.names)
+        return by_row.agg(F.expr(f"array({shares}) AS scores"))
 
 
 @dataclass(frozen=True)

@@ -9,10 +9,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantcast.functions.arrow import map_features
 from grantcast.functions.state import with_split_state
 from grantcast.models.base import Classifier, FittedGrid, TrainingSet
-from grantcast.operators.neighbors import EXACT, nearest_neighbors
-from grantcast.operators.scaling import standardize
+from grantcast.operators.neighbors import EXACT, Points, nearest_neighbors
 from grantcast.sources.storage import checkpoint
 
 
@@ -47,23 +47,19 @@ class NeighborVote(FittedGrid):
     def score(self, rows: DataFrame) -> DataFrame:
         training, counts = self.training, [candidate.neighbors for candidate in self.candidates]
         key = [column for column in rows.columns if column not in ("split", "features")]
-        corpus_key = {column: f"_neighbor_{column}" for column in training.key}
-        corpus = (
-            standardize(training.rows, training.scalers)
-            .select("split", "features", "outcome", *corpus_key)
-            .withColumnsRenamed({"outcome": "_vote", **corpus_key})
-        )
+        scalers, renamed = training.scalers, {name: f"_neighbor_{name}" for name in training.key}
+        scaled = map_features(lambda split, points: scalers[split].scale(points))
+        corpus = training.rows.select("split", scaled.alias("features"), "outcome", *renamed)
+        corpus = corpus.withColumnsRenamed({"outcome": "_vote", **renamed})
         pairs = nearest_neighbors(
-            checkpoint(standardize(rows, training.scalers)),
-            corpus,
+            Points(checkpoint(rows.withColumn("features", scaled)), key),
+            Points(corpus, list(renamed.values()), training.sizes),
             max(counts),
-            key,
-            list(corpus_key.values()),
             shrink=max(candidate.shrink for candidate in self.candidates),
         )
         weights = {
-            split: [rank_weights(min(k, sum(classes)), training.width(split)) for k in counts]
-            for split, classes in training.counts.items()
+            split: [rank_weights(min(k, size), training.width(split)) for k in counts]
+            for split, size in training.sizes.items()
         }
         votes = {f"_vote_{i}": f"_vote * get(_state[{i}], place - 1)" for i in range(len(counts))}
         # Cutting the sums to twelve decimals makes a unanimous vote exactly 1.
@@ -71,7 +67,5 @@ class NeighborVote(FittedGrid):
         return (
             with_split_state(pairs, weights, "array<array<double>>", votes)
             .groupBy(*key, "split")
-            .agg(F.expr(f"array({totals}) AS _scores"))
-            .selectExpr(*key, "split", "posexplode(_scores) AS (config, score)")
-            .withColumn("config", F.expr("config + 1"))
+            .agg(F.expr(f"array({totals}) AS scores"))
         )

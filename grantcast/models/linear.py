@@ -1,16 +1,15 @@
-"""Scoring with linear models, entirely inside the JVM."""
+"""Linear models on standardised features."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
 
-from grantcast.functions.numeric import sigmoid
-from grantcast.functions.state import with_split_state
-from grantcast.models.base import FittedGrid
-from grantcast.operators.scaling import Scaler, standardize
+from grantcast.functions.arrow import row_products, to_matrix
+from grantcast.models.base import RowwiseGrid, probability
+from grantcast.operators.scaling import Scaler
 
 
 @dataclass(frozen=True)
@@ -22,33 +21,28 @@ class LinearFit:
 
 
 @dataclass(frozen=True)
-class LinearGrid(FittedGrid):
+class LinearGrid(RowwiseGrid):
     """Linear fits by split and candidate. Scores are margins, or their sigmoid if ``logistic``."""
 
     scalers: dict[int, Scaler]
     fits: dict[int, list[LinearFit]]
     logistic: bool
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        width = max(len(scaler.mean) for scaler in self.scalers.values())
-        terms = [
-            f"IF({i} < size(features), features[{i}] * _fit[{i + 1}], 0)" for i in range(width)
-        ]
-        margin = " + ".join(["_fit[0]", *terms])
-        states = {split: [fit.coefficients for fit in fits] for split, fits in self.fits.items()}
-        scaled = standardize(rows, self.scalers)
-        return (
-            with_split_state(scaled, states, "array<array<double>>", {"_fits": "_state"})
-            .selectExpr(*rows.columns, "posexplode(_fits) AS (config, _fit)")
-            .withColumn("config", F.expr("config + 1"))
-            .withColumn("score", sigmoid(margin) if self.logistic else F.expr(margin))
-            .drop("features", "_fit")
-        )
-
-
-def fits_by_split(solutions: dict[tuple[int, int], tuple]) -> dict[int, list[LinearFit]]:
-    """Arrange solver results, keyed by split and candidate, for a ``LinearGrid``."""
-    fits = {}
-    for (split, _), (coefficients, objective) in sorted(solutions.items()):
-        fits.setdefault(split, []).append(LinearFit(coefficients.tolist(), float(objective)))
-    return fits
+    @classmethod
+    def of(cls, scalers: dict[int, Scaler], solutions: dict, logistic: bool) -> LinearGrid:
+        """From solver results that are keyed by split and candidate."""
+        fits = {split: [] for split in scalers}
+        for (split, _), (coefficients, objective) in sorted(solutions.items()):
+            fits[split].append(LinearFit(coefficients.tolist(), float(objective)))
+        return cls(scalers, fits, logistic)
+
+    def score_points(self, split: int, points: np.ndarray) -> np.ndarray:
+        coefficients = np.array([fit.coefficients for fit in self.fits[split]])
+        scaled = self.scalers[split].scale(points)
+        margins = coefficients[:, 0] + row_products(scaled, coefficients[:, 1:])
+        return probability(margins) if self.logistic else margins
+
+
+def design_matrix(scaler: Scaler, batch: pa.RecordBatch) -> np.ndarray:
+    """Inside a task: a column of ones followed by the standardised features."""
+    return np.column_stack([np.ones(len(batch)), scaler.scale(to_matrix(batch["features"]))])

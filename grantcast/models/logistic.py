@@ -7,18 +7,15 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
 
-from grantcast.functions.numeric import sigmoid
-from grantcast.functions.state import with_split_state
-from grantcast.models.base import Classifier, FittedGrid, TrainingSet
-from grantcast.models.linear import LinearGrid, fits_by_split
+from grantcast.functions.arrow import to_matrix
+from grantcast.models.base import Classifier, RowwiseGrid, TrainingSet, probability
+from grantcast.models.linear import LinearGrid, design_matrix
 from grantcast.models.log_loss import log_loss_sums, loss_terms, minimise_log_loss
 from grantcast.operators.classes import ClassCounts
 from grantcast.operators.indicators import NO_INDICATOR
 from grantcast.operators.iteration import solve_together
-from grantcast.operators.scaling import standardize
 
 
 @dataclass(frozen=True)
@@ -33,9 +30,11 @@ class Logistic(Classifier):
 
     @classmethod
     def fit_grid(cls, training: TrainingSet, candidates: Sequence[Logistic]) -> LinearGrid:
-        rows = standardize(training.rows, training.scalers).selectExpr(
-            "split AS group", "concat(array(double(outcome), 1D), features) AS values"
-        )
+        scalers, size = training.scalers, sum(training.sizes.values())
+
+        def to_block(split: int, batch: pa.RecordBatch) -> np.ndarray:
+            return np.column_stack([batch["outcome"], design_matrix(scalers[split], batch)])
+
         solvers = {
             (split, config): minimise_log_loss(
                 _intercept_only(counts, training.width(split)),
@@ -45,8 +44,8 @@ class Logistic(Classifier):
             for split, counts in training.counts.items()
             for config, candidate in enumerate(candidates)
         }
-        fits = fits_by_split(solve_together(rows, log_loss_sums, solvers))
-        return LinearGrid(training.scalers, fits, logistic=True)
+        solutions = solve_together(training.rows, size, to_block, log_loss_sums, solvers)
+        return LinearGrid.of(scalers, solutions, logistic=True)
 
 
 @dataclass(frozen=True)
@@ -58,9 +57,9 @@ class IndicatorLogistic(Classifier):
 
     @classmethod
     def fit_grid(cls, training: TrainingSet, candidates: Sequence[Classifier]) -> IndicatorFit:
-        rows = training.rows.selectExpr(
-            "split AS group", "concat(array(double(outcome)), features) AS values"
-        )
+        def to_block(split: int, batch: pa.RecordBatch) -> np.ndarray:
+            return np.column_stack([batch["outcome"], to_matrix(batch["features"])])
+
         # A level with one class only drifts towards certainty for ever; 1e-4 is close enough.
         solvers = {
             (split, None): minimise_log_loss(
@@ -68,31 +67,26 @@ class IndicatorLogistic(Classifier):
             )
             for split, counts in training.counts.items()
         }
-        solutions = solve_together(rows, _indicator_sums, solvers)
-        return IndicatorFit(
-            training.width(training.splits[0]),
-            {split: coefficients.tolist() for (split, _), (coefficients, _) in solutions.items()},
-        )
+        size = sum(training.sizes.values())
+        solutions = solve_together(training.rows, size, to_block, _indicator_sums, solvers)
+        return IndicatorFit({split: fit.tolist() for (split, _), (fit, _) in solutions.items()})
 
 
 @dataclass(frozen=True)
-class IndicatorFit(FittedGrid):
+class IndicatorFit(RowwiseGrid):
     """By split, the intercept followed by the coefficient of each slot."""
 
-    predictors: int
     coefficients: dict[int, list[float]]
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        terms = [
-            f"IF(features[{i}] = {NO_INDICATOR}, 0, _state[int(features[{i}])])"
-            for i in range(self.predictors)
-        ]
-        log_odds = {"score": " + ".join(["_state[0]", *terms])}
-        return (
-            with_split_state(rows, self.coefficients, "array<double>", log_odds)
-            .withColumns({"config": F.lit(1), "score": sigmoid("score")})
-            .drop("features")
-        )
+    def score_points(self, split: int, points: np.ndarray) -> np.ndarray:
+        log_odds = _indicator_log_odds(points.T.astype(np.int64), self.coefficients[split])
+        return probability(log_odds)[:, None]
+
+
+def _indicator_log_odds(slots: np.ndarray, coefficients: Sequence[float]) -> np.ndarray:
+    effects = np.array(coefficients)
+    effects[NO_INDICATOR] = 0
+    return sum(effects[slots], start=coefficients[0])
 
 
 def _intercept_only(counts: ClassCounts, width: int) -> np.ndarray:
@@ -102,8 +96,7 @@ def _intercept_only(counts: ClassCounts, width: int) -> np.ndarray:
 def _indicator_sums(block: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
     """``log_loss_sums`` for a block with the columns (target, slots), by counting slot pairs."""
     size, slots = len(coefficients), block[:, 1:].T.astype(np.int64)
-    effects = np.append(0.0, coefficients[1:])
-    loss, residual, weight = loss_terms(coefficients[0] + effects[slots].sum(axis=0), block[:, 0])
+    loss, residual, weight = loss_terms(_indicator_log_odds(slots, coefficients), block[:, 0])
     gradient = sum(np.bincount(column, residual, size) for column in slots)
     diagonal = sum(np.bincount(column, weight, size) for column in slots)
     together = np.zeros(size * size)

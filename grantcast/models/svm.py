@@ -6,18 +6,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantcast.conventions import DEFAULT_SEED
+from grantcast.conventions import DEFAULT_SEED, FULL_SPLIT
 from grantcast.functions.numeric import random_bits, sigmoid
 from grantcast.models.base import Classifier, FittedGrid, TrainingSet
 from grantcast.models.calibration import fit_sigmoids
 from grantcast.models.hinge_loss import add_hinge_sums, hinge_sums, minimise_hinge_loss
-from grantcast.models.linear import LinearGrid, fits_by_split
+from grantcast.models.linear import LinearGrid, design_matrix
 from grantcast.operators.folds import analysis_rows, assessment_rows, random_folds
 from grantcast.operators.iteration import solve_together
-from grantcast.operators.scaling import Scaler, standardize
+from grantcast.operators.scaling import Scaler
 
 CALIBRATION_FOLDS = 3
 
@@ -36,47 +38,52 @@ class LinearSvm(Classifier):
 
     @classmethod
     def fit_grid(cls, training: TrainingSet, candidates: Sequence[LinearSvm]) -> LinearGrid:
-        return _fit_machines(training.rows, training.scalers, [one.cost for one in candidates])
+        costs = [candidate.cost for candidate in candidates]
+        return _fit_machines(training.rows, sum(training.sizes.values()), training.scalers, costs)
 
     def fit(self, training: TrainingSet) -> CalibratedMachine:
         """Fit the machine on one split, and a sigmoid on margins of rows that a machine never saw.
 
         The three machines that give these margins share their passes with the full one.
         """
-        (split,) = training.splits
-        scaler, inner_splits = training.scalers[split], range(CALIBRATION_FOLDS + 1)
+        ((split, size),) = training.sizes.items()
         draw = random_bits(self.seed, "calibration", *training.key)
-        folded = random_folds(training.rows.drop("split"), CALIBRATION_FOLDS, training.overall(split).n, draw)
-        machines = _fit_machines(
-            analysis_rows(folded, inner_splits), dict.fromkeys(inner_splits, scaler), [self.cost]
+        folded = random_folds(training.rows.drop("split"), CALIBRATION_FOLDS, size, draw)
+        scalers = dict.fromkeys(range(CALIBRATION_FOLDS + 1), training.scalers[split])
+        stacked = analysis_rows(folded, list(scalers))
+        machines = _fit_machines(stacked, CALIBRATION_FOLDS * size, scalers, [self.cost])
+        margins = machines.score(assessment_rows(folded)).selectExpr(
+            "outcome", "posexplode(scores) AS (candidate, margin)"
         )
-        margins = machines.score(assessment_rows(folded)).withColumnRenamed("score", "margin")
-        (fitted,) = fit_sigmoids(margins, ["config"]).collect()
-        full_machine = LinearGrid({split: scaler}, {split: machines.fits[0]}, logistic=False)
-        return CalibratedMachine(full_machine, fitted.intercept, fitted.slope)
+        (sigmoid_fit,) = fit_sigmoids(margins, ["candidate"]).collect()
+        full = LinearGrid(training.scalers, {split: machines.fits[FULL_SPLIT]}, logistic=False)
+        return CalibratedMachine(full, sigmoid_fit.intercept, sigmoid_fit.slope)
 
 
 @dataclass(frozen=True)
 class CalibratedMachine(FittedGrid):
-    """Scores are ``sigmoid(intercept + slope * margin)``; the ``margin`` is given as well."""
+    """Its score is ``sigmoid(intercept + slope * margin)``; the ``margin`` is given as well."""
 
     machine: LinearGrid
     intercept: float
     slope: float
 
     def score(self, rows: DataFrame) -> DataFrame:
-        probability = sigmoid(f"{self.intercept!r}D + {self.slope!r}D * score")
-        return self.machine.score(rows).withColumns({"margin": F.col("score"), "score": probability})
+        with_margin = self.machine.score(rows).withColumn("margin", F.expr("scores[0]"))
+        calibrated = sigmoid(f"{self.intercept!r}D + {self.slope!r}D * margin")
+        return with_margin.withColumn("scores", F.array(calibrated))
 
 
-def _fit_machines(rows: DataFrame, scalers: dict[int, Scaler], costs: list[float]) -> LinearGrid:
-    signed = standardize(rows, scalers).selectExpr(
-        "split AS group", "transform(concat(array(1D), features), x -> x * (2 * outcome - 1)) values"
-    )
+def _fit_machines(
+    rows: DataFrame, size: int, scalers: dict[int, Scaler], costs: list[float]
+) -> LinearGrid:
+    def to_block(split: int, batch: pa.RecordBatch) -> np.ndarray:
+        return design_matrix(scalers[split], batch) * (2 * batch["outcome"].to_numpy() - 1)[:, None]
+
     solvers = {
         (split, config): minimise_hinge_loss(len(scaler.mean), cost)
         for split, scaler in scalers.items()
         for config, cost in enumerate(costs)
     }
-    solutions = solve_together(signed, hinge_sums, solvers, add_hinge_sums)
-    return LinearGrid(scalers, fits_by_split(solutions), logistic=False)
+    solutions = solve_together(rows, size, to_block, hinge_sums, solvers, add_hinge_sums)
+    return LinearGrid.of(scalers, solutions, logistic=False)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from grantcast.functions.arrow import positions_by_key
+from grantcast.functions.arrow import positions_by_key, row_products
 from grantcast.operators.split_tree import SplitTree
 
 # Distances that agree to nine decimals are tied.
@@ -79,13 +79,13 @@ class CellSearch:
 
     def __init__(self, points: np.ndarray, k: int, shrink: float = 1.0):
         self.points, self.k, self.shrink = points, k, shrink
-        block_points = max(_BLOCK_POINTS, 16 * k)
-        self.tree = split_by_variance(points, block_points)
+        block_points, useful = max(_BLOCK_POINTS, 16 * k), _first_copies(points, k)
+        self.tree = split_by_variance(points[useful], block_points)
         self.blocks = {
-            leaf: _Block(members, points[members])
-            for leaf, members in positions_by_key(self.tree.route(points))
+            leaf: _Block(useful[members], points[useful[members]])
+            for leaf, members in positions_by_key(self.tree.route(points[useful]))
         }
-        scattered = np.arange(0, len(points), max(len(points) // block_points, 1))
+        scattered = useful[:: max(len(useful) // block_points, 1)]
         self.overview = _Block(scattered, points[scattered])
 
     def nearest(self, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -133,6 +133,13 @@ class CellSearch:
         return query[kept], point[kept], distance[kept]
 
 
+def _first_copies(points: np.ndarray, k: int) -> np.ndarray:
+    """The positions of all points except the copies of a point that follow its first k."""
+    order = np.argsort(row_products(points, np.sqrt([np.arange(points.shape[1]) + 2]))[:, 0], kind="stable")
+    changes = np.cumsum(np.any(np.diff(points[order], axis=0, prepend=np.nan) != 0, axis=1))
+    return np.append(order[:k], order[k:][changes[k:] != changes[:-k]])
+
+
 class _Block:
     def __init__(self, members: np.ndarray, points: np.ndarray):
         self.members, self.centre = members, points.mean(axis=0)

@@ -39,6 +39,10 @@ def layout_of(cell: int) -> int:
     return cell >> 32
 
 
+def count_by_split(rows: DataFrame) -> dict[int, int]:
+    return dict(rows.groupBy("split").count().collect())
+
+
 @dataclass(frozen=True)
 class CellMap:
     """Numbered layouts, each a tree that cuts the rows of one split into cells."""
@@ -48,15 +52,19 @@ class CellMap:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, layouts_per_split: int, cell_rows: int, splitter: Splitter
+        cls,
+        rows: DataFrame,
+        sizes: Mapping[int, int],
+        cell_rows: int,
+        splitter: Splitter,
+        layouts_per_split: int = 1,
     ) -> CellMap:
         """Find cells of about ``cell_rows`` at most for rows with a random ``_draw`` column.
 
-        Like the bounds of a range partitioning, the cuts come from samples, which only decide
-        where a row is processed. Each pass cuts every oversized cell up to 256 ways.
+        ``sizes`` bounds the rows of each split. Like the bounds of a range partitioning, the cuts
+        come from samples. Each pass cuts every oversized cell up to 256 ways.
         """
-        sizes = sorted(rows.groupBy("split").count().collect())
-        layouts = [(split, size) for split, size in sizes for _ in range(layouts_per_split)]
+        layouts = [layout for layout in sorted(sizes.items()) for _ in range(layouts_per_split)]
         cell_rows = max(cell_rows, 2 * sum(size for _, size in layouts) / MAX_CELLS)
         cells = cls(
             [split for split, _ in layouts], [SplitTree.leaves_only(1, size) for _, size in layouts]
@@ -88,11 +96,12 @@ class CellMap:
 
         return rows.mapInArrow(label, _with_cell(rows.schema))
 
-    def visits(self, rows: DataFrame) -> dict[int, int]:
-        """How many of the rows fall into each cell."""
+    def visits(self, rows: DataFrame, sizes: Mapping[int, int] | None = None) -> dict[int, int]:
+        """How many of the rows fall into each cell. Their ``sizes`` by split may spare a count."""
         if self.is_uncut:
-            sizes = dict(rows.groupBy("split").count().collect())
-            return {cell_id(i, 0): sizes[split] for i, split in enumerate(self.splits) if split in sizes}
+            sizes = sizes or count_by_split(rows)
+            layouts = enumerate(self.splits)
+            return {cell_id(layout, 0): sizes[split] for layout, split in layouts if split in sizes}
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for layout, _, leaves in self._route(batches):
@@ -143,7 +152,7 @@ class CellMap:
 
 def _sampling_rates(tree: SplitTree, cell_rows: float) -> np.ndarray:
     wanted = np.clip(_SAMPLED_PER_CELL * tree.size / cell_rows, *_SAMPLE_ROWS)
-    return np.where(tree.is_leaf & (tree.size > cell_rows), np.minimum(wanted / tree.size, 1), 0)
+    return np.where(tree.is_leaf & (tree.size > cell_rows), wanted / np.maximum(tree.size, wanted), 0)
 
 
 def _with_cell(schema: StructType) -> StructType:
@@ -168,9 +177,9 @@ def meet_in_cells(
     for cell, count in shards.items():
         plan.append((cell, total, count))
         total += count
-    one_row_per_cell = F.broadcast(small_table(spark, plan, "cell bigint, _first int, _shards int"))
+    one_row_per_cell = F.broadcast(small_table(spark, plan, "cell bigint, _first_shard int, _shards int"))
     cores = spark.sparkContext.defaultParallelism
-    tasks = max(1, min(total, cores * math.ceil(total / (cores * shards_per_task))))
+    tasks = max(2, min(total, cores * math.ceil(total / (cores * shards_per_task))))
 
     def by_shard(rows: DataFrame, shard: str):
         # Aliasing keeps the two sides apart when both stem from the same table.
@@ -183,7 +192,7 @@ def meet_in_cells(
             return pa.table({})
         return work(cell_residents.drop_columns("_shard"), shard_visitors.drop_columns("_shard"))
 
-    every_shard = "explode(sequence(_first, _first + _shards - 1))"
-    one_shard = f"_first + pmod(hash({', '.join(visitors.columns)}), _shards)"
+    every_shard = "explode(sequence(_first_shard, _first_shard + _shards - 1))"
+    one_shard = f"_first_shard + pmod(hash({', '.join(visitors.columns)}), _shards)"
     together = by_shard(residents, every_shard).cogroup(by_shard(visitors, one_shard))
     return together.applyInArrow(work_on_shard, schema)

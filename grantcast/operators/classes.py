@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,17 +32,48 @@ class ClassCounts(NamedTuple):
         return int(self.granted < self.denied)
 
 
-def count_classes(rows: DataFrame, splits: Sequence[int] = (FULL_SPLIT,)) -> dict[int, ClassCounts]:
-    """The rows that each split learns from. Splits other than the full one need a ``fold``."""
+@dataclass(frozen=True)
+class Census:
+    """The rows of each fold, and by split the classes of all rows and of those with a code."""
+
+    fold_rows: dict[int, int]
+    classes: dict[int, ClassCounts]
+    coded: dict[int, dict[str, ClassCounts]]
+
+    @property
+    def splits(self) -> list[int]:
+        return list(self.classes)
+
+    @property
+    def folds(self) -> list[int]:
+        return [split for split in self.classes if split != FULL_SPLIT]
+
+    @property
+    def predictors(self) -> list[str]:
+        return list(self.coded[self.splits[0]])
+
+    @property
+    def stacked_rows(self) -> int:
+        return sum(map(sum, self.classes.values()))
+
+
+def take_census(
+    rows: DataFrame, predictors: Sequence[str] = (), splits: Sequence[int] = (FULL_SPLIT,)
+) -> Census:
+    """Count the labelled rows that each split learns from. Splits but the full need a ``fold``."""
     fold = F.lit(-1) if list(splits) == [FULL_SPLIT] else F.col("fold")
-    by_fold = rows.groupBy(fold.alias("fold")).agg(count_denied(), count_granted()).collect()
-    return {
-        split: ClassCounts(
-            sum(denied for fold, denied, _ in by_fold if fold != split),
-            sum(granted for fold, _, granted in by_fold if fold != split),
-        )
-        for split in splits
-    }
+    counts = F.expr(f"array({', '.join(f'count({column})' for column in ['*', *predictors])})")
+    fold_rows, totals = Counter(), {split: np.zeros((1 + len(predictors), 2), int) for split in splits}
+    for number, outcome, found in rows.groupBy(fold.alias("fold"), "outcome").agg(counts).collect():
+        fold_rows[number] += found[0]
+        for split in totals.keys() - {number}:
+            totals[split][:, outcome] += found
+    classes = {split: [ClassCounts(*pair) for pair in totals[split].tolist()] for split in splits}
+    return Census(
+        dict(fold_rows),
+        {split: found[0] for split, found in classes.items()},
+        {split: dict(zip(predictors, found[1:])) for split, found in classes.items()},
+    )
 
 
 def require_class_rows(counts: Mapping[int, ClassCounts], minimum: int = 1) -> None:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantcast.functions.state import with_split_state
+from grantcast.functions.arrow import row_products
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,19 @@ class Components:
         vectors = vectors * np.sign(vectors[np.arange(len(vectors)), largest])[:, None] + 0.0
         return cls(vectors[:kept].tolist(), variances[:kept].tolist(), shares[:kept].tolist())
 
+    def project(self, points: np.ndarray) -> np.ndarray:
+        """Inside a task: the scores, or one constant feature if there is no component."""
+        return row_products(points, np.array(self.loadings or [[0.0] * points.shape[1]]))
+
+    def score_columns(self, columns: Sequence[str]) -> list[str]:
+        """SQL for the scores of these columns as ``pc1`` and so on; null for those not kept."""
+        scores = [
+            " + ".join(f"{column} * {loading!r}D" for column, loading in zip(columns, component))
+            for component in self.loadings
+        ]
+        padded = zip_longest(scores, component_names(len(columns)), fillvalue="double(NULL)")
+        return [f"{score} AS {name}" for score, name in padded]
+
 
 def component_names(count: int) -> list[str]:
     """``pc1``, ``pc2`` and so on."""
@@ -58,28 +72,3 @@ def fit_components(
     for split, i, values in matrix_rows.collect():
         covariance[split][i] = values
     return {split: Components.of(covariance[split], variance_share) for split in splits}
-
-
-def project(rows: DataFrame, components: Mapping[int, Components], width: int) -> DataFrame:
-    """Replace ``width`` features by their scores on the components of the row's split.
-
-    A split without components gets one constant feature, so that models always have an input.
-    """
-    states = {
-        split: np.ravel(fitted.loadings).tolist() or [0.0] * width
-        for split, fitted in components.items()
-    }
-    scores = ", ".join(
-        " + ".join(f"features[{i}] * get(_state, {first + i})" for i in range(width))
-        for first in range(0, max(map(len, states.values())), width)
-    )
-    kept_scores = f"slice(array({scores}), 1, CAST(size(_state) / {width} AS INT))"
-    return with_split_state(rows, states, "array<double>", {"features": kept_scores})
-
-
-def score_columns(components: Components, width: int) -> list[str]:
-    """SQL for the columns ``pc1`` to ``pc<width>`` of projected rows; null where not kept."""
-    return [
-        f"features[{i}] AS {name}" if i < len(components.loadings) else f"double(NULL) AS {name}"
-        for i, name in enumerate(component_names(width))
-    ]

@@ -63,7 +63,7 @@ def fit_encodings(pools: Mapping[str, Pool]) -> dict[str, Encoding]:
 def encoded_values(
     pools: Mapping[str, Pool], encodings: Mapping[str, Encoding]
 ) -> dict[str, LevelValues]:
-    """What ``replace_codes`` needs to encode rows."""
+    """The encoding of every code: that of its level, or else the fallback."""
     return {
         name: pools[name].assign(encoding.values, encoding.fallback)
         for name, encoding in encodings.items()

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from grantcast.functions.state import sql_literal
 from grantcast.operators.pooling import LevelValues, Pool, apply_pools
 
 # Slot of a baseline level or a null code: it switches no indicator on.
@@ -31,7 +32,7 @@ def indicator_columns(rows: DataFrame, pools: Mapping[str, Pool]) -> DataFrame:
     """The wide form: a 0/1 column per indicator, null where the predictor has no level."""
     others = [column for column in rows.columns if column not in pools]
     indicators = [
-        f"CAST({name} = {_text(level)} AS TINYINT) AS {_identifier(f'{name}_{level}')}"
+        f"CAST({name} = {sql_literal(level)} AS TINYINT) AS {_identifier(f'{name}_{level}')}"
         for name, pool in pools.items()
         for level in pool.levels[1:]
     ]
@@ -41,7 +42,7 @@ def indicator_columns(rows: DataFrame, pools: Mapping[str, Pool]) -> DataFrame:
 def indicator_lists(rows: DataFrame, pools: Mapping[str, Pool]) -> DataFrame:
     """The sparse form: ``width``, the indicators that are 1 and the predictors without a level."""
     others = [column for column in rows.columns if column not in pools]
-    baselines = {name: _text(next(iter(pool.levels), "")) for name, pool in pools.items()}
+    baselines = {name: sql_literal(next(iter(pool.levels), "")) for name, pool in pools.items()}
     ones = [f"IF({name} != {first}, '{name}_' || {name}, NULL)" for name, first in baselines.items()]
     missing = [f"IF({name} IS NULL, '{name}', NULL)" for name in pools]
     return apply_pools(rows, pools).selectExpr(
@@ -52,9 +53,5 @@ def indicator_lists(rows: DataFrame, pools: Mapping[str, Pool]) -> DataFrame:
     )
 
 
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

@@ -8,11 +8,13 @@ data serves every fold and every candidate of a grid, where separate fits would
 
 from __future__ import annotations
 
+import gc
 import math
 import operator
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Generator, Hashable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import islice
 from typing import Any
 
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 from grantcast.functions.arrow import split_batch, to_matrix
 from grantcast.functions.state import small_table
+from grantcast.operators.partitioning import task_count
 from grantcast.sources.storage import checkpoint
 
 Statistic = Callable[[np.ndarray, Any], Any]
@@ -31,7 +34,7 @@ Solver = Generator[Any, Any, Any]
 Add = Callable[[Any, Any], Any]
 
 PARTIAL_SCHEMA = "slot bigint, partial binary"
-_BLOCK_SCHEMA = "group bigint, width bigint, block binary"
+_BLOCK_SCHEMA = "split bigint, width bigint, block binary"
 
 # Rows per cached block: large enough to hide Python's overhead, small enough for the CPU cache.
 BLOCK_ROWS = 8192
@@ -45,18 +48,20 @@ GROUPS_PER_WAVE = 10_000
 
 def solve_together(
     rows: DataFrame,
+    size: int,
+    to_block: Callable[[int, pa.RecordBatch], np.ndarray],
     statistic: Statistic,
     solvers: Mapping[tuple[int, Hashable], Solver],
     add: Add = operator.add,
 ) -> dict[tuple[int, Hashable], Any]:
     """Run solvers to their end and return their solutions under the same keys.
 
-    ``rows`` has an integer ``group`` and an array of ``values``. A solver's key is the group it is
-    fitted on and any tag. Rows are cached where they lie and never shuffled; a lost executor's
-    blocks are recomputed.
+    A solver's key is the ``split`` that it is fitted on and any tag. ``to_block`` turns some of
+    the ``size`` rows, all of one split, into a matrix. Blocks are cached where they arise and are
+    never shuffled; those of a lost executor are recomputed.
     """
-    tasks = 4 * rows.sparkSession.sparkContext.defaultParallelism
-    packed = rows.select("group", "values").coalesce(tasks).mapInArrow(_pack, _BLOCK_SCHEMA)
+    tasks = task_count(rows.sparkSession, size)
+    packed = rows.coalesce(tasks).mapInArrow(partial(_pack, to_block), _BLOCK_SCHEMA)
     blocks = packed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         solutions = {}
@@ -96,14 +101,19 @@ def solve_per_group(
         solution = solve_on_block(to_matrix(group["values"]), statistic, new_solver())
         return group.select(keys).slice(0, 1).append_column("solution", pa.array([solution]))
 
-    sizes = rows.groupBy(*keys).count()
-    large = sizes.where(f"count > {task_rows}").select(*keys).toLocalIterator()
+    large = rows.groupBy(*keys).count().where(f"count > {task_rows}").toLocalIterator()
     small_rows, solved = rows, []
     while wave := list(islice(large, GROUPS_PER_WAVE)):
-        numbered = [(*key, group) for group, key in enumerate(wave)]
-        members = F.broadcast(small_table(spark, numbered, f"{key_schema}, group int"))
-        solvers = {(group, key): new_solver() for group, key in enumerate(wave)}
-        solutions = solve_together(rows.join(members, list(keys)), statistic, solvers)
+        solvers = {(number, group[:-1]): new_solver() for number, group in enumerate(wave)}
+        numbered = [(*key, number) for number, key in solvers]
+        members = F.broadcast(small_table(spark, numbered, f"{key_schema}, split int"))
+        solutions = solve_together(
+            rows.join(members, list(keys)),
+            sum(group["count"] for group in wave),
+            lambda _, batch: to_matrix(batch["values"]),
+            statistic,
+            solvers,
+        )
         results = [(*key, solution) for (_, key), solution in solutions.items()]
         solved.append(small_table(spark, results, result_schema))
         small_rows = small_rows.join(members, list(keys), "left_anti")
@@ -127,6 +137,10 @@ def emit_partials(
     results: Iterable[tuple[int, Any]], add: Add = operator.add
 ) -> Iterator[pa.RecordBatch]:
     """Inside a task: add up results by slot and emit the sums in ``PARTIAL_SCHEMA``."""
+    if not gc.get_freeze_count():
+        # A worker collects garbage after every task. Exempting the loaded modules from that saves
+        # more time than a pass over a small block takes.
+        gc.freeze()
     if totals := _add_by_slot(results, add):
         packed = [pickle.dumps(total) for total in totals.values()]
         yield pa.record_batch({"slot": list(totals), "partial": packed})
@@ -152,35 +166,35 @@ def _add_by_slot(results: Iterable[tuple[int, Any]], add: Add) -> dict[int, Any]
     return totals
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(to_block: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn rows into column-major blocks, which later passes read without any conversion."""
 
-    def block_of(group: int, parts: list[np.ndarray]) -> pa.RecordBatch:
+    def block_of(split: int, parts: list[np.ndarray]) -> pa.RecordBatch:
         block = np.concatenate(parts)
         return pa.record_batch(
-            {"group": [group], "width": [block.shape[1]], "block": [block.tobytes(order="F")]}
+            {"split": [split], "width": [block.shape[1]], "block": [block.tobytes(order="F")]}
         )
 
     pending = defaultdict(list)
     for batch in batches:
-        for group, part in split_batch(batch, "group"):
-            pending[group].append(to_matrix(part["values"]))
-            if sum(map(len, pending[group])) >= BLOCK_ROWS:
-                yield block_of(group, pending.pop(group))
-    for group, parts in pending.items():
-        yield block_of(group, parts)
+        for split, part in split_batch(batch, "split"):
+            pending[split].append(to_block(split, part))
+            if sum(map(len, pending[split])) >= BLOCK_ROWS:
+                yield block_of(split, pending.pop(split))
+    for split, parts in pending.items():
+        yield block_of(split, parts)
 
 
 def _measure(statistic: Statistic, queries: list[tuple[int, Any]], add: Add) -> Callable:
-    by_group = defaultdict(list)
-    for slot, (group, query) in enumerate(queries):
-        by_group[group].append((slot, query))
+    by_split = defaultdict(list)
+    for slot, (split, query) in enumerate(queries):
+        by_split[split].append((slot, query))
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
         for batch in batches:
-            for group, width, packed in zip(*batch.columns):
+            for split, width, packed in zip(*batch.columns):
                 block = np.frombuffer(packed.as_buffer()).reshape(width.as_py(), -1).T
-                for slot, query in by_group[group.as_py()]:
+                for slot, query in by_split[split.as_py()]:
                     yield slot, statistic(block, query)
 
     return lambda batches: emit_partials(results(batches), add)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantcast.functions.arrow import split_batch, to_matrix
 from grantcast.functions.outcomes import hard_class, is_labelled
+from grantcast.operators.partitioning import MOST_TASK_ROWS
 
 # Mean AUCs this close count as equal when a winner is chosen.
 TIE_TOLERANCE = 1e-9
@@ -37,6 +41,54 @@ def binned_roc_auc(scored: DataFrame, groups: Sequence[str], probability: str) -
     return _pair_share(_count_ordered_pairs(bins, groups, "_score"))
 
 
+def candidate_aucs(
+    scored: DataFrame,
+    largest_split: int,
+    decimals: int | None = None,
+    task_rows: int = MOST_TASK_ROWS,
+) -> DataFrame:
+    """The ``roc_auc`` per ``split`` and ``position`` in the ``scores`` of labelled rows.
+
+    Scores are first cut to so many ``decimals``, if given. Where no split has over ``task_rows``
+    rows, a candidate's scores travel as arrays to one task, which is several times faster.
+    """
+    if largest_split > task_rows:
+        each = scored.selectExpr("split", "outcome", "posexplode(scores) AS (position, score)")
+        if decimals is not None:
+            each = each.withColumn("score", F.expr(f"rint(score * 1e{decimals})"))
+        return roc_auc(each, ["split", "position"], "score").select("split", "position", "roc_auc")
+
+    def by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for split, part in split_batch(batch, "split"):
+                scores, granted = to_matrix(part["scores"]).T, part["outcome"].to_numpy() == 1
+                scores = scores if decimals is None else np.rint(scores * 10.0**decimals)
+                yield pa.record_batch(
+                    {
+                        "split": np.full(len(scores), split),
+                        "position": np.arange(len(scores)),
+                        "denied": [row[~granted].tobytes() for row in scores],
+                        "granted": [row[granted].tobytes() for row in scores],
+                    }
+                )
+
+    def area(parts: pa.Table) -> pa.Table:
+        denied, granted = (
+            np.sort(np.frombuffer(b"".join(parts[side].to_pylist()))) for side in ("denied", "granted")
+        )
+        below = [np.searchsorted(denied, granted, side) for side in ("left", "right")]
+        auc = np.mean(below) / len(denied) if len(denied) and len(granted) else None
+        key = parts.select(["split", "position"]).slice(0, 1)
+        return key.append_column("roc_auc", pa.array([auc], pa.float64()))
+
+    return (
+        scored.select("split", "outcome", "scores")
+        .mapInArrow(by_class, "split bigint, position bigint, denied binary, granted binary")
+        .groupBy("split", "position")
+        .applyInArrow(area, "split bigint, position bigint, roc_auc double")
+    )
+
+
 def _count_by_score(scored: DataFrame, groups: Sequence[str], score: Column) -> DataFrame:
     return (
         scored.withColumn("_score", score)

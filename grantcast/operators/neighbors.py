@@ -7,7 +7,8 @@ k-th distance, and then only the other cells that this radius reaches. The resul
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,76 +23,75 @@ from grantcast.operators.cell_search import (
     other_leaves_within,
     split_by_variance,
 )
-from grantcast.operators.cells import CellMap, cell_id, layout_of, meet_in_cells
+from grantcast.operators.cells import CellMap, cell_id, count_by_split, layout_of, meet_in_cells
 from grantcast.operators.split_tree import SplitTree
 from grantcast.sources.storage import checkpoint
 
-CELL_ROWS = 16_384
+CELL_ROWS = 32_768
 
 # The part of a query's radius within which further regions are searched. At one half, every
 # neighbour returned is at most twice as far as the true one, and nearly all are the true ones.
 EXACT = 1.0
 APPROXIMATE = 0.5
 
-_SHARD_QUERIES = (512, 32_768)
+_SHARD_QUERIES = (1024, 32_768)
+_SEARCH_COLUMNS = ("features", "cell", "_radius")
+
+
+class Points(NamedTuple):
+    """Rows with ``split`` and finite ``features``, their unique key and, if known, their number."""
+
+    rows: DataFrame
+    key: Sequence[str]
+    sizes: Mapping[int, int] | None = None
 
 
 def nearest_neighbors(
-    queries: DataFrame,
-    corpus: DataFrame,
-    k: int,
-    query_key: Sequence[str],
-    corpus_key: Sequence[str],
-    shrink: float = EXACT,
-    cell_rows: int = CELL_ROWS,
+    queries: Points, corpus: Points, k: int, shrink: float = EXACT, cell_rows: int = CELL_ROWS
 ) -> DataFrame:
     """Join each query to the ``k`` nearest corpus rows of its split, by Euclidean distance.
 
-    Both sides have ``split`` and finite ``features``, a unique key, and any other columns, whose
-    names must differ. The result has all of these but ``features``, plus ``distance`` and a
-    ``place`` from 1. Distances that agree to nine decimals go to the lower corpus key.
+    Both sides may have further columns, whose names must differ. The result has all columns but
+    ``features``, plus ``distance`` and a ``place`` from 1. Distances that agree to nine decimals
+    go to the lower corpus key.
     """
-    corpus = _first_copies(corpus, k, corpus_key)
-    corpus = checkpoint(corpus.withColumn("_draw", F.xxhash64(*corpus_key)))
-    cells = CellMap.fit(corpus.select("split", "features", "_draw"), 1, cell_rows, _cut_sample)
-    residents = cells.assign(corpus.drop("_draw")).drop("split")
-    pair_fields = [
-        StructField(field.name, field.dataType)
-        for field in [*queries.schema, *residents.schema]
-        if field.name not in ("features", "cell")
-    ]
-    pair_schema = StructType(pair_fields).add("distance", "double")
-    search = _Search(cells, k, shrink, list(corpus_key))
-
-    def visit(visitors: DataFrame, visits: Mapping[int, int], work, schema) -> DataFrame:
-        cores = corpus.sparkSession.sparkContext.defaultParallelism
-        per_shard = np.clip(sum(visits.values()) / cores, *_SHARD_QUERIES)
-        shards = {cell: math.ceil(count / per_shard) for cell, count in sorted(visits.items())}
-        return meet_in_cells(residents, visitors, shards, work, schema, shards_per_task=16)
-
-    at_home = cells.assign(queries).withColumn("_radius", F.lit(math.inf))
+    sizes = corpus.sizes or count_by_split(corpus.rows)
+    stored = corpus.rows
+    if max(sizes.values(), default=0) > cell_rows:
+        stored = checkpoint(_first_copies(stored, k, corpus.key))
+    drawn = stored.select("split", "features", F.xxhash64(*corpus.key).alias("_draw"))
+    cells = CellMap.fit(drawn, sizes, cell_rows, _cut_sample)
+    search = _Search(cells, k, shrink, list(corpus.key))
+
+    residents = cells.assign(stored).drop("split")
+    visitors = cells.assign(queries.rows).withColumn("_radius", F.lit(math.inf))
+    visits = cells.visits(queries.rows, queries.sizes)
+    fields = [StructField(field.name, field.dataType) for field in [*visitors.schema, *residents.schema]]
+    pair_schema = StructType([field for field in fields if field.name not in _SEARCH_COLUMNS])
+    pair_schema.add("distance", "double")
     if cells.is_uncut:
-        pairs = visit(at_home, cells.visits(queries), search.pairs, pair_schema)
+        pairs = _visit(residents, visitors, visits, search.pairs, pair_schema)
     else:
-        probe_fields = [
-            StructField(field.name, field.dataType)
-            for field in at_home.schema
-            if field.name not in pair_schema.names
-        ]
-        mixed_schema = StructType([*pair_schema, *probe_fields])
-        first = checkpoint(visit(at_home, cells.visits(queries), search.pairs_and_probes, mixed_schema))
-        probes = first.where("cell IS NOT NULL").select(*at_home.columns)
-        further = visit(probes, dict(probes.groupBy("cell").count().collect()), search.pairs, pair_schema)
-        pairs = first.where("cell IS NULL").select(*pair_schema.names).unionByName(further)
-
-    by_distance = Window.partitionBy(*query_key, "split").orderBy(
-        F.expr(f"rint(distance * {TIE_SCALE}D)"), *corpus_key
+        probe_fields = {field.name: field for field in fields[: len(visitors.columns)]}
+        either = StructType([*pair_schema, *(probe_fields[name] for name in _SEARCH_COLUMNS)])
+        at_home = checkpoint(_visit(residents, visitors, visits, search.pairs_and_probes, either))
+        probes = at_home.where("cell IS NOT NULL").select(*visitors.columns)
+        visits = dict(probes.groupBy("cell").count().collect())
+        elsewhere = _visit(residents, probes, visits, search.pairs, pair_schema)
+        pairs = at_home.where("cell IS NULL").drop(*_SEARCH_COLUMNS).unionByName(elsewhere)
+
+    by_distance = Window.partitionBy(*queries.key, "split").orderBy(
+        F.expr(f"rint(distance * {TIE_SCALE}D)"), *corpus.key
     )
     return pairs.withColumn("place", F.row_number().over(by_distance)).where(f"place <= {k}")
 
 
 def neighbors_within(
-    rows: DataFrame, k: int, shrink: float = EXACT, with_features: bool = False
+    rows: DataFrame,
+    sizes: Mapping[int, int],
+    k: int,
+    shrink: float = EXACT,
+    with_features: bool = False,
 ) -> DataFrame:
     """Join each row to the ``k`` nearest *other* rows of its split, as ``neighbor_id``.
 
@@ -100,13 +100,28 @@ def neighbors_within(
     """
     queries, corpus = rows, rows.selectExpr("split", "row_id AS neighbor_id", "features")
     if with_features:
-        queries = queries.withColumn("source_features", F.col("features"))
-        corpus = corpus.withColumn("neighbor_features", F.col("features"))
-    pairs = nearest_neighbors(queries, corpus, k + 1, ["row_id"], ["neighbor_id"], shrink)
-    place = F.row_number().over(Window.partitionBy("row_id", "split").orderBy("place"))
+        queries = queries.selectExpr("*", "features AS source_features")
+        corpus = corpus.selectExpr("*", "features AS neighbor_features")
+    pairs = nearest_neighbors(
+        Points(queries, ["row_id"], sizes), Points(corpus, ["neighbor_id"], sizes), k + 1, shrink
+    )
+    place = F.expr("row_number() OVER (PARTITION BY row_id, split ORDER BY place)")
     return pairs.where("row_id != neighbor_id").withColumn("place", place).where(f"place <= {k}")
 
 
+def _visit(
+    residents: DataFrame,
+    visitors: DataFrame,
+    visits: Mapping[int, int],
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    cores = residents.sparkSession.sparkContext.defaultParallelism
+    per_shard = np.clip(sum(visits.values()) / cores, *_SHARD_QUERIES)
+    shards = {cell: math.ceil(count / per_shard) for cell, count in sorted(visits.items()) if count}
+    return meet_in_cells(residents, visitors, shards, work, schema, shards_per_task=16)
+
+
 def _first_copies(corpus: DataFrame, k: int, corpus_key: Sequence[str]) -> DataFrame:
     """Of rows with equal features, only the ``k`` with the lowest keys can be anyone's neighbours.
 
@@ -150,7 +165,7 @@ class _Search:
         visitor, resident, distance = search.nearest(
             to_matrix(visitors["features"]), visitors["_radius"].to_numpy()
         )
-        pairs = visitors.drop_columns(["features", "cell", "_radius"]).take(visitor)
+        pairs = visitors.drop_columns(list(_SEARCH_COLUMNS)).take(visitor)
         for name in residents.drop_columns(["features", "cell"]).column_names:
             pairs = pairs.append_column(name, residents[name].take(resident))
         found = np.bincount(visitor, minlength=len(visitors))

@@ -1,22 +1,27 @@
 """Pool the rare codes of each predictor into one level, ``other``.
 
-At most ``1 / threshold`` codes per predictor can be frequent, so whatever the size of the data,
-the learned pools and everything keyed by their levels stay small enough to send to every task.
+A code is kept if it has at least the ``threshold`` share of its predictor's non-null rows; if none
+has, the most frequent is. So at most ``1 / threshold`` codes are kept, and whatever the size of the
+data, the learned pools and everything keyed by their levels are small enough for every task.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantcast.conventions import FULL_SPLIT
-from grantcast.functions.state import with_split_state
-from grantcast.operators.folds import analysis_rows, in_full_split
-from grantcast.operators.levels import count_codes
+from grantcast.functions.state import constant, sql_literal
+from grantcast.operators.classes import Census, ClassCounts, take_census
+from grantcast.operators.levels import unpivot_codes
 
 OTHER = "other"
 
@@ -25,12 +30,18 @@ SMALLEST_THRESHOLD = 1e-4
 
 
 class LevelValues(NamedTuple):
-    """What to put in place of a predictor's codes."""
+    """What replaces a predictor's codes: a value per kept code, for all others, and for null."""
 
-    kept: list[tuple[Any, Any]]
+    codes: list
+    values: list
     rare: Any
     missing: Any
 
+    def look_up(self, codes: pa.Array) -> np.ndarray:
+        """Inside a task: the value of each of these codes."""
+        position = pc.index_in(codes, pa.array([*self.codes, None], codes.type)).fill_null(-1)
+        return np.array([*self.values, self.missing, self.rare])[position.to_numpy()]
+
 
 @dataclass(frozen=True)
 class Pool:
@@ -43,6 +54,16 @@ class Pool:
     rows: list[int]
     granted: list[int]
 
+    @classmethod
+    def of(cls, kept: list[tuple[Any, int, int]], coded: ClassCounts) -> Pool:
+        """From the (code, rows, grants) of the kept codes and the classes of all non-null rows."""
+        codes, rows, granted = ([level[i] for level in sorted(kept)] for i in range(3))
+        if sum(rows) == sum(coded):
+            return cls(codes, rows, granted)
+        if OTHER in codes:
+            raise ValueError(f"a frequent code is itself named '{OTHER}'")
+        return cls(codes, [*rows, sum(coded) - sum(rows)], [*granted, coded.granted - sum(granted)])
+
     @property
     def has_other(self) -> bool:
         return len(self.rows) > len(self.codes)
@@ -53,119 +74,112 @@ class Pool:
 
     def assign(self, values: Sequence[Any], missing: Any) -> LevelValues:
         """Give each level a value. Null codes, and codes that have no level, get ``missing``."""
-        # Spark searches a map from the front, so the most frequent codes go first.
-        by_frequency = sorted(range(len(self.codes)), key=lambda level: -self.rows[level])
-        kept = [(self.codes[level], values[level]) for level in by_frequency]
-        return LevelValues(kept, values[-1] if self.has_other else missing, missing)
-
-
-def mark_kept(counts: DataFrame, threshold: float, *by: str) -> DataFrame:
-    """Add ``kept`` to code counts: true for frequent codes and for each predictor's top code."""
-    groups = [*by, "predictor"]
-    one_row_per_predictor = counts.groupBy(*groups).agg(
-        F.expr("sum(n) AS _total"), F.expr("min(struct(-n, code)).code AS _top")
-    )
-    return (
-        counts.join(F.broadcast(one_row_per_predictor), groups)
-        .withColumn("kept", F.expr(f"n / _total >= {threshold!r}D OR code = _top"))
-        .drop("_total", "_top")
-    )
-
-
-def pool_counts(counts: DataFrame, threshold: float, *by: str) -> DataFrame:
-    """Merge the counts of rare codes into one row with a null code; ``codes`` counts the merged."""
-    return (
-        mark_kept(counts, threshold, *by)
-        .groupBy(*by, "predictor", F.expr("CASE WHEN kept THEN code END AS code"))
-        .agg(F.expr("sum(n) n"), F.expr("sum(granted) granted"), F.expr("count(*) codes"))
-    )
-
-
-def list_pooled_levels(counts: DataFrame, threshold: float) -> DataFrame:
-    """The levels left by pooling, numbered in code order with ``other`` last."""
-    return pool_counts(counts, threshold).selectExpr(
-        f"{threshold!r}D AS threshold",
-        "predictor",
-        f"coalesce(string(code), '{OTHER}') AS level",
-        "row_number() OVER (PARTITION BY predictor ORDER BY code NULLS LAST) AS level_index",
-        "n",
-        "codes",
-    )
+        rare = values[-1] if self.has_other else missing
+        return LevelValues(self.codes, list(values[: len(self.codes)]), rare, missing)
 
 
 def fit_pools(rows: DataFrame, predictors: Sequence[str], threshold: float) -> dict[str, Pool]:
     """Learn the pool of each predictor from labelled rows."""
-    return fit_pools_by_split(rows, predictors, threshold, [FULL_SPLIT])[FULL_SPLIT]
+    return fit_pools_by_split(rows, take_census(rows, predictors), threshold)[FULL_SPLIT]
 
 
 def fit_pools_by_split(
-    rows: DataFrame, predictors: Sequence[str], threshold: float, splits: Sequence[int]
+    rows: DataFrame, census: Census, threshold: float
 ) -> dict[int, dict[str, Pool]]:
-    """Learn pools for several splits from one scan, by adding up counts taken per fold."""
-    if list(splits) == [FULL_SPLIT]:
-        counts = in_full_split(count_codes(rows, predictors))
-    else:
-        counts = (
-            analysis_rows(count_codes(rows, predictors, "fold"), splits)
-            .groupBy("split", "predictor", "code")
-            .agg(F.expr("sum(n) AS n"), F.expr("sum(granted) AS granted"))
-        )
-    return pools_from_counts(counts, predictors, threshold, splits)
+    """Learn the pools of all splits of a census from one count of the codes."""
+    if threshold < SMALLEST_THRESHOLD:
+        raise ValueError(f"the pooling threshold must be at least {SMALLEST_THRESHOLD}")
+    counts = _count_codes_by_split(rows, census)
+    totals = [
+        (split, [(name, sum(classes)) for name, classes in by_predictor.items()])
+        for split, by_predictor in census.coded.items()
+    ]
+    frequent = counts.withColumn(
+        "_totals", constant(rows.sparkSession, totals, "map<int, map<string, bigint>>")
+    ).where(f"try_divide(n, _totals[split][predictor]) >= {threshold!r}D")
+    kept = _collect_codes(frequent)
+    if any(total and not kept[split, name] for split, pairs in totals for name, total in pairs):
+        top = F.expr("min_by(struct(code, n, granted), struct(-n, code)) AS top")
+        most_frequent = counts.where("n > 0").groupBy("split", "predictor").agg(top)
+        for key, codes in _collect_codes(most_frequent.select("*", "top.*")).items():
+            kept[key] = kept[key] or codes
+    return {
+        split: {name: Pool.of(kept[split, name], classes) for name, classes in coded.items()}
+        for split, coded in census.coded.items()
+    }
 
 
 def fit_pools_before_and_after(
     rows: DataFrame, added: DataFrame, predictors: Sequence[str], threshold: float
 ) -> tuple[dict[str, Pool], dict[str, Pool]]:
-    """Learn pools without and with some added rows, scanning each table once."""
+    """Learn pools without and with some added rows, by treating those as a fold to leave out."""
     old_fold, added_fold = 1, 2
     together = rows.selectExpr("outcome", *predictors, f"{old_fold} AS fold").union(
         added.selectExpr("outcome", *predictors, f"{added_fold} AS fold")
     )
-    pools = fit_pools_by_split(together, predictors, threshold, [FULL_SPLIT, added_fold])
+    census = take_census(together, predictors, [FULL_SPLIT, added_fold])
+    pools = fit_pools_by_split(together, census, threshold)
     return pools[added_fold], pools[FULL_SPLIT]
 
 
-def pools_from_counts(
-    counts: DataFrame, predictors: Sequence[str], threshold: float, splits: Sequence[int]
-) -> dict[int, dict[str, Pool]]:
-    """Learn pools from code counts per split, such as those that a stream keeps current."""
-    if threshold < SMALLEST_THRESHOLD:
-        raise ValueError(f"the pooling threshold must be at least {SMALLEST_THRESHOLD}")
-    found = {split: {name: [] for name in predictors} for split in splits}
-    for level in pool_counts(counts, threshold, "split").toArrow().to_pylist():
-        found[level["split"]][level["predictor"]].append(level)
-    return {
-        split: {name: _to_pool(levels) for name, levels in by_predictor.items()}
-        for split, by_predictor in found.items()
-    }
-
+def _count_codes_by_split(rows: DataFrame, census: Census) -> DataFrame:
+    def tally(split: int) -> str:
+        learns = "true" if split == FULL_SPLIT else f"fold != {split}"
+        return f"struct({split}, sum(IF({learns}, 1, 0)), sum(IF({learns}, outcome, 0)))"
 
-def _to_pool(levels: list[dict]) -> Pool:
-    levels = sorted(levels, key=lambda level: (level["code"] is None, level["code"]))
-    return Pool(
-        codes=[level["code"] for level in levels if level["code"] is not None],
-        rows=[level["n"] for level in levels],
-        granted=[level["granted"] for level in levels],
+    fold = ["fold"] if census.folds else []
+    return (
+        unpivot_codes(rows, census.predictors, "outcome", *fold)
+        .where("code IS NOT NULL")
+        .groupBy("predictor", "code")
+        .agg(F.expr(f"array({', '.join(map(tally, census.splits))}) AS tallies"))
+        .selectExpr("predictor", "code", "inline(tallies) AS (split, n, granted)")
     )
 
 
-def replace_codes(
-    rows: DataFrame, values: Mapping[int, Mapping[str, LevelValues]], value_type: str
-) -> DataFrame:
-    """Replace each predictor's code by the value that its level has in the row's split."""
-    predictors = list(next(iter(values.values())))
-    code_type = rows.schema[predictors[0]].dataType.simpleString()
-    fields = f"kept: map<{code_type}, {value_type}>, rare: {value_type}, missing: {value_type}"
-    lookups = {
-        name: f"""IF({name} IS NULL, _state[{i}].missing,
-                     coalesce(try_element_at(_state[{i}].kept, {name}), _state[{i}].rare))"""
-        for i, name in enumerate(predictors)
-    }
-    states = {split: list(by_predictor.values()) for split, by_predictor in values.items()}
-    return with_split_state(rows, states, f"array<struct<{fields}>>", lookups)
+def _collect_codes(few_counts: DataFrame) -> dict[tuple[int, str], list[tuple]]:
+    found = defaultdict(list)
+    columns = few_counts.select("split", "predictor", "code", "n", "granted").toArrow().to_pydict()
+    for split, predictor, *level in zip(*columns.values()):
+        found[split, predictor].append(tuple(level))
+    return found
 
 
 def apply_pools(rows: DataFrame, pools: Mapping[str, Pool]) -> DataFrame:
     """Replace codes by level names. A code that is not kept is null where ``other`` is lacking."""
-    names = {name: pool.assign(pool.levels, None) for name, pool in pools.items()}
-    return replace_codes(in_full_split(rows), {FULL_SPLIT: names}, "string").drop("split")
+
+    def level(name: str, pool: Pool) -> Column:
+        kept = ", ".join(map(sql_literal, pool.codes)) or "NULL"
+        pooled = f"WHEN {name} IS NOT NULL THEN '{OTHER}'" if pool.has_other else ""
+        return F.expr(f"CASE WHEN {name} IN ({kept}) THEN string({name}) {pooled} END")
+
+    return rows.withColumns({name: level(name, pool) for name, pool in pools.items()})
+
+
+def mark_kept(counts: DataFrame, threshold: float) -> DataFrame:
+    """Add to a table of code counts whether pooling has ``kept`` each code."""
+    one_row_per_predictor = counts.groupBy("predictor").agg(
+        F.expr("sum(n) AS _total"), F.expr("min(struct(-n, code)).code AS _top")
+    )
+    return (
+        counts.join(F.broadcast(one_row_per_predictor), "predictor")
+        .withColumn("kept", F.expr(f"n / _total >= {threshold!r}D OR code = _top"))
+        .drop("_total", "_top")
+    )
+
+
+def list_pooled_levels(counts: DataFrame, threshold: float) -> DataFrame:
+    """The levels left by pooling in order, with their rows and their number of ``codes``."""
+    return (
+        mark_kept(counts, threshold)
+        .groupBy("predictor", F.expr("CASE WHEN kept THEN code END AS code"))
+        .agg(F.expr("sum(n) AS n"), F.expr("count(*) AS codes"))
+        .selectExpr(
+            f"{threshold!r}D AS threshold",
+            "predictor",
+            f"coalesce(string(code), '{OTHER}') AS level",
+            "row_number() OVER (PARTITION BY predictor ORDER BY code NULLS LAST) AS level_index",
+            "n",
+            "codes",
+        )
+    )

@@ -16,7 +16,6 @@ SMALLEST_SIGMA = 0.001
 LARGEST_SIGMA = 5.0
 
 _MAX_STEPS = 100
-_ZOOMS = 3
 
 
 def level_log_odds(rows, granted, mu, variance) -> np.ndarray:
@@ -80,9 +79,9 @@ def maximise_likelihood() -> Solver:
     if low == len(variance) - 1:
         mu, _, _ = yield from _profile(mu[-1:], variance[-1:], 1e-9)
         return np.array([mu[0], LARGEST_SIGMA])
-    for _ in range(_ZOOMS):
+    while variance[low + 1] - variance[low] > 1e-6 * variance[low]:
         closer = _around_root(variance[low : low + 2], slope[low : low + 2])
-        mu, _, slope = yield from _profile(np.interp(closer, variance, mu), closer, 1e-8)
+        mu, _, slope = yield from _profile(np.interp(closer, variance, mu), closer, 1e-9)
         variance, low = closer, int(np.clip(np.sum(slope > 0) - 1, 0, len(closer) - 2))
     root = np.interp(0, -slope[low : low + 2], variance[low : low + 2])
     return np.array([np.interp(root, variance, mu), np.sqrt(root)])

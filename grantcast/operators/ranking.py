@@ -7,32 +7,37 @@ number of rows in the ranges before it.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantcast.functions.state import constant
+from grantcast.conventions import FULL_SPLIT
+from grantcast.functions.state import with_split_state
+from grantcast.operators.partitioning import task_count
 from grantcast.sources.storage import checkpoint
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str | Column], name: str) -> DataFrame:
     """Number all rows from 1 in the given order."""
-    ranged = _sort_into_ranges(rows, order_by)
-    ranges = sorted(_range_sizes(ranged, []).collect())
-    shifts = [0] * (ranges[-1]["_range"] + 1 if ranges else 0)
-    for (index, size, first), last in zip(ranges, accumulate(row["_size"] for row in ranges)):
-        shifts[index] = last - size - first + 1
-    shift = F.get(constant(rows.sparkSession, shifts, "array<bigint>"), "_range")
-    return ranged.withColumn(name, F.col("_serial") + shift).drop("_range", "_serial")
+    ranged = _freeze(rows.repartitionByRange(*order_by), order_by)
+    return _number_splits(ranged.withColumn("split", F.lit(FULL_SPLIT)), name).drop("split")
+
+
+def number_at_random(rows: DataFrame, size: int, fraction: Column, name: str) -> DataFrame:
+    """Number the rows of each split in the order of a uniform draw, which is its own range key."""
+    tasks = task_count(rows.sparkSession, size)
+    ranged = rows.withColumn(name, fraction).repartitionById(tasks, F.expr(f"int({name} * {tasks})"))
+    return _number_splits(_freeze(ranged, ["split", name, "row_id"]), name)
 
 
 def number_rows_within(
     rows: DataFrame, groups: Sequence[str], order_by: Sequence[str], name: str
 ) -> DataFrame:
-    """Number the rows of each group from 1. Groups have non-null keys and may be of any size."""
-    ranged = _sort_into_ranges(rows, [*groups, *order_by])
+    """Number the rows of each group from 1. Groups have non-null keys and any size or number."""
+    order = [*groups, *order_by]
+    ranged = _freeze(rows.repartitionByRange(*order), order)
     last = F.sum("_size").over(Window.partitionBy(*groups).orderBy("_range"))
     shifts = _range_sizes(ranged, groups).select(
         *groups, "_range", (last - F.expr("_size + _first - 1")).alias("_shift")
@@ -44,16 +49,26 @@ def number_rows_within(
     )
 
 
-def _sort_into_ranges(rows: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
-    # Range boundaries come from a sample, so they are frozen before anything is counted.
-    return checkpoint(
-        rows.repartitionByRange(*order_by)
-        .sortWithinPartitions(*order_by)
-        .selectExpr("*", "spark_partition_id() _range", "monotonically_increasing_id() _serial")
-    )
+def _freeze(ranged: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
+    # Range boundaries come from a sample, so they are fixed before anything is counted.
+    ordered = ranged.sortWithinPartitions(*order_by)
+    places = "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"
+    return checkpoint(ordered.selectExpr("*", *places))
 
 
 def _range_sizes(ranged: DataFrame, groups: Sequence[str]) -> DataFrame:
     return ranged.groupBy(*groups, "_range").agg(
         F.expr("count(*) AS _size"), F.expr("min(_serial) AS _first")
     )
+
+
+def _number_splits(ranged: DataFrame, name: str) -> DataFrame:
+    """Splits are few, so their shifts, one per range, need no join."""
+    sizes = sorted(_range_sizes(ranged, ["split"]).collect())
+    ranges = 1 + max((row["_range"] for row in sizes), default=0)
+    shifts, so_far = defaultdict(lambda: [0] * ranges), Counter()
+    for split, index, size, first in sizes:
+        shifts[split][index] = so_far[split] + 1 - first
+        so_far[split] += size
+    numbered = with_split_state(ranged, shifts, "array<bigint>", {name: "_serial + _state[_range]"})
+    return numbered.drop("_range", "_serial")

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from grantcast.conventions import FULL_SPLIT
-from grantcast.functions.state import with_split_state
-from grantcast.operators.features import Moments, class_moments
+from grantcast.operators.features import Moments
 
 
 @dataclass(frozen=True)
 class Scaler:
-    """Each feature's training mean and sample standard deviation."""
+    """Each feature's training mean and sample standard deviation. Constant features become 0."""
 
     mean: list[float]
     deviation: list[float]
@@ -23,29 +23,14 @@ class Scaler:
     def of(cls, moments: Moments) -> Scaler:
         return cls(moments.mean.tolist(), moments.deviation.tolist())
 
-
-def fit_scaler(rows: DataFrame, width: int) -> Scaler:
-    """Learn a scaler from the labelled rows of the full split. Without rows, all is constant."""
-    by_outcome = class_moments(rows).get(FULL_SPLIT)
-    if not by_outcome:
-        return Scaler([0.0] * width, [0.0] * width)
-    return Scaler.of(Moments.combine(by_outcome.values()))
-
-
-def standardize(rows: DataFrame, scalers: Mapping[int, Scaler]) -> DataFrame:
-    """Replace ``features`` by z-scores. A feature that was constant becomes 0; nulls stay null."""
-    width = max(len(scaler.mean) for scaler in scalers.values())
-    scores = ", ".join(
-        f"(get(features, {i}) - get(_state.mean, {i})) * get(_state.factor, {i}) + 0D"
-        for i in range(max(width, 1))
-    )
-    states = {
-        split: (scaler.mean, [1 / value if value else 0.0 for value in scaler.deviation])
-        for split, scaler in scalers.items()
-    }
-    return with_split_state(
-        rows,
-        states,
-        "struct<mean: array<double>, factor: array<double>>",
-        {"features": f"slice(array({scores}), 1, size(_state.mean))"},
-    )
+    def scale(self, points: np.ndarray) -> np.ndarray:
+        """Inside a task: the z-scores of a matrix of finite features."""
+        return (points - self.mean) / [deviation or np.inf for deviation in self.deviation] + 0.0
+
+    def scale_columns(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Replace columns by their z-scores; nulls stay null."""
+        scores = {
+            name: F.expr(f"({name} - {mean!r}D) / {deviation!r}D" if deviation else f"{name} - {name}")
+            for name, mean, deviation in zip(columns, self.mean, self.deviation)
+        }
+        return rows.withColumns(scores)

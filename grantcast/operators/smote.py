@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantcast.conventions import DEFAULT_SEED
-from grantcast.functions.numeric import random_bits, random_choice, random_fraction
+from grantcast.functions.numeric import random_choice, random_fraction
 from grantcast.functions.state import with_split_state
 from grantcast.operators.classes import ClassCounts, require_class_rows
 from grantcast.operators.features import feature_columns
 from grantcast.operators.neighbors import EXACT, neighbors_within
-from grantcast.operators.ranking import number_rows
+from grantcast.operators.ranking import number_at_random
 
 NEIGHBORS = 5
 
@@ -55,11 +55,13 @@ def synthetic_rows(
     serve equally often, give or take one.
     """
     require_class_rows(counts, neighbors + 1)
-    order = ["split", random_bits(seed, "turn", "split", "row_id"), "row_id"]
+    sizes = {split: min(classes) for split, classes in counts.items()}
     minority = minority_rows(rows, counts).select("split", "row_id", "outcome", "features")
+    order = random_fraction(seed, "turn", "split", "row_id")
+    in_turn = number_at_random(minority, sum(sizes.values()), order, "_first")
     sources = (
-        neighbors_within(number_rows(minority, order, "_turn"), neighbors, shrink, with_features=True)
-        .groupBy("row_id", "split", "outcome", "_turn")
+        neighbors_within(in_turn, sizes, neighbors, shrink, with_features=True)
+        .groupBy("row_id", "split", "outcome", "_first")
         .agg(
             F.expr("first(source_features) AS source"),
             F.expr("sort_array(collect_list(struct(place, neighbor_id, neighbor_features))) near"),
@@ -86,13 +88,10 @@ def synthetic_rows(
 
 def _take_turns(sources: DataFrame, counts: Mapping[int, ClassCounts]) -> DataFrame:
     """Give the i-th of a split's m sources the new row ids i, i + m, i + 2m and so on."""
-    states, earlier = {}, 0
-    for split, count in sorted(counts.items()):
-        states[split] = (earlier, min(count), max(count) - min(count))
-        earlier += min(count)
-    turns = {"_first": "_turn - _state[0]", "_step": "_state[1]", "_last": "_state[2]"}
+    states = {split: (min(count), max(count) - min(count)) for split, count in counts.items()}
+    turns = {"_step": "_state[0]", "_last": "_state[1]"}
     sources = with_split_state(sources, states, "array<bigint>", turns).where("_first <= _last")
-    if any(lacking > COPIES_PER_TASK * step for _, step, lacking in states.values()):
+    if any(lacking > COPIES_PER_TASK * step for step, lacking in states.values()):
         span = f"_step * {COPIES_PER_TASK}"
         sources = (
             sources.withColumn("_first", F.expr(f"explode(sequence(_first, _last, {span}))"))

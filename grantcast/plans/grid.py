@@ -46,16 +46,28 @@ class Grid:
         """A candidate's value of each tuned parameter."""
         return {name: getattr(candidate, name) for name in self.parameters}
 
+    @property
+    def parameter_columns(self) -> list[str]:
+        """The name and SQL type of each parameter."""
+        return [
+            f"{name} {'int' if all(isinstance(value, int) for value in values) else 'double'}"
+            for name, values in zip(self.parameters, list(zip(*self.rows()))[1:])
+        ]
+
+    def rows(self) -> list[tuple]:
+        """Each candidate's number, followed by its parameters."""
+        numbered = enumerate(self.candidates, 1)
+        return [(config, *self.settings(candidate).values()) for config, candidate in numbered]
+
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per candidate: its ``config`` and a column per parameter."""
-        settings = [self.settings(candidate) for candidate in self.candidates]
-        columns = [
-            f"{name} {'int' if all(isinstance(one[name], int) for one in settings) else 'double'}"
-            for name in self.parameters
-        ]
-        rows = [(config, *one.values()) for config, one in enumerate(settings, 1)]
-        return small_table(spark, rows, ", ".join(["config int", *columns]))
+        return small_table(spark, self.rows(), ", ".join(["config int", *self.parameter_columns]))
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add the parameter columns to rows that have a ``config``."""
         return rows.join(F.broadcast(self.table(rows.sparkSession)), "config")
+
+    def unstack(self, scored: DataFrame) -> DataFrame:
+        """Replace ``scores``, which may be null, by a row per candidate with its ``score``."""
+        configs = scored.selectExpr("*", f"explode(sequence(1, {len(self.candidates)})) AS config")
+        return self.label(configs.withColumn("score", F.expr("scores[config - 1]")).drop("scores"))

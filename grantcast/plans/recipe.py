@@ -5,18 +5,19 @@ from __future__ import annotations
 from dataclasses import dataclass, field, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from grantcast.conventions import DEFAULT_SEED, FINE_POOLING, FULL_SPLIT, PREDICTORS
+from grantcast.conventions import DEFAULT_SEED, FINE_POOLING, FULL_SPLIT
+from grantcast.functions.arrow import array_by_split
 from grantcast.functions.state import small_table
 from grantcast.models.base import TrainingSet
 from grantcast.operators.classes import require_class_rows
-from grantcast.operators.components import Components, component_names, fit_components, project
+from grantcast.operators.components import Components, component_names, fit_components
 from grantcast.operators.encoding import Encoding, encoded_values, fit_encodings
-from grantcast.operators.features import assemble
 from grantcast.operators.indicators import indicator_slots
-from grantcast.operators.pooling import Pool, fit_pools_by_split, replace_codes
-from grantcast.operators.scaling import Scaler, standardize
+from grantcast.operators.pooling import LevelValues, Pool, fit_pools_by_split
+from grantcast.operators.scaling import Scaler
 from grantcast.operators.smote import balance_classes
 from grantcast.plans.resamples import Resamples
 from grantcast.sources.storage import checkpoint
@@ -38,7 +39,6 @@ class Recipe:
     normalize: bool = False
     variance_share: float | None = None
     balance: bool = False
-    predictors: tuple[str, ...] = PREDICTORS
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
@@ -49,32 +49,33 @@ class Recipe:
 
     def fit(self, resamples: Resamples) -> FittedRecipe:
         """Learn the steps for every split, each from that split's own training rows."""
-        splits = resamples.splits
-        pools = fit_pools_by_split(resamples.rows, self.predictors, self.pooling, splits)
+        census, splits = resamples.census, resamples.census.splits
+        pools = fit_pools_by_split(resamples.rows, census, self.pooling)
         if self.indicators:
             return FittedRecipe(pools)
         fitted = FittedRecipe(pools, {split: fit_encodings(pools[split]) for split in splits})
         if self.normalize:
             scalers = {
                 split: _scaler_from_counts(pools[split], fitted.encodings[split], sum(classes))
-                for split, classes in resamples.counts.items()
+                for split, classes in census.classes.items()
             }
             fitted = replace(fitted, scalers=scalers)
         if self.variance_share is not None:
-            centred, width = fitted.bake(resamples.analysis()), len(self.predictors)
+            centred, width = fitted.bake(resamples.analysis()), len(census.predictors)
             components = fit_components(centred, width, self.variance_share, splits)
             fitted = replace(fitted, components=components)
         return fitted
 
     def prepare(self, resamples: Resamples) -> Prepared:
         """Fit the recipe and store the training rows of every split, ready for any classifier."""
-        require_class_rows(resamples.counts)
+        require_class_rows(resamples.census.classes)
         fitted = self.fit(resamples)
         rows = fitted.bake(resamples.analysis()).select("split", "row_id", "outcome", "features")
         if self.balance:
-            balanced = balance_classes(rows, resamples.counts, self.seed)
+            balanced = balance_classes(rows, resamples.census.classes, self.seed)
             rows = balanced.select(*rows.columns, "synthetic")
-        return Prepared(resamples, fitted, TrainingSet.of(checkpoint(rows), resamples.splits))
+        training = TrainingSet.of(checkpoint(rows), resamples.census.splits)
+        return Prepared(resamples, fitted, training)
 
 
 @dataclass(frozen=True)
@@ -95,18 +96,21 @@ class FittedRecipe:
 
         This is a plain projection: no shuffle, no join, and no row depends on another.
         """
-        values = {
-            split: encoded_values(pools, self.encodings[split])
-            if self.encodings
-            else indicator_slots(pools)
-            for split, pools in self.pools.items()
-        }
-        baked = assemble(replace_codes(rows, values, "double"), self.predictors)
-        if self.scalers:
-            baked = standardize(baked, self.scalers)
-        if self.components:
-            baked = project(baked, self.components, len(self.predictors))
-        return baked
+        lookups = {split: list(self.level_values(split).values()) for split in self.pools}
+        scalers, components = self.scalers, self.components
+
+        def features(split: int, *codes: pa.Array) -> np.ndarray:
+            points = np.array([level.look_up(code) for level, code in zip(lookups[split], codes)]).T
+            points = scalers[split].scale(points) if scalers else points
+            return components[split].project(points) if components else points
+
+        baked = rows.withColumn("features", array_by_split(features, *self.predictors))
+        return baked.drop(*self.predictors)
+
+    def level_values(self, split: int = FULL_SPLIT) -> dict[str, LevelValues]:
+        """The encoding of each level, or its indicator slot."""
+        pools = self.pools[split]
+        return encoded_values(pools, self.encodings[split]) if self.encodings else indicator_slots(pools)
 
     def only(self, split: int) -> FittedRecipe:
         steps = self.pools, self.encodings, self.scalers, self.components

@@ -2,51 +2,53 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from grantcast.conventions import DEFAULT_SEED, FULL_SPLIT
 from grantcast.functions.numeric import random_bits
-from grantcast.operators.classes import ClassCounts, count_classes
+from grantcast.operators.classes import Census, take_census
 from grantcast.operators.folds import analysis_rows, assessment_rows, deal_folds, random_folds
+from grantcast.operators.partitioning import spread
+from grantcast.operators.roles import predictors_of
 
 
 @dataclass(frozen=True)
 class Resamples:
-    """Labelled rows, with a ``fold`` if there are folds, and the class counts of each split."""
+    """Labelled rows, with a ``fold`` if there are folds, and the census of their splits.
+
+    Every column other than ``row_id`` and ``outcome`` is a predictor.
+    """
 
     rows: DataFrame
-    counts: dict[int, ClassCounts]
+    census: Census
 
     @classmethod
     def whole(cls, rows: DataFrame) -> Resamples:
         """Only the full split, for a fit without tuning."""
-        return cls(rows, count_classes(rows))
+        return cls(rows, take_census(rows, predictors_of(rows)))
 
     @classmethod
     def dealt(cls, rows: DataFrame, folds: int) -> Resamples:
         """Folds dealt in ``row_id`` order, which anyone can reproduce, without the full split."""
-        folded = deal_folds(rows, folds)
-        return cls(folded, count_classes(folded, range(1, folds + 1)))
+        return cls.of_folded(deal_folds(rows, folds), range(1, folds + 1))
 
     @classmethod
     def random(cls, rows: DataFrame, folds: int, seed: int = DEFAULT_SEED) -> Resamples:
         """Random folds for tuning, plus the full split for refitting the winner."""
         folded = random_folds(rows, folds, rows.count(), random_bits(seed, "fold", "row_id"))
-        return cls(folded, count_classes(folded, [FULL_SPLIT, *range(1, folds + 1)]))
-
-    @property
-    def splits(self) -> list[int]:
-        return list(self.counts)
+        return cls.of_folded(folded, [FULL_SPLIT, *range(1, folds + 1)])
 
-    @property
-    def folds(self) -> list[int]:
-        return [split for split in self.counts if split != FULL_SPLIT]
+    @classmethod
+    def of_folded(cls, rows: DataFrame, splits: Sequence[int]) -> Resamples:
+        census = take_census(rows, predictors_of(rows), splits)
+        return cls(spread(rows, census.stacked_rows), census)
 
     def analysis(self) -> DataFrame:
         """The rows that each split learns from, stacked."""
-        return analysis_rows(self.rows, self.splits)
+        return analysis_rows(self.rows, self.census.splits)
 
     def assessment(self) -> DataFrame:
         """The rows that each split holds out."""

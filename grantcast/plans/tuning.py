@@ -3,49 +3,62 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from statistics import fmean
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from grantcast.functions.state import small_table
 from grantcast.models.base import Classifier
-from grantcast.operators.metrics import TIE_TOLERANCE, roc_auc
+from grantcast.operators.metrics import TIE_TOLERANCE, candidate_aucs
 from grantcast.plans.grid import Grid
 from grantcast.plans.recipe import Prepared
 
-# Probabilities that agree to nine decimals are ranked as ties, so noise cannot decide an AUC.
-_PROBABILITY_SCALE = 1e9
+# Probabilities that agree to so many decimals are ranked as ties, so noise cannot decide an AUC.
+PROBABILITY_DECIMALS = 9
+
+
+@dataclass(frozen=True)
+class TuningResults:
+    """The AUC of each candidate by fold, which is None for a fold with one class only."""
+
+    grid: Grid
+    fold_rows: dict[int, int]
+    aucs: dict[Classifier, dict[int, float | None]]
+
+    def mean_auc(self, candidate: Classifier) -> float | None:
+        known = [auc for auc in self.aucs[candidate].values() if auc is not None]
+        return fmean(known) if known else None
+
+    @property
+    def best(self) -> Classifier:
+        """The first of the candidates with the highest mean AUC."""
+        means = {candidate: self.mean_auc(candidate) or 0.0 for candidate in self.grid.candidates}
+        return next(one for one in means if max(means.values()) - means[one] <= TIE_TOLERANCE)
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """Per ``config`` and non-empty ``fold``: its parameters, ``n``, ``roc_auc``, ``mean_auc``."""
+        rows = [
+            (config, fold, *settings, self.fold_rows[fold], auc, self.mean_auc(candidate))
+            for (config, *settings), candidate in zip(self.grid.rows(), self.grid.candidates)
+            for fold, auc in self.aucs[candidate].items()
+        ]
+        columns = ["config int", "fold int", *self.grid.parameter_columns]
+        return small_table(spark, rows, f"{', '.join(columns)}, n bigint, roc_auc double, mean_auc double")
 
 
 def held_out_scores(prepared: Prepared, candidates: Sequence[Classifier]) -> DataFrame:
-    """Every candidate's ``score`` of every row, from the fit that did not see the row's fold."""
-    training = prepared.training.only(prepared.resamples.folds)
+    """Every row with the ``scores`` of all candidates, from the fits that did not see its fold."""
+    training = prepared.training.only(prepared.resamples.census.folds)
     return candidates[0].fit_grid(training, candidates).score(prepared.held_out())
 
 
-def cross_validate(prepared: Prepared, grid: Grid) -> DataFrame:
-    """Per candidate and non-empty fold: the parameters, ``n``, ``roc_auc`` and ``mean_auc``.
-
-    A fold with one class has no AUC and is left out of the mean. Equal candidates are fitted once.
-    """
-    distinct = list(dict.fromkeys(grid.candidates))
-    scores = held_out_scores(prepared, distinct)
-    if distinct[0].grid_scores_are_probabilities:
-        scores = scores.withColumn("score", F.expr(f"rint(score * {_PROBABILITY_SCALE}D)"))
-    fitted_as = [(config, distinct.index(one) + 1) for config, one in enumerate(grid.candidates, 1)]
-    by_fold = (
-        roc_auc(scores, ["config", "split"], "score")
-        .selectExpr("config AS fit", "split AS fold", "positives + negatives AS n", "roc_auc")
-        .withColumn("mean_auc", F.expr("avg(roc_auc) OVER (PARTITION BY fit)"))
-        .join(F.broadcast(small_table(scores.sparkSession, fitted_as, "config int, fit int")), "fit")
-    )
-    return grid.label(by_fold).select("config", "fold", *grid.parameters, "n", "roc_auc", "mean_auc")
-
-
-def choose_best(results: DataFrame, grid: Grid) -> tuple[Classifier, float | None]:
-    """The first candidate with the highest mean AUC, and that AUC if any fold gave one."""
-    means = dict(results.where("mean_auc IS NOT NULL").select("config", "mean_auc").collect())
-    if not means:
-        return grid.candidates[0], None
-    best = min(config for config in means if max(means.values()) - means[config] <= TIE_TOLERANCE)
-    return grid.candidates[best - 1], means[best]
+def cross_validate(prepared: Prepared, grid: Grid) -> TuningResults:
+    """Fit and assess every candidate on every fold. Equal candidates are fitted once."""
+    distinct, fold_rows = list(dict.fromkeys(grid.candidates)), prepared.resamples.census.fold_rows
+    decimals = PROBABILITY_DECIMALS if distinct[0].grid_scores_are_probabilities else None
+    by_fit = candidate_aucs(held_out_scores(prepared, distinct), max(fold_rows.values()), decimals)
+    aucs = {candidate: {} for candidate in distinct}
+    for fold, position, auc in sorted(by_fit.collect()):
+        aucs[distinct[position]][fold] = auc
+    return TuningResults(grid, fold_rows, aucs)

@@ -15,7 +15,7 @@ from grantcast.operators.folds import in_full_split
 from grantcast.plans.grid import Grid
 from grantcast.plans.recipe import FittedRecipe, Prepared, Recipe
 from grantcast.plans.resamples import Resamples
-from grantcast.plans.tuning import choose_best, cross_validate
+from grantcast.plans.tuning import cross_validate
 
 log = logging.getLogger(__name__)
 
@@ -38,12 +38,12 @@ class Workflow:
         return self.recipe, self.folds if self.is_tuned else 0
 
     def fit(self, rows: DataFrame) -> FittedWorkflow:
-        """Tune if need be, then fit on all labelled rows. They need a unique ``row_id``."""
+        """Tune if need be, then fit on all labelled rows: ``row_id``, ``outcome`` and predictors."""
         return self.fit_prepared(self.prepare(rows))
 
     def prepare(self, rows: DataFrame) -> Prepared:
         """Learn the features of every fold and of the final fit in the same passes."""
-        rows = rows.where(is_labelled()).select("row_id", "outcome", *self.recipe.predictors)
+        rows = rows.where(is_labelled())
         if not self.is_tuned:
             return self.recipe.prepare(Resamples.whole(rows))
         return self.recipe.prepare(Resamples.random(rows, self.folds, self.recipe.seed))
@@ -51,7 +51,8 @@ class Workflow:
     def fit_prepared(self, prepared: Prepared) -> FittedWorkflow:
         winner, mean_auc = self.grid.candidates[0], None
         if self.is_tuned:
-            winner, mean_auc = choose_best(cross_validate(prepared, self.grid), self.grid)
+            results = cross_validate(prepared, self.grid)
+            winner, mean_auc = results.best, results.mean_auc(results.best)
             log.info("%s wins with a mean ROC AUC of %s", winner, mean_auc)
         model = winner.fit(prepared.training.only([FULL_SPLIT]))
         recipe = prepared.recipe.only(FULL_SPLIT)

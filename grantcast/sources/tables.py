@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantcast.conventions import MEASURES, PREDICTORS, UnfitDataError
 from grantcast.functions.outcomes import is_labelled
-from grantcast.sources.storage import checkpoint
 
 CODE_COLUMNS = ", ".join(f"{name} bigint" for name in PREDICTORS)
 _MEASURE_COLUMNS = ", ".join(f"{name} double" for name in MEASURES)
@@ -67,11 +66,3 @@ def read_labelled_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests to be scored."""
     return read_table(spark, data_dir, "access_score")
-
-
-def spread(scanned: DataFrame) -> DataFrame:
-    """Deal a scan that is too small to occupy the cores out among them; leave others alone."""
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    if 2 * scanned.rdd.getNumPartitions() > cores:
-        return scanned
-    return checkpoint(scanned.repartition(cores))
