@@ -30,8 +30,17 @@ from grantcast.streaming import monitoring, requests
 from grantcast.streaming.loading import stream_load_training_csv
 
 _JOB_MODULES = (
-    *(ingest, profiling, categories, measures, classifiers, assessment, validation),
-    *(submissions, upkeep, monitoring, requests),
+    ingest,
+    profiling,
+    categories,
+    measures,
+    classifiers,
+    assessment,
+    validation,
+    submissions,
+    upkeep,
+    monitoring,
+    requests,
 )
 
 
@@ -73,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     submit.add_argument("train", help="labelled CSV file, or a folder of them")
     submit.add_argument("score", help="unlabelled CSV file, or a folder of them")
     submit.add_argument("output")
-    submit.add_argument("--jobs", nargs="+", choices=SUBMISSIONS, default=SUBMISSIONS, metavar="JOB")
+    submit.add_argument("--jobs", nargs="+", choices=SUBMISSIONS, metavar="JOB")
     submit.add_argument("--predictors", nargs="+", default=PREDICTORS, metavar="COLUMN")
     submit.add_argument("--fresh", action="store_true", help="run finished jobs again")
     submit.set_defaults(command=_submit)
@@ -105,7 +114,7 @@ def _submit(options: argparse.Namespace) -> None:
         read_lines(spark, options.train),
         read_lines(spark, options.score),
         options.output,
-        {job: SUBMISSIONS[job] for job in options.jobs},
+        {job: SUBMISSIONS[job] for job in options.jobs or SUBMISSIONS},
         resume=not options.fresh,
         predictors=options.predictors,
     )

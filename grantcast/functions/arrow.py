@@ -33,6 +33,15 @@ def row_products(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return sum(np.multiply.outer(*columns) for columns in zip(weights.T, points.T.copy())).T
 
 
+def keep_freed_memory() -> None:
+    """Make the C allocator reuse the memory of large temporary arrays instead of remapping it.
+
+    glibc does so up to the size of the largest block that it has seen freed. Without this, code
+    that makes many arrays of a few megabytes spends half of its time on page faults.
+    """
+    np.empty(30 << 20, dtype=np.uint8)
+
+
 def positions_by_key(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct integer key with the positions at which it occurs, both in rising order."""
     order = np.argsort(keys, kind="stable")

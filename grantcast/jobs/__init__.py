@@ -1,5 +1,5 @@
 """Runnable jobs. Each takes a session and the folder of the input tables and returns a DataFrame.
 
 A job that writes also takes an ``output_dir``; by default it uses a new folder in the shared one.
-Where DuckDB SQL can state a result, the ``_sql`` module beside the job does, and tests compare them.
+Where SQL can state a result, the ``_sql`` module beside the job does so, for the tests to compare.
 """

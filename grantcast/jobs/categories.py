@@ -23,7 +23,8 @@ from grantcast.sources.tables import read_labelled_requests, read_scoring_reques
 def pool_rare_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the levels that remain after pooling rare codes, at both thresholds in use."""
     counts = checkpoint(count_codes(read_labelled_requests(spark, data_dir), PREDICTORS))
-    return list_pooled_levels(counts, COARSE_POOLING).union(list_pooled_levels(counts, FINE_POOLING))
+    coarse = list_pooled_levels(counts, COARSE_POOLING)
+    return coarse.union(list_pooled_levels(counts, FINE_POOLING))
 
 
 def pool_rare_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,9 @@ def dummy_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicator_lists(read_scoring_requests(spark, data_dir), pools)
 
 
-def mixed_encoding_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def mixed_encoding_fit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn and write the shrunken log-odds of every pooled level."""
     pools = fit_pools(read_labelled_requests(spark, data_dir), PREDICTORS, FINE_POOLING)
     return publish(encoding_table(spark, pools), f"{output_folder(spark, output_dir)}/encodings")
@@ -63,7 +66,9 @@ def out_of_fold_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     return baked.selectExpr("row_id", "split AS fold", "outcome", *feature_columns(PREDICTORS))
 
 
-def recipe_fit_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def recipe_fit_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn pooling, encoding, scaling and components, and write all of it as one table."""
     recipe = catalog.COMPONENTS.fit(Resamples.whole(read_labelled_requests(spark, data_dir)))
     return publish(recipe.describe(spark), f"{output_folder(spark, output_dir)}/recipe_state")
@@ -86,7 +91,7 @@ def balanced_training_table(
 ) -> DataFrame:
     """Write the encoded training table with synthetic rows that make the classes equal."""
     resamples = Resamples.whole(read_labelled_requests(spark, data_dir))
-    encoded = catalog.COARSELY_ENCODED.fit(resamples).bake(resamples.analysis())
+    encoded = catalog.COARSELY_ENCODED.fit(resamples).bake_training(resamples)
     balanced = balance_classes(encoded, resamples.census.classes)
     table = balanced.selectExpr(*balanced_columns(PREDICTORS))
     return publish(table, f"{output_folder(spark, output_dir)}/balanced_training")
@@ -96,8 +101,8 @@ def knn_join_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten decided requests most similar to each request to be scored."""
     resamples = Resamples.whole(read_labelled_requests(spark, data_dir))
     recipe = catalog.STANDARDIZED.fit(resamples)
-    corpus = recipe.bake(resamples.analysis()).selectExpr("split", "row_id neighbor_id", "features")
+    corpus = recipe.bake_training(resamples).selectExpr("split", "row_id neighbor_id", "features")
     queries = recipe.bake(in_full_split(read_scoring_requests(spark, data_dir)))
-    sizes = {FULL_SPLIT: resamples.census.stacked_rows}
+    sizes = {FULL_SPLIT: resamples.census.size}
     pairs = nearest_neighbors(Points(queries, ["id"]), Points(corpus, ["neighbor_id"], sizes), 10)
     return pairs.select("id", "place", "neighbor_id", "distance")

@@ -13,7 +13,7 @@ def codes_of(table: str, columns: str) -> str:
 
 
 def with_pooling(threshold: float) -> str:
-    """A WITH clause for the training ``codes``, their pooled ``levels`` and the ``scored`` codes."""
+    """A WITH clause: the training ``codes``, their pooled ``levels`` and the ``scored`` codes."""
     return f"""
 WITH codes AS (
     SELECT predictor, code, count(*) AS n, sum(outcome)::BIGINT AS granted,

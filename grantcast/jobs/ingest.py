@@ -13,41 +13,45 @@ from grantcast.sources import deliveries
 from grantcast.sources.csv_files import read_ordered_submissions, write_ordered_submissions
 from grantcast.sources.delivery_store import DeliveryStore
 from grantcast.sources.storage import output_folder, publish
-from grantcast.sources.tables import read_table
+from grantcast.sources.tables import read_scoring_lines, read_table, read_training_lines
 
 log = logging.getLogger(__name__)
 
 
-def load_training_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_training_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load labelled deliveries into the typed training table and quarantine the bad records.
 
     Loading a file again replaces its rows in both tables.
     """
     store = DeliveryStore(spark, f"{output_folder(spark, output_dir)}/deliveries")
-    store.load(read_table(spark, data_dir, "train_lines"))
+    store.load(read_training_lines(spark, data_dir))
     return store.training()
 
 
-def load_scoring_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_scoring_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load unlabelled deliveries into the typed scoring table.
 
     Broken records stay, as nulls, because outside predictions are matched by position.
     """
-    records = deliveries.scoring_records(read_table(spark, data_dir, "score_lines"))
+    records = deliveries.scoring_records(read_scoring_lines(spark, data_dir))
     return publish(records, f"{output_folder(spark, output_dir)}/scoring")
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type and modelling role of every delivered column from all of its values."""
     return _by_source(
-        deliveries.column_profiles(read_table(spark, data_dir, "train_lines")),
-        deliveries.column_profiles(read_table(spark, data_dir, "score_lines")),
+        deliveries.column_profiles(read_training_lines(spark, data_dir)),
+        deliveries.column_profiles(read_scoring_lines(spark, data_dir)),
     )
 
 
 def csv_problem_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every parsing problem by file, line and column, for the senders to fix."""
-    train, score = (read_table(spark, data_dir, name) for name in ("train_lines", "score_lines"))
+    train, score = read_training_lines(spark, data_dir), read_scoring_lines(spark, data_dir)
     return _by_source(
         deliveries.parsing_problems(train, [deliveries.OUTCOME_HEADER, *PREDICTORS]),
         deliveries.parsing_problems(score, [deliveries.ID_HEADER, *PREDICTORS]),
@@ -62,11 +66,12 @@ def bind_predictions_by_position(
     A file with more or fewer probabilities than records cannot be matched. It is left out and
     listed in ``refused_files`` with both counts.
     """
-    records = deliveries.scoring_records(read_table(spark, data_dir, "score_lines"), predictors=())
+    records = deliveries.scoring_records(read_scoring_lines(spark, data_dir), predictors=())
     binding = bind_by_position(records, read_table(spark, data_dir, "outside_probs"), "seq_no")
     report = f"{output_folder(spark, output_dir)}/refused_files"
-    if refused := publish(binding.refused.withColumnRenamed("values", "probabilities"), report).count():
-        log.warning("%d files have not as many probabilities as records; see %s", refused, report)
+    refused = publish(binding.refused.withColumnRenamed("values", "probabilities"), report)
+    if not refused.isEmpty():
+        log.warning("some files have more or fewer probabilities than records; see %s", report)
     return binding.pairs.withColumnRenamed("pred_1", "action").select(
         "file_id", "record_no", "id", "action", hard_class("action").alias("pred_class")
     )

@@ -82,7 +82,9 @@ def pca_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         for number, (loadings, variance, share) in enumerate(kept, 1)
         for measure, loading in zip(MEASURES, loadings)
     ]
-    schema = "component int, measure string, loading double, variance double, cumulative_share double"
+    schema = (
+        "component int, measure string, loading double, variance double, cumulative_share double"
+    )
     return small_table(spark, rows, schema)
 
 
@@ -137,13 +139,12 @@ def approx_kernel_densities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ten_nearest(measures: Measures, shrink: float) -> DataFrame:
-    queries = measures.standardized(measures.complete_pending).withColumnRenamed("row_id", "query_id")
-    corpus = measures.standardized(measures.training).withColumnRenamed("row_id", "neighbor_id")
+    pending, training = map(measures.standardized, (measures.complete_pending, measures.training))
     sizes = {split: sum(classes) for split, classes in measures.counts.items()}
-    pairs = nearest_neighbors(
-        Points(queries, ["query_id"]), Points(corpus, ["neighbor_id"], sizes), 10, shrink
-    )
-    return pairs.select("query_id", "place", "neighbor_id", "distance")
+    queries = Points(pending.withColumnRenamed("row_id", "query_id"), ["query_id"])
+    corpus = Points(training.drop("outcome"), ["row_id"], sizes)
+    pairs = nearest_neighbors(queries, corpus, 10, shrink)
+    return pairs.selectExpr("query_id", "place", "row_id AS neighbor_id", "distance")
 
 
 def _density_table(measures: Measures, approximate: bool) -> DataFrame:

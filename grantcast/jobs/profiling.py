@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantcast.conventions import COARSE_POOLING, FINE_POOLING, PREDICTORS
+from grantcast.conventions import FINE_POOLING, FULL_SPLIT, PREDICTORS
 from grantcast.operators import levels
 from grantcast.operators.classes import class_balance
 from grantcast.operators.coverage import known_codes, measure_coverage
 from grantcast.operators.indicators import indicator_columns, indicator_names
-from grantcast.operators.partitioning import spread
-from grantcast.operators.pooling import fit_pools
+from grantcast.plans.catalog import INDICATORS
+from grantcast.plans.resamples import Resamples
 from grantcast.sources.storage import output_folder, publish
 from grantcast.sources.tables import read_labelled_requests, read_scoring_requests, require_columns
 
@@ -20,11 +20,10 @@ def explore_class_balance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the training table as indicator features and report the rows of each class in it."""
-    rows = read_labelled_requests(spark, data_dir)
-    pools = fit_pools(rows, PREDICTORS, COARSE_POOLING)
-    rows = spread(rows, sum(sum(pool.rows) for pool in pools.values()))
+    training = Resamples.whole(read_labelled_requests(spark, data_dir))
+    pools = INDICATORS.fit(training).pools[FULL_SPLIT]
     path = f"{output_folder(spark, output_dir)}/indicator_table"
-    prepared = publish(indicator_columns(rows, pools), path)
+    prepared = publish(indicator_columns(training.rows, pools), path)
     return class_balance(prepared).withColumn("indicators", F.lit(len(indicator_names(pools))))
 
 

@@ -18,7 +18,12 @@ from grantcast.plans.grid import Grid
 from grantcast.plans.workflow import Workflow
 from grantcast.sources.csv_files import write_submission
 from grantcast.sources.storage import checkpoint, output_folder
-from grantcast.sources.tables import read_labelled_requests, read_scoring_requests, read_table
+from grantcast.sources.tables import (
+    read_labelled_requests,
+    read_scoring_lines,
+    read_scoring_requests,
+    read_training_lines,
+)
 
 
 def submit_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -158,7 +163,7 @@ def submit(spark: SparkSession, data_dir: str, workflow: Workflow, path: str) ->
     scored = fitted.predict(read_scoring_requests(spark, data_dir))
     predictions = checkpoint(scored.selectExpr("id", "pred_1 AS action"))
     write_submission(predictions, path)
-    return predictions.select("*", *(F.lit(value).alias(name) for name, value in fitted.settings.items()))
+    return predictions.withColumns({name: F.lit(value) for name, value in fitted.settings.items()})
 
 
 def _submit_standard(
@@ -174,7 +179,7 @@ def _run(
     workflows: dict[str, Workflow],
     resume: bool,
 ) -> DataFrame:
-    train, score = (read_table(spark, data_dir, name) for name in ("train_lines", "score_lines"))
+    train, score = read_training_lines(spark, data_dir), read_scoring_lines(spark, data_dir)
     return run_submissions(train, score, output_folder(spark, output_dir), workflows, resume)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grantcast.conventions import DEFAULT_SEED
-from grantcast.functions.arrow import to_matrix
+from grantcast.functions.arrow import keep_freed_memory, to_matrix
 from grantcast.functions.numeric import random_bits
 from grantcast.models.base import Classifier, FittedGrid, TrainingSet
 from grantcast.models.trees import TreeGrower
@@ -32,7 +32,10 @@ from grantcast.sources.storage import checkpoint
 
 # Votes are added as whole multiples of this, so their sum does not depend on the order of tasks.
 _VOTE_UNITS = 2**36
-_ROWS_PER_BATCH = 100_000
+# Rows times drawn features of the trees that grow together.
+_BATCH_SIZE = 500_000
+# Without trunks, groves only share out the work, for which so many in all are enough.
+_PARALLEL_GROVES = 72
 _VISITORS_PER_SHARD = 250_000
 
 
@@ -47,8 +50,8 @@ class Forest(Classifier):
     mtry: int = 3
     min_n: int = 11
     trees: int = 500
-    groves: int = 8
-    cell_rows: int = 32_768
+    groves: int = 16
+    cell_rows: int = 65_536
     seed: int = DEFAULT_SEED
 
     @classmethod
@@ -66,21 +69,19 @@ class ForestVote(FittedGrid):
     candidates: list[Forest]
 
     def score(self, rows: DataFrame) -> DataFrame:
-        forest = self.candidates[0]
-        groves = _Groves(
-            forest,
-            sorted({candidate.mtry for candidate in self.candidates}),
-            sorted({candidate.min_n for candidate in self.candidates}),
-        )
+        forest, sizes = self.candidates[0], self.training.sizes
+        mtrys = sorted({candidate.mtry for candidate in self.candidates})
+        if max(sizes.values()) <= forest.cell_rows:
+            enough = math.ceil(_PARALLEL_GROVES / (len(sizes) * len(mtrys)))
+            forest = replace(forest, groves=min(forest.groves, enough))
+        groves = _Groves(forest, mtrys, sorted({candidate.min_n for candidate in self.candidates}))
         distinct = checkpoint(
             self.training.rows.groupBy("split", "features", "outcome")
             .agg(F.expr("count(*) AS copies"))
             .withColumn("_draw", random_bits(forest.seed, "forest", "features", "outcome"))
         )
         rows = checkpoint(rows)
-        cells = CellMap.fit(
-            distinct, self.training.sizes, forest.cell_rows, groves.grow_trunk, groves.per_split
-        )
+        cells = CellMap.fit(distinct, sizes, forest.cell_rows, groves.grow_trunk, groves.per_split)
         # The slowest cells start first, so that none is left running alone at the end.
         visits = sorted(cells.visits(rows).items(), key=lambda at: -groves.mtry(layout_of(at[0])))
         shards = {cell: math.ceil(count / _VISITORS_PER_SHARD) for cell, count in visits}
@@ -94,7 +95,7 @@ class ForestVote(FittedGrid):
             shards,
             groves.vote,
             StructType([*key, *added]),
-            shards_per_task=2,
+            shards_per_task=1,
         )
         shares = ", ".join(
             f"sum(IF(_mtry = {one.mtry}, _votes_{one.min_n}, 0)) / {forest.trees * _VOTE_UNITS}"
@@ -130,14 +131,15 @@ class _Groves:
         return trunk if len(trunk.left) > 1 else split_by_variance(points, leaf_rows)
 
     def vote(self, residents: pa.Table, visitors: pa.Table) -> pa.Table:
-        """Grow one cell of one grove and add up, per ``min_n``, what its trees tell each visitor."""
+        """Grow one cell of one grove, and add up its trees' votes per visitor and ``min_n``."""
+        keep_freed_memory()
         cell = residents["cell"][0].as_py()
         layout, residents = layout_of(cell), residents.sort_by("_draw")
         grower = TreeGrower(to_matrix(residents["features"]), residents["outcome"].to_numpy())
         copies, points = residents["copies"].to_numpy(), to_matrix(visitors["features"])
         random = np.random.default_rng([self.forest.seed, cell])
         wanted = range(layout % self.forest.groves, self.forest.trees, self.forest.groves)
-        at_once = max(1, _ROWS_PER_BATCH // len(copies))
+        at_once = max(1, _BATCH_SIZE // (len(copies) * (self.mtry(layout) + 1)))
         votes = np.zeros((len(self.min_ns), len(points)))
         for done in range(0, len(wanted), at_once):
             count = min(at_once, len(wanted) - done)

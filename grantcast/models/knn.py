@@ -33,7 +33,9 @@ class NearestNeighbors(Classifier):
     shrink: float = EXACT
 
     @classmethod
-    def fit_grid(cls, training: TrainingSet, candidates: Sequence[NearestNeighbors]) -> NeighborVote:
+    def fit_grid(
+        cls, training: TrainingSet, candidates: Sequence[NearestNeighbors]
+    ) -> NeighborVote:
         return NeighborVote(training, list(candidates))
 
 

@@ -14,7 +14,7 @@ import numpy as np
 from grantcast.operators.split_tree import SplitTree
 
 # Nodes are sorted in runs of 2^_NODE_BITS, which is faster than one long sort.
-_NODE_BITS = 5
+_NODE_BITS = 4
 
 
 class TreeGrower:
@@ -36,7 +36,7 @@ class TreeGrower:
         weighs less than ``min_n`` or is constant in those features.
         """
         width, count = self.ranks.shape
-        root, row = np.nonzero(weights)
+        root, row = np.divmod(np.flatnonzero(weights > 0), count)
         keys = _KeyLayout(int(self.ranks.max()), int(weights.max()), int(weights.sum(1).max()))
         ranks = (self.ranks << keys.rank_shift).astype(keys.dtype).ravel()
         payload = (weights[root, row] << 1 | self.outcomes[row]).astype(keys.dtype)
@@ -119,7 +119,11 @@ class _KeyLayout:
 
 
 def _best_splits(
-    lined_up: np.ndarray, keys: _KeyLayout, entries: np.ndarray, size: np.ndarray, grants: np.ndarray
+    lined_up: np.ndarray,
+    keys: _KeyLayout,
+    entries: np.ndarray,
+    size: np.ndarray,
+    grants: np.ndarray,
 ) -> tuple[np.ndarray, ...]:
     """The nodes that can split, with the best feature slot, last left entry and left totals."""
     ends = np.cumsum(entries)

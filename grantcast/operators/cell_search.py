@@ -85,6 +85,7 @@ class CellSearch:
             leaf: _Block(useful[members], points[useful[members]])
             for leaf, members in positions_by_key(self.tree.route(points[useful]))
         }
+        self.is_small = self.tree.size < k
         scattered = useful[:: max(len(useful) // block_points, 1)]
         self.overview = _Block(scattered, points[scattered])
 
@@ -104,7 +105,7 @@ class CellSearch:
         """An upper bound on each query's k-th distance, from the block that it falls into."""
         radius = np.full(len(queries), np.inf)
         for leaf, visitors in positions_by_key(home):
-            block = self.blocks[leaf] if len(self.blocks[leaf].members) >= self.k else self.overview
+            block = self.overview if self.is_small[leaf] else self.blocks[leaf]
             if len(block.members) >= self.k:
                 squares, error = block.squared_distances(queries[visitors])
                 kth = np.partition(squares, self.k - 1, axis=1)[:, self.k - 1]
@@ -114,7 +115,9 @@ class CellSearch:
     def _search(self, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, ...]:
         home = self.tree.route(queries)
         radius = np.fmin(radius, self._first_radius(queries, home))
-        reach, block_reach = _widen(radius), _widen(radius * self.shrink)
+        # A query whose own block lacks k points needs its whole radius to be sure of finding them.
+        shrink = np.where(self.is_small[home], 1.0, self.shrink)
+        reach, block_reach = _widen(radius), _widen(radius * shrink)
         columns, pairs = queries.T.copy(), []
         for leaf, block in self.blocks.items():
             gaps = columns - np.clip(columns, block.low, block.high)
@@ -135,7 +138,9 @@ class CellSearch:
 
 def _first_copies(points: np.ndarray, k: int) -> np.ndarray:
     """The positions of all points except the copies of a point that follow its first k."""
-    order = np.argsort(row_products(points, np.sqrt([np.arange(points.shape[1]) + 2]))[:, 0], kind="stable")
+    # Sorting along a skew direction brings equal points together.
+    direction = np.sqrt([np.arange(points.shape[1]) + np.pi])
+    order = np.argsort(row_products(points, direction)[:, 0], kind="stable")
     changes = np.cumsum(np.any(np.diff(points[order], axis=0, prepend=np.nan) != 0, axis=1))
     return np.append(order[:k], order[k:][changes[k:] != changes[:-k]])
 

@@ -135,7 +135,8 @@ class CellMap:
         def cut(key: tuple[pa.Scalar], sampled: pa.Table) -> pa.Table:
             layout, leaf = divmod(key[0].as_py(), 2**32)
             rate = rates[layout][leaf]
-            tree = splitter(layout, sampled.sort_by("_draw"), max(cell_rows * rate, _SAMPLED_PER_CELL))
+            leaf_rows = max(cell_rows * rate, _SAMPLED_PER_CELL)
+            tree = splitter(layout, sampled.sort_by("_draw"), leaf_rows)
             arrays = tuple(tree._replace(size=np.floor(tree.size / rate)))
             return pa.table({"layout": [layout], "leaf": [leaf], "tree": [pickle.dumps(arrays)]})
 
@@ -152,7 +153,8 @@ class CellMap:
 
 def _sampling_rates(tree: SplitTree, cell_rows: float) -> np.ndarray:
     wanted = np.clip(_SAMPLED_PER_CELL * tree.size / cell_rows, *_SAMPLE_ROWS)
-    return np.where(tree.is_leaf & (tree.size > cell_rows), wanted / np.maximum(tree.size, wanted), 0)
+    oversized = tree.is_leaf & (tree.size > cell_rows)
+    return np.where(oversized, wanted / np.maximum(tree.size, wanted), 0)
 
 
 def _with_cell(schema: StructType) -> StructType:
@@ -177,14 +179,15 @@ def meet_in_cells(
     for cell, count in shards.items():
         plan.append((cell, total, count))
         total += count
-    one_row_per_cell = F.broadcast(small_table(spark, plan, "cell bigint, _first_shard int, _shards int"))
+    one_row_per_cell = small_table(spark, plan, "cell bigint, _first_shard int, _shards int")
     cores = spark.sparkContext.defaultParallelism
     tasks = max(2, min(total, cores * math.ceil(total / (cores * shards_per_task))))
 
     def by_shard(rows: DataFrame, shard: str):
         # Aliasing keeps the two sides apart when both stem from the same table.
         columns = [f"{column} AS {column}" for column in rows.columns]
-        sharded = rows.join(one_row_per_cell, "cell").selectExpr(*columns, f"{shard} AS _shard")
+        planned = rows.join(F.broadcast(one_row_per_cell), "cell")
+        sharded = planned.selectExpr(*columns, f"{shard} AS _shard")
         return sharded.repartitionById(tasks, "_shard").groupBy("_shard")
 
     def work_on_shard(cell_residents: pa.Table, shard_visitors: pa.Table) -> pa.Table:

@@ -53,8 +53,8 @@ class Census:
         return list(self.coded[self.splits[0]])
 
     @property
-    def stacked_rows(self) -> int:
-        return sum(map(sum, self.classes.values()))
+    def size(self) -> int:
+        return sum(self.fold_rows.values())
 
 
 def take_census(
@@ -63,7 +63,8 @@ def take_census(
     """Count the labelled rows that each split learns from. Splits but the full need a ``fold``."""
     fold = F.lit(-1) if list(splits) == [FULL_SPLIT] else F.col("fold")
     counts = F.expr(f"array({', '.join(f'count({column})' for column in ['*', *predictors])})")
-    fold_rows, totals = Counter(), {split: np.zeros((1 + len(predictors), 2), int) for split in splits}
+    fold_rows = Counter()
+    totals = {split: np.zeros((1 + len(predictors), 2), dtype=np.int64) for split in splits}
     for number, outcome, found in rows.groupBy(fold.alias("fold"), "outcome").agg(counts).collect():
         fold_rows[number] += found[0]
         for split in totals.keys() - {number}:

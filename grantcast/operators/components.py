@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import zip_longest
@@ -60,15 +59,15 @@ def fit_components(
     centred: DataFrame, width: int, variance_share: float, splits: Sequence[int]
 ) -> dict[int, Components]:
     """Learn the components of every split from one aggregation of its centred ``features``."""
-    products = ", ".join(
-        f"sum(x * features[{j}]) / greatest(count(*) - 1, 1)" for j in range(width)
+    rows, columns = np.triu_indices(width)
+    products = ", ".join(f"sum(x{i} * x{j})" for i, j in zip(rows, columns))
+    totals = (
+        centred.selectExpr("split", *(f"coalesce(features[{i}], 0) AS x{i}" for i in range(width)))
+        .groupBy("split")
+        .agg(F.expr("count(*)"), F.expr(f"array({products}) AS products"))
     )
-    matrix_rows = (
-        centred.selectExpr("split", "features", "posexplode(features) AS (i, x)")
-        .groupBy("split", "i")
-        .agg(F.expr(f"array({products})"))
-    )
-    covariance = defaultdict(lambda: np.zeros((width, width)))
-    for split, i, values in matrix_rows.collect():
-        covariance[split][i] = values
-    return {split: Components.of(covariance[split], variance_share) for split in splits}
+    covariances = {split: np.zeros((width, width)) for split in splits}
+    for split, n, sums in totals.collect():
+        matrix = covariances[split]
+        matrix[rows, columns] = matrix[columns, rows] = np.divide(sums, max(n - 1, 1))
+    return {split: Components.of(matrix, variance_share) for split, matrix in covariances.items()}

@@ -72,26 +72,30 @@ def estimate_densities(
 
     ``approximate`` takes the quartiles from a one-pass sketch and shortens the series.
     """
-    width = max((len(part.mean) for parts in moments.values() for part in parts.values()), default=0)
+    classes = {
+        (split, outcome): part
+        for split, by_outcome in moments.items()
+        for outcome, part in by_outcome.items()
+        if part.n >= 2
+    }
+    width = max((len(part.mean) for part in classes.values()), default=0)
+    # Each feature of each class of each split is one group of values.
     values = rows.selectExpr("split", "outcome", "posexplode(features) AS (feature, x)").selectExpr(
         f"(2 * split + outcome) * {width} + feature AS group", "x"
     )
-    features = {
-        (2 * split + outcome) * width + i: (split, outcome, i, part)
-        for split, parts in moments.items()
-        for outcome, part in parts.items()
-        for i in range(len(part.mean) if part.n >= 2 else 0)
-    }
-    spans = {
-        group: Span(part.n, float(part.low[i]), float(part.high[i]))
-        for group, (_, _, i, part) in features.items()
-    }
-    quartiles = (sketched_quantiles if approximate else exact_quantiles)(values, spans, (0.25, 0.75))
-    curves = {}
-    for group, (split, outcome, i, part) in features.items():
-        lower, upper = quartiles[group]
-        base = silverman_bandwidth(part.n, float(part.deviation[i]), upper - lower, lower)
-        curves[group] = Curves(split, outcome, i, *spans[group], [base * by for by in smoothness])
+    names, spans = {}, {}
+    for (split, outcome), part in classes.items():
+        for feature, extremes in enumerate(zip(part.low.tolist(), part.high.tolist())):
+            group = (2 * split + outcome) * width + feature
+            names[group], spans[group] = (split, outcome, feature), Span(part.n, *extremes)
+
+    find_quantiles = sketched_quantiles if approximate else exact_quantiles
+    quartiles, curves = find_quantiles(values, spans, (0.25, 0.75)), {}
+    for group, (split, outcome, feature) in names.items():
+        part, (lower, upper) = classes[split, outcome], quartiles[group]
+        base = silverman_bandwidth(part.n, float(part.deviation[feature]), upper - lower, lower)
+        bandwidths = [base * factor for factor in smoothness]
+        curves[group] = Curves(split, outcome, feature, *spans[group], bandwidths)
 
     kernel_sums = _sum_kernels(values, curves, terms=3 if approximate else 12)
     for group, curve in curves.items():

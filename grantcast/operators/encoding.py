@@ -6,7 +6,7 @@ observed level towards the overall rate. Spark reduces the rows to counts per le
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantcast.functions.state import small_table
-from grantcast.operators.iteration import TASK_ROWS, solve_on_block, solve_per_group
+from grantcast.operators.iteration import (
+    PARTIAL_SCHEMA,
+    TASK_ROWS,
+    emit_partials,
+    solve_on_block,
+    solve_per_group,
+    total_partials,
+)
 from grantcast.operators.pooling import LevelValues, Pool
 from grantcast.operators.random_intercept import (
     level_log_odds,
@@ -60,6 +67,24 @@ def fit_encodings(pools: Mapping[str, Pool]) -> dict[str, Encoding]:
     return {name: Encoding.fit(pool) for name, pool in pools.items()}
 
 
+def fit_encodings_by_split(
+    spark: SparkSession, pools: Mapping[int, Mapping[str, Pool]]
+) -> dict[int, dict[str, Encoding]]:
+    """Fit the encodings of all splits, sharing the fits out among tasks if there are folds."""
+    if len(pools) == 1:
+        return {split: fit_encodings(by_predictor) for split, by_predictor in pools.items()}
+    waiting = [pool for by_predictor in pools.values() for pool in by_predictor.values()]
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots = (slot for batch in batches for slot in batch["id"].to_pylist())
+        return emit_partials((slot, vars(Encoding.fit(waiting[slot]))) for slot in slots)
+
+    tasks = min(len(waiting), spark.sparkContext.defaultParallelism)
+    partials = spark.range(len(waiting), numPartitions=tasks).mapInArrow(fit, PARTIAL_SCHEMA)
+    fitted = (Encoding(**fields) for _, fields in sorted(total_partials(partials, tasks).items()))
+    return {split: {name: next(fitted) for name in pools[split]} for split in pools}
+
+
 def encoded_values(
     pools: Mapping[str, Pool], encodings: Mapping[str, Encoding]
 ) -> dict[str, LevelValues]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,27 +11,24 @@ from grantcast.operators.ranking import number_rows_within
 from grantcast.sources.storage import checkpoint
 
 BROADCAST_ROWS = 200_000
-SALTS = 256
 
 
 def join_details(
-    rows: DataFrame,
-    details: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    broadcast_rows: int = BROADCAST_ROWS,
+    rows: DataFrame, details: DataFrame, keys: list[str], broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
     """Inner-join rows to a table with one narrow row per key.
 
-    The details are counted, and broadcast only if they are few. Otherwise each key is salted with
-    a hash of ``spread_by``, a column that varies among the rows of a key.
+    The details are counted, and broadcast if they are few. Otherwise only those of the keys with
+    over ``1 / broadcast_rows`` of the rows are, of which there cannot be more than that many, and
+    the remaining keys are light enough to be shuffled.
     """
     details = checkpoint(details)
     if details.count() <= broadcast_rows:
-        return rows.join(F.broadcast(details), list(keys))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), SALTS))
-    copies = details.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
+        return rows.join(F.broadcast(details), keys)
+    hot_keys = rows.groupBy(*keys).count().where(f"count > {rows.count() // broadcast_rows}")
+    hot = F.broadcast(checkpoint(details.join(hot_keys, keys, "left_semi")))
+    light = rows.join(hot, keys, "left_anti").join(details, keys)
+    return rows.join(hot, keys).unionByName(light)
 
 
 class Binding(NamedTuple):
@@ -56,7 +52,7 @@ def bind_by_position(records: DataFrame, values: DataFrame, order_by: str) -> Bi
         )
     )
     matching = counts.where("records = values").select("file_id")
-    usable = join_details(values, matching, ["file_id"], spread_by=order_by)
+    usable = join_details(values, matching, ["file_id"])
     numbered = number_rows_within(usable, ["file_id"], [order_by], "record_no").drop(order_by)
     return Binding(
         records.join(numbered, ["file_id", "record_no"]), counts.where("records != values")

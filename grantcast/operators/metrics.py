@@ -73,9 +73,8 @@ def candidate_aucs(
                 )
 
     def area(parts: pa.Table) -> pa.Table:
-        denied, granted = (
-            np.sort(np.frombuffer(b"".join(parts[side].to_pylist()))) for side in ("denied", "granted")
-        )
+        packed = (b"".join(parts[outcome].to_pylist()) for outcome in ("denied", "granted"))
+        denied, granted = (np.sort(np.frombuffer(scores)) for scores in packed)
         below = [np.searchsorted(denied, granted, side) for side in ("left", "right")]
         auc = np.mean(below) / len(denied) if len(denied) and len(granted) else None
         key = parts.select(["split", "position"]).slice(0, 1)

@@ -14,9 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from grantcast.functions.arrow import to_matrix
+from grantcast.functions.arrow import keep_freed_memory, to_matrix
 from grantcast.operators.cell_search import (
     TIE_SCALE,
     CellSearch,
@@ -66,14 +66,13 @@ def nearest_neighbors(
     residents = cells.assign(stored).drop("split")
     visitors = cells.assign(queries.rows).withColumn("_radius", F.lit(math.inf))
     visits = cells.visits(queries.rows, queries.sizes)
-    fields = [StructField(field.name, field.dataType) for field in [*visitors.schema, *residents.schema]]
-    pair_schema = StructType([field for field in fields if field.name not in _SEARCH_COLUMNS])
-    pair_schema.add("distance", "double")
+    both_sides = [*visitors.schema, *residents.schema, StructField("distance", DoubleType())]
+    pair_schema = StructType([one for one in both_sides if one.name not in _SEARCH_COLUMNS])
     if cells.is_uncut:
         pairs = _visit(residents, visitors, visits, search.pairs, pair_schema)
     else:
-        probe_fields = {field.name: field for field in fields[: len(visitors.columns)]}
-        either = StructType([*pair_schema, *(probe_fields[name] for name in _SEARCH_COLUMNS)])
+        fields = [*pair_schema, *(visitors.schema[name] for name in _SEARCH_COLUMNS)]
+        either = StructType([StructField(field.name, field.dataType) for field in fields])
         at_home = checkpoint(_visit(residents, visitors, visits, search.pairs_and_probes, either))
         probes = at_home.where("cell IS NOT NULL").select(*visitors.columns)
         visits = dict(probes.groupBy("cell").count().collect())
@@ -125,10 +124,12 @@ def _visit(
 def _first_copies(corpus: DataFrame, k: int, corpus_key: Sequence[str]) -> DataFrame:
     """Of rows with equal features, only the ``k`` with the lowest keys can be anyone's neighbours.
 
-    Spark applies the limit before the shuffle as well, so a much-repeated row is no hot key.
+    Spark applies the limit before the shuffle as well, so a much-repeated row is no hot key. Rows
+    are told apart by 128 bits of hash, which sort many times faster than the arrays themselves.
     """
-    copies = Window.partitionBy(F.xxhash64("features"), "split", "features").orderBy(*corpus_key)
-    return corpus.withColumn("_copy", F.row_number().over(copies)).where(f"_copy <= {k}").drop("_copy")
+    digest = "xxhash64(split, features), xxhash64(-1, features, split)"
+    copy = F.expr(f"row_number() OVER (PARTITION BY {digest} ORDER BY {', '.join(corpus_key)})")
+    return corpus.withColumn("_copy", copy).where(f"_copy <= {k}").drop("_copy")
 
 
 def _cut_sample(layout: int, sample: pa.Table, leaf_points: float) -> SplitTree:
@@ -160,6 +161,7 @@ class _Search:
         return pa.concat_tables([pairs, probes], promote_options="default")
 
     def _search(self, residents: pa.Table, visitors: pa.Table) -> tuple[pa.Table, np.ndarray]:
+        keep_freed_memory()
         residents = residents.sort_by([(name, "ascending") for name in self.corpus_key])
         search = CellSearch(to_matrix(residents["features"]), self.k, self.shrink)
         visitor, resident, distance = search.nearest(

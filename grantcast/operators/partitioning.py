@@ -18,10 +18,16 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(1, worthwhile, math.ceil(rows / MOST_TASK_ROWS))
 
 
-def spread(rows: DataFrame, work: int) -> DataFrame:
-    """Share out a table that is small enough to be read by a few tasks but has ``work`` for more."""
-    spark = rows.sparkSession
-    tasks = min(task_count(spark, work), spark.sparkContext.defaultParallelism)
-    if tasks < 4 or 4 * rows.rdd.getNumPartitions() > tasks:
+def spread(rows: DataFrame, size: int, work_per_row: float = 1) -> DataFrame:
+    """Share out a table of middling ``size`` that would otherwise keep only a few cores busy.
+
+    A small table is not worth it, and a large one has enough partitions of its own. Those of a file
+    scan are not to be trusted in between, because all its rows may lie in a single row group.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, int(size * work_per_row) // FEWEST_TASK_ROWS)
+    if tasks < 4 or size > cores * MOST_TASK_ROWS:
+        return rows
+    if not rows.inputFiles() and 2 * rows.rdd.getNumPartitions() >= tasks:
         return rows
     return checkpoint(rows.repartition(tasks))

@@ -73,14 +73,15 @@ def _narrow(values: DataFrame, searches: list[_Search]) -> list[_Search]:
         return []
     spark = values.sparkSession
     spans = [(i, search.group, *search.span) for i, search in enumerate(searches)]
-    few_spans = small_table(spark, spans, "search int, group int, n bigint, low double, high double")
+    few_spans = small_table(spark, spans, "search int, group int, n long, low double, high double")
     ranks = [[rank - search.below for rank in search.ranks] for search in searches]
     # A span of few values gets a bin per value, which ends its search.
     linear_bin = f"rint((x / 2 - low / 2) / (high / 2 - low / 2) * {HISTOGRAM_BINS})"
+    histogram_bin = F.expr(f"IF(n <= {HISTOGRAM_BINS} OR high / 2 = low / 2, x, {linear_bin})")
     wanted_bins = (
         values.join(F.broadcast(few_spans), "group")
         .where("x BETWEEN low AND high")
-        .groupBy("search", F.expr(f"IF(n <= {HISTOGRAM_BINS} OR high / 2 = low / 2, x, {linear_bin})"))
+        .groupBy("search", histogram_bin)
         .agg(F.expr("count(*) AS size"), F.expr("min(x) AS lowest"), F.expr("max(x) AS highest"))
         .withColumn("below", F.expr("sum(size) OVER (PARTITION BY search ORDER BY lowest) - size"))
         .withColumn("ranks", F.get(constant(spark, ranks, "array<array<bigint>>"), "search"))

@@ -15,6 +15,7 @@ from grantcast.operators.iteration import Solver
 SMALLEST_SIGMA = 0.001
 LARGEST_SIGMA = 5.0
 
+_SCANNED_SIGMAS = (0, SMALLEST_SIGMA, 0.03, 0.1, *np.geomspace(0.3, LARGEST_SIGMA, 12))
 _MAX_STEPS = 100
 
 
@@ -63,43 +64,42 @@ def likelihood_sums(block: np.ndarray, query: tuple[np.ndarray, np.ndarray] | No
 def maximise_likelihood() -> Solver:
     """Solver for ``[mu, sigma]``; both are 0 unless the rows hold both outcomes.
 
-    It scans the whole range of sigma, because the likelihood may peak both at 0 and inside the
-    range, and then closes in on the point where the slope changes sign beside the best value.
+    The likelihood often has two peaks when many levels are tiny. So the whole range of sigma is
+    scanned, every peak is located, and the highest wins.
     """
     rows, granted = yield None
     if granted in (0, rows):
         return np.zeros(2)
-    pooled = np.log(granted / (rows - granted))
-    variance = np.concatenate([[0, SMALLEST_SIGMA], np.geomspace(0.01, LARGEST_SIGMA, 14)]) ** 2
-    mu, likelihood, slope = yield from _profile(np.full(len(variance), pooled), variance, 1e-5)
-    best = int(np.argmax(likelihood))
-    low = best if slope[best] > 0 else best - 1
-    if low < 1:
-        return np.array([pooled, 0.0])
-    if low == len(variance) - 1:
-        mu, _, _ = yield from _profile(mu[-1:], variance[-1:], 1e-9)
-        return np.array([mu[0], LARGEST_SIGMA])
-    while variance[low + 1] - variance[low] > 1e-6 * variance[low]:
-        closer = _around_root(variance[low : low + 2], slope[low : low + 2])
-        mu, _, slope = yield from _profile(np.interp(closer, variance, mu), closer, 1e-9)
-        variance, low = closer, int(np.clip(np.sum(slope > 0) - 1, 0, len(closer) - 2))
-    root = np.interp(0, -slope[low : low + 2], variance[low : low + 2])
-    return np.array([np.interp(root, variance, mu), np.sqrt(root)])
-
-
-def _profile(mu: np.ndarray, variance: np.ndarray, tolerance: float) -> Solver:
+    pooled, variance = np.log(granted / (rows - granted)), np.square(_SCANNED_SIGMAS)
+    mu, likelihood, slope = yield from _profile(np.full(len(variance), pooled), variance)
+    # A peak below the smallest sigma counts as one at 0.
+    peaks = [(likelihood[0], pooled, 0.0), (likelihood[-1], mu[-1], LARGEST_SIGMA)]
+    for low in 1 + np.flatnonzero((slope[1:-1] > 0) & (slope[2:] <= 0)):
+        around = slice(low, low + 2)
+        peaks.append((yield from _locate_peak(mu[around], variance[around], slope[around])))
+    return np.array(max(peaks, key=lambda peak: peak[0])[1:])
+
+
+def _locate_peak(mu: np.ndarray, variance: np.ndarray, slope: np.ndarray) -> Solver:
+    """Close in on the (likelihood, mu, sigma) between two variances whose slopes differ in sign."""
+    reach = np.array([1, 0.3, 0.05, 0.002, 1e-5])
+    while True:
+        guess = np.interp(0, -slope, variance)
+        closer = np.unique([guess + (end - guess) * reach for end in variance])
+        mu, likelihood, slope = yield from _profile(np.interp(closer, variance, mu), closer)
+        low = int(np.clip(np.sum(slope > 0) - 1, 0, len(closer) - 2))
+        mu, variance, slope = (values[low : low + 2] for values in (mu, closer, slope))
+        if variance[1] - variance[0] <= 1e-6 * variance[0]:
+            peak = np.interp(0, -slope, variance)
+            return likelihood[low], np.interp(peak, variance, mu), np.sqrt(peak)
+
+
+def _profile(mu: np.ndarray, variance: np.ndarray) -> Solver:
     """The best mu for each variance, with the likelihood and its slope in the variance there."""
     for _ in range(_MAX_STEPS):
         likelihood, mu_slope, variance_slope, curvature = (yield mu, variance).reshape(4, -1)
         step = np.clip(mu_slope / curvature, -2, 2)
         mu = mu + step
-        if np.abs(step).max() < tolerance:
+        if np.abs(step).max() < 1e-8:
             break
     return mu, likelihood, variance_slope
-
-
-def _around_root(bracket: np.ndarray, slope: np.ndarray) -> np.ndarray:
-    """Points that span the bracket and crowd around the secant's estimate of the root."""
-    root = np.interp(0, -slope, bracket)
-    reach = np.array([1, 0.3, 0.05, 0.002])
-    return np.unique([root + (end - root) * reach for end in bracket])

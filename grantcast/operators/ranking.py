@@ -27,8 +27,9 @@ def number_rows(rows: DataFrame, order_by: Sequence[str | Column], name: str) ->
 
 def number_at_random(rows: DataFrame, size: int, fraction: Column, name: str) -> DataFrame:
     """Number the rows of each split in the order of a uniform draw, which is its own range key."""
-    tasks = task_count(rows.sparkSession, size)
-    ranged = rows.withColumn(name, fraction).repartitionById(tasks, F.expr(f"int({name} * {tasks})"))
+    tasks = max(2, task_count(rows.sparkSession, size))
+    drawn = rows.withColumn(name, fraction)
+    ranged = drawn.repartitionById(tasks, F.expr(f"int({name} * {tasks})"))
     return _number_splits(_freeze(ranged, ["split", name, "row_id"]), name)
 
 

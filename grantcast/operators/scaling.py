@@ -29,8 +29,8 @@ class Scaler:
 
     def scale_columns(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Replace columns by their z-scores; nulls stay null."""
-        scores = {
-            name: F.expr(f"({name} - {mean!r}D) / {deviation!r}D" if deviation else f"{name} - {name}")
-            for name, mean, deviation in zip(columns, self.mean, self.deviation)
-        }
+        scores = {}
+        for name, mean, deviation in zip(columns, self.mean, self.deviation):
+            score = f"({name} - {mean!r}D) / {deviation!r}D" if deviation else f"{name} - {name}"
+            scores[name] = F.expr(score)
         return rows.withColumns(scores)

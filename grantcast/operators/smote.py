@@ -31,7 +31,10 @@ def balance_classes(
     rows: DataFrame, counts: Mapping[int, ClassCounts], seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The rows themselves followed by their ``synthetic_rows``, told apart by ``synthetic``."""
-    added = synthetic_rows(rows, counts, seed)
+    return append_synthetic(rows, synthetic_rows(rows, counts, seed))
+
+
+def append_synthetic(rows: DataFrame, added: DataFrame) -> DataFrame:
     return rows.withColumn("synthetic", F.lit(False)).unionByName(added, allowMissingColumns=True)
 
 
@@ -59,29 +62,20 @@ def synthetic_rows(
     minority = minority_rows(rows, counts).select("split", "row_id", "outcome", "features")
     order = random_fraction(seed, "turn", "split", "row_id")
     in_turn = number_at_random(minority, sum(sizes.values()), order, "_first")
-    sources = (
-        neighbors_within(in_turn, sizes, neighbors, shrink, with_features=True)
-        .groupBy("row_id", "split", "outcome", "_first")
-        .agg(
-            F.expr("first(source_features) AS source"),
-            F.expr("sort_array(collect_list(struct(place, neighbor_id, neighbor_features))) near"),
-        )
-        .withColumnRenamed("row_id", "source_id")
-    )
-    choice = random_choice(neighbors, seed, "neighbor", "split", "row_id")
-    draws = {"chosen": F.element_at("near", choice), "gap": random_fraction(seed, "gap", "split", "row_id")}
+    pairs = neighbors_within(in_turn, sizes, neighbors, shrink, with_features=True)
     return (
-        _take_turns(sources, counts)
-        .withColumns(draws)
+        _take_turns(pairs.withColumnRenamed("row_id", "source_id"), counts)
+        .where(F.col("place") == random_choice(neighbors, seed, "neighbor", "split", "row_id"))
+        .withColumn("gap", random_fraction(seed, "gap", "split", "row_id"))
         .selectExpr(
             "split",
             "true AS synthetic",
             "row_id",
             "outcome",
             "source_id",
-            "chosen.neighbor_id",
+            "neighbor_id",
             "gap",
-            "zip_with(source, chosen.neighbor_features, (a, b) -> a + gap * (b - a)) AS features",
+            "zip_with(source_features, neighbor_features, (a, b) -> a + gap * (b - a)) AS features",
         )
     )
 

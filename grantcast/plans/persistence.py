@@ -29,12 +29,29 @@ from grantcast.operators.pooling import Pool
 from grantcast.operators.scaling import Scaler
 from grantcast.plans.recipe import FittedRecipe
 from grantcast.plans.workflow import FittedWorkflow
-from grantcast.sources.storage import is_complete
-
-_RECIPE_TYPES = (FittedWorkflow, FittedRecipe, Pool, Encoding, Scaler, Components)
-_SUMMARY_MODEL_TYPES = (LinearGrid, LinearFit, IndicatorFit, CalibratedMachine, DensityRatios, Curves)
-_ROW_MODEL_TYPES = (TrainingSet, Moments, ForestVote, Forest, NeighborVote, NearestNeighbors)
-_TYPES = {kind.__name__: kind for kind in _RECIPE_TYPES + _SUMMARY_MODEL_TYPES + _ROW_MODEL_TYPES}
+from grantcast.sources.storage import is_complete, write_table
+
+_SAVED_TYPES = (
+    FittedWorkflow,
+    FittedRecipe,
+    Pool,
+    Encoding,
+    Scaler,
+    Components,
+    LinearGrid,
+    LinearFit,
+    IndicatorFit,
+    CalibratedMachine,
+    DensityRatios,
+    Curves,
+    TrainingSet,
+    Moments,
+    ForestVote,
+    Forest,
+    NeighborVote,
+    NearestNeighbors,
+)
+_TYPES_BY_NAME = {kind.__name__: kind for kind in _SAVED_TYPES}
 
 
 def save_workflow(spark: SparkSession, workflow: FittedWorkflow, path: str) -> None:
@@ -49,12 +66,12 @@ def save_workflow(spark: SparkSession, workflow: FittedWorkflow, path: str) -> N
         if isinstance(value, np.ndarray):
             return {"array": value.tolist()}
         if isinstance(value, DataFrame):
-            value.write.mode("overwrite").parquet(f"{path}/rows")
+            write_table(value, f"{path}/rows")
             return {"table": "rows"}
         return [encode(item) for item in value] if isinstance(value, list) else value
 
     state = small_table(spark, [(json.dumps(encode(workflow)),)], "value string")
-    state.write.mode("overwrite").text(f"{path}/state")
+    write_table(state, f"{path}/state", "text")
 
 
 def has_workflow(spark: SparkSession, path: str) -> bool:
@@ -75,7 +92,7 @@ def load_workflow(spark: SparkSession, path: str) -> FittedWorkflow:
             return np.array(content)
         if kind == "table":
             return spark.read.parquet(f"{path}/rows")
-        return _TYPES[kind](**{name: decode(item) for name, item in content.items()})
+        return _TYPES_BY_NAME[kind](**{name: decode(item) for name, item in content.items()})
 
     (state,) = spark.read.text(f"{path}/state").collect()
     return decode(json.loads(state.value))

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from grantcast.conventions import DEFAULT_SEED, FINE_POOLING, FULL_SPLIT
-from grantcast.functions.arrow import array_by_split
+from grantcast.functions.arrow import array_by_split, from_matrix
 from grantcast.functions.state import small_table
 from grantcast.models.base import TrainingSet
 from grantcast.operators.classes import require_class_rows
 from grantcast.operators.components import Components, component_names, fit_components
-from grantcast.operators.encoding import Encoding, encoded_values, fit_encodings
+from grantcast.operators.encoding import Encoding, encoded_values, fit_encodings_by_split
 from grantcast.operators.indicators import indicator_slots
 from grantcast.operators.pooling import LevelValues, Pool, fit_pools_by_split
 from grantcast.operators.scaling import Scaler
-from grantcast.operators.smote import balance_classes
+from grantcast.operators.smote import append_synthetic, synthetic_rows
 from grantcast.plans.resamples import Resamples
 from grantcast.sources.storage import checkpoint
 
@@ -53,7 +55,7 @@ class Recipe:
         pools = fit_pools_by_split(resamples.rows, census, self.pooling)
         if self.indicators:
             return FittedRecipe(pools)
-        fitted = FittedRecipe(pools, {split: fit_encodings(pools[split]) for split in splits})
+        fitted = FittedRecipe(pools, fit_encodings_by_split(resamples.rows.sparkSession, pools))
         if self.normalize:
             scalers = {
                 split: _scaler_from_counts(pools[split], fitted.encodings[split], sum(classes))
@@ -61,7 +63,7 @@ class Recipe:
             }
             fitted = replace(fitted, scalers=scalers)
         if self.variance_share is not None:
-            centred, width = fitted.bake(resamples.analysis()), len(census.predictors)
+            centred, width = fitted.bake_training(resamples), len(census.predictors)
             components = fit_components(centred, width, self.variance_share, splits)
             fitted = replace(fitted, components=components)
         return fitted
@@ -70,12 +72,11 @@ class Recipe:
         """Fit the recipe and store the training rows of every split, ready for any classifier."""
         require_class_rows(resamples.census.classes)
         fitted = self.fit(resamples)
-        rows = fitted.bake(resamples.analysis()).select("split", "row_id", "outcome", "features")
+        rows = checkpoint(fitted.bake_training(resamples))
         if self.balance:
-            balanced = balance_classes(rows, resamples.census.classes, self.seed)
-            rows = balanced.select(*rows.columns, "synthetic")
-        training = TrainingSet.of(checkpoint(rows), resamples.census.splits)
-        return Prepared(resamples, fitted, training)
+            added = synthetic_rows(rows, resamples.census.classes, self.seed)
+            rows = append_synthetic(rows, checkpoint(added.select(*rows.columns, "synthetic")))
+        return Prepared(resamples, fitted, TrainingSet.of(rows, resamples.census.splits))
 
 
 @dataclass(frozen=True)
@@ -96,28 +97,53 @@ class FittedRecipe:
 
         This is a plain projection: no shuffle, no join, and no row depends on another.
         """
-        lookups = {split: list(self.level_values(split).values()) for split in self.pools}
-        scalers, components = self.scalers, self.components
-
-        def features(split: int, *codes: pa.Array) -> np.ndarray:
-            points = np.array([level.look_up(code) for level, code in zip(lookups[split], codes)]).T
-            points = scalers[split].scale(points) if scalers else points
-            return components[split].project(points) if components else points
-
-        baked = rows.withColumn("features", array_by_split(features, *self.predictors))
+        baked = rows.withColumn("features", array_by_split(self._features, *self.predictors))
         return baked.drop(*self.predictors)
 
-    def level_values(self, split: int = FULL_SPLIT) -> dict[str, LevelValues]:
-        """The encoding of each level, or its indicator slot."""
-        pools = self.pools[split]
-        return encoded_values(pools, self.encodings[split]) if self.encodings else indicator_slots(pools)
+    def bake_training(self, resamples: Resamples) -> DataFrame:
+        """The ``features`` of every row, once for each split that learns from it."""
+
+        def stack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for split in self.pools:
+                    part = batch
+                    if split != FULL_SPLIT:
+                        part = batch.filter(batch["fold"].to_numpy() != split)
+                    features = self._features(split, *part.select(self.predictors).columns)
+                    yield pa.record_batch(
+                        {
+                            "split": np.full(len(part), split, dtype=np.int32),
+                            "row_id": part["row_id"],
+                            "outcome": part["outcome"],
+                            "features": from_matrix(features),
+                        }
+                    )
+
+        schema = "split int, row_id bigint, outcome int, features array<double>"
+        return resamples.rows.mapInArrow(stack, schema)
+
+    @cached_property
+    def _level_values(self) -> dict[int, dict[str, LevelValues]]:
+        if not self.encodings:
+            return {split: indicator_slots(pools) for split, pools in self.pools.items()}
+        return {
+            split: encoded_values(pools, self.encodings[split])
+            for split, pools in self.pools.items()
+        }
+
+    def _features(self, split: int, *codes: pa.Array) -> np.ndarray:
+        by_predictor = zip(self._level_values[split].values(), codes)
+        points = np.array([values.look_up(column) for values, column in by_predictor], float).T
+        if self.scalers:
+            points = self.scalers[split].scale(points)
+        return self.components[split].project(points) if self.components else points
 
     def only(self, split: int) -> FittedRecipe:
         steps = self.pools, self.encodings, self.scalers, self.components
         return FittedRecipe(*({split: step[split]} if step else {} for step in steps))
 
     def describe(self, spark: SparkSession, split: int = FULL_SPLIT) -> DataFrame:
-        """Everything that one split has learned, as ``step``, ``predictor``, ``term``, ``value``."""
+        """What one split has learned, as ``step``, ``predictor``, ``term``, ``value``."""
         rows = [
             (step, name, term, value)
             for position, name in enumerate(self.predictors)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from grantcast.conventions import DEFAULT_SEED, FULL_SPLIT
 from grantcast.functions.numeric import random_bits
 from grantcast.operators.classes import Census, take_census
-from grantcast.operators.folds import analysis_rows, assessment_rows, deal_folds, random_folds
+from grantcast.operators.folds import assessment_rows, deal_folds, random_folds
 from grantcast.operators.partitioning import spread
 from grantcast.operators.roles import predictors_of
 
@@ -28,27 +28,23 @@ class Resamples:
     @classmethod
     def whole(cls, rows: DataFrame) -> Resamples:
         """Only the full split, for a fit without tuning."""
-        return cls(rows, take_census(rows, predictors_of(rows)))
+        return cls.of(rows, [FULL_SPLIT])
 
     @classmethod
     def dealt(cls, rows: DataFrame, folds: int) -> Resamples:
         """Folds dealt in ``row_id`` order, which anyone can reproduce, without the full split."""
-        return cls.of_folded(deal_folds(rows, folds), range(1, folds + 1))
+        return cls.of(deal_folds(rows, folds), range(1, folds + 1))
 
     @classmethod
     def random(cls, rows: DataFrame, folds: int, seed: int = DEFAULT_SEED) -> Resamples:
         """Random folds for tuning, plus the full split for refitting the winner."""
         folded = random_folds(rows, folds, rows.count(), random_bits(seed, "fold", "row_id"))
-        return cls.of_folded(folded, [FULL_SPLIT, *range(1, folds + 1)])
+        return cls.of(folded, [FULL_SPLIT, *range(1, folds + 1)])
 
     @classmethod
-    def of_folded(cls, rows: DataFrame, splits: Sequence[int]) -> Resamples:
+    def of(cls, rows: DataFrame, splits: Sequence[int]) -> Resamples:
         census = take_census(rows, predictors_of(rows), splits)
-        return cls(spread(rows, census.stacked_rows), census)
-
-    def analysis(self) -> DataFrame:
-        """The rows that each split learns from, stacked."""
-        return analysis_rows(self.rows, self.census.splits)
+        return cls(spread(rows, census.size, len(census.splits)), census)
 
     def assessment(self) -> DataFrame:
         """The rows that each split holds out."""

@@ -37,14 +37,15 @@ class TuningResults:
         return next(one for one in means if max(means.values()) - means[one] <= TIE_TOLERANCE)
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """Per ``config`` and non-empty ``fold``: its parameters, ``n``, ``roc_auc``, ``mean_auc``."""
+        """One row per candidate and non-empty fold, with the candidate's ``mean_auc``."""
         rows = [
             (config, fold, *settings, self.fold_rows[fold], auc, self.mean_auc(candidate))
             for (config, *settings), candidate in zip(self.grid.rows(), self.grid.candidates)
             for fold, auc in self.aucs[candidate].items()
         ]
-        columns = ["config int", "fold int", *self.grid.parameter_columns]
-        return small_table(spark, rows, f"{', '.join(columns)}, n bigint, roc_auc double, mean_auc double")
+        metrics = ["n bigint", "roc_auc double", "mean_auc double"]
+        columns = ["config int", "fold int", *self.grid.parameter_columns, *metrics]
+        return small_table(spark, rows, ", ".join(columns))
 
 
 def held_out_scores(prepared: Prepared, candidates: Sequence[Classifier]) -> DataFrame:

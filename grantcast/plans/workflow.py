@@ -38,7 +38,10 @@ class Workflow:
         return self.recipe, self.folds if self.is_tuned else 0
 
     def fit(self, rows: DataFrame) -> FittedWorkflow:
-        """Tune if need be, then fit on all labelled rows: ``row_id``, ``outcome`` and predictors."""
+        """Tune if need be, then refit the winner on all labelled rows.
+
+        Rows have a unique ``row_id`` and an ``outcome``; all other columns are predictors.
+        """
         return self.fit_prepared(self.prepare(rows))
 
     def prepare(self, rows: DataFrame) -> Prepared:
@@ -49,6 +52,7 @@ class Workflow:
         return self.recipe.prepare(Resamples.random(rows, self.folds, self.recipe.seed))
 
     def fit_prepared(self, prepared: Prepared) -> FittedWorkflow:
+        """``fit`` on rows that ``prepare`` has already turned into features."""
         winner, mean_auc = self.grid.candidates[0], None
         if self.is_tuned:
             results = cross_validate(prepared, self.grid)

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from grantcast.functions.state import small_table
 from grantcast.operators.messages import latest
-from grantcast.sources.storage import child_names, is_complete
+from grantcast.sources.storage import child_names, is_complete, write_table
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ class AppendTable:
 
     def write(self, rows: DataFrame, commit: int) -> None:
         columns = StructType.fromDDL(self.schema).names
-        rows.select(*columns).write.mode("overwrite").parquet(self._folder(commit))
+        write_table(rows.select(*columns), self._folder(commit))
 
     def read(self, commits: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given commits, or of all, each with its ``commit``."""

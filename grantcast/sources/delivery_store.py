@@ -21,7 +21,9 @@ class DeliveryStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         line = "file_id bigint, line_no bigint"
-        self._accepted = AppendTable(spark, f"{folder}/training", f"{line}, outcome int, {CODE_COLUMNS}")
+        self._accepted = AppendTable(
+            spark, f"{folder}/training", f"{line}, outcome int, {CODE_COLUMNS}"
+        )
         self._rejected = AppendTable(
             spark, f"{folder}/quarantine", f"{line}, reason string, line_text string"
         )
@@ -48,5 +50,5 @@ class DeliveryStore:
         rows = table.read(loads)
         if len(loads) > 1:
             last_load = self._files.read(loads).groupBy("file_id").agg(F.expr("max(commit) commit"))
-            rows = join_details(rows, last_load, ["file_id", "commit"], spread_by="line_no")
+            rows = join_details(rows, last_load, ["file_id", "commit"])
         return rows.drop("commit")

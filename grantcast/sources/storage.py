@@ -40,10 +40,16 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one and return the stored rows."""
-    rows.write.mode("overwrite").parquet(path)
+    write_table(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
+    """Replace a table, and mark it complete even on a cluster that does not do so by itself."""
+    rows.write.save(path, file_format, mode="overwrite")
+    set_marker(rows.sparkSession, path, "_SUCCESS")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to this folder ran to its end."""
     return has_marker(spark, path, "_SUCCESS")

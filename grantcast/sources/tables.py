@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantcast.conventions import MEASURES, PREDICTORS, UnfitDataError
 from grantcast.functions.outcomes import is_labelled
+from grantcast.operators.partitioning import spread
 
 CODE_COLUMNS = ", ".join(f"{name} bigint" for name in PREDICTORS)
 _MEASURE_COLUMNS = ", ".join(f"{name} double" for name in MEASURES)
@@ -66,3 +67,17 @@ def read_labelled_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests to be scored."""
     return read_table(spark, data_dir, "access_score")
+
+
+def read_training_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the labelled CSV deliveries."""
+    return _spread_for_parsing(read_table(spark, data_dir, "train_lines"))
+
+
+def read_scoring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the unlabelled CSV deliveries."""
+    return _spread_for_parsing(read_table(spark, data_dir, "score_lines"))
+
+
+def _spread_for_parsing(lines: DataFrame) -> DataFrame:
+    return spread(lines, lines.count(), work_per_row=2)

@@ -50,16 +50,16 @@ class TrainingStore:
         ).first()
         if first is None:
             return
-        for end in sorted({first + (last - first) * i // increments for i in range(1, increments + 1)}):
+        ends = {last - (last - first) * remaining // increments for remaining in range(increments)}
+        for end in sorted(ends):
             self.merge(_logged(requests, done, end), _logged(decisions, done, end), commit=end)
             done = end
 
     def merge(self, requests: DataFrame, decisions: DataFrame, commit: int) -> None:
         """Insert, update or delete the rows of the ids that these messages are about."""
-        arrived = timed_requests(requests).withColumn("feed", F.lit("request")).unionByName(
-            timed_decisions(decisions).withColumn("feed", F.lit("decision")),
-            allowMissingColumns=True,
-        )
+        asked = timed_requests(requests).withColumn("feed", F.lit("request"))
+        decided = timed_decisions(decisions).withColumn("feed", F.lit("decision"))
+        arrived = asked.unionByName(decided, allowMissingColumns=True)
         self._messages.merge(latest(arrived, ["id", "feed"]), commit)
         current = checkpoint(self._messages.read(matching=arrived.select("id").distinct()))
         pairs = pair_current(current.where("feed = 'request'"), current.where("feed = 'decision'"))

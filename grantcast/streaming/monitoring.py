@@ -10,7 +10,7 @@ from grantcast.functions.outcomes import count_denied, count_granted, is_labelle
 from grantcast.functions.timestamps import utc_day
 from grantcast.operators.coverage import ROW_COUNTS, known_codes, measure_coverage
 from grantcast.operators.levels import count_codes, with_share
-from grantcast.operators.messages import timed_decisions, timed_requests
+from grantcast.operators.messages import first_deliveries, timed_decisions, timed_requests
 from grantcast.sources.change_tables import AppendTable, KeyedTable
 from grantcast.sources.storage import is_complete, output_folder, publish
 from grantcast.sources.tables import FILES_PER_BATCH, read_labelled_requests, stream_table
@@ -44,12 +44,10 @@ def stream_daily_class_balance(
     folder = f"{output_folder(spark, output_dir)}/daily_class_balance"
     schema = "decision_day date, denied bigint, granted bigint"
     table = KeyedTable(spark, folder, schema, key=["decision_day"])
+    feed = stream_table(spark, data_dir, "decision_feed", files_per_batch)
     daily = (
-        timed_decisions(stream_table(spark, data_dir, "decision_feed", files_per_batch))
-        .where(is_labelled())
-        .select("message_id", "outcome", utc_day("event_time").alias("decision_day"))
-        .dropDuplicates(["message_id"])
-        .groupBy("decision_day")
+        timed_decisions(first_deliveries(feed.where(is_labelled())))
+        .groupBy(utc_day("event_time").alias("decision_day"))
         .agg(count_denied().alias("denied"), count_granted().alias("granted"))
     )
     run_available(daily.writeStream.outputMode("update").foreachBatch(table.merge), folder)
@@ -77,11 +75,8 @@ def stream_level_coverage(
     def count_batch(requests: DataFrame, batch_id: int) -> None:
         table.write(measure_coverage(requests, known, PREDICTORS, "request_day"), batch_id)
 
-    first_deliveries = (
-        timed_requests(stream_table(spark, data_dir, "request_feed", files_per_batch))
-        .select("message_id", utc_day("event_time").alias("request_day"), *PREDICTORS)
-        .dropDuplicates(["message_id"])
-    )
-    run_available(first_deliveries.writeStream.foreachBatch(count_batch), folder)
+    feed = first_deliveries(stream_table(spark, data_dir, "request_feed", files_per_batch))
+    dated = timed_requests(feed).withColumn("request_day", utc_day("event_time"))
+    run_available(dated.writeStream.foreachBatch(count_batch), folder)
     totals = [F.sum(name).alias(name) for name in ROW_COUNTS]
     return table.read().groupBy("request_day", "predictor").agg(*totals)

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from grantcast.conventions import PREDICTORS
 from grantcast.functions.outcomes import is_labelled
 from grantcast.functions.timestamps import MICROS_PER_HOUR, period_number
-from grantcast.operators.messages import MESSAGE_ORDER, latest, timed_decisions, timed_requests
+from grantcast.operators.messages import (
+    MESSAGE_ORDER,
+    first_deliveries,
+    latest,
+    timed_decisions,
+    timed_requests,
+)
 from grantcast.plans.catalog import LIVE_WORKFLOW
 from grantcast.plans.persistence import has_workflow, load_workflow, save_workflow
 from grantcast.sources.change_tables import KeyedTable
@@ -71,23 +77,18 @@ def label_requests(requests: DataFrame, decisions: DataFrame) -> DataFrame:
     """
     week = period_number("event_time", DECISION_HOURS)
     asked = (
-        timed_requests(requests)
-        .dropDuplicates(["message_id"])
+        timed_requests(first_deliveries(requests))
         .withColumn("week", F.explode(F.array(week, week + 1)))
-        .selectExpr(
-            "id", "week", "message_id request_message_id", "unix_micros(event_time) asked", *PREDICTORS
-        )
+        .withColumnsRenamed({"message_id": "request_message_id", "event_time": "asked"})
     )
     decided = (
-        timed_decisions(decisions.where(is_labelled()))
-        .dropDuplicates(["message_id"])
+        timed_decisions(first_deliveries(decisions.where(is_labelled())))
         .withColumn("week", week)
-        .selectExpr(
-            "id", "week", "message_id decision_message_id", "unix_micros(event_time) decided", "outcome"
-        )
+        .withColumnsRenamed({"message_id": "decision_message_id", "event_time": "decided"})
     )
+    wait = F.unix_micros("decided") - F.unix_micros("asked")
     return (
         asked.join(decided, ["id", "week"])
-        .where(f"decided - asked BETWEEN 0 AND {DECISION_HOURS * MICROS_PER_HOUR}")
+        .where(wait.between(0, DECISION_HOURS * MICROS_PER_HOUR))
         .select("request_message_id", "decision_message_id", "id", "outcome", *PREDICTORS)
     )

@@ -37,16 +37,21 @@ def fit_random_intercept(rows, granted) -> tuple[float, float]:
         return 0.0, 0.0
     pooled = np.log(granted.sum() / (rows.sum() - granted.sum()))
     (rows, granted), levels = np.unique([rows, granted], axis=1, return_counts=True)
-    mu, sigma, reach = pooled, 2.5, 1.25
     offsets = np.array([(0, 0), *((i, j) for i in range(-2, 3) for j in range(-2, 3))]).T[..., None]
-    while reach > 1e-8:
-        mus, sigmas = mu + reach * offsets[0], np.clip(sigma + reach * offsets[1], 1e-6, 5)
+
+    def best_of(mus, sigmas):
         effects = level_effects(rows, granted, mus, sigmas)
         p = np.clip(sigmoid(mus + effects), 1e-15, 1 - 1e-15)
         terms = granted * np.log(p) + (rows - granted) * np.log(1 - p)
         terms -= effects**2 / (2 * sigmas**2) + np.log1p(sigmas**2 * rows * p * (1 - p)) / 2
         best = np.argmax((terms * levels).sum(axis=1))
-        mu, sigma = mus[best, 0], sigmas[best, 0]
+        return best, mus[best, 0], sigmas[best, 0]
+
+    coarse = np.meshgrid(pooled + np.linspace(-5, 5, 41), np.linspace(1e-6, 5, 21))
+    (_, mu, sigma), reach = best_of(*(axis.reshape(-1, 1) for axis in coarse)), 0.125
+    while reach > 1e-8:
+        sigmas = np.clip(sigma + reach * offsets[1], 1e-6, 5)
+        best, mu, sigma = best_of(mu + reach * offsets[0], sigmas)
         reach /= 1.05 if np.abs(offsets[:, best]).max() == 2 else 2.5
     return (mu, sigma) if sigma >= 0.001 else (pooled, 0.0)
 
@@ -151,6 +156,12 @@ def fit_logistic(points, targets, penalty: float = 0.0, mixture: float = 0.0) ->
     return beta
 
 
+def logistic(points, outcomes, queries, penalty=0.0, mixture=0.0) -> np.ndarray:
+    points, queries = standardize(points, queries)
+    beta = fit_logistic(points, outcomes, penalty, mixture)
+    return sigmoid(linear_scores(queries, beta))
+
+
 def log_loss(points, targets, beta) -> float:
     log_odds = with_intercept(points) @ beta
     return np.mean(np.logaddexp(0, log_odds) - targets * log_odds)
@@ -201,7 +212,8 @@ def knn_votes(points, outcomes, queries, counts) -> dict[int, np.ndarray]:
 
     def weights(k):
         i = np.arange(1, k + 1)
-        return (1 + d / 2 - d / (2 * k ** (2 / d)) * (i ** (1 + 2 / d) - (i - 1) ** (1 + 2 / d))) / k
+        rise = i ** (1 + 2 / d) - (i - 1) ** (1 + 2 / d)
+        return (1 + d / 2 - d / (2 * k ** (2 / d)) * rise) / k
 
     return {k: votes[:, :k] @ weights(min(k, len(points))) for k in counts}
 
@@ -260,7 +272,8 @@ def forest(points, outcomes, queries, mtry: int, min_n: int, trees: int) -> np.n
             if split is None:
                 total[asked] += share
                 continue
-            left, asked_left = points[rows, split[0]] <= split[1], queries[asked, split[0]] <= split[1]
+            feature, cut = split
+            left, asked_left = points[rows, feature] <= cut, queries[asked, feature] <= cut
             nodes += [(rows[left], asked[asked_left]), (rows[~left], asked[~asked_left])]
     return total / trees
 
@@ -279,6 +292,5 @@ def smote(points, outcomes) -> tuple[np.ndarray, np.ndarray]:
 def live_scores(training: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
     """The probabilities that the live workflow should give."""
     encoders = fit_encoders(training, 0.001)
-    points, queries = standardize(encode(training, encoders), encode(rows, encoders))
-    beta = fit_logistic(points, training.outcome.to_numpy(), 10**-2.5, 0.5)
-    return sigmoid(linear_scores(queries, beta))
+    points, queries = encode(training, encoders), encode(rows, encoders)
+    return logistic(points, training.outcome.to_numpy(), queries, 10**-2.5, 0.5)

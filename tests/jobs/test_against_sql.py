@@ -122,13 +122,14 @@ def test_degenerate_predictors(own_tables, case):
     ]
     own_tables.add("access_train", training)
     unseen = {"id": 500, "resource_id": 1, "manager_id": 99, "unit_id": 4, "dept_id": 2**60 + 2}
-    own_tables.add("access_score", [{**row, "id": row["row_id"]} for row in training] + [unseen, {"id": 501}])
+    seen = [{**row, "id": row["row_id"]} for row in training]
+    own_tables.add("access_score", [*seen, unseen, {"id": 501}])
     check(own_tables, case)
 
 
 @cases(ASSESSMENT_CASES)
 def test_degenerate_folds(own_tables, case):
-    """Ties, signed zeros, one-class folds, folds without usable rows, and a run without a winner."""
+    """Ties, signed zeros, folds with one class or none, and a run without a winner."""
     folds = {
         (1, 1, 1): [(1, 0.9), (1, 0.8), (0, 0.8), (1, 0.5), (0, 0.5), (0, 0.1)],
         (1, 1, 2): [(1, 0.0), (0, -0.0), (1, float("nan")), (None, 0.4), (2, 0.4)],

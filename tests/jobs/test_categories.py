@@ -18,7 +18,8 @@ def test_mixed_encoding_fit(tables):
     result = tables.result(categories.mixed_encoding_fit, "level")
     for name, encoder in brute_force.fit_encoders(tables.training, 0.001).items():
         rows = result[result.predictor == name].set_index("level")
-        expected = encoder.levels.assign(mu=encoder.mu, sigma=encoder.sigma, fallback=encoder.fallback)
+        levels, mu, sigma, fallback = encoder
+        expected = levels.assign(mu=mu, sigma=sigma, fallback=fallback)
         pd.testing.assert_frame_equal(rows[expected.columns], expected, atol=1e-5)
 
 
@@ -81,7 +82,7 @@ def test_knn_join_encoded(tables):
     assert_array_equal(result.id, np.repeat(tables.scoring.id, 10))
     assert_allclose(result.distance, distances.ravel(), atol=1e-5)
     # The two sets of encodings differ in the seventh digit, which can swap nearly tied rows.
-    assert np.mean(result.neighbor_id == tables.training.row_id.to_numpy()[positions.ravel()]) > 0.999
+    assert np.mean(result.neighbor_id == tables.training.row_id.values[positions.ravel()]) > 0.999
 
 
 def test_approx_frequent_levels(tables):

@@ -31,7 +31,8 @@ def test_pca_project(tables):
 
 def test_knn_join(tables):
     data, result = tables.measures, tables.result(jobs.knn_join, "query_id", "place")
-    positions, distances = brute_force.nearest(data.scaled[data.queries], data.scaled[data.training], 10)
+    queries, points = data.scaled[data.queries], data.scaled[data.training]
+    positions, distances = brute_force.nearest(queries, points, 10)
     assert_array_equal(result.query_id, np.repeat(data.ids[data.queries], 10))
     assert_array_equal(result.place, np.tile(np.arange(1, 11), len(positions)))
     assert_array_equal(result.neighbor_id, data.ids[data.training][positions.ravel()])

@@ -10,12 +10,6 @@ from grantcast.plans.catalog import SUBMISSIONS
 from tests import brute_force
 
 
-def logistic(points, outcomes, queries, penalty=0.0, mixture=0.0):
-    points, queries = brute_force.standardize(points, queries)
-    beta = brute_force.fit_logistic(points, outcomes, penalty, mixture)
-    return brute_force.sigmoid(brute_force.linear_scores(queries, beta))
-
-
 def forest(points, outcomes, queries, mtry, min_n):
     return brute_force.forest(points, outcomes, queries, mtry, min_n, trees=300)
 
@@ -37,15 +31,15 @@ def machine(points, outcomes, queries, cost):
 
 # Job, features, direct model, and the mean error allowed; that is large only where draws differ.
 CASES = [
-    ("submit_elastic_net", "encoded", logistic, 1e-6),
+    ("submit_elastic_net", "encoded", brute_force.logistic, 1e-6),
     ("submit_forest", "encoded", forest, 0.03),
     ("submit_naive_bayes", "encoded", brute_force.kernel_bayes, 1e-6),
     ("submit_knn", "standardized", knn, 1e-5),
     ("submit_naive_bayes_pca", "components", brute_force.kernel_bayes, 1e-6),
     ("submit_knn_pca", "components", knn, 1e-5),
     ("submit_svm_pca", "components", machine, 0.02),
-    ("submit_logistic_smote", "encoded", logistic, 0.03),
-    ("submit_elastic_net_smote", "encoded", logistic, 0.03),
+    ("submit_logistic_smote", "encoded", brute_force.logistic, 0.03),
+    ("submit_elastic_net_smote", "encoded", brute_force.logistic, 0.03),
     ("submit_forest_smote", "encoded", forest, 0.05),
     ("submit_naive_bayes_smote", "encoded", brute_force.kernel_bayes, 0.03),
     ("submit_knn_smote", "standardized", knn, 0.06),
@@ -79,7 +73,8 @@ def test_submission_matches_a_direct_fit_of_its_winner(tables, name, stage, mode
 
 def test_submit_logistic(tables):
     result, training = run_submission(tables, submissions.submit_logistic), tables.training
-    points, queries = (brute_force.indicators(training, rows, 0.01) for rows in (training, tables.scoring))
+    points = brute_force.indicators(training, training, 0.01)
+    queries = brute_force.indicators(training, tables.scoring, 0.01)
     beta = brute_force.fit_logistic(points, training.outcome.to_numpy())
     # The likelihood fixes a row's probability only within the span of the rows not separated.
     firm = brute_force.with_intercept(points[np.abs(brute_force.linear_scores(points, beta)) < 15])

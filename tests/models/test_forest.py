@@ -38,7 +38,8 @@ def test_every_node_takes_its_best_split(random, heaviest):
             left = x[:, trees.feature[node]] <= trees.threshold[node]
             cuts = [column <= value for column in x.T for value in np.unique(column)[:-1]]
             assert impurity(y, w, left) <= min(impurity(y, w, cut) for cut in cuts) + 1e-4
-            waiting += [(root, trees.left[node], rows[left]), (root, trees.left[node] + 1, rows[~left])]
+            child = trees.left[node]
+            waiting += [(root, child, rows[left]), (root, child + 1, rows[~left])]
 
 
 def forest_scores(spark, points, outcomes, queries, candidates):

@@ -66,7 +66,8 @@ def test_a_machine_fitted_across_tasks_equals_one_fitted_in_one_piece(spark, ran
     points, outcomes = hard_problem("hot row", random, 30_000)
     training = TrainingSet.of(feature_rows(spark, points, outcomes))
     (fit,) = LinearSvm.fit_grid(training, [LinearSvm(1.0)]).fits[0]
-    signed = brute_force.with_intercept(*brute_force.standardize(points)) * (2 * outcomes - 1)[:, None]
+    (scaled,) = brute_force.standardize(points)
+    signed = brute_force.with_intercept(scaled) * (2 * outcomes - 1)[:, None]
     beta, _ = solve_on_block(signed, hinge_sums, minimise_hinge_loss(4, 1.0))
     assert_allclose(fit.coefficients, beta, atol=1e-6)
 

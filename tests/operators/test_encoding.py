@@ -70,8 +70,11 @@ def test_perfectly_telling_levels_stay_finite():
     assert 20 < encoding.values[0] < 30
 
 
+LEVEL_CLASSES = st.tuples(st.integers(0, 60), st.integers(0, 900)).filter(any)
+
+
 @settings(deadline=None, max_examples=60, derandomize=True, database=None)
-@given(st.lists(st.tuples(st.integers(0, 60), st.integers(0, 900)).filter(any), min_size=1, max_size=12))
+@given(st.lists(LEVEL_CLASSES, min_size=1, max_size=12))
 def test_no_grid_search_finds_a_higher_likelihood(levels):
     denied, granted = np.array(levels).T
     rows = denied + granted
@@ -86,7 +89,7 @@ def test_no_grid_search_finds_a_higher_likelihood(levels):
 def test_unpooled_fit_is_the_same_when_spread_over_tasks(spark, random):
     rows = random.integers(1, 30, 300)
     granted = random.binomial(rows, random.beta(4, 2, 300))
-    counts = [("ab"[code < 5], code, int(n), int(k)) for code, (n, k) in enumerate(zip(rows, granted))]
+    counts = [("ab"[code < 5], code, rows[code], granted[code]) for code in range(300)]
     table = small_table(spark, counts, "predictor string, code bigint, n bigint, granted bigint")
     in_task, spread = (encode_every_code(table, limit).toArrow() for limit in (1000, 10))
     assert_same_rows(spread, in_task, ["code"])
@@ -95,8 +98,9 @@ def test_unpooled_fit_is_the_same_when_spread_over_tasks(spark, random):
 def test_sketches_keep_their_bounds_on_a_long_tail(spark):
     code = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 1000 = 1 OR id % 1500 = 2 THEN -2 ELSE id END"
     rows = spark.range(600_000).selectExpr(f"{code} AS x", "bigint(NULL) AS y")
-    frequent = {row.code: row.n_estimate for row in sketch_frequent_codes(rows, "xy", 0.001).collect()}
+    frequent = dict(sketch_frequent_codes(rows, "xy", 0.001).select("code", "n_estimate").collect())
     assert frequent == pytest.approx({-1: 200_000, -2: 800}, abs=300)
     once = sorted(sketch_cardinality(rows, rows.limit(0), "xy").collect())
     assert once == sorted(sketch_cardinality(rows.union(rows), rows.limit(0), "xy").collect())
-    assert once[0][1:] == pytest.approx((399_202, 0, 399_202), rel=0.03) and once[1] == ("y", 0, 0, 0)
+    assert once[0][1:] == pytest.approx((399_202, 0, 399_202), rel=0.03)
+    assert once[1] == ("y", 0, 0, 0)

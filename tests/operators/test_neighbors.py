@@ -17,7 +17,7 @@ from tests.support import feature_rows, to_frame
 
 
 def awkward_points(random, count):
-    """A third are one point, a third lie on a lattice where distances tie, and a few are far out."""
+    """A third are one point, a third lie on a lattice full of ties, and a few are far out."""
     points = random.normal(size=(count, 4))
     points[0::3], points[1::3] = 0.5, points[1::3].round()
     points[2::100] *= 1e4
@@ -42,7 +42,8 @@ def test_the_join_is_exact(spark, random, cell_rows):
 def test_approximate_neighbors_are_mostly_right_and_never_far_off(spark, random):
     queries, points = random.normal(size=(1000, 9)), random.normal(size=(20_000, 9))
     found = join(spark, queries, points, 10, shrink=APPROXIMATE, cell_rows=2000)
-    distances, exact = found.distance.to_numpy().reshape(-1, 10), brute_force.nearest(queries, points, 10)[1]
+    distances = found.distance.to_numpy().reshape(-1, 10)
+    _, exact = brute_force.nearest(queries, points, 10)
     assert np.mean(distances <= exact[:, -1:] + 1e-9) > 0.93
     assert (distances <= exact / APPROXIMATE + 1e-9).all()
 

@@ -43,6 +43,6 @@ def test_folds_do_not_depend_on_how_rows_are_stored(spark):
 def test_no_split_learns_from_its_own_fold(spark, size):
     folded = random_folds(spark.range(size), 5, size, random_bits(1, "test", "id"))
     stacked = analysis_rows(folded.selectExpr("*", "fold AS home"), range(6))
-    counts = {(split, home): n for split, home, n in stacked.groupBy("split", "home").count().collect()}
+    counts = {row[:2]: row[2] for row in stacked.groupBy("split", "home").count().collect()}
     assert set(counts) == {(s, fold) for s in range(6) for fold in range(1, 6) if s != fold}
     assert list(counts.values()) == pytest.approx([size / 5] * 25, rel=0.05)

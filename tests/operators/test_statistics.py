@@ -80,8 +80,8 @@ def test_partial_sums_of_many_tasks_are_added_in_a_tree(spark):
     assert total_partials(partials, FAN_IN + 1) == {0: 249_500, 1: 250_000}
 
 
-def test_details_that_are_too_many_to_broadcast_are_joined_with_salt(spark):
+def test_details_that_are_too_many_to_broadcast_are_still_joined(spark):
     rows = spark.range(500).selectExpr("id", "IF(id % 3 = 0, 0, id % 20) AS key")
     details = spark.range(15).selectExpr("id AS key", "-id AS detail")
-    salted = join_details(rows, details, ["key"], "id", broadcast_rows=5)
-    assert sorted(salted.collect()) == sorted(rows.join(details, "key").collect())
+    joined = join_details(rows, details, ["key"], broadcast_rows=5)
+    assert sorted(joined.collect()) == sorted(rows.join(details, "key").collect())

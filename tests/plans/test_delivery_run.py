@@ -14,7 +14,6 @@ from grantcast.plans.grid import Grid
 from grantcast.plans.workflow import Workflow
 from grantcast.sources.csv_files import read_lines, read_submission
 from tests import brute_force
-from tests.jobs.test_submissions import logistic
 from tests.support import assert_same_rows, to_frame
 
 
@@ -29,10 +28,12 @@ def test_the_short_run(spark, tables, tmp_path):
         assert_same_rows(written, rows.select(["id", "action"]), ["id", "action"])
         assert rows["penalty"].null_count == (len(rows) if job == "submit_logistic" else 0)
 
-    training, tuned = to_frame(tables.sql(ingest_sql.ACCEPTED_TRAINING_RECORDS)), to_frame(rows, *keys)
+    training = to_frame(tables.sql(ingest_sql.ACCEPTED_TRAINING_RECORDS))
+    scoring, tuned = to_frame(records, *keys), to_frame(rows, *keys)
     encoders = brute_force.fit_encoders(training, 0.001)
-    points, queries = (brute_force.encode(t, encoders) for t in (training, to_frame(records, *keys)))
-    expected = logistic(points, training.outcome.to_numpy(), queries, tuned.penalty[0], tuned.mixture[0])
+    points, queries = brute_force.encode(training, encoders), brute_force.encode(scoring, encoders)
+    winner = tuned.penalty[0], tuned.mixture[0]
+    expected = brute_force.logistic(points, training.outcome.to_numpy(), queries, *winner)
     assert list(tuned.action) == pytest.approx(expected, abs=1e-5)
 
     balance = to_frame(spark.read.parquet(f"{tmp_path}/class_balance"), "outcome")
@@ -41,6 +42,17 @@ def test_the_short_run(spark, tables, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == rejected
 
 
+def test_the_full_run(tables):
+    keys = ["file_id", "record_no", "id"]
+    result = tables.result(submissions.run_all_submissions, *keys)
+    records = to_frame(tables.sql(ingest_sql.SCORING_RECORDS), *keys)
+    assert set(result.job) == set(catalog.SUBMISSIONS) and result.action.between(0, 1).all()
+    for job, rows in result.groupby("job"):
+        assert rows[keys].values.tolist() == records[keys].values.tolist()
+        (winner,) = rows[["setting_1", "setting_2"]].drop_duplicates().dropna(axis=1).values
+        assert tuple(winner) in [row[1:] for row in catalog.SUBMISSIONS[job].grid.rows()]
+
+
 @pytest.fixture
 def files(tmp_path):
     records = [f"{int(i % 7 > i % 3)},{i % 7},{i % 3}" for i in range(84)]
@@ -64,9 +76,9 @@ def test_a_restart_runs_only_what_is_unfinished_or_out_of_date(spark, files):
     def parts(job):
         return set((files / "out/submissions" / job).glob("part-*"))
 
-    working = catalog.LIVE_WORKFLOW
+    working, stopping = catalog.LIVE_WORKFLOW, Workflow(catalog.ENCODED, Grid.of(Interrupted()))
     with pytest.raises(InterruptedError):
-        run(spark, files, {"one": working, "two": Workflow(catalog.ENCODED, Grid.of(Interrupted()))})
+        run(spark, files, {"one": working, "two": stopping})
     finished = parts("one")
     assert finished and not parts("two")
 
@@ -98,6 +110,7 @@ def test_running_a_job_again_replaces_its_output(spark, tables, tmp_path, capsys
     for _ in range(2):
         cli.main(["run", "submit_logistic", tables.folder, "--output", str(tmp_path)])
     result = spark.read.parquet(f"{tmp_path}/results/submit_logistic").toArrow()
-    assert_same_rows(read_submission(spark, f"{tmp_path}/submit_logistic").toArrow(), result, ["id"])
+    written = read_submission(spark, f"{tmp_path}/submit_logistic").toArrow()
+    assert_same_rows(written, result, ["id"])
     cli.main(["list"])
     assert set(catalog.SUBMISSIONS) <= set(capsys.readouterr().out.split())

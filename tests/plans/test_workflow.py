@@ -83,7 +83,8 @@ def test_any_csv_table_can_be_modelled(spark, tmp_path):
     lines += ["0,blue,2.5", "0,blue,2.5", "0,blue,2.5", "1,blue,2.5"] * 5
     (tmp_path / "train.csv").write_text("\n".join(lines))
     table = roles.as_training_table(read_csv_table(spark, str(tmp_path / "train.csv")), "ACTION")
-    assert (roles.numeric_predictors(table), roles.nominal_predictors(table)) == (["grade"], ["team"])
+    assert roles.numeric_predictors(table) == ["grade"]
+    assert roles.nominal_predictors(table) == ["team"]
     table = roles.as_categories(table, ["team", "grade"])
     fitted = catalog.SUBMISSIONS["submit_logistic"].fit(table)
     assert fitted.recipe.pools[0]["grade"].levels == ["1", "2.5"]
@@ -94,9 +95,7 @@ def test_any_csv_table_can_be_modelled(spark, tmp_path):
 
 
 def test_the_standard_grids(spark):
-    assert catalog.FOREST_GRID.rows()[:6] == [
-        (1, 1, 2), (2, 3, 2), (3, 5, 2), (4, 7, 2), (5, 9, 2), (6, 1, 11),
-    ]
+    assert catalog.FOREST_GRID.rows()[3:7] == [(4, 7, 2), (5, 9, 2), (6, 1, 11), (7, 3, 11)]
     assert sorted({one.min_n for one in catalog.FOREST_GRID.candidates}) == [2, 11, 21, 30, 40]
     assert catalog.SHORT_KNN_GRID.table(spark).collect() == [(1, 1), (2, 5), (3, 10)]
 

@@ -1,6 +1,7 @@
 """Stored tables: replacing, merging, repeating and resuming."""
 
 from datetime import UTC, datetime, timedelta
+from math import nan
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from tests.support import assert_same_rows
 
 
 def lines(spark, files):
-    rows = [(file_id, n, text) for file_id, texts in files.items() for n, text in enumerate(texts, 1)]
+    rows = [(file_id, *line) for file_id, texts in files.items() for line in enumerate(texts, 1)]
     return small_table(spark, rows, SCHEMAS["train_lines"])
 
 
@@ -42,10 +43,12 @@ def test_keyed_table_across_snapshots_replays_and_unfinished_commits(spark, tmp_
 def test_loading_a_file_again_replaces_its_rows(spark, tmp_path):
     store = DeliveryStore(spark, str(tmp_path))
     # The bad records are made up for this test.
-    store.load(lines(spark, {1: ["ACTION", "1", "7"], 2: ["ACTION", "0", '"1', "1,2"], 3: ["ACTION", "1"]}))
+    first = {1: ["ACTION", "1", "7"], 2: ["ACTION", "0", '"1', "1,2"], 3: ["ACTION", "1"]}
+    store.load(lines(spark, first))
     store.load(lines(spark, {1: ["ACTION", "0"], 3: ["ACTION"]}))
     assert sorted(store.training().select("file_id", "outcome").collect()) == [(1, 0), (2, 0)]
-    assert sorted(store.quarantine().collect()) == [(2, 3, "open_quote", '"1'), (2, 4, "field_count", "1,2")]
+    quarantined = sorted(store.quarantine().collect())
+    assert quarantined == [(2, 3, "open_quote", '"1'), (2, 4, "field_count", "1,2")]
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -61,11 +64,10 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path)
 
 
 def test_submission_files_are_plain_ordered_text(spark, own_tables, tmp_path):
-    own_tables.add("score_lines", lines(spark, {1: ["id", "9", "NA", "-3"], 2: ["id", "4"]}).toArrow())
-    own_tables.add(
-        "outside_probs",
-        [{"file_id": 1, "seq_no": n, "pred_1": p} for n, p in ((8, float("nan")), (2, 0.25), (5, None))],
-    )
+    files, scores = {1: ["id", "9", "NA", "-3"], 2: ["id", "4"]}, {8: nan, 2: 0.25, 5: None}
+    own_tables.add("score_lines", lines(spark, files).toArrow())
+    outside = [{"file_id": 1, "seq_no": place, "pred_1": scores[place]} for place in scores]
+    own_tables.add("outside_probs", outside)
     for _ in range(2):
         own_tables.run(ingest.export_submission_files, output_dir=f"{tmp_path}/out")
     (written,) = tmp_path.glob("out/submission_files/*/*.csv")
@@ -84,20 +86,24 @@ def test_merging_resumes_after_a_stop_and_ignores_repeats(spark, own_tables, tmp
         return {"message_id": message, "id": key, "outcome": outcome, "logged_at": at(logged)}
 
     def check(ids):
-        merged = own_tables.run(upkeep.merge_training_rows, output_dir=f"{tmp_path}/out", increments=2)
+        job = upkeep.merge_training_rows
+        merged = own_tables.run(job, output_dir=f"{tmp_path}/out", increments=2)
         assert_same_rows(merged, own_tables.sql(upkeep_sql.CURRENT_TRAINING_ROWS), ["id"])
         assert sorted(merged["id"].to_pylist()) == ids
 
     own_tables.add("request_feed", [request(1, 1, 1, 1), request(2, 2, 2, 2), request(2, 2, 2, 2)])
-    own_tables.add("decision_feed", [decision(1, 1, 1, 2), decision(2, 2, 0, 3), decision(3, 3, 1, 3)])
+    too_early = decision(3, 3, 1, 3)
+    own_tables.add("decision_feed", [decision(1, 1, 1, 2), decision(2, 2, 0, 3), too_early])
     check([1, 2])
     own_tables.add("request_feed", [request(3, 3, 4, 4), request(4, 1, 0, 5), request(5, 3, 4, 6)])
     own_tables.add("decision_feed", [decision(4, 2, None, 5), decision(5, 1, 0, 6)])
     check([1, 3])
     max(tmp_path.glob("out/live_training/training/changes/*/_SUCCESS")).unlink()
     check([1, 3])
-    feeds = [read_table(spark, own_tables.folder, f"{name}_feed") for name in ("request", "decision")]
-    first_messages = [feed.where("message_id < 3") for feed in feeds]
+    first_messages = [
+        read_table(spark, own_tables.folder, feed).where("message_id < 3")
+        for feed in ("request_feed", "decision_feed")
+    ]
     TrainingStore(spark, f"{tmp_path}/out/live_training").merge(*first_messages, commit=2 * 10**15)
     check([1, 3])
 

@@ -1,6 +1,5 @@
 """Every stream ends in the same state when its input is shuffled, cut up and interrupted."""
 
-import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
@@ -22,12 +21,12 @@ def run_in_pieces(job, feeds, tables, own_tables, output, random):
     """Deliver a third of each feed, stop awkwardly, then deliver the rest a file at a time."""
     if "access_train" not in feeds:
         own_tables.add("access_train", tables.arrow("access_train"))
-    pieces = {name: np.array_split(random.permutation(len(tables.arrow(name))), 3) for name in feeds}
+    shuffled = {name: random.permutation(len(tables.arrow(name))) for name in feeds}
 
     def deliver_and_run(*numbers):
         for name in feeds:
             for number in numbers:
-                own_tables.add(name, tables.arrow(name).take(pieces[name][number]))
+                own_tables.add(name, tables.arrow(name).take(shuffled[name][number::3]))
         return own_tables.run(job, output_dir=str(output), files_per_batch=1)
 
     deliver_and_run(0)
@@ -55,7 +54,8 @@ def test_final_state(tables, own_tables, tmp_path, random, job, feeds, statement
 
 def test_scores_follow_the_current_message(tables, own_tables, tmp_path, random):
     job, output = requests.stream_score_requests, tmp_path / "out"
-    result = to_frame(run_in_pieces(job, ["request_feed"], tables, own_tables, output, random), "id")
+    final = run_in_pieces(job, ["request_feed"], tables, own_tables, output, random)
+    result = to_frame(final, "id")
     current = to_frame(
         tables.sql("""SELECT DISTINCT ON (id) * FROM request_feed
                       ORDER BY id, coalesce(sent_at, logged_at) DESC, message_id DESC""")

@@ -46,7 +46,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, key: list[str], atol:
 def feature_rows(spark: SparkSession, points, outcomes=None, key: str = "row_id") -> DataFrame:
     """Points as rows of the full split, keyed from 0 and spread over a few partitions."""
     outcomes = np.zeros(len(points), dtype=int) if outcomes is None else outcomes
-    rows = [(0, i, int(y), list(x)) for i, (x, y) in enumerate(zip(np.asarray(points, float), outcomes))]
+    rows = [(0, i, int(outcomes[i]), x) for i, x in enumerate(np.asarray(points, float))]
     schema = f"split int, {key} bigint, outcome int, features array<double>"
     return small_table(spark, rows, schema).repartition(3)
 
@@ -94,9 +94,11 @@ class Tables:
         return to_frame(self.arrow("access_score"), "id")
 
     @cache
-    def features(self, stage: str, fold: int | None = None, threshold: float = 0.001) -> tuple:
+    def features(
+        self, stage: str, fold: int | None = None, threshold: float = 0.001, folds: int = 5
+    ) -> tuple:
         """Training features and outcomes, then those of a dealt fold or of the scoring table."""
-        train, test, encoders = self._encoders(fold, threshold)
+        train, test, encoders = self._encoders(fold, threshold, folds)
         points = brute_force.encode(train, encoders), brute_force.encode(test, encoders)
         if stage in ("standardized", "components"):
             points = brute_force.standardize(*points)
@@ -106,8 +108,8 @@ class Tables:
         return points[0], train.outcome.to_numpy(), points[1], test_outcomes
 
     @cache
-    def _encoders(self, fold: int | None, threshold: float) -> tuple:
-        held_out = np.arange(len(self.training)) % 5 + 1 == fold
+    def _encoders(self, fold: int | None, threshold: float, folds: int) -> tuple:
+        held_out = np.arange(len(self.training)) % folds + 1 == fold
         train, test = self.training[~held_out], self.training[held_out] if fold else self.scoring
         return train, test, brute_force.fit_encoders(train, threshold)
 
