@@ -155,7 +155,9 @@ def total_partials(partials: DataFrame, tasks: int, add: Add = operator.add) ->
 
     while tasks > FAN_IN:
         tasks = math.ceil(tasks / FAN_IN)
-        partials = partials.repartition(tasks).mapInArrow(add_partials, PARTIAL_SCHEMA)
+        # Routing by the emitting task sends a retried task's sums to the same place again.
+        routed = partials.withColumn("task", F.spark_partition_id()).repartitionById(tasks, "task")
+        partials = routed.drop("task").mapInArrow(add_partials, PARTIAL_SCHEMA)
     return _add_by_slot(((slot, pickle.loads(packed)) for slot, packed in partials.collect()), add)
 
 

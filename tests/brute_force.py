@@ -23,8 +23,8 @@ def auc(scores, outcomes) -> float:
 
 def level_effects(rows, granted, mu, sigma):
     """Solve granted - rows * p = b / sigma^2 by bisection."""
-    low, high = (granted - rows) * sigma**2, granted * sigma**2
-    for _ in range(64):
+    low, high = np.clip([(granted - rows) * sigma**2, granted * sigma**2], -30, 30)
+    for _ in range(52):
         middle = (low + high) / 2
         too_low = sigma**2 * (granted - rows * sigmoid(mu + middle)) > middle
         low, high = np.where(too_low, middle, low), np.where(too_low, high, middle)
@@ -133,29 +133,36 @@ def linear_scores(points, coefficients) -> np.ndarray:
 
 
 def fit_logistic(points, targets, penalty: float = 0.0, mixture: float = 0.0) -> np.ndarray:
-    """Reweighted least squares, with coordinate descent inside where there is an L1 penalty."""
+    """Reweighted least squares, with ADMM inside where there is an L1 penalty."""
     design = with_intercept(points)
     penalised = np.arange(design.shape[1]) > 0
-    lasso, beta = penalty * mixture * penalised, np.zeros(design.shape[1])
+    lasso, (beta, dual) = penalty * mixture * penalised, np.zeros((2, design.shape[1]))
     for _ in range(25):
         p = sigmoid(design @ beta)
         curvature = design.T * (p * (1 - p)) @ design / len(p)
         pull = curvature @ beta + design.T @ (targets - p) / len(p)
         curvature += np.diag(penalty * (1 - mixture) * penalised)
         previous = beta
-        beta = beta + np.linalg.lstsq(curvature, pull - curvature @ beta, rcond=1e-13)[0]
-        for _ in range(20_000 if lasso.any() else 0):
-            before = beta.copy()
-            for j in np.flatnonzero(np.diag(curvature)):
-                free = pull[j] - curvature[j] @ beta + curvature[j, j] * beta[j]
-                beta[j] = np.sign(free) * max(abs(free) - lasso[j], 0) / curvature[j, j]
-            if np.abs(beta - before).max() < 1e-12:
-                break
+        if lasso.any():
+            beta, dual = solve_lasso(curvature, pull, lasso, beta, dual)
+        else:
+            beta = beta + np.linalg.lstsq(curvature, pull - curvature @ beta, rcond=1e-13)[0]
         if np.abs(beta - previous).max() < 1e-8:
             break
     return beta
 
 
+def solve_lasso(curvature, pull, lasso, beta, dual, rho: float = 0.01) -> tuple:
+    inverse = np.linalg.inv(curvature + rho * np.eye(len(beta)))
+    for _ in range(20_000):
+        free, before = inverse @ (pull + rho * (beta - dual)) + dual, beta + dual
+        dual = np.clip(free, -lasso / rho, lasso / rho)
+        beta = free - dual
+        if np.abs(free - before).max() < 1e-11:
+            break
+    return beta, dual
+
+
 def logistic(points, outcomes, queries, penalty=0.0, mixture=0.0) -> np.ndarray:
     points, queries = standardize(points, queries)
     beta = fit_logistic(points, outcomes, penalty, mixture)
