@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +28,19 @@ from grantcast.models.base import Classifier, FittedGrid, TrainingSet
 from grantcast.models.trees import TreeGrower
 from grantcast.operators.cell_search import split_by_variance
 from grantcast.operators.cells import CellMap, layout_of, meet_in_cells
+from grantcast.operators.partitioning import spread
 from grantcast.operators.split_tree import SplitTree
 from grantcast.sources.storage import checkpoint
 
+# The trees of a family share the splits of nodes with at least this many rows.
+FAMILY_NODE_ROWS = 256
+
 # Votes are added as whole multiples of this, so their sum does not depend on the order of tasks.
 _VOTE_UNITS = 2**36
 # Rows times drawn features of the trees that grow together.
-_BATCH_SIZE = 500_000
+_BATCH_SIZE = 1_000_000
 # Without trunks, groves only share out the work, for which so many in all are enough.
-_PARALLEL_GROVES = 72
+_PARALLEL_GROVES = 48
 _VISITORS_PER_SHARD = 250_000
 
 
@@ -43,8 +48,11 @@ _VISITORS_PER_SHARD = 250_000
 class Forest(Classifier):
     """Nodes of ``min_n`` or more rows take the best Gini split among ``mtry`` random features.
 
-    Up to ``cell_rows`` distinct training rows there is no trunk and every tree is independent.
-    Beyond that, more ``groves`` make the trees more independent and shuffle the rows more often.
+    Up to ``cell_rows`` training rows there is no trunk and every tree is independent. Beyond that,
+    more ``groves`` make the trees more independent and shuffle the rows more often.
+
+    While candidates are only being compared, families of ``tuning_family`` trees share their upper
+    splits. That halves the cost and moves an AUC by about 0.001; a value of 1 turns it off.
     """
 
     mtry: int = 3
@@ -52,13 +60,17 @@ class Forest(Classifier):
     trees: int = 500
     groves: int = 16
     cell_rows: int = 65_536
+    tuning_family: int = 8
     seed: int = DEFAULT_SEED
 
     @classmethod
     def fit_grid(cls, training: TrainingSet, candidates: Sequence[Forest]) -> ForestVote:
         if len({replace(candidate, mtry=0, min_n=0) for candidate in candidates}) > 1:
             raise ValueError("the forests of one grid may differ only in mtry and min_n")
-        return ForestVote(training, list(candidates))
+        return ForestVote(training, list(candidates), candidates[0].tuning_family)
+
+    def fit(self, training: TrainingSet) -> ForestVote:
+        return ForestVote(training, [self], family=1)
 
 
 @dataclass(frozen=True)
@@ -67,35 +79,37 @@ class ForestVote(FittedGrid):
 
     training: TrainingSet
     candidates: list[Forest]
+    family: int
 
     def score(self, rows: DataFrame) -> DataFrame:
         forest, sizes = self.candidates[0], self.training.sizes
         mtrys = sorted({candidate.mtry for candidate in self.candidates})
+        min_ns = sorted({candidate.min_n for candidate in self.candidates})
         if max(sizes.values()) <= forest.cell_rows:
             enough = math.ceil(_PARALLEL_GROVES / (len(sizes) * len(mtrys)))
             forest = replace(forest, groves=min(forest.groves, enough))
-        groves = _Groves(forest, mtrys, sorted({candidate.min_n for candidate in self.candidates}))
+        groves = _Groves(forest, mtrys, min_ns, self.family)
+
         distinct = checkpoint(
             self.training.rows.groupBy("split", "features", "outcome")
             .agg(F.expr("count(*) AS copies"))
             .withColumn("_draw", random_bits(forest.seed, "forest", "features", "outcome"))
         )
-        rows = checkpoint(rows)
+        distinct, rows = spread(distinct, sum(sizes.values()), groves.per_split), checkpoint(rows)
         cells = CellMap.fit(distinct, sizes, forest.cell_rows, groves.grow_trunk, groves.per_split)
         # The slowest cells start first, so that none is left running alone at the end.
-        visits = sorted(cells.visits(rows).items(), key=lambda at: -groves.mtry(layout_of(at[0])))
+        visits = sorted(cells.visits(rows).items(), key=groves.effort, reverse=True)
         shards = {cell: math.ceil(count / _VISITORS_PER_SHARD) for cell, count in visits}
 
         key = rows.drop("features").schema
-        tallies = [f"_votes_{min_n}" for min_n in groves.min_ns]
-        added = StructType.fromDDL(", ".join(f"{name} bigint" for name in ["_mtry", *tallies]))
+        tallies = ", ".join(["_mtry bigint", *(f"_votes_{min_n} bigint" for min_n in min_ns)])
         votes = meet_in_cells(
             cells.assign(distinct).drop("split"),
             cells.assign(rows),
             shards,
             groves.vote,
-            StructType([*key, *added]),
-            shards_per_task=1,
+            StructType([*key, *StructType.fromDDL(tallies)]),
+            shards_per_task=1 if cells.is_uncut else 4,
         )
         shares = ", ".join(
             f"sum(IF(_mtry = {one.mtry}, _votes_{one.min_n}, 0)) / {forest.trees * _VOTE_UNITS}"
@@ -113,6 +127,7 @@ class _Groves:
     forest: Forest
     mtrys: list[int]
     min_ns: list[int]
+    family: int
 
     @property
     def per_split(self) -> int:
@@ -121,52 +136,82 @@ class _Groves:
     def mtry(self, layout: int) -> int:
         return self.mtrys[layout % self.per_split // self.forest.groves]
 
+    def effort(self, visit: tuple[int, int]) -> int:
+        cell, visitors = visit
+        return self.mtry(layout_of(cell)) * visitors
+
     def grow_trunk(self, layout: int, sample: pa.Table, leaf_rows: float) -> SplitTree:
-        points = to_matrix(sample["features"])
+        points, outcomes = to_matrix(sample["features"]), sample["outcome"].to_numpy()
         random = np.random.default_rng([self.forest.seed, layout, len(points)])
-        once = np.ones((1, len(points)), dtype=np.int64)
-        grower = TreeGrower(points, sample["outcome"].to_numpy())
-        trunk, _ = grower.grow(once, self.mtry(layout), math.floor(leaf_rows) + 1, random)
+        grower = TreeGrower(points, outcomes, self.mtry(layout), random)
+        trunk, _ = grower.grow(np.ones((1, len(points)), np.int64), math.floor(leaf_rows) + 1)
         # Rows that offer no Gini split still have to be shared out among tasks.
         return trunk if len(trunk.left) > 1 else split_by_variance(points, leaf_rows)
 
     def vote(self, residents: pa.Table, visitors: pa.Table) -> pa.Table:
         """Grow one cell of one grove, and add up its trees' votes per visitor and ``min_n``."""
         keep_freed_memory()
-        cell = residents["cell"][0].as_py()
-        layout, residents = layout_of(cell), residents.sort_by("_draw")
-        grower = TreeGrower(to_matrix(residents["features"]), residents["outcome"].to_numpy())
-        copies, points = residents["copies"].to_numpy(), to_matrix(visitors["features"])
-        random = np.random.default_rng([self.forest.seed, cell])
-        wanted = range(layout % self.forest.groves, self.forest.trees, self.forest.groves)
-        at_once = max(1, _BATCH_SIZE // (len(copies) * (self.mtry(layout) + 1)))
-        votes = np.zeros((len(self.min_ns), len(points)))
-        for done in range(0, len(wanted), at_once):
-            count = min(at_once, len(wanted) - done)
-            weights = _bootstrap(copies, count, random)
-            trees, granted = grower.grow(weights, self.mtry(layout), self.min_ns[0], random)
-            leaves = trees.route(points, count).reshape(count, -1)
-            for tally, min_n in zip(votes, self.min_ns):
-                shares = np.rint(granted / trees.size * _VOTE_UNITS)[_last_nodes(trees, min_n)]
-                tally += shares.take(leaves).sum(axis=0)
+        number = residents["cell"][0].as_py()
+        layout, random = layout_of(number), np.random.default_rng([self.forest.seed, number])
+        cell = _Cell(residents.sort_by("_draw"), visitors, self.mtry(layout), self.min_ns, random)
+        trees = range(layout % self.forest.groves, self.forest.trees, self.forest.groves)
+        for family in batched(trees, self.family if self.family > 1 else self.forest.trees):
+            cell.add_trees(len(family), share_top=self.family > 1)
         result = visitors.drop_columns(["features", "cell"])
-        result = result.append_column("_mtry", pa.array(np.full(len(points), self.mtry(layout))))
-        for tally, min_n in zip(votes, self.min_ns):
-            result = result.append_column(f"_votes_{min_n}", pa.array(tally.astype(np.int64)))
+        result = result.append_column("_mtry", pa.array(np.full(len(result), self.mtry(layout))))
+        for min_n, votes in cell.votes.items():
+            result = result.append_column(f"_votes_{min_n}", pa.array(votes.astype(np.int64)))
         return result
 
 
-def _bootstrap(copies: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """How often each distinct row is drawn in ``count`` samples as large as all their copies."""
-    single, repeated = np.flatnonzero(copies == 1), np.flatnonzero(copies > 1)
-    chances = np.append(len(single), copies[repeated]) / copies.sum()
-    weights = np.zeros((count, len(copies)), dtype=np.int64)
-    for sample, draws in zip(weights, random.multinomial(copies.sum(), chances, count)):
-        sample[repeated] = draws[1:]
-        if draws[0]:
-            picks = random.integers(len(single), size=draws[0])
-            sample[single] = np.bincount(picks, minlength=len(single))
-    return weights
+class _Cell:
+    """The distinct training rows of a cell, its visitors, and the votes that these have so far."""
+
+    def __init__(
+        self,
+        residents: pa.Table,
+        visitors: pa.Table,
+        mtry: int,
+        min_ns: list[int],
+        random: np.random.Generator,
+    ):
+        self.points, self.asked = to_matrix(residents["features"]), to_matrix(visitors["features"])
+        self.copies, self.random = residents["copies"].to_numpy(), random
+        self.grower = TreeGrower(self.points, residents["outcome"].to_numpy(), mtry, random)
+        self.votes = {min_n: np.zeros(len(visitors)) for min_n in min_ns}
+        self.trees_at_once = max(2, _BATCH_SIZE // (len(residents) * (mtry + 1) + len(visitors)))
+
+    def add_trees(self, count: int, share_top: bool) -> None:
+        """Grow so many trees, each on its own bootstrap sample, under a common top or none."""
+        top_rows = max(FAMILY_NODE_ROWS, *self.votes) if share_top else math.inf
+        top, top_grants = self.grower.grow(self._bootstrap(1), top_rows)
+        top_shares = (top_grants / top.size)[top.is_leaf]
+        part_of_leaf = np.cumsum(top.is_leaf) - 1
+        parts, asked_parts = (part_of_leaf[top.route(rows)] for rows in (self.points, self.asked))
+        for batch in map(len, batched(range(count), self.trees_at_once)):
+            trees, grants = self.grower.grow(self._bootstrap(batch), min(self.votes), parts)
+            roots = np.arange(batch)[:, None] * len(top_shares) + asked_parts
+            leaves = trees.route(self.asked, roots)
+            # A root whose part the sample has missed altogether keeps the share that the top gave.
+            shares = np.zeros(len(grants))
+            shares[: batch * len(top_shares)] = np.tile(top_shares, batch)
+            np.divide(grants, trees.size, out=shares, where=trees.size > 0)
+            units = np.rint(shares * _VOTE_UNITS)
+            for min_n, votes in self.votes.items():
+                votes += units[_last_nodes(trees, min_n)].take(leaves).sum(axis=0)
+
+    def _bootstrap(self, count: int) -> np.ndarray:
+        """How often each distinct row is drawn in so many samples as large as all their copies."""
+        single, repeated = np.flatnonzero(self.copies == 1), np.flatnonzero(self.copies > 1)
+        size = self.copies.sum()
+        chances = np.append(len(single), self.copies[repeated]) / size
+        weights = np.zeros((count, len(self.copies)), dtype=np.int64)
+        for sample, draws in zip(weights, self.random.multinomial(size, chances, count)):
+            sample[repeated] = draws[1:]
+            if draws[0]:
+                picks = self.random.integers(len(single), size=draws[0])
+                sample[single] = np.bincount(picks, minlength=len(single))
+        return weights
 
 
 def _last_nodes(trees: SplitTree, min_n: int) -> np.ndarray:

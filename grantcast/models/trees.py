@@ -8,6 +8,7 @@ rows for an exact search of all split points.
 from __future__ import annotations
 
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -18,81 +19,149 @@ _NODE_BITS = 4
 
 
 class TreeGrower:
-    """Ranks the rows of a cell once, for any number of trees."""
+    """Ranks the rows of a cell once, for any number of trees that try ``mtry`` features a node."""
 
-    def __init__(self, points: np.ndarray, outcomes: np.ndarray):
+    def __init__(
+        self, points: np.ndarray, outcomes: np.ndarray, mtry: int, random: np.random.Generator
+    ):
+        self.outcomes, self.mtry, self.random = outcomes.astype(np.int64), mtry, random
         distinct = [np.unique(column, return_inverse=True) for column in points.T]
-        self.outcomes = outcomes.astype(np.int64)
         self.ranks = np.array([ranks for _, ranks in distinct])
         self.values = np.concatenate([values for values, _ in distinct])
         self.first_value = np.cumsum([0] + [len(values) for values, _ in distinct])
 
     def grow(
-        self, weights: np.ndarray, mtry: int, min_n: float, random: np.random.Generator
+        self, weights: np.ndarray, min_n: float, parts: np.ndarray | None = None
     ) -> tuple[SplitTree, np.ndarray]:
         """Grow a tree per row of ``weights``. Returns them, roots first, and each node's grants.
 
-        A node takes the best split among ``mtry`` random features. It stays a leaf if it is pure,
-        weighs less than ``min_n`` or is constant in those features.
+        A node stays a leaf if it is pure, weighs less than ``min_n`` or is constant in the features
+        drawn for it. If the rows come cut into numbered ``parts``, a tree has a root in each.
         """
-        width, count = self.ranks.shape
-        root, row = np.divmod(np.flatnonzero(weights > 0), count)
-        keys = _KeyLayout(int(self.ranks.max()), int(weights.max()), int(weights.sum(1).max()))
-        ranks = (self.ranks << keys.rank_shift).astype(keys.dtype).ravel()
-        payload = (weights[root, row] << 1 | self.outcomes[row]).astype(keys.dtype)
-        node, entries = np.arange(len(weights)), np.bincount(root)
-        trees, granted = SplitTree.leaves_only(2 * len(row)), np.zeros(2 * len(row))
-        trees.size[node], granted[node] = weights.sum(1), weights @ self.outcomes
-        used = len(node)
-
-        def may_split(nodes: np.ndarray) -> np.ndarray:
-            size, grants = trees.size[nodes], granted[nodes]
-            return (size >= min_n) & (grants > 0) & (grants < size)
-
-        growing = may_split(node)
-        stay = np.flatnonzero(growing.repeat(entries))
-        while len(stay):
-            node, entries = node[growing], entries[growing]
-            row, payload = row.take(stay, mode="wrap"), payload.take(stay, mode="wrap")
-            drawn = random.permuted(np.tile(np.arange(width), (len(node), 1)), axis=1).T[:mtry]
-            lined_up = ranks.take((drawn * count).repeat(entries, axis=1) + row, mode="wrap")
-            keys.sort_by_node(lined_up, payload, entries)
-            parent, slot, last, left_size, left_grants = _best_splits(
-                lined_up, keys, entries, trees.size[node], granted[node]
-            )
-
-            split, feature = node[parent], drawn[slot, parent]
-            left = used + 2 * np.arange(len(parent))
-            used += 2 * len(parent)
-            below, above = keys.rank(lined_up[slot, last]), keys.rank(lined_up[slot, last + 1])
-            trees.feature[split], trees.left[split] = feature, left
-            trees.threshold[split] = self._midpoint(feature, below, above)
-            trees.size[left], trees.size[left + 1] = left_size, trees.size[split] - left_size
-            granted[left], granted[left + 1] = left_grants, granted[split] - left_grants
-
-            # Rows move on only if their rank falls on the side of a child that may split again.
-            left_grows, right_grows = may_split(left), may_split(left + 1)
-            offset = np.zeros(len(node), dtype=np.int64)
-            left_end = np.zeros(len(node), dtype=keys.dtype)
-            right_start = ~left_end
-            offset[parent] = feature * count
-            left_end[parent[left_grows]] = above[left_grows] << keys.rank_shift
-            right_start[parent[right_grows]] = above[right_grows] << keys.rank_shift
-            rank = ranks.take(offset.repeat(entries) + row, mode="wrap")
-            sides = rank < left_end.repeat(entries), rank >= right_start.repeat(entries)
-            stay = np.concatenate([np.flatnonzero(side) for side in sides])
-            right_entries = np.cumsum(entries)[parent] - 1 - last
-            entries = np.concatenate([entries[parent] - right_entries, right_entries])
-            node = np.concatenate([left, left + 1])
-            growing = np.concatenate([left_grows, right_grows])
-        return trees.first_nodes(used), granted[:used]
-
-    def _midpoint(self, feature: np.ndarray, below: np.ndarray, above: np.ndarray) -> np.ndarray:
+        parts = np.zeros_like(self.outcomes) if parts is None else parts
+        growth = _Growth(self, weights, parts, min_n)
+        while len(growth.nodes):
+            growth.add_level()
+        return growth.trees.first_nodes(growth.used), growth.granted[: growth.used]
+
+    def midpoint(self, feature: np.ndarray, below: np.ndarray, above: np.ndarray) -> np.ndarray:
         low, high = (self.values[self.first_value[feature] + rank] for rank in (below, above))
         middle = low / 2 + high / 2
         return np.where(middle < high, middle, low)
 
 
+class _Splits(NamedTuple):
+    """Per node of a level that can split: the drawn feature, last left entry and left totals."""
+
+    node: np.ndarray
+    slot: np.ndarray
+    last: np.ndarray
+    left_size: np.ndarray
+    left_grants: np.ndarray
+
+
+class _Growth:
+    """Trees in the making. The ``rows`` in play lie node after node, so many ``entries`` each."""
+
+    def __init__(self, grower: TreeGrower, weights: np.ndarray, parts: np.ndarray, min_n: float):
+        self.grower, self.min_n = grower, min_n
+        by_part, part_count = np.argsort(parts), parts.max() + 1
+        tree, place = np.divmod(np.flatnonzero((weights > 0).take(by_part, axis=1)), len(parts))
+        self.rows = by_part[place]
+        root, weight = tree * part_count + parts[self.rows], weights[tree, self.rows]
+        outcome = grower.outcomes[self.rows]
+
+        self.keys = _KeyLayout(int(grower.ranks.max()), int(weight.max()), int(weights[0].sum()))
+        self.ranks = (grower.ranks << self.keys.rank_shift).astype(self.keys.dtype)
+        self.payload = (weight << 1 | outcome).astype(self.keys.dtype)
+
+        self.used = len(weights) * part_count
+        capacity = self.used + 2 * len(root)
+        self.trees = SplitTree.leaves_only(capacity)
+        self.trees.size[:] = np.bincount(root, weight, capacity)
+        self.granted = np.bincount(root, weight * outcome, capacity)
+        growing = self._may_split(np.arange(self.used))
+        self.nodes = np.flatnonzero(growing)
+        self.entries = np.bincount(root)[self.nodes]
+        self._keep(np.flatnonzero(growing[root]))
+
+    def add_level(self) -> None:
+        """Give every growing node its best split, and hand its rows on to its children."""
+        trees, granted = self.trees, self.granted
+        features = np.tile(np.arange(len(self.ranks)), (len(self.nodes), 1))
+        drawn = self.grower.random.permuted(features, axis=1).T[: self.grower.mtry]
+        lined_up = self.keys.sort_by_node(self._ranks_in(drawn), self.payload, self.entries)
+        best = self._best_splits(lined_up)
+
+        parent, feature = self.nodes[best.node], drawn[best.slot, best.node]
+        below, above = (self.keys.rank(lined_up[best.slot, best.last + side]) for side in (0, 1))
+        left = self.used + 2 * np.arange(len(parent))
+        self.used += 2 * len(parent)
+        trees.feature[parent], trees.left[parent] = feature, left
+        trees.threshold[parent] = self.grower.midpoint(feature, below, above)
+        trees.size[left], trees.size[left + 1] = best.left_size, trees.size[parent] - best.left_size
+        granted[left], granted[left + 1] = best.left_grants, granted[parent] - best.left_grants
+        self._descend(best, feature, above << self.keys.rank_shift, left)
+
+    def _best_splits(self, lined_up: np.ndarray) -> _Splits:
+        keys, entries, ends = self.keys, self.entries, np.cumsum(self.entries)
+        size, grants = self.trees.size[self.nodes], self.granted[self.nodes]
+        weight = ((lined_up & keys.payload_mask) >> 1).view(keys.signed)
+        grant = weight * (lined_up & 1).view(keys.signed)
+
+        def running(values: np.ndarray, totals: np.ndarray) -> np.ndarray:
+            values[:, ends[:-1]] -= totals[:-1].astype(keys.signed)
+            return np.cumsum(values, axis=1, dtype=keys.signed).astype(keys.real)
+
+        left_size, left_grants = running(weight, size), running(grant, grants)
+        balance = size.astype(keys.real).repeat(entries) - left_size
+        balance *= left_size
+        balance[:, ends - 1] = np.inf
+        # Proportional to the fall in Gini impurity, and above 0 wherever a split is possible.
+        gain = left_grants - left_size * (grants / size).astype(keys.real).repeat(entries)
+        gain *= gain
+        gain += 1e-12
+        gain /= balance
+        gain[:, :-1] *= (lined_up[:, :-1] ^ lined_up[:, 1:]) > keys.payload_mask
+
+        by_entry = gain.max(axis=0)
+        best = np.maximum.reduceat(by_entry, ends - entries)
+        node, winners = np.flatnonzero(best > 0), np.flatnonzero(by_entry == best.repeat(entries))
+        last = winners[np.searchsorted(winners, (ends - entries)[node])]
+        slot = gain[:, last].argmax(axis=0)
+        return _Splits(node, slot, last, left_size[slot, last], left_grants[slot, last])
+
+    def _descend(self, best: _Splits, feature: np.ndarray, cut: np.ndarray, left: np.ndarray):
+        """Keep in play the rows that fall on the side of a child that may split again."""
+        entries, left_grows, right_grows = self.entries, *map(self._may_split, (left, left + 1))
+        features, left_end = np.zeros_like(entries), np.zeros_like(entries, self.keys.dtype)
+        right_start = ~left_end
+        features[best.node] = feature
+        left_end[best.node[left_grows]] = cut[left_grows]
+        right_start[best.node[right_grows]] = cut[right_grows]
+        rank = self._ranks_in(features)
+        sides = rank < left_end.repeat(entries), rank >= right_start.repeat(entries)
+        self._keep(np.concatenate([np.flatnonzero(side) for side in sides]))
+
+        right_entries = np.cumsum(entries)[best.node] - 1 - best.last
+        growing = np.concatenate([left_grows, right_grows])
+        self.entries = np.concatenate([entries[best.node] - right_entries, right_entries])[growing]
+        self.nodes = np.concatenate([left, left + 1])[growing]
+
+    def _ranks_in(self, features: np.ndarray) -> np.ndarray:
+        """The shifted rank of each row in play, in one or several features of its node."""
+        starts = (features * self.ranks.shape[1]).repeat(self.entries, axis=-1)
+        return self.ranks.take(starts + self.rows, mode="wrap")
+
+    def _may_split(self, nodes: np.ndarray) -> np.ndarray:
+        size, grants = self.trees.size[nodes], self.granted[nodes]
+        return (size >= self.min_n) & (grants > 0) & (grants < size)
+
+    def _keep(self, positions: np.ndarray) -> None:
+        self.rows = self.rows.take(positions, mode="wrap")
+        self.payload = self.payload.take(positions, mode="wrap")
+
+
 class _KeyLayout:
     """Where node, rank, weight and outcome lie in a sort key. 32 bits serve wherever they fit."""
 
@@ -109,46 +178,11 @@ class _KeyLayout:
     def rank(self, keys: np.ndarray) -> np.ndarray:
         return (keys & ((1 << self.node_shift) - 1)).astype(np.int64) >> self.rank_shift
 
-    def sort_by_node(self, ranks: np.ndarray, payload: np.ndarray, entries: np.ndarray) -> None:
-        """Turn shifted ranks into keys, in place, and sort them within each node."""
+    def sort_by_node(self, keys: np.ndarray, payload: np.ndarray, entries: np.ndarray):
+        """Complete shifted ranks to keys, in place, and sort them within each node."""
         in_run = np.arange(len(entries), dtype=self.dtype) % self.nodes_per_run
-        ranks |= payload | (in_run << self.node_shift).repeat(entries)
+        keys |= payload | (in_run << self.node_shift).repeat(entries)
         starts = (np.cumsum(entries) - entries)[:: self.nodes_per_run]
         for start, stop in pairwise([*starts.tolist(), len(payload)]):
-            ranks[:, start:stop].sort()
-
-
-def _best_splits(
-    lined_up: np.ndarray,
-    keys: _KeyLayout,
-    entries: np.ndarray,
-    size: np.ndarray,
-    grants: np.ndarray,
-) -> tuple[np.ndarray, ...]:
-    """The nodes that can split, with the best feature slot, last left entry and left totals."""
-    ends = np.cumsum(entries)
-    weight = ((lined_up & keys.payload_mask) >> 1).view(keys.signed)
-    grant = weight * (lined_up & 1).view(keys.signed)
-
-    def running(values: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        values[:, ends[:-1]] -= totals[:-1].astype(keys.signed)
-        return np.cumsum(values, axis=1, dtype=keys.signed).astype(keys.real)
-
-    left_size, left_grants = running(weight, size), running(grant, grants)
-    right_size = size.astype(keys.real).repeat(entries) - left_size
-    right_size[:, ends - 1] = np.inf
-    # Proportional to the fall in Gini impurity, and above 0 wherever a split is possible.
-    gain = left_grants - left_size * (grants / size).astype(keys.real).repeat(entries)
-    gain *= gain
-    gain += 1e-12
-    right_size *= left_size
-    gain /= right_size
-    gain[:, :-1] *= (lined_up[:, :-1] ^ lined_up[:, 1:]) > keys.payload_mask
-
-    by_entry = gain.max(axis=0)
-    best = np.maximum.reduceat(by_entry, ends - entries)
-    parent = np.flatnonzero(best > 0)
-    winners = np.flatnonzero(by_entry == best.repeat(entries))
-    last = winners[np.searchsorted(winners, (ends - entries)[parent])]
-    slot = gain[:, last].argmax(axis=0)
-    return parent, slot, last, left_size[slot, last], left_grants[slot, last]
+            keys[:, start:stop].sort()
+        return keys

@@ -32,13 +32,12 @@ class SplitTree(NamedTuple):
     def first_nodes(self, count: int) -> SplitTree:
         return SplitTree(*(array[:count] for array in self))
 
-    def route(self, points: np.ndarray, roots: int = 1) -> np.ndarray:
-        """The leaf that each point reaches from root 0, then from root 1, and so on."""
+    def route(self, points: np.ndarray, roots: np.ndarray | None = None) -> np.ndarray:
+        """The leaf that each point reaches from node 0, or from its entry in each row of roots."""
         count, width = points.shape
-        values = points.ravel()
-        leaves = np.empty(roots * count, dtype=np.int64)
-        travelling = np.arange(roots * count)
-        node, offset = travelling // count, travelling % count * width
+        roots = np.zeros(count, dtype=np.int64) if roots is None else roots
+        values, leaves, travelling = points.ravel(), roots.flatten(), np.arange(roots.size)
+        node, offset = roots.ravel(), np.broadcast_to(np.arange(count) * width, roots.shape).ravel()
         while len(travelling):
             for _ in range(4):
                 value = values.take(offset + self.feature.take(node, mode="wrap"), mode="wrap")
@@ -47,7 +46,7 @@ class SplitTree(NamedTuple):
             leaves[travelling] = node
             onward = np.flatnonzero(self.left[node] != node)
             travelling, node, offset = travelling[onward], node[onward], offset[onward]
-        return leaves
+        return leaves.reshape(roots.shape)
 
     def graft(self, subtrees: Mapping[int, SplitTree]) -> SplitTree:
         """Replace leaves by subtrees."""

@@ -27,7 +27,7 @@ def test_every_node_takes_its_best_split(random, heaviest):
     points, outcomes = noisy_problem(random, 150)
     weights = random.integers(3, size=(40, 150))
     weights[:, 0] = heaviest
-    trees, granted = TreeGrower(points, outcomes).grow(weights, mtry=3, min_n=5, random=random)
+    trees, granted = TreeGrower(points, outcomes, 3, random).grow(weights, min_n=5)
     waiting = [(root, root, np.flatnonzero(weights[root])) for root in (0, 39)]
     while waiting:
         root, node, rows = waiting.pop()
