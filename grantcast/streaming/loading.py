@@ -27,9 +27,8 @@ def stream_load_training_csv(
     folder = f"{output_folder(spark, output_dir)}/deliveries"
     store = DeliveryStore(spark, folder)
     arriving = stream_raw_lines(spark, landing_dir, files_per_batch)
-    run_available(
-        arriving.writeStream.foreachBatch(lambda batch, _: store.load(number_lines(batch))), folder
-    )
+    loader = arriving.writeStream.foreachBatch(lambda batch, _: store.load(number_lines(batch)))
+    run_available(spark, loader, folder)
     any_null_code = " OR ".join(f"{name} IS NULL" for name in PREDICTORS)
     return (
         store.training()

@@ -29,7 +29,7 @@ def stream_level_counts(
     table = KeyedTable(spark, folder, schema, key=["predictor", "code"])
     rows = stream_table(spark, data_dir, "access_train", files_per_batch).where(is_labelled())
     changed = count_codes(rows, PREDICTORS).writeStream.outputMode("update")
-    run_available(changed.foreachBatch(table.merge), folder)
+    run_available(spark, changed.foreachBatch(table.merge), folder)
     frequent = F.col("share") >= FINE_POOLING
     return with_share(table.read()).withColumn("frequent", frequent).drop("share")
 
@@ -50,7 +50,7 @@ def stream_daily_class_balance(
         .groupBy(utc_day("event_time").alias("decision_day"))
         .agg(count_denied().alias("denied"), count_granted().alias("granted"))
     )
-    run_available(daily.writeStream.outputMode("update").foreachBatch(table.merge), folder)
+    run_available(spark, daily.writeStream.outputMode("update").foreachBatch(table.merge), folder)
     return table.read().withColumn("granted_share", F.expr("granted / (denied + granted)"))
 
 
@@ -77,6 +77,6 @@ def stream_level_coverage(
 
     feed = first_deliveries(stream_table(spark, data_dir, "request_feed", files_per_batch))
     dated = timed_requests(feed).withColumn("request_day", utc_day("event_time"))
-    run_available(dated.writeStream.foreachBatch(count_batch), folder)
+    run_available(spark, dated.writeStream.foreachBatch(count_batch), folder)
     totals = [F.sum(name).alias(name) for name in ROW_COUNTS]
     return table.read().groupBy("request_day", "predictor").agg(*totals)

@@ -49,7 +49,7 @@ def stream_score_requests(
         table.merge(scored.withColumnRenamed("pred_1", "action"), batch_id)
 
     requests = timed_requests(stream_table(spark, data_dir, "request_feed", files_per_batch))
-    run_available(requests.writeStream.foreachBatch(score_batch), folder)
+    run_available(spark, requests.writeStream.foreachBatch(score_batch), folder)
     return table.read().drop("event_time")
 
 
@@ -65,7 +65,8 @@ def stream_label_requests(
         stream_table(spark, data_dir, "request_feed", files_per_batch),
         stream_table(spark, data_dir, "decision_feed", files_per_batch),
     )
-    run_available(pairs.writeStream.format("parquet").option("path", f"{folder}/pairs"), folder)
+    sink = pairs.writeStream.format("parquet").option("path", f"{folder}/pairs")
+    run_available(spark, sink, folder)
     return spark.read.schema(pairs.schema).parquet(f"{folder}/pairs")
 
 

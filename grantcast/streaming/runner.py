@@ -2,14 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
-def run_available(writer: DataStreamWriter, folder: str) -> None:
-    """Process all input that the checkpoint in ``folder`` has not seen yet, then stop."""
-    writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
-    query = writer.trigger(availableNow=True).start()
+def run_available(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
+    """Process all input that the checkpoint in ``folder`` has not seen yet, then stop.
+
+    State never expires here. So unless the session says otherwise, it is kept on disk rather than
+    on the heap, with one store per core.
+    """
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _DISK_STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
+    with _unless_set(spark, defaults):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in missing settings for a moment. A stream keeps those that it was started with."""
+    missing = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
