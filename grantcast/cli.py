@@ -25,7 +25,7 @@ from grantcast.plans.catalog import SUBMISSIONS
 from grantcast.plans.delivery_run import run_submissions
 from grantcast.session import build_session
 from grantcast.sources.csv_files import read_lines
-from grantcast.sources.storage import publish
+from grantcast.storage import publish
 from grantcast.streaming import monitoring, requests
 from grantcast.streaming.loading import stream_load_training_csv
 

@@ -16,8 +16,8 @@ from grantcast.operators.pooling import apply_pools, fit_pools, list_pooled_leve
 from grantcast.operators.smote import balance_classes, balanced_columns
 from grantcast.plans import catalog
 from grantcast.plans.resamples import Resamples
-from grantcast.sources.storage import checkpoint, output_folder, publish
 from grantcast.sources.tables import read_labelled_requests, read_scoring_requests
+from grantcast.storage import checkpoint, output_folder, publish
 
 
 def pool_rare_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from grantcast.operators.joins import bind_by_position
 from grantcast.sources import deliveries
 from grantcast.sources.csv_files import read_ordered_submissions, write_ordered_submissions
 from grantcast.sources.delivery_store import DeliveryStore
-from grantcast.sources.storage import output_folder, publish
 from grantcast.sources.tables import read_scoring_lines, read_table, read_training_lines
+from grantcast.storage import output_folder, publish
 
 log = logging.getLogger(__name__)
 

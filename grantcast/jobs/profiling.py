@@ -12,8 +12,8 @@ from grantcast.operators.coverage import known_codes, measure_coverage
 from grantcast.operators.indicators import indicator_columns, indicator_names
 from grantcast.plans.catalog import INDICATORS
 from grantcast.plans.resamples import Resamples
-from grantcast.sources.storage import output_folder, publish
 from grantcast.sources.tables import read_labelled_requests, read_scoring_requests, require_columns
+from grantcast.storage import output_folder, publish
 
 
 def explore_class_balance(

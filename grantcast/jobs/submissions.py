@@ -17,13 +17,13 @@ from grantcast.plans.delivery_run import run_submissions
 from grantcast.plans.grid import Grid
 from grantcast.plans.workflow import Workflow
 from grantcast.sources.csv_files import write_submission
-from grantcast.sources.storage import checkpoint, output_folder
 from grantcast.sources.tables import (
     read_labelled_requests,
     read_scoring_lines,
     read_scoring_requests,
     read_training_lines,
 )
+from grantcast.storage import checkpoint, output_folder
 
 
 def submit_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

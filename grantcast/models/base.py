@@ -42,6 +42,11 @@ class TrainingSet:
         """The columns that identify a row of a split, and order synthetic rows last."""
         return [column for column in ("synthetic", "row_id") if column in self.rows.columns]
 
+    @property
+    def examples(self) -> DataFrame:
+        """The rows without their key, for models that do not care which row is which."""
+        return self.rows.drop(*self.key)
+
     @property
     def counts(self) -> dict[int, ClassCounts]:
         return {split: ClassCounts.of(parts) for split, parts in self.moments.items()}

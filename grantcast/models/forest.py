@@ -30,7 +30,7 @@ from grantcast.operators.cell_search import split_by_variance
 from grantcast.operators.cells import CellMap, layout_of, meet_in_cells
 from grantcast.operators.partitioning import spread
 from grantcast.operators.split_tree import SplitTree
-from grantcast.sources.storage import checkpoint
+from grantcast.storage import checkpoint
 
 # The trees of a family share the splits of nodes with at least this many rows.
 FAMILY_NODE_ROWS = 256

@@ -8,12 +8,15 @@ solved for them with all others frozen on their side, and the next pass proves t
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
 
 from grantcast.operators.iteration import Solver
 
+log = logging.getLogger(__name__)
+
 WORKING_SET_ROWS = 1024
 
 _NARROWEST_BAND = 1e-9
@@ -128,6 +131,8 @@ def minimise_hinge_loss(width: int, cost: float) -> Solver:
             query = HingeQuery(points, band, points[0] if sure == 1 else best.point, band)
         else:
             query = HingeQuery(points, band)
+    else:
+        log.warning("the machine of cost %s is not proven optimal after the last pass", cost)
     return best.point, cost * best.objective
 
 

@@ -13,7 +13,7 @@ from grantcast.functions.arrow import map_features
 from grantcast.functions.state import with_split_state
 from grantcast.models.base import Classifier, FittedGrid, TrainingSet
 from grantcast.operators.neighbors import EXACT, Points, nearest_neighbors
-from grantcast.sources.storage import checkpoint
+from grantcast.storage import checkpoint
 
 
 def rank_weights(k: int, width: int) -> np.ndarray:

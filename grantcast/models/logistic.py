@@ -44,7 +44,7 @@ class Logistic(Classifier):
             for split, counts in training.counts.items()
             for config, candidate in enumerate(candidates)
         }
-        solutions = solve_together(training.rows, size, to_block, log_loss_sums, solvers)
+        solutions = solve_together(training.examples, size, to_block, log_loss_sums, solvers)
         return LinearGrid.of(scalers, solutions, logistic=True)
 
 
@@ -68,7 +68,7 @@ class IndicatorLogistic(Classifier):
             for split, counts in training.counts.items()
         }
         size = sum(training.sizes.values())
-        solutions = solve_together(training.rows, size, to_block, _indicator_sums, solvers)
+        solutions = solve_together(training.examples, size, to_block, _indicator_sums, solvers)
         return IndicatorFit({split: fit.tolist() for (split, _), (fit, _) in solutions.items()})
 
 

@@ -39,7 +39,8 @@ class LinearSvm(Classifier):
     @classmethod
     def fit_grid(cls, training: TrainingSet, candidates: Sequence[LinearSvm]) -> LinearGrid:
         costs = [candidate.cost for candidate in candidates]
-        return _fit_machines(training.rows, sum(training.sizes.values()), training.scalers, costs)
+        size = sum(training.sizes.values())
+        return _fit_machines(training.examples, size, training.scalers, costs)
 
     def fit(self, training: TrainingSet) -> CalibratedMachine:
         """Fit the machine on one split, and a sigmoid on margins of rows that a machine never saw.
@@ -50,7 +51,7 @@ class LinearSvm(Classifier):
         draw = random_bits(self.seed, "calibration", *training.key)
         folded = random_folds(training.rows.drop("split"), CALIBRATION_FOLDS, size, draw)
         scalers = dict.fromkeys(range(CALIBRATION_FOLDS + 1), training.scalers[split])
-        stacked = analysis_rows(folded, list(scalers))
+        stacked = analysis_rows(folded.drop(*training.key), list(scalers))
         machines = _fit_machines(stacked, CALIBRATION_FOLDS * size, scalers, [self.cost])
         margins = machines.score(assessment_rows(folded)).selectExpr(
             "outcome", "posexplode(scores) AS (candidate, margin)"

@@ -29,7 +29,7 @@ from grantcast.operators.random_intercept import (
     likelihood_sums,
     maximise_likelihood,
 )
-from grantcast.sources.storage import checkpoint
+from grantcast.storage import checkpoint
 
 ENCODING_SCHEMA = (
     "predictor string, level string, n bigint, granted bigint, mu double, sigma double, "

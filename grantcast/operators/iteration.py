@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from grantcast.functions.arrow import split_batch, to_matrix
 from grantcast.functions.state import small_table
 from grantcast.operators.partitioning import task_count
-from grantcast.sources.storage import checkpoint
+from grantcast.storage import checkpoint
 
 Statistic = Callable[[np.ndarray, Any], Any]
 Solver = Generator[Any, Any, Any]

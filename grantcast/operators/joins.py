@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantcast.operators.ranking import number_rows_within
-from grantcast.sources.storage import checkpoint
+from grantcast.storage import checkpoint
 
 BROADCAST_ROWS = 200_000
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from grantcast.functions.outcomes import count_granted
 from grantcast.functions.state import small_table
 from grantcast.operators.ranking import number_rows_within
-from grantcast.sources.storage import checkpoint
+from grantcast.storage import checkpoint
 
 
 def unpivot_codes(rows: DataFrame, predictors: Sequence[str], *keep: str) -> DataFrame:

@@ -25,7 +25,7 @@ from grantcast.operators.cell_search import (
 )
 from grantcast.operators.cells import CellMap, cell_id, count_by_split, layout_of, meet_in_cells
 from grantcast.operators.split_tree import SplitTree
-from grantcast.sources.storage import checkpoint
+from grantcast.storage import checkpoint
 
 CELL_ROWS = 32_768
 

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantcast.sources.storage import checkpoint
+from grantcast.storage import checkpoint
 
 FEWEST_TASK_ROWS = 10_000
 MOST_TASK_ROWS = 2_000_000

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from grantcast.conventions import FULL_SPLIT
 from grantcast.functions.state import with_split_state
 from grantcast.operators.partitioning import task_count
-from grantcast.sources.storage import checkpoint
+from grantcast.storage import checkpoint
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str | Column], name: str) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, NumericType
 
-from grantcast.sources.storage import checkpoint
+from grantcast.storage import checkpoint
 
 _NOT_PREDICTORS = ("row_id", "outcome", "fold")
 
@@ -49,13 +49,22 @@ def as_categories(rows: DataFrame, predictors: Sequence[str], as_text: bool = Fa
     As text, a whole number has no decimals, so that ``1200`` and ``1200.0`` are the same code.
     """
     if not as_text and all(_has_type(rows, name, IntegralType) for name in predictors):
-        return rows.withColumns({name: F.col(name).cast("bigint") for name in predictors})
-    codes = {name: F.col(name).cast("string") for name in predictors}
-    for name in predictors:
-        if _has_type(rows, name, FractionalType):
-            whole = F.col(name).try_cast("bigint")
-            codes[name] = F.when(whole == F.col(name), whole.cast("string")).otherwise(codes[name])
-    return rows.withColumns(codes)
+        return convert_columns(rows, predictors, lambda code: code.cast("bigint"))
+    fractional = [name for name in predictors if _has_type(rows, name, FractionalType)]
+    rows = convert_columns(rows, fractional, _number_as_text)
+    return convert_columns(rows, predictors, lambda code: code.cast("string"))
+
+
+def convert_columns(
+    rows: DataFrame, columns: Sequence[str], convert: Callable[[Column], Column]
+) -> DataFrame:
+    """Apply one conversion to each of the columns, in a single projection."""
+    return rows.withColumns({name: convert(F.col(name)) for name in columns})
+
+
+def _number_as_text(number: Column) -> Column:
+    whole = number.try_cast("bigint")
+    return F.when(whole == number, whole.cast("string")).otherwise(number.cast("string"))
 
 
 def _has_type(rows: DataFrame, column: str, kind: type) -> bool:

@@ -29,7 +29,7 @@ from grantcast.operators.pooling import Pool
 from grantcast.operators.scaling import Scaler
 from grantcast.plans.recipe import FittedRecipe
 from grantcast.plans.workflow import FittedWorkflow
-from grantcast.sources.storage import is_complete, write_table
+from grantcast.storage import is_complete, write_table
 
 _SAVED_TYPES = (
     FittedWorkflow,

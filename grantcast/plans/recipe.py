@@ -22,7 +22,7 @@ from grantcast.operators.pooling import LevelValues, Pool, fit_pools_by_split
 from grantcast.operators.scaling import Scaler
 from grantcast.operators.smote import append_synthetic, synthetic_rows
 from grantcast.plans.resamples import Resamples
-from grantcast.sources.storage import checkpoint
+from grantcast.storage import checkpoint
 
 
 @dataclass(frozen=True)

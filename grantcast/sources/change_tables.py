@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from grantcast.functions.state import small_table
 from grantcast.operators.messages import latest
-from grantcast.sources.storage import child_names, is_complete, write_table
+from grantcast.storage import child_names, is_complete, write_table
 
 
 @dataclass(frozen=True)

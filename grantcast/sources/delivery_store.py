@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from grantcast.operators.joins import join_details
 from grantcast.sources import deliveries
 from grantcast.sources.change_tables import AppendTable
-from grantcast.sources.storage import checkpoint
 from grantcast.sources.tables import CODE_COLUMNS
+from grantcast.storage import checkpoint
 
 
 class DeliveryStore:

@@ -13,8 +13,8 @@ from grantcast.operators.messages import (
     timed_requests,
 )
 from grantcast.sources.change_tables import KeyedTable
-from grantcast.sources.storage import checkpoint
 from grantcast.sources.tables import CODE_COLUMNS
+from grantcast.storage import checkpoint
 
 _MESSAGE_SCHEMA = (
     f"id bigint, feed string, message_id bigint, event_time timestamp, outcome int, {CODE_COLUMNS}"

@@ -9,8 +9,8 @@ from grantcast.conventions import PREDICTORS
 from grantcast.functions.outcomes import count_granted
 from grantcast.sources.csv_files import number_lines, stream_raw_lines
 from grantcast.sources.delivery_store import DeliveryStore
-from grantcast.sources.storage import output_folder
 from grantcast.sources.tables import FILES_PER_BATCH
+from grantcast.storage import output_folder
 from grantcast.streaming.runner import run_available
 
 

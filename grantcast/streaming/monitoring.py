@@ -12,8 +12,8 @@ from grantcast.operators.coverage import ROW_COUNTS, known_codes, measure_covera
 from grantcast.operators.levels import count_codes, with_share
 from grantcast.operators.messages import first_deliveries, timed_decisions, timed_requests
 from grantcast.sources.change_tables import AppendTable, KeyedTable
-from grantcast.sources.storage import is_complete, output_folder, publish
 from grantcast.sources.tables import FILES_PER_BATCH, read_labelled_requests, stream_table
+from grantcast.storage import is_complete, output_folder, publish
 from grantcast.streaming.runner import run_available
 
 

@@ -18,8 +18,8 @@ from grantcast.operators.messages import (
 from grantcast.plans.catalog import LIVE_WORKFLOW
 from grantcast.plans.persistence import has_workflow, load_workflow, save_workflow
 from grantcast.sources.change_tables import KeyedTable
-from grantcast.sources.storage import output_folder
 from grantcast.sources.tables import FILES_PER_BATCH, read_labelled_requests, stream_table
+from grantcast.storage import output_folder
 from grantcast.streaming.runner import run_available
 
 # A decision labels a request if it follows within this many hours.

@@ -13,9 +13,9 @@ from grantcast.jobs import ingest, profiling, upkeep, upkeep_sql
 from grantcast.sources.change_tables import KeyedTable
 from grantcast.sources.csv_files import read_lines
 from grantcast.sources.delivery_store import DeliveryStore
-from grantcast.sources.storage import shared_folder
 from grantcast.sources.tables import SCHEMAS, read_table
 from grantcast.sources.training_store import TrainingStore
+from grantcast.storage import shared_folder
 from tests.support import assert_same_rows
 
 
