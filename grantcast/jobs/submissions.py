@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantcast.conventions import PREDICTORS
 from grantcast.models.knn import NearestNeighbors
 from grantcast.operators.neighbors import APPROXIMATE
 from grantcast.plans.catalog import STANDARDIZED, SUBMISSIONS
@@ -22,6 +23,7 @@ from grantcast.sources.tables import (
     read_scoring_lines,
     read_scoring_requests,
     read_training_lines,
+    require_columns,
 )
 from grantcast.storage import checkpoint, output_folder
 
@@ -159,6 +161,7 @@ def run_all_submissions(
 
 def submit(spark: SparkSession, data_dir: str, workflow: Workflow, path: str) -> DataFrame:
     """Fit any workflow on the labelled requests and write its submission to ``path``."""
+    require_columns(spark, data_dir, "access_score", PREDICTORS)
     fitted = workflow.fit(read_labelled_requests(spark, data_dir))
     scored = fitted.predict(read_scoring_requests(spark, data_dir))
     predictions = checkpoint(scored.selectExpr("id", "pred_1 AS action"))

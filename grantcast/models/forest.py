@@ -144,7 +144,8 @@ class _Groves:
         points, outcomes = to_matrix(sample["features"]), sample["outcome"].to_numpy()
         random = np.random.default_rng([self.forest.seed, layout, len(points)])
         grower = TreeGrower(points, outcomes, self.mtry(layout), random)
-        trunk, _ = grower.grow(np.ones((1, len(points)), np.int64), math.floor(leaf_rows) + 1)
+        bootstrap = random.poisson([sample["weight"].to_numpy()])
+        trunk, _ = grower.grow(bootstrap, math.floor(leaf_rows) + 1)
         # Rows that offer no Gini split still have to be shared out among tasks.
         return trunk if len(trunk.left) > 1 else split_by_variance(points, leaf_rows)
 
@@ -188,11 +189,14 @@ class _Cell:
         top_shares = (top_grants / top.size)[top.is_leaf]
         part_of_leaf = np.cumsum(top.is_leaf) - 1
         parts, asked_parts = (part_of_leaf[top.route(rows)] for rows in (self.points, self.asked))
+        # A leaf that was large enough to split but could not stays a leaf.
+        may_grow = (top.size < top_rows)[top.is_leaf][parts]
         for batch in map(len, batched(range(count), self.trees_at_once)):
-            trees, grants = self.grower.grow(self._bootstrap(batch), min(self.votes), parts)
+            weights = self._bootstrap(batch) * may_grow
+            trees, grants = self.grower.grow(weights, min(self.votes), parts)
             roots = np.arange(batch)[:, None] * len(top_shares) + asked_parts
             leaves = trees.route(self.asked, roots)
-            # A root whose part the sample has missed altogether keeps the share that the top gave.
+            # A root without rows keeps the share that the top gave it.
             shares = np.zeros(len(grants))
             shares[: batch * len(top_shares)] = np.tile(top_shares, batch)
             np.divide(grants, trees.size, out=shares, where=trees.size > 0)

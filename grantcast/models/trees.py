@@ -71,7 +71,7 @@ class _Growth:
         root, weight = tree * part_count + parts[self.rows], weights[tree, self.rows]
         outcome = grower.outcomes[self.rows]
 
-        self.keys = _KeyLayout(int(grower.ranks.max()), int(weight.max()), int(weights[0].sum()))
+        self.keys = _KeyLayout(int(grower.ranks.max()), int(weights.max()), int(weights[0].sum()))
         self.ranks = (grower.ranks << self.keys.rank_shift).astype(self.keys.dtype)
         self.payload = (weight << 1 | outcome).astype(self.keys.dtype)
 

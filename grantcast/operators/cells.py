@@ -27,7 +27,7 @@ MAX_CELLS = 1_000_000
 _SAMPLED_PER_CELL = 256
 _SAMPLE_ROWS = (4096, 65536)
 
-# Given a layout's number, sampled rows and the most of them that a leaf may hold, returns a tree.
+# Makes a tree from a layout's number, sampled rows with a ``weight``, and the most a leaf may hold.
 Splitter = Callable[[int, pa.Table, float], SplitTree]
 
 
@@ -59,10 +59,11 @@ class CellMap:
         splitter: Splitter,
         layouts_per_split: int = 1,
     ) -> CellMap:
-        """Find cells of about ``cell_rows`` at most for rows with a random ``_draw`` column.
+        """Find cells of about ``cell_rows`` at most. ``sizes`` bounds the rows of each split.
 
-        ``sizes`` bounds the rows of each split. Like the bounds of a range partitioning, the cuts
-        come from samples. Each pass cuts every oversized cell up to 256 ways.
+        Like the bounds of a range partitioning, the cuts come from samples, which go by each row's
+        random ``_draw`` and the ``copies`` that it stands for. Each pass cuts every oversized cell
+        up to 256 ways.
         """
         layouts = [layout for layout in sorted(sizes.items()) for _ in range(layouts_per_split)]
         cell_rows = max(cell_rows, 2 * sum(size for _, size in layouts) / MAX_CELLS)
@@ -130,14 +131,17 @@ class CellMap:
                 mixer = np.random.default_rng([layout, len(rates[layout])]).integers(2**63) | 1
                 draws = (part["_draw"].to_numpy() * mixer).view(np.uint64) / 2.0**64
                 labelled = part.append_column("cell", pa.array(cell_id(layout, leaves)))
-                yield labelled.filter(draws <= rates[layout][leaves])
+                yield labelled.filter(draws < part["copies"].to_numpy() * rates[layout][leaves])
 
         def cut(key: tuple[pa.Scalar], sampled: pa.Table) -> pa.Table:
-            layout, leaf = divmod(key[0].as_py(), 2**32)
+            (layout, leaf), sampled = divmod(key[0].as_py(), 2**32), sampled.sort_by("_draw")
             rate = rates[layout][leaf]
-            leaf_rows = max(cell_rows * rate, _SAMPLED_PER_CELL)
-            tree = splitter(layout, sampled.sort_by("_draw"), leaf_rows)
-            arrays = tuple(tree._replace(size=np.floor(tree.size / rate)))
+            expected = rate * sampled["copies"].to_numpy()
+            weighted = sampled.append_column("weight", pa.array(np.maximum(expected, 1)))
+            tree = splitter(layout, weighted, max(cell_rows * rate, _SAMPLED_PER_CELL))
+            leaves = tree.route(to_matrix(sampled["features"]))
+            sizes = np.bincount(leaves, 1 / np.minimum(expected, 1), len(tree.left))
+            arrays = tuple(tree._replace(size=np.floor(sizes)))
             return pa.table({"layout": [layout], "leaf": [leaf], "tree": [pickle.dumps(arrays)]})
 
         cuts = (

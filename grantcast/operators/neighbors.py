@@ -59,7 +59,8 @@ def nearest_neighbors(
     stored = corpus.rows
     if max(sizes.values(), default=0) > cell_rows:
         stored = checkpoint(_first_copies(stored, k, corpus.key))
-    drawn = stored.select("split", "features", F.xxhash64(*corpus.key).alias("_draw"))
+    draw = f"xxhash64({', '.join(corpus.key)}) AS _draw"
+    drawn = stored.selectExpr("split", "features", "1 AS copies", draw)
     cells = CellMap.fit(drawn, sizes, cell_rows, _cut_sample)
     search = _Search(cells, k, shrink, list(corpus.key))
 

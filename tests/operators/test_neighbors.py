@@ -55,7 +55,7 @@ def test_fewer_rows_than_neighbors(spark, queries, points):
 
 def test_cells_stay_bounded_when_one_pass_is_not_enough(spark):
     rows = spark.range(200_000).selectExpr(
-        "0 AS split", "array(exp(id / 2e4), double(id % 7)) AS features", "xxhash64(id) AS _draw"
+        "0 split", "array(exp(id / 2e4), id % 7) features", "1 copies", "xxhash64(id) _draw"
     )
     cells = CellMap.fit(
         rows,
