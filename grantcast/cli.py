@@ -24,8 +24,8 @@ from grantcast.jobs import (
 from grantcast.plans.catalog import SUBMISSIONS
 from grantcast.plans.delivery_run import run_submissions
 from grantcast.session import build_session
-from grantcast.sources.csv_files import read_lines
-from grantcast.storage import publish
+from grantcast.sources.csv_files import list_files, read_lines
+from grantcast.storage import publish, write_table
 from grantcast.streaming import monitoring, requests
 from grantcast.streaming.loading import stream_load_training_csv
 
@@ -118,7 +118,10 @@ def _submit(options: argparse.Namespace) -> None:
         resume=not options.fresh,
         predictors=options.predictors,
     )
+    write_table(list_files(spark, options.train, options.score), f"{options.output}/input_files")
 
 
 def _load(options: argparse.Namespace) -> None:
-    stream_load_training_csv(build_session(), options.landing, options.output).show()
+    spark = build_session()
+    stream_load_training_csv(spark, options.landing, options.output).show()
+    write_table(list_files(spark, options.landing), f"{options.output}/landed_files")

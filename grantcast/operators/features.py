@@ -10,6 +10,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantcast.functions.state import with_split_state
+
 
 def assemble(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace numeric columns by one ``features`` array."""
@@ -37,12 +39,16 @@ class Moments:
         """The sample standard deviation, which is exactly 0 for a constant feature."""
         return np.where(self.low < self.high, np.sqrt(self.squares / max(self.n - 1, 1)), 0.0)
 
+    @property
+    def is_far_from_zero(self) -> bool:
+        return bool(np.any((self.deviation > 0) & (np.abs(self.mean) > 1e5 * self.deviation)))
+
     @classmethod
     def combine(cls, parts: Iterable[Moments]) -> Moments:
         """The moments of the union of disjoint sets of rows."""
         parts = list(parts)
         n = sum(part.n for part in parts)
-        mean = sum(part.mean * (part.n / n) for part in parts)
+        mean = parts[0].mean + sum((part.mean - parts[0].mean) * (part.n / n) for part in parts)
         return cls(
             n,
             mean,
@@ -53,16 +59,28 @@ class Moments:
 
 
 def class_moments(rows: DataFrame) -> dict[int, dict[int, Moments]]:
-    """The moments of finite features by split and then by outcome, from one aggregation."""
-    summary = (
-        rows.selectExpr("split", "outcome", "posexplode(features) AS (feature, x)")
-        .groupBy("split", "outcome", "feature")
-        .agg(F.expr("count(*)"), F.expr("array(avg(x), var_pop(x) * count(*), min(x), max(x))"))
-    )
+    """The moments of finite features by split and then by outcome.
+
+    One aggregation gives them. Only if a mean dwarfs its feature's spread, so that the sums have
+    lost digits, a second one measures the features from those means.
+    """
+    values = rows.selectExpr("split", "outcome", "posexplode(features) AS (feature, x)")
+    moments = _moments_about(values.selectExpr("*", "0D AS origin"))
+    overall = {split: Moments.combine(parts.values()) for split, parts in moments.items()}
+    if not any(part.is_far_from_zero for part in overall.values()):
+        return moments
+    means = {split: part.mean for split, part in overall.items()}
+    origin = {"origin": "_state[feature]"}
+    return _moments_about(with_split_state(values, means, "array<double>", origin))
+
+
+def _moments_about(values: DataFrame) -> dict[int, dict[int, Moments]]:
+    figures = "array(avg(x - origin) + min(origin), var_pop(x - origin) * count(*), min(x), max(x))"
+    summary = values.groupBy("split", "outcome", "feature").agg(F.expr("count(*)"), F.expr(figures))
     by_class = defaultdict(list)
-    for split, outcome, _, n, figures in sorted(summary.collect()):
-        by_class[split, outcome, n].append(figures)
+    for split, outcome, _, n, of_feature in sorted(summary.collect()):
+        by_class[split, outcome, n].append(of_feature)
     moments = defaultdict(dict)
-    for (split, outcome, n), figures in by_class.items():
-        moments[split][outcome] = Moments(n, *np.array(figures).T)
+    for (split, outcome, n), by_feature in by_class.items():
+        moments[split][outcome] = Moments(n, *np.array(by_feature).T)
     return dict(moments)

@@ -27,6 +27,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(spark.read.text(path, **_TEXT_OPTIONS).selectExpr(*_RAW_LINE))
 
 
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``file_id`` and ``path`` of each file, to trace a reported line back to its file."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr(_FILE_ID, "path")
+
+
 def stream_raw_lines(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

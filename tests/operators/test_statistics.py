@@ -4,14 +4,22 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
+from grantcast.functions.arrow import to_matrix
 from grantcast.functions.state import small_table
 from grantcast.operators import metrics
 from grantcast.operators.components import Components
 from grantcast.operators.densities import estimate_densities
-from grantcast.operators.features import class_moments
-from grantcast.operators.iteration import FAN_IN, PARTIAL_SCHEMA, emit_partials, total_partials
+from grantcast.operators.features import Moments, class_moments
+from grantcast.operators.iteration import (
+    FAN_IN,
+    PARTIAL_SCHEMA,
+    emit_partials,
+    solve_together,
+    total_partials,
+)
 from grantcast.operators.joins import join_details
 from grantcast.operators.quantiles import Span, exact_quantiles
+from grantcast.operators.scaling import Scaler
 from tests import brute_force
 from tests.support import feature_rows
 
@@ -51,6 +59,27 @@ def test_densities_match_direct_sums_on_awkward_features(spark, random):
             assert_allclose(density, brute_force.density_curve(values, bandwidth)[1], rtol=1e-8)
 
 
+def test_a_large_constant_does_not_change_z_scores(spark, random):
+    near_zero, outcomes = random.integers(2**20, size=(30_000, 1)) / 2**20, np.arange(30_000) % 2
+    moments = class_moments(feature_rows(spark, near_zero + 1e9, outcomes))[0]
+    scores = Scaler.of(Moments.combine(moments.values())).scale(near_zero + 1e9)
+    assert_allclose(scores, brute_force.standardize(near_zero)[0], atol=5e-7)
+
+
+def test_lost_blocks_are_recomputed_in_the_middle_of_a_fit(spark):
+    def solver():
+        before = yield None
+        spark.catalog.clearCache()
+        return before, (yield None)
+
+    def to_block(split, batch):
+        return to_matrix(batch["features"])
+
+    rows = feature_rows(spark, np.arange(100)[:, None])
+    totals = solve_together(rows, 100, to_block, lambda block, _: block.sum(), {(0, "a"): solver()})
+    assert totals == {(0, "a"): (4950, 4950)}
+
+
 def test_components_of_two_equal_features_and_a_third():
     fitted = Components.of(np.array([[1.0, 1, 0], [1, 1, 0], [0, 0, 1]]), 0.9)
     assert_allclose(fitted.loadings, [[0.5**0.5, 0.5**0.5, 0], [0, 0, 1]], atol=1e-12)

@@ -97,13 +97,16 @@ def test_nothing_is_written_without_both_classes(spark, files):
     assert not (files / "out").exists()
 
 
-def test_submitting_from_the_command_line(files):
+def test_submitting_from_the_command_line(spark, files):
     paths = [str(files / name) for name in ("train.csv", "score.csv", "out")]
     cli.main(["submit", *paths, "--jobs", "submit_logistic", "--predictors", "A", "B"])
     (part,) = (files / "out/submissions/submit_logistic").glob("part-*")
     header, *lines = part.read_text().splitlines()
     assert header == "id,Action"
     assert sorted(line.split(",")[0] for line in lines) == ["1", "1", "NA", "NA"]
+    predictions = spark.read.parquet(f"{files}/out/predictions/submit_logistic")
+    traced = predictions.join(spark.read.parquet(f"{files}/out/input_files"), "file_id")
+    assert [row.path.endswith("score.csv") for row in traced.collect()] == [True] * 4
 
 
 def test_running_a_job_again_replaces_its_output(spark, tables, tmp_path, capsys):
