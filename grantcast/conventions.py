@@ -11,6 +11,7 @@ Operators hand each other DataFrames with these columns:
 ``features``  ARRAY<DOUBLE>, the model inputs.
 ``synthetic`` BOOLEAN, true for rows added by class balancing. They have row ids of their own.
 ``config``    INT from 1, the place of a candidate in its tuning grid.
+``scores``    ARRAY<DOUBLE>, what each candidate of a grid makes of the row, in ``config`` order.
 """
 
 PREDICTORS = (
