@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import uuid
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the session names it.
@@ -35,7 +38,9 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The folder that the caller chose, or else a new one inside the shared folder."""
     if output_dir:
         return output_dir.rstrip("/")
-    return f"{shared_folder(spark)}/grantcast-output-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/grantcast-output-{uuid.uuid4().hex}"
+    _log.warning("no output folder was given, so this run writes to %s", folder)
+    return folder
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -75,6 +80,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(folder)]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as Spark resolves it, with its file system spelled out."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

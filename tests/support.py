@@ -76,11 +76,9 @@ class Tables:
 
     def sql(self, statement: str) -> pa.Table:
         with duckdb.connect() as connection:
-            for name in SCHEMAS:
-                path = Path(self.folder, f"{name}.parquet")
-                if path.exists():
-                    files = path / "*.parquet" if path.is_dir() else path
-                    connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            for path in Path(self.folder).glob("*.parquet"):
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
             return connection.sql(statement).to_arrow_table()
 
     @cached_property
