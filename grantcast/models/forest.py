@@ -1,221 +1,205 @@
-"""A probability forest of fully grown trees, distributed over trees and over rows.
+"""A probability forest of fully grown, independent trees that are stored in tables.
 
-The trees are divided into *groves*. While the training rows are too many for one task, the trees
-of a grove share a *trunk* of Gini splits that cuts them into cells. Spark shuffles each cell to a
-task, which grows that part of the grove's trees on bootstrap samples (after Panda et al. 2009).
-
-Fully grown trees outweigh their training rows many times over. So the fitted model keeps the rows
-and the seed, and the trees are grown, identically every time, where the rows to score are sent.
+Such trees outweigh their training rows, so they are never collected. Rows to be scored go down the
+broadcast tops and meet the subtree that they reach in a task.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from grantcast.conventions import DEFAULT_SEED
-from grantcast.functions.arrow import keep_freed_memory, to_matrix
+from grantcast.functions.arrow import from_matrix, positions_by_key
 from grantcast.functions.numeric import random_bits
+from grantcast.functions.state import small_table
 from grantcast.models.base import Classifier, FittedGrid, TrainingSet
-from grantcast.models.trees import TreeGrower
-from grantcast.operators.cell_search import split_by_variance
-from grantcast.operators.cells import CellMap, layout_of, meet_in_cells
-from grantcast.operators.partitioning import spread
+from grantcast.models.forest_growth import (
+    TOP,
+    Bundle,
+    Grower,
+    plan_waves,
+    send_to_anchors,
+    subtree_tasks,
+)
+from grantcast.models.gini import Nodes
+from grantcast.operators.binning import BLOCK_ROWS, Bins, unpack_rows
 from grantcast.operators.split_tree import SplitTree
 from grantcast.storage import checkpoint
 
-# The trees of a family share the splits of nodes with at least this many rows.
-FAMILY_NODE_ROWS = 256
-
 # Votes are added as whole multiples of this, so their sum does not depend on the order of tasks.
 _VOTE_UNITS = 2**36
-# Rows times drawn features of the trees that grow together.
-_BATCH_SIZE = 1_000_000
-# Without trunks, groves only share out the work, for which so many in all are enough.
-_PARALLEL_GROVES = 48
-_VISITORS_PER_SHARD = 250_000
+# Rows whose votes, at most one per tree, are added up together.
+_BOX_ROWS = 2_048
 
 
 @dataclass(frozen=True)
 class Forest(Classifier):
     """Nodes of ``min_n`` or more rows take the best Gini split among ``mtry`` random features.
 
-    Up to ``cell_rows`` training rows there is no trunk and every tree is independent. Beyond that,
-    more ``groves`` make the trees more independent and shuffle the rows more often.
-
-    While candidates are only being compared, families of ``tuning_family`` trees share their upper
-    splits. That halves the cost and moves an AUC by about 0.001; a value of 1 turns it off.
+    Every tree has its own bootstrap sample and no limit on its depth. Splits fall between up to
+    4,096 quantile bins per feature. ``task_rows`` bounds the rows in a task and changes no result.
     """
 
     mtry: int = 3
     min_n: int = 11
     trees: int = 500
-    groves: int = 16
-    cell_rows: int = 65_536
-    tuning_family: int = 8
+    task_rows: int = 500_000
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self) -> None:
+        if self.task_rows < 2 * self.min_n:
+            raise ValueError("task_rows must be at least twice min_n")
+
     @classmethod
-    def fit_grid(cls, training: TrainingSet, candidates: Sequence[Forest]) -> ForestVote:
+    def fit_grid(cls, training: TrainingSet, candidates: Sequence[Forest]) -> GrownForest:
         if len({replace(candidate, mtry=0, min_n=0) for candidate in candidates}) > 1:
             raise ValueError("the forests of one grid may differ only in mtry and min_n")
-        return ForestVote(training, list(candidates), candidates[0].tuning_family)
-
-    def fit(self, training: TrainingSet) -> ForestVote:
-        return ForestVote(training, [self], family=1)
+        forest, sizes = candidates[0], training.sizes
+        bins = Bins.fit(training.rows)
+        tag = F.shiftleft(random_bits(forest.seed, "forest", *training.key), 1) + F.col("outcome")
+        blocks = bins.pack(training.rows, tag)
+        if max(sizes.values()) > forest.task_rows:
+            blocks = checkpoint(blocks)
+
+        widths = {split: training.width(split) for split in sizes}
+        grower = Grower(widths, min(one.min_n for one in candidates), forest.task_rows, forest.seed)
+        cores = blocks.sparkSession.sparkContext.defaultParallelism
+        mtrys = {candidate.mtry for candidate in candidates}
+        waves = plan_waves(sizes, mtrys, forest.trees, forest.task_rows, cores)
+        tops, subtrees = zip(*(grower.grow(blocks, wave) for wave in waves))
+        return GrownForest(list(candidates), bins, list(tops), list(subtrees))
 
 
 @dataclass(frozen=True)
-class ForestVote(FittedGrid):
-    """One forest per split and ``mtry`` serves every ``min_n``, which only stops growth earlier."""
+class GrownForest(FittedGrid):
+    """The parts of all trees, wave by wave.
+
+    One forest per split and ``mtry`` serves every ``min_n``, which only stops a row earlier.
+    """
 
-    training: TrainingSet
     candidates: list[Forest]
-    family: int
+    bins: Bins
+    tops: list[DataFrame]
+    subtrees: list[DataFrame]
 
     def score(self, rows: DataFrame) -> DataFrame:
-        forest, sizes = self.candidates[0], self.training.sizes
-        mtrys = sorted({candidate.mtry for candidate in self.candidates})
-        min_ns = sorted({candidate.min_n for candidate in self.candidates})
-        if max(sizes.values()) <= forest.cell_rows:
-            enough = math.ceil(_PARALLEL_GROVES / (len(sizes) * len(mtrys)))
-            forest = replace(forest, groves=min(forest.groves, enough))
-        groves = _Groves(forest, mtrys, min_ns, self.family)
-
-        distinct = checkpoint(
-            self.training.rows.groupBy("split", "features", "outcome")
-            .agg(F.expr("count(*) AS copies"))
-            .withColumn("_draw", random_bits(forest.seed, "forest", "features", "outcome"))
+        rows = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
+        blocks, size = self.bins.pack(rows, F.col("_row")), rows.count()
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        ballot = _Ballot(self.candidates, boxes=max(cores, math.ceil(size / _BOX_ROWS)))
+        waves = zip(self.tops, self.subtrees)
+        by_wave = (self._votes(blocks, size, ballot, *wave) for wave in waves)
+        votes = reduce(DataFrame.union, by_wave)
+        scores = votes.groupBy("box").applyInArrow(
+            lambda box: ballot.tally(box), "_row bigint, scores array<double>"
         )
-        distinct, rows = spread(distinct, sum(sizes.values()), groves.per_split), checkpoint(rows)
-        cells = CellMap.fit(distinct, sizes, forest.cell_rows, groves.grow_trunk, groves.per_split)
-        # The slowest cells start first, so that none is left running alone at the end.
-        visits = sorted(cells.visits(rows).items(), key=groves.effort, reverse=True)
-        shards = {cell: math.ceil(count / _VISITORS_PER_SHARD) for cell, count in visits}
-
-        key = rows.drop("features").schema
-        tallies = ", ".join(["_mtry bigint", *(f"_votes_{min_n} bigint" for min_n in min_ns)])
-        votes = meet_in_cells(
-            cells.assign(distinct).drop("split"),
-            cells.assign(rows),
-            shards,
-            groves.vote,
-            StructType([*key, *StructType.fromDDL(tallies)]),
-            shards_per_task=1 if cells.is_uncut else 4,
+        return rows.drop("features").join(scores, "_row").drop("_row")
+
+    def nodes(self) -> DataFrame:
+        """One row per node, with the ``n`` bootstrap rows that reach it and the ``granted`` ones.
+
+        The key is ``split``, ``mtry``, ``tree`` and ``node``, and each root is node 1. Values of
+        ``feature`` up to ``threshold`` go to ``left_node``, the others to ``right_node``. These
+        four are null in a leaf.
+        """
+        bins = self.bins
+
+        def list_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_list_part(part, bins) for batch in batches for part in batch.to_pylist())
+
+        schema = (
+            "split bigint, mtry bigint, tree bigint, node bigint, feature bigint, "
+            "threshold double, left_node bigint, right_node bigint, n bigint, granted bigint"
         )
-        shares = ", ".join(
-            f"sum(IF(_mtry = {one.mtry}, _votes_{one.min_n}, 0)) / {forest.trees * _VOTE_UNITS}"
-            for one in self.candidates
+        return reduce(DataFrame.union, self.tops + self.subtrees).mapInArrow(list_nodes, schema)
+
+    def _votes(
+        self, blocks: DataFrame, size: int, ballot: _Ballot, tops: DataFrame, subtrees: DataFrame
+    ) -> DataFrame:
+        """A subtree that very many rows reach is copied to as many ``shards`` as they need."""
+        spark, task_rows = blocks.sparkSession, self.candidates[0].task_rows
+        bundles = [
+            Bundle(top.split, top.mtry, range(top.trees), Nodes.unpack(top.nodes))
+            for top in sorted(tops.collect())
+        ]
+        pieces, key = send_to_anchors(blocks, bundles), ["bundle", "anchor"]
+        tasks = subtree_tasks(bundles, spark.sparkContext.defaultParallelism)
+        if size > task_rows:
+            needed = pieces.groupBy(*key).agg(F.ceil(F.sum("n") / task_rows).alias("shards"))
+            busy = needed.where("shards > 1").collect()
+            one_row_per_subtree = F.broadcast(small_table(spark, busy, needed.schema.toDDL()))
+            pieces, subtrees = (
+                side.join(one_row_per_subtree, key, "left").withColumn("shard", F.expr(shard))
+                for side, shard in (
+                    (pieces, "pmod(xxhash64(rows), coalesce(shards, 1))"),
+                    (subtrees, "explode(sequence(0, coalesce(shards, 1) - 1))"),
+                )
+            )
+            pieces, subtrees = pieces.drop("shards"), subtrees.drop("shards")
+            key, tasks = [*key, "shard"], tasks + sum(row.shards for row in busy) // 8
+        visitors, hosts = (one.repartition(tasks, *key).groupBy(*key) for one in (pieces, subtrees))
+        return visitors.cogroup(hosts).applyInArrow(
+            lambda arrived, parts: ballot.cast(arrived, parts),
+            "box int, mtry bigint, rows binary, votes binary",
         )
-        # A task sees each row once, so there is nothing to add up before the shuffle.
-        by_row = votes.repartition(*key.names).groupBy(*key.names)
-        return by_row.agg(F.expr(f"array({shares}) AS scores"))
 
 
 @dataclass(frozen=True)
-class _Groves:
-    """What tasks do. Within a split, cell layouts are numbered by ``mtry`` and then by grove."""
+class _Ballot:
+    """What tasks do with votes. A row's votes all go to the same one of the ``boxes``."""
 
-    forest: Forest
-    mtrys: list[int]
-    min_ns: list[int]
-    family: int
+    candidates: list[Forest]
+    boxes: int
 
     @property
-    def per_split(self) -> int:
-        return len(self.mtrys) * self.forest.groves
-
-    def mtry(self, layout: int) -> int:
-        return self.mtrys[layout % self.per_split // self.forest.groves]
-
-    def effort(self, visit: tuple[int, int]) -> int:
-        cell, visitors = visit
-        return self.mtry(layout_of(cell)) * visitors
-
-    def grow_trunk(self, layout: int, sample: pa.Table, leaf_rows: float) -> SplitTree:
-        points, outcomes = to_matrix(sample["features"]), sample["outcome"].to_numpy()
-        random = np.random.default_rng([self.forest.seed, layout, len(points)])
-        grower = TreeGrower(points, outcomes, self.mtry(layout), random)
-        bootstrap = random.poisson([sample["weight"].to_numpy()])
-        trunk, _ = grower.grow(bootstrap, math.floor(leaf_rows) + 1)
-        # Rows that offer no Gini split still have to be shared out among tasks.
-        return trunk if len(trunk.left) > 1 else split_by_variance(points, leaf_rows)
-
-    def vote(self, residents: pa.Table, visitors: pa.Table) -> pa.Table:
-        """Grow one cell of one grove, and add up its trees' votes per visitor and ``min_n``."""
-        keep_freed_memory()
-        number = residents["cell"][0].as_py()
-        layout, random = layout_of(number), np.random.default_rng([self.forest.seed, number])
-        cell = _Cell(residents.sort_by("_draw"), visitors, self.mtry(layout), self.min_ns, random)
-        trees = range(layout % self.forest.groves, self.forest.trees, self.forest.groves)
-        for family in batched(trees, self.family if self.family > 1 else self.forest.trees):
-            cell.add_trees(len(family), share_top=self.family > 1)
-        result = visitors.drop_columns(["features", "cell"])
-        result = result.append_column("_mtry", pa.array(np.full(len(result), self.mtry(layout))))
-        for min_n, votes in cell.votes.items():
-            result = result.append_column(f"_votes_{min_n}", pa.array(votes.astype(np.int64)))
-        return result
-
-
-class _Cell:
-    """The distinct training rows of a cell, its visitors, and the votes that these have so far."""
-
-    def __init__(
-        self,
-        residents: pa.Table,
-        visitors: pa.Table,
-        mtry: int,
-        min_ns: list[int],
-        random: np.random.Generator,
-    ):
-        self.points, self.asked = to_matrix(residents["features"]), to_matrix(visitors["features"])
-        self.copies, self.random = residents["copies"].to_numpy(), random
-        self.grower = TreeGrower(self.points, residents["outcome"].to_numpy(), mtry, random)
-        self.votes = {min_n: np.zeros(len(visitors)) for min_n in min_ns}
-        self.trees_at_once = max(2, _BATCH_SIZE // (len(residents) * (mtry + 1) + len(visitors)))
-
-    def add_trees(self, count: int, share_top: bool) -> None:
-        """Grow so many trees, each on its own bootstrap sample, under a common top or none."""
-        top_rows = max(FAMILY_NODE_ROWS, *self.votes) if share_top else math.inf
-        top, top_grants = self.grower.grow(self._bootstrap(1), top_rows)
-        top_shares = (top_grants / top.size)[top.is_leaf]
-        part_of_leaf = np.cumsum(top.is_leaf) - 1
-        parts, asked_parts = (part_of_leaf[top.route(rows)] for rows in (self.points, self.asked))
-        # A leaf that was large enough to split but could not stays a leaf.
-        may_grow = (top.size < top_rows)[top.is_leaf][parts]
-        for batch in map(len, batched(range(count), self.trees_at_once)):
-            weights = self._bootstrap(batch) * may_grow
-            trees, grants = self.grower.grow(weights, min(self.votes), parts)
-            roots = np.arange(batch)[:, None] * len(top_shares) + asked_parts
-            leaves = trees.route(self.asked, roots)
-            # A root without rows keeps the share that the top gave it.
-            shares = np.zeros(len(grants))
-            shares[: batch * len(top_shares)] = np.tile(top_shares, batch)
-            np.divide(grants, trees.size, out=shares, where=trees.size > 0)
-            units = np.rint(shares * _VOTE_UNITS)
-            for min_n, votes in self.votes.items():
-                votes += units[_last_nodes(trees, min_n)].take(leaves).sum(axis=0)
-
-    def _bootstrap(self, count: int) -> np.ndarray:
-        """How often each distinct row is drawn in so many samples as large as all their copies."""
-        single, repeated = np.flatnonzero(self.copies == 1), np.flatnonzero(self.copies > 1)
-        size = self.copies.sum()
-        chances = np.append(len(single), self.copies[repeated]) / size
-        weights = np.zeros((count, len(self.copies)), dtype=np.int64)
-        for sample, draws in zip(weights, self.random.multinomial(size, chances, count)):
-            sample[repeated] = draws[1:]
-            if draws[0]:
-                picks = self.random.integers(len(single), size=draws[0])
-                sample[single] = np.bincount(picks, minlength=len(single))
-        return weights
+    def min_ns(self) -> list[int]:
+        return sorted({candidate.min_n for candidate in self.candidates})
+
+    def cast(self, pieces: pa.Table, parts: pa.Table) -> pa.Table:
+        """For each row and ``min_n``, the summed votes of the subtrees that it meets here."""
+        if not len(pieces):
+            return pa.table({})
+        rows = unpack_rows(pieces)
+        bins, votes = np.ascontiguousarray(rows["bins"]), np.zeros((len(self.min_ns), len(rows)))
+        for trees, packed in zip(parts["trees"].to_pylist(), parts["nodes"].to_pylist()):
+            nodes = Nodes.unpack(packed)
+            routes, units = nodes.routes, np.rint(nodes.granted / nodes.size * _VOTE_UNITS)
+            by_min_n = np.array([units[_last_nodes(routes, min_n)] for min_n in self.min_ns])
+            for roots in batched(range(trees), math.ceil(BLOCK_ROWS / len(rows))):
+                leaves = routes.route(bins, np.repeat(roots, len(rows)).reshape(-1, len(rows)))
+                votes += by_min_n.take(leaves, axis=1).sum(axis=1)
+        boxes, members = zip(*positions_by_key(rows["tag"] % self.boxes))
+        return pa.table(
+            {
+                "box": pa.array(boxes, pa.int32()),
+                "mtry": pa.repeat(parts["mtry"][0], len(boxes)),
+                "rows": [rows["tag"][at].tobytes() for at in members],
+                "votes": [votes[:, at].tobytes() for at in members],
+            }
+        )
+
+    def tally(self, box: pa.Table) -> pa.Table:
+        """The scores of the rows of a box, from all their votes."""
+        voters = [np.frombuffer(packed.as_buffer(), np.int64) for packed in box["rows"]]
+        rows = np.unique(np.concatenate(voters))
+        totals = {one.mtry: np.zeros((len(self.min_ns), len(rows))) for one in self.candidates}
+        for mtry, some, packed in zip(box["mtry"].to_pylist(), voters, box["votes"]):
+            votes = np.frombuffer(packed.as_buffer()).reshape(-1, len(some))
+            totals[mtry][:, rows.searchsorted(some)] += votes
+        scores = [
+            totals[one.mtry][self.min_ns.index(one.min_n)] / (one.trees * _VOTE_UNITS)
+            for one in self.candidates
+        ]
+        return pa.table({"_row": rows, "scores": from_matrix(np.column_stack(scores))})
 
 
 def _last_nodes(trees: SplitTree, min_n: int) -> np.ndarray:
@@ -226,3 +210,34 @@ def _last_nodes(trees: SplitTree, min_n: int) -> np.ndarray:
     for _ in range(min_n.bit_length()):
         stop = stop[stop]
     return stop
+
+
+def _list_part(part: dict, bins: Bins) -> pa.RecordBatch:
+    """Nodes of a top are numbered from 1. Below an anchor they have it in their upper 32 bits."""
+    nodes = Nodes.unpack(part["nodes"])
+    routes, count = nodes.routes, len(nodes.size)
+    tree = _last_nodes(routes, int(nodes.size.max()) + 1)
+    number = np.empty(count, np.int64)
+    for _, members in positions_by_key(tree):
+        number[members] = np.arange(1, len(members) + 1) + (max(part["anchor"], 0) << 32)
+    if part["anchor"] != TOP:
+        number[: part["trees"]] = part["anchor"] + 1
+    cuts = bins.cuts[part["split"]]
+    places = np.cumsum([0, *map(len, cuts)])[routes.feature] + nodes.cut
+    links = {
+        "feature": routes.feature,
+        "threshold": np.concatenate(cuts).take(places, mode="clip"),
+        "left_node": number[routes.left],
+        "right_node": number.take(routes.left + 1, mode="clip"),
+    }
+    listed = pa.record_batch(
+        {
+            **{name: pa.repeat(part[name], count) for name in ("split", "mtry")},
+            "tree": part["first_tree"] + tree + 1,
+            "node": number,
+            **{name: pa.array(values, mask=routes.is_leaf) for name, values in links.items()},
+            "n": nodes.size.astype(np.int64),
+            "granted": nodes.granted.astype(np.int64),
+        }
+    )
+    return listed.filter(~routes.is_leaf) if part["anchor"] == TOP else listed

@@ -285,6 +285,24 @@ def forest(points, outcomes, queries, mtry: int, min_n: int, trees: int) -> np.n
     return total / trees
 
 
+def stored_forest(nodes: pd.DataFrame, queries) -> np.ndarray:
+    """Score from a table of nodes alone, checking that children add up to their parent."""
+    listed = {(node.tree, node.node): node for node in nodes.itertuples()}
+    waiting = [(listed.pop((tree, 1)), np.arange(len(queries))) for tree in set(nodes.tree)]
+    total = np.zeros(len(queries))
+    while waiting:
+        node, asked = waiting.pop()
+        if pd.isna(node.threshold):
+            total[asked] += node.granted / node.n
+            continue
+        left, right = (listed.pop((node.tree, one)) for one in (node.left_node, node.right_node))
+        assert (left.n + right.n, left.granted + right.granted) == (node.n, node.granted)
+        goes_left = queries[asked, int(node.feature)] <= node.threshold
+        waiting += [(left, asked[goes_left]), (right, asked[~goes_left])]
+    assert not listed and not nodes.duplicated(["tree", "node"]).any()
+    return total / nodes.tree.nunique()
+
+
 def smote(points, outcomes) -> tuple[np.ndarray, np.ndarray]:
     random, rarer = np.random.default_rng(2), np.bincount(outcomes).argmin()
     minority = points[outcomes == rarer]

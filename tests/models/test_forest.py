@@ -1,12 +1,12 @@
-"""Tree growth, and forests with and without trunks."""
+"""Forests against direct ones, and the same trees wherever their nodes are counted."""
 
 import numpy as np
 import pytest
 from numpy.testing import assert_array_equal
 
+from grantcast.models import forest_growth, gini
 from grantcast.models.base import TrainingSet
 from grantcast.models.forest import Forest
-from grantcast.models.trees import TreeGrower
 from tests import brute_force
 from tests.support import feature_rows, to_frame
 
@@ -22,52 +22,96 @@ def impurity(outcomes, weights, left):
     return np.sum(grants * (sizes - grants) / sizes)
 
 
-@pytest.mark.parametrize("heaviest", [3, 10**10], ids=["light rows", "a hot row"])
-def test_every_node_takes_its_best_split(random, heaviest):
-    points, outcomes = noisy_problem(random, 150)
-    weights = random.integers(3, size=(40, 150))
-    weights[:, 0] = heaviest
-    trees, granted = TreeGrower(points, outcomes, 3, random).grow(weights, min_n=5)
-    waiting = [(root, root, np.flatnonzero(weights[root])) for root in (0, 39)]
-    while waiting:
-        root, node, rows = waiting.pop()
-        x, y, w = points[rows], outcomes[rows], weights[root, rows]
-        assert (trees.size[node], granted[node]) == (w.sum(), w @ y)
-        assert trees.is_leaf[node] == (w.sum() < 5 or np.ptp(y) == 0)
-        if not trees.is_leaf[node]:
-            left = x[:, trees.feature[node]] <= trees.threshold[node]
-            cuts = [column <= value for column in x.T for value in np.unique(column)[:-1]]
-            assert impurity(y, w, left) <= min(impurity(y, w, cut) for cut in cuts) + 1e-4
-            child = trees.left[node]
-            waiting += [(root, child, rows[left]), (root, child + 1, rows[~left])]
-
-
-def forest_scores(spark, points, outcomes, queries, candidates):
-    training = TrainingSet.of(feature_rows(spark, points, outcomes))
-    scored = Forest.fit_grid(training, candidates).score(feature_rows(spark, queries))
-    return np.stack(to_frame(scored, "row_id").scores)
-
-
-@pytest.mark.parametrize("cell_rows", [500, 10_000], ids=["with trunks", "without"])
-def test_a_grid_matches_forests_grown_one_by_one(spark, random, cell_rows):
+def grow(spark, points, outcomes, *candidates):
+    return Forest.fit_grid(TrainingSet.of(feature_rows(spark, points, outcomes)), candidates)
+
+
+def scores_of(spark, forest, queries):
+    return np.stack(to_frame(forest.score(feature_rows(spark, queries)), "row_id").scores)
+
+
+@pytest.mark.parametrize("scale", [1, 10**10], ids=["few rows", "very many rows"])
+def test_every_node_takes_its_best_split(random, scale):
+    bins, nodes = random.integers(40, size=(900, 5), dtype=np.uint8), np.arange(900) % 30
+    weights, outcomes = random.integers(1, 9, size=900), random.integers(2, size=900)
+    bins[nodes == 7] = 3
+    drawn = gini.draw_features(gini.hashed(np.arange(30, dtype=np.uint64)), 5, 2)
+    marks = (weights << 1 | outcomes).astype(np.uint8)
+    counted = gini.count_bins(bins.ravel(), 5 * np.arange(900), nodes, marks, drawn)
+    splits = gini.best_splits(gini.Histogram(at, n * scale, k * scale) for at, n, k in counted)
+    assert list(np.flatnonzero(splits.slot < 0)) == [7]
+    for node in set(range(30)) - {7}:
+        x, y, w = bins[nodes == node][:, drawn[:, node]], outcomes[node::30], weights[node::30]
+        left = x[:, splits.slot[node]] <= splits.cut[node]
+        totals = [values[node] // scale for values in splits[2:]]
+        assert totals == [w.sum(), w @ y, w @ left, w @ (y * left)]
+        cuts = [column <= value for column in x.T for value in np.unique(column)[:-1]]
+        assert impurity(y, w, left) <= min(impurity(y, w, cut) for cut in cuts) + 1e-9
+
+
+def test_draws_are_even_and_independent(random):
+    keys = gini.child_keys(gini.hashed(np.arange(42_000, dtype=np.uint64)))
+    drawn = np.sort(gini.draw_features(keys, 9, 3).T)
+    subsets, counts = np.unique(drawn, axis=0, return_counts=True)
+    assert len(subsets) == 84 and np.abs(counts - 1000).max() < 130
+    weights = gini.bootstrap(random.integers(-(2**63), 2**63, 100_000), keys[:20])
+    assert (weights.mean(), weights.var()) == pytest.approx((1, 1), abs=0.01)
+    assert np.abs(np.corrcoef(weights) - np.eye(20)).max() < 0.015
+
+
+def test_a_grid_matches_forests_grown_one_by_one(spark, random):
     (points, outcomes), (queries, _) = noisy_problem(random, 3000), noisy_problem(random, 100)
     points[::3] = queries[0]
-    candidates = [Forest(1, 40, cell_rows=cell_rows), Forest(3, 11, cell_rows=cell_rows)]
-    scores = forest_scores(spark, points, outcomes, queries, candidates)
+    candidates = Forest(1, 40), Forest(3, 11)
+    scores = scores_of(spark, grow(spark, points, outcomes, *candidates), queries)
     for found, candidate in zip(scores.T, candidates):
         direct = brute_force.forest(points, outcomes, queries, candidate.mtry, candidate.min_n, 200)
         assert np.mean(np.abs(found - direct)) < 0.03
 
 
+def test_small_tasks_and_waves_change_neither_trees_nor_scores(spark, random, monkeypatch):
+    points, outcomes = noisy_problem(random, 1500)
+    points = points.round()
+    points[::3] = points[0]
+
+    def fit(task_rows):
+        candidates = (Forest(2, min_n, trees=6, task_rows=task_rows) for min_n in (2, 30))
+        forest = grow(spark, points, outcomes, *candidates)
+        nodes = to_frame(forest.nodes())
+        scores = scores_of(spark, forest, points)
+        assert brute_force.stored_forest(nodes, points) == pytest.approx(scores[:, 0])
+        shapes = nodes[["tree", "n", "granted", "feature", "threshold"]].astype(float).fillna(-1)
+        return sorted(shapes.values.tolist()), scores, len(forest.tops)
+
+    monkeypatch.setattr(forest_growth, "WAVE_SUBTREES", 16)
+    (nodes, scores, _), (spread_nodes, spread_scores, waves) = fit(10_000), fit(400)
+    assert waves == 2 and spread_nodes == nodes
+    assert_array_equal(spread_scores, scores)
+
+
 def test_the_forest_does_not_depend_on_the_order_of_rows(spark, random):
     points, outcomes = noisy_problem(random, 900)
-    candidates = [Forest(2, 5, trees=11, cell_rows=300)]
-    assert_array_equal(
-        forest_scores(spark, points, outcomes, points[:50], candidates),
-        forest_scores(spark, points[::-1], outcomes[::-1], points[:50], candidates),
+    rows = feature_rows(spark, points, outcomes)
+    orders = rows, rows.orderBy("row_id", ascending=False)
+    forests = (Forest(2, 5, trees=11).fit(TrainingSet.of(order)) for order in orders)
+    assert_array_equal(*(scores_of(spark, forest, points[:50]) for forest in forests))
+
+
+@pytest.mark.parametrize("size, task_rows", [(65_000, 65_536), (66_000, 65_536)])
+def test_a_root_that_draws_only_constant_features_stays_a_leaf(spark, size, task_rows):
+    rows = spark.range(size).selectExpr(
+        "0 AS split",
+        "id AS row_id",
+        f"int((id > {size // 2}) = (pmod(xxhash64(id), 10) > 0)) AS outcome",
+        f"array(id / {size}) || array_repeat(1D, 8) AS features",
     )
+    forest = Forest(task_rows=task_rows).fit(TrainingSet.of(rows))
+    queries = np.column_stack([np.linspace(0, 1, 200), np.ones((200, 8))])
+    expected = 2 / 3 * 0.5 + np.where(queries[:, :1] > 0.5, 0.9, 0.1) / 3
+    assert np.mean(np.abs(scores_of(spark, forest, queries) - expected)) < 0.02
 
 
-def test_rows_that_cannot_be_split_give_their_share(spark):
-    scores = forest_scores(spark, np.ones((400, 2)), np.arange(400) % 4 > 0, [[0, 5]], [Forest()])
-    assert scores.item() == pytest.approx(0.75, abs=0.01)
+@pytest.mark.parametrize("size", [4, 400])
+def test_rows_that_cannot_be_split_give_their_share(spark, size):
+    forest = grow(spark, np.ones((size, 2)), np.arange(size) % 4 > 0, Forest())
+    assert scores_of(spark, forest, [[0, 5]]).item() == pytest.approx(0.75, abs=0.2 / size**0.5)
