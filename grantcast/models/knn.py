@@ -36,25 +36,31 @@ class NearestNeighbors(Classifier):
     def fit_grid(
         cls, training: TrainingSet, candidates: Sequence[NearestNeighbors]
     ) -> NeighborVote:
-        return NeighborVote(training, list(candidates))
+        return NeighborVote(TrainingSet(training.rows, training.moments), list(candidates))
 
 
 @dataclass(frozen=True)
 class NeighborVote(FittedGrid):
-    """The training rows are the model. One search for the most neighbours serves all candidates."""
+    """The training rows are the model.
+
+    One search for the most neighbours serves all candidates, and all rows with equal features.
+    """
 
     training: TrainingSet
     candidates: list[NearestNeighbors]
 
     def score(self, rows: DataFrame) -> DataFrame:
         training, counts = self.training, [candidate.neighbors for candidate in self.candidates]
-        key = [column for column in rows.columns if column not in ("split", "features")]
+        rows = checkpoint(rows.withColumn("_hash", F.xxhash64("features")))
+        point = ["_hash", "split", "features"]
         scalers, renamed = training.scalers, {name: f"_neighbor_{name}" for name in training.key}
         scaled = map_features(lambda split, points: scalers[split].scale(points))
         corpus = training.rows.select("split", scaled.alias("features"), "outcome", *renamed)
         corpus = corpus.withColumnsRenamed({"outcome": "_vote", **renamed})
+        numbered = {"_query": F.monotonically_increasing_id(), "_scaled": scaled}
+        distinct = checkpoint(rows.select(*point).distinct().withColumns(numbered))
         pairs = nearest_neighbors(
-            Points(checkpoint(rows.withColumn("features", scaled)), key),
+            Points(distinct.selectExpr("_query", "split", "_scaled AS features"), ["_query"]),
             Points(corpus, list(renamed.values()), training.sizes),
             max(counts),
             shrink=max(candidate.shrink for candidate in self.candidates),
@@ -66,8 +72,10 @@ class NeighborVote(FittedGrid):
         votes = {f"_vote_{i}": f"_vote * get(_state[{i}], place - 1)" for i in range(len(counts))}
         # Cutting the sums to twelve decimals makes a unanimous vote exactly 1.
         totals = ", ".join(f"rint(sum({vote}) * 1e12) / 1e12" for vote in votes)
-        return (
+        scores = (
             with_split_state(pairs, weights, "array<array<double>>", votes)
-            .groupBy(*key, "split")
+            .groupBy("_query", "split")
             .agg(F.expr(f"array({totals}) AS scores"))
         )
+        scored = distinct.join(scores, ["_query", "split"]).select(*point, "scores")
+        return rows.join(scored, point).drop("_hash", "features")

@@ -1,7 +1,7 @@
 """Cut the feature space into cells of bounded size, and bring rows together cell by cell.
 
-The neighbour search and the forest both work this way: training rows *reside* in cells, rows to be
-scored *visit* them, and a task sees one cell's residents with a bounded share of its visitors.
+Corpus rows *reside* in cells, queries *visit* them, and a task sees one cell's residents with a
+bounded share of its visitors. Every task receives the map, so callers bound its number of cells.
 """
 
 from __future__ import annotations
@@ -19,17 +19,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from grantcast.functions.arrow import split_batch, to_matrix
 from grantcast.functions.state import small_table, with_split_state
+from grantcast.operators.cell_search import split_by_variance
 from grantcast.operators.split_tree import SplitTree
 
-# Bounds the cell map, which every task receives. Past this many cells, the cells grow instead.
-MAX_CELLS = 1_000_000
-
 _SAMPLED_PER_CELL = 256
 _SAMPLE_ROWS = (4096, 65536)
 
-# Makes a tree from a layout's number, sampled rows with a ``weight``, and the most a leaf may hold.
-Splitter = Callable[[int, pa.Table, float], SplitTree]
-
 
 def cell_id(layout: int, leaf: int | np.ndarray) -> int | np.ndarray:
     return layout << 32 | leaf
@@ -51,26 +46,15 @@ class CellMap:
     trees: Sequence[SplitTree]
 
     @classmethod
-    def fit(
-        cls,
-        rows: DataFrame,
-        sizes: Mapping[int, int],
-        cell_rows: int,
-        splitter: Splitter,
-        layouts_per_split: int = 1,
-    ) -> CellMap:
+    def fit(cls, rows: DataFrame, sizes: Mapping[int, int], cell_rows: int) -> CellMap:
         """Find cells of about ``cell_rows`` at most. ``sizes`` bounds the rows of each split.
 
         Like the bounds of a range partitioning, the cuts come from samples, which go by each row's
-        random ``_draw`` and the ``copies`` that it stands for. Each pass cuts every oversized cell
-        up to 256 ways.
+        random ``_draw``. Each pass cuts every oversized cell up to 256 ways.
         """
-        layouts = [layout for layout in sorted(sizes.items()) for _ in range(layouts_per_split)]
-        cell_rows = max(cell_rows, 2 * sum(size for _, size in layouts) / MAX_CELLS)
-        cells = cls(
-            [split for split, _ in layouts], [SplitTree.leaves_only(1, size) for _, size in layouts]
-        )
-        while (refined := cells._refine(rows, cell_rows, splitter)).count > cells.count:
+        splits = sorted(sizes)
+        cells = cls(splits, [SplitTree.leaves_only(1, sizes[split]) for split in splits])
+        while (refined := cells._refine(rows, cell_rows)).count > cells.count:
             cells = refined
         return cells
 
@@ -83,7 +67,7 @@ class CellMap:
         return self.count == len(self.trees)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """One copy of each row per layout of its split, with the ``cell`` that it falls into."""
+        """Each row of a known split with the ``cell`` that it falls into."""
         if self.is_uncut:
             by_split = {split: [] for split in self.splits}
             for layout, split in enumerate(self.splits):
@@ -120,7 +104,7 @@ class CellMap:
                     if self.splits[layout] == split:
                         yield layout, part, tree.route(points)
 
-    def _refine(self, rows: DataFrame, cell_rows: float, splitter: Splitter) -> CellMap:
+    def _refine(self, rows: DataFrame, cell_rows: float) -> CellMap:
         rates = [_sampling_rates(tree, cell_rows) for tree in self.trees]
         if not any(rate.any() for rate in rates):
             return self
@@ -131,17 +115,13 @@ class CellMap:
                 mixer = np.random.default_rng([layout, len(rates[layout])]).integers(2**63) | 1
                 draws = (part["_draw"].to_numpy() * mixer).view(np.uint64) / 2.0**64
                 labelled = part.append_column("cell", pa.array(cell_id(layout, leaves)))
-                yield labelled.filter(draws < part["copies"].to_numpy() * rates[layout][leaves])
+                yield labelled.filter(draws < rates[layout][leaves])
 
         def cut(key: tuple[pa.Scalar], sampled: pa.Table) -> pa.Table:
             (layout, leaf), sampled = divmod(key[0].as_py(), 2**32), sampled.sort_by("_draw")
-            rate = rates[layout][leaf]
-            expected = rate * sampled["copies"].to_numpy()
-            weighted = sampled.append_column("weight", pa.array(np.maximum(expected, 1)))
-            tree = splitter(layout, weighted, max(cell_rows * rate, _SAMPLED_PER_CELL))
-            leaves = tree.route(to_matrix(sampled["features"]))
-            sizes = np.bincount(leaves, 1 / np.minimum(expected, 1), len(tree.left))
-            arrays = tuple(tree._replace(size=np.floor(sizes)))
+            rate, points = rates[layout][leaf], to_matrix(sampled["features"])
+            tree = split_by_variance(points, max(cell_rows * rate, _SAMPLED_PER_CELL))
+            arrays = tuple(tree._replace(size=np.floor(tree.size / rate)))
             return pa.table({"layout": [layout], "leaf": [leaf], "tree": [pickle.dumps(arrays)]})
 
         cuts = (

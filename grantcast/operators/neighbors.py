@@ -2,12 +2,16 @@
 
 The corpus is cut into cells. Each query first searches the cell it falls into, which bounds its
 k-th distance, and then only the other cells that this radius reaches. The result is exact.
+
+A corpus with more cells than one map may list is first cut into regions in just the same way. These
+are searched one after the other, each with a map of its own, so neither maps nor cells ever grow.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -16,18 +20,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from grantcast.functions.arrow import keep_freed_memory, to_matrix
-from grantcast.operators.cell_search import (
-    TIE_SCALE,
-    CellSearch,
-    other_leaves_within,
-    split_by_variance,
-)
+from grantcast.functions.arrow import keep_freed_memory, split_batch, to_matrix
+from grantcast.operators.cell_search import TIE_SCALE, CellSearch, other_leaves_within
 from grantcast.operators.cells import CellMap, cell_id, count_by_split, layout_of, meet_in_cells
-from grantcast.operators.split_tree import SplitTree
-from grantcast.storage import checkpoint
+from grantcast.storage import checkpoint, scratch_folder
 
 CELL_ROWS = 32_768
+# The cells of a region if all were full. Its map, which every task receives, has about twice that.
+REGION_CELLS = 100_000
 
 # The part of a query's radius within which further regions are searched. At one half, every
 # neighbour returned is at most twice as far as the true one, and nearly all are the true ones.
@@ -47,7 +47,12 @@ class Points(NamedTuple):
 
 
 def nearest_neighbors(
-    queries: Points, corpus: Points, k: int, shrink: float = EXACT, cell_rows: int = CELL_ROWS
+    queries: Points,
+    corpus: Points,
+    k: int,
+    shrink: float = EXACT,
+    cell_rows: int = CELL_ROWS,
+    region_cells: int = REGION_CELLS,
 ) -> DataFrame:
     """Join each query to the ``k`` nearest corpus rows of its split, by Euclidean distance.
 
@@ -55,35 +60,15 @@ def nearest_neighbors(
     ``features``, plus ``distance`` and a ``place`` from 1. Distances that agree to nine decimals
     go to the lower corpus key.
     """
-    sizes = corpus.sizes or count_by_split(corpus.rows)
-    stored = corpus.rows
-    if max(sizes.values(), default=0) > cell_rows:
-        stored = checkpoint(_first_copies(stored, k, corpus.key))
-    draw = f"xxhash64({', '.join(corpus.key)}) AS _draw"
-    drawn = stored.selectExpr("split", "features", "1 AS copies", draw)
-    cells = CellMap.fit(drawn, sizes, cell_rows, _cut_sample)
-    search = _Search(cells, k, shrink, list(corpus.key))
-
-    residents = cells.assign(stored).drop("split")
-    visitors = cells.assign(queries.rows).withColumn("_radius", F.lit(math.inf))
-    visits = cells.visits(queries.rows, queries.sizes)
-    both_sides = [*visitors.schema, *residents.schema, StructField("distance", DoubleType())]
-    pair_schema = StructType([one for one in both_sides if one.name not in _SEARCH_COLUMNS])
-    if cells.is_uncut:
-        pairs = _visit(residents, visitors, visits, search.pairs, pair_schema)
-    else:
-        fields = [*pair_schema, *(visitors.schema[name] for name in _SEARCH_COLUMNS)]
-        either = StructType([StructField(field.name, field.dataType) for field in fields])
-        at_home = checkpoint(_visit(residents, visitors, visits, search.pairs_and_probes, either))
-        probes = at_home.where("cell IS NOT NULL").select(*visitors.columns)
-        visits = dict(probes.groupBy("cell").count().collect())
-        elsewhere = _visit(residents, probes, visits, search.pairs, pair_schema)
-        pairs = at_home.where("cell IS NULL").drop(*_SEARCH_COLUMNS).unionByName(elsewhere)
-
-    by_distance = Window.partitionBy(*queries.key, "split").orderBy(
-        F.expr(f"rint(distance * {TIE_SCALE}D)"), *corpus.key
-    )
-    return pairs.withColumn("place", F.row_number().over(by_distance)).where(f"place <= {k}")
+    corpus = corpus._replace(sizes=corpus.sizes or count_by_split(corpus.rows))
+    if max(corpus.sizes.values(), default=0) > cell_rows:
+        corpus = corpus._replace(rows=checkpoint(_first_copies(corpus.rows, k, corpus.key)))
+    queries = queries._replace(rows=queries.rows.withColumn("_radius", F.lit(math.inf)))
+    search = partial(_search_cells, k=k, shrink=shrink, cell_rows=cell_rows)
+    if sum(corpus.sizes.values()) <= region_cells * cell_rows:
+        return search(queries, corpus)
+    regions = _Regions(_cut(corpus, region_cells * cell_rows), search)
+    return _ranked(regions.candidates(queries, corpus, k, shrink), queries, corpus, k)
 
 
 def neighbors_within(
@@ -109,6 +94,87 @@ def neighbors_within(
     return pairs.where("row_id != neighbor_id").withColumn("place", place).where(f"place <= {k}")
 
 
+def _search_cells(
+    queries: Points, corpus: Points, k: int, shrink: float, cell_rows: int
+) -> DataFrame:
+    """The join on one map of cells. No query looks further than its ``_radius``."""
+    cells = _cut(corpus, cell_rows)
+    search = _Search(cells, k, shrink, list(corpus.key))
+    residents, visitors = cells.assign(corpus.rows).drop("split"), cells.assign(queries.rows)
+    visits = cells.visits(queries.rows, queries.sizes)
+    both_sides = [*visitors.schema, *residents.schema, StructField("distance", DoubleType())]
+    pair_schema = StructType([one for one in both_sides if one.name not in _SEARCH_COLUMNS])
+    if cells.is_uncut:
+        pairs = _visit(residents, visitors, visits, search.pairs, pair_schema)
+    else:
+        fields = [*pair_schema, *(visitors.schema[name] for name in _SEARCH_COLUMNS)]
+        either = StructType([StructField(field.name, field.dataType) for field in fields])
+        at_home = checkpoint(_visit(residents, visitors, visits, search.pairs_and_probes, either))
+        probes = at_home.where("cell IS NOT NULL").select(*visitors.columns)
+        visits = dict(probes.groupBy("cell").count().collect())
+        elsewhere = _visit(residents, probes, visits, search.pairs, pair_schema)
+        pairs = at_home.where("cell IS NULL").drop(*_SEARCH_COLUMNS).unionByName(elsewhere)
+    return _ranked(pairs, queries, corpus, k)
+
+
+def _ranked(pairs: DataFrame, queries: Points, corpus: Points, k: int) -> DataFrame:
+    by_distance = Window.partitionBy(*queries.key, "split").orderBy(
+        F.expr(f"rint(distance * {TIE_SCALE}D)"), *corpus.key
+    )
+    return pairs.withColumn("place", F.row_number().over(by_distance)).where(f"place <= {k}")
+
+
+def _cut(corpus: Points, most_rows: int) -> CellMap:
+    drawn = corpus.rows.selectExpr("split", "features", f"xxhash64({', '.join(corpus.key)}) _draw")
+    return CellMap.fit(drawn, corpus.sizes, most_rows)
+
+
+class _Regions(NamedTuple):
+    """A coarse map, and the search that runs on the rows of each of its regions."""
+
+    map: CellMap
+    search: Callable[[Points, Points], DataFrame]
+
+    def candidates(self, queries: Points, corpus: Points, k: int, shrink: float) -> DataFrame:
+        """Each query's neighbours in its own region and in the others that its radius reaches."""
+        nothing = (Points(side.rows.limit(0), side.key, {}) for side in (queries, corpus))
+        found, key = [self.search(*nothing)], [*queries.key, "split"]
+        with scratch_folder(corpus.rows.sparkSession) as folder:
+            residents = self._store(self.map.assign(corpus.rows), corpus.key, f"{folder}/corpus")
+
+            def visit(visitors: DataFrame, name: str) -> DataFrame:
+                by_region = self._store(visitors, queries.key, f"{folder}/{name}")
+                for region, asking in by_region.items():
+                    found.append(checkpoint(self.search(asking, residents[region])))
+                return reduce(DataFrame.unionByName, found)
+
+            placed = self.map.assign(queries.rows)
+            radii = visit(placed, "home").where(f"place = {k}").selectExpr(*key, "distance _radius")
+            bounded = placed.drop("_radius").join(radii, key, "left").fillna(math.inf, ["_radius"])
+            return visit(self._probes(bounded, shrink), "away")
+
+    def _store(self, rows: DataFrame, key: Sequence[str], path: str) -> dict[int, Points]:
+        """Write rows by region, so that each search reads only its own."""
+        rows.write.partitionBy("cell").parquet(path)
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return {
+            region: Points(stored.where(f"cell = {region}").drop("cell"), key, {split: size})
+            for region, split, size in stored.groupBy("cell", "split").count().collect()
+        }
+
+    def _probes(self, queries: DataFrame, shrink: float) -> DataFrame:
+        splits, trees = self.map.splits, self.map.trees
+
+        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for split, part in (pair for batch in batches for pair in split_batch(batch, "split")):
+                layout, reach = splits.index(split), part["_radius"].to_numpy() * shrink
+                query, leaf = other_leaves_within(trees[layout], to_matrix(part["features"]), reach)
+                place = part.schema.get_field_index("cell")
+                yield part.take(query).set_column(place, "cell", pa.array(cell_id(layout, leaf)))
+
+        return queries.mapInArrow(probe, queries.schema)
+
+
 def _visit(
     residents: DataFrame,
     visitors: DataFrame,
@@ -125,18 +191,14 @@ def _visit(
 def _first_copies(corpus: DataFrame, k: int, corpus_key: Sequence[str]) -> DataFrame:
     """Of rows with equal features, only the ``k`` with the lowest keys can be anyone's neighbours.
 
-    Spark applies the limit before the shuffle as well, so a much-repeated row is no hot key. Rows
-    are told apart by 128 bits of hash, which sort many times faster than the arrays themselves.
+    Spark applies the limit before the shuffle as well, so a much-repeated row is no hot key. The
+    leading hash spares the sort from comparing arrays unless they are likely to be equal.
     """
-    digest = "xxhash64(split, features), xxhash64(-1, features, split)"
-    copy = F.expr(f"row_number() OVER (PARTITION BY {digest} ORDER BY {', '.join(corpus_key)})")
+    same = "xxhash64(split, features), split, features"
+    copy = F.expr(f"row_number() OVER (PARTITION BY {same} ORDER BY {', '.join(corpus_key)})")
     return corpus.withColumn("_copy", copy).where(f"_copy <= {k}").drop("_copy")
 
 
-def _cut_sample(layout: int, sample: pa.Table, leaf_points: float) -> SplitTree:
-    return split_by_variance(to_matrix(sample["features"]), leaf_points)
-
-
 class _Search:
     """What a task does with one cell and its visiting queries."""
 
@@ -172,6 +234,6 @@ class _Search:
         for name in residents.drop_columns(["features", "cell"]).column_names:
             pairs = pairs.append_column(name, residents[name].take(resident))
         found = np.bincount(visitor, minlength=len(visitors))
-        radius = np.full(len(visitors), np.inf)
+        radius = visitors["_radius"].to_numpy().copy()
         radius[found == self.k] = distance[np.cumsum(found)[found == self.k] - 1]
         return pairs.append_column("distance", pa.array(distance)), radius

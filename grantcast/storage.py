@@ -6,6 +6,8 @@ import logging
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +45,18 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return folder
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder inside the shared folder, which is removed again with all that it holds."""
+    folder = f"{shared_folder(spark)}/grantcast-scratch-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one and return the stored rows."""
     write_table(rows, path)

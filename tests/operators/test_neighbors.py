@@ -1,13 +1,13 @@
 """The neighbour join and class balancing, on data with ties, outliers and a hot point."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
 from grantcast.conventions import UnfitDataError
-from grantcast.functions.arrow import to_matrix
-from grantcast.operators import smote
-from grantcast.operators.cell_search import split_by_variance
+from grantcast.operators import neighbors, smote
 from grantcast.operators.cells import CellMap
 from grantcast.operators.classes import ClassCounts
 from grantcast.operators.neighbors import APPROXIMATE, Points, nearest_neighbors
@@ -39,6 +39,23 @@ def test_the_join_is_exact(spark, random, cell_rows):
     assert_allclose(pairs.distance, distances.ravel())
 
 
+def test_a_corpus_too_large_for_one_map_is_searched_region_by_region(spark, random, monkeypatch):
+    maps, fit = [], CellMap.fit
+
+    def record(*arguments):
+        maps.append(fit(*arguments))
+        return maps[-1]
+
+    monkeypatch.setattr(neighbors, "CellMap", SimpleNamespace(fit=record))
+    queries, points = awkward_points(random, 600), awkward_points(random, 4500)
+    pairs = join(spark, queries, points, 10, cell_rows=400, region_cells=3)
+    assert_array_equal(pairs.row_id, brute_force.nearest(queries, points, 10)[0].ravel())
+    regions, *searched = (tree for cells in maps for tree in cells.trees)
+    assert regions.is_leaf.sum() >= 3
+    for tree in searched:
+        assert tree.is_leaf.sum() <= 8 and tree.size[tree.is_leaf].max() <= 400
+
+
 def test_approximate_neighbors_are_mostly_right_and_never_far_off(spark, random):
     queries, points = random.normal(size=(1000, 9)), random.normal(size=(20_000, 9))
     found = join(spark, queries, points, 10, shrink=APPROXIMATE, cell_rows=2000)
@@ -55,14 +72,9 @@ def test_fewer_rows_than_neighbors(spark, queries, points):
 
 def test_cells_stay_bounded_when_one_pass_is_not_enough(spark):
     rows = spark.range(200_000).selectExpr(
-        "0 split", "array(exp(id / 2e4), id % 7) features", "1 copies", "xxhash64(id) _draw"
-    )
-    cells = CellMap.fit(
-        rows,
-        {0: 200_000},
-        400,
-        lambda _, sample, limit: split_by_variance(to_matrix(sample["features"]), limit),
+        "0 split", "array(exp(id / 2e4), id % 7) features", "xxhash64(id) _draw"
     )
+    cells = CellMap.fit(rows, {0: 200_000}, 400)
     sizes = cells.visits(rows).values()
     assert sum(sizes) == 200_000 and max(sizes) < 2 * 400
 
