@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import operator
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import Any, ClassVar
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantcast.conventions import FULL_SPLIT
-from grantcast.functions.arrow import map_features
+from grantcast.functions.arrow import map_features, to_matrix
 from grantcast.operators.classes import ClassCounts, require_class_rows
+from grantcast.operators.densities import Curves, estimate_densities
 from grantcast.operators.features import Moments, class_moments
+from grantcast.operators.iteration import Add, Solver, Statistic, solve_together
 from grantcast.operators.scaling import Scaler
 
+# Makes the matrix that a statistic reads from a split and some of its outcomes and features.
+Design = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -42,11 +49,6 @@ class TrainingSet:
         """The columns that identify a row of a split, and order synthetic rows last."""
         return [column for column in ("synthetic", "row_id") if column in self.rows.columns]
 
-    @property
-    def examples(self) -> DataFrame:
-        """The rows without their key, for models that do not care which row is which."""
-        return self.rows.drop(*self.key)
-
     @property
     def counts(self) -> dict[int, ClassCounts]:
         return {split: ClassCounts.of(parts) for split, parts in self.moments.items()}
@@ -70,6 +72,25 @@ class TrainingSet:
         rows = self.rows.where(f"split IN ({', '.join(map(str, splits))})")
         return TrainingSet(rows, {split: self.moments[split] for split in splits})
 
+    def solve(
+        self,
+        design: Design,
+        statistic: Statistic,
+        solvers: Mapping[tuple[int, Hashable], Solver],
+        add: Add = operator.add,
+    ) -> dict[tuple[int, Hashable], Any]:
+        """Run solvers, keyed by their split and any tag, together to their end."""
+
+        def to_block(split: int, batch: pa.RecordBatch) -> np.ndarray:
+            return design(split, batch["outcome"].to_numpy(), to_matrix(batch["features"]))
+
+        examples, size = self.rows.select("split", "outcome", "features"), sum(self.sizes.values())
+        return solve_together(examples, size, to_block, statistic, solvers, add)
+
+    def densities(self, smoothness: Sequence[float]) -> list[Curves]:
+        """The kernel densities of every feature in each class of each split."""
+        return estimate_densities(self.rows, self.moments, smoothness)
+
 
 class FittedGrid(ABC):
     """Candidates of one family, each fitted on every split of a training set."""
@@ -94,8 +115,14 @@ class RowwiseGrid(FittedGrid):
     def score_points(self, split: int, points: np.ndarray) -> np.ndarray:
         """Inside a task: a row per point with a column per candidate."""
 
+    def formula(self, spark: SparkSession) -> Column | None:
+        """The score as a built-in expression, for a single fit that is simple enough."""
+        return None
+
     def score(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("scores", map_features(self.score_points)).drop("features")
+        formula = self.formula(rows.sparkSession)
+        scores = map_features(self.score_points) if formula is None else F.array(formula)
+        return rows.withColumn("scores", scores).drop("features")
 
 
 def probability(log_odds: np.ndarray) -> np.ndarray:

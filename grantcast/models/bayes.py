@@ -6,14 +6,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantcast.conventions import FULL_SPLIT
 from grantcast.models.base import Classifier, RowwiseGrid, TrainingSet, probability
 from grantcast.operators.classes import require_class_rows, take_census
-from grantcast.operators.densities import Curves, estimate_densities
+from grantcast.operators.densities import Curves
 from grantcast.operators.pooling import Pool, fit_pools_by_split
 
 # Stands in for a density of 0, so that one feature cannot rule a class out.
@@ -35,7 +34,7 @@ class KernelBayes(Classifier):
         require_class_rows(training.counts, 2)
         smoothness = [candidate.smoothness for candidate in candidates]
         varying = {split: training.overall(split).deviation > 0 for split in training.splits}
-        curves = estimate_densities(training.rows, training.moments, smoothness)
+        curves = training.densities(smoothness)
         return DensityRatios(
             len(candidates),
             {split: float(np.log(n.granted / n.denied)) for split, n in training.counts.items()},
@@ -88,14 +87,12 @@ class NominalBayes:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace the predictors by ``pred_1``. A predictor without a level is skipped."""
-        evidence = [pool.assign(self._log_ratios(pool), 0.0) for pool in self.pools.values()]
-
-        @F.arrow_udf("double")
-        def weigh(*codes: pa.Array) -> pa.Array:
-            ratios = (levels.look_up(column) for levels, column in zip(evidence, codes))
-            return pa.array(probability(sum(ratios, start=self.prior_log_odds)))
-
-        return rows.withColumn("pred_1", weigh(*self.pools)).drop(*self.pools)
+        evidence = (
+            pool.assign(self._log_ratios(pool), 0.0).expression(rows.sparkSession, name)
+            for name, pool in self.pools.items()
+        )
+        log_odds = sum(evidence, start=F.lit(self.prior_log_odds))
+        return rows.withColumn("pred_1", 1 / (1 + F.exp(-log_odds))).drop(*self.pools)
 
     def _log_ratios(self, pool: Pool) -> list[float]:
         granted = np.array(pool.granted) + self.laplace

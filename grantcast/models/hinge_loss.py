@@ -8,15 +8,12 @@ solved for them with all others frozen on their side, and the next pass proves t
 
 from __future__ import annotations
 
-import logging
 from typing import NamedTuple
 
 import numpy as np
 
 from grantcast.operators.iteration import Solver
 
-log = logging.getLogger(__name__)
-
 WORKING_SET_ROWS = 1024
 
 _NARROWEST_BAND = 1e-9
@@ -132,7 +129,7 @@ def minimise_hinge_loss(width: int, cost: float) -> Solver:
         else:
             query = HingeQuery(points, band)
     else:
-        log.warning("the machine of cost %s is not proven optimal after the last pass", cost)
+        raise ArithmeticError(f"the fit at cost {cost} did not converge in {_MAX_PASSES} passes")
     return best.point, cost * best.objective
 
 

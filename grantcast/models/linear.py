@@ -5,9 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
-from grantcast.functions.arrow import row_products, to_matrix
+from grantcast.functions.arrow import row_products
+from grantcast.functions.numeric import sigmoid
 from grantcast.models.base import RowwiseGrid, probability
 from grantcast.operators.scaling import Scaler
 
@@ -42,7 +44,20 @@ class LinearGrid(RowwiseGrid):
         margins = coefficients[:, 0] + row_products(scaled, coefficients[:, 1:])
         return probability(margins) if self.logistic else margins
 
-
-def design_matrix(scaler: Scaler, batch: pa.RecordBatch) -> np.ndarray:
-    """Inside a task: a column of ones followed by the standardised features."""
-    return np.column_stack([np.ones(len(batch)), scaler.scale(to_matrix(batch["features"]))])
+    def formula(self, spark: SparkSession) -> Column | None:
+        if sum(map(len, self.fits.values())) > 1:
+            return None
+        ((split, (fit,)),) = self.fits.items()
+        (intercept, *weights), scaler = fit.coefficients, self.scalers[split]
+        terms = [
+            f"(features[{at}] - {scaler.mean[at]!r}D) * {weight / deviation!r}D"
+            for at, (weight, deviation) in enumerate(zip(weights, scaler.deviation))
+            if deviation
+        ]
+        margin = " + ".join([f"{intercept!r}D", *terms])
+        return sigmoid(margin) if self.logistic else F.expr(margin)
+
+
+def design_matrix(scaler: Scaler, points: np.ndarray, *leading: np.ndarray) -> np.ndarray:
+    """Inside a task: any leading columns, a column of ones, and the standardised features."""
+    return np.array([*leading, np.ones(len(points)), *scaler.scale(points).T]).T

@@ -64,7 +64,7 @@ def _proximal_step(
     point: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, lasso: np.ndarray
 ) -> np.ndarray:
     """Minimise the quadratic model plus the L1 penalty by searching for the right signs."""
-    moved, sign = point.copy(), np.sign(point)
+    moved, sign, least_urge = point.copy(), np.sign(point), np.inf
     for _ in range(20 * len(point)):
         free = (sign != 0) | (lasso == 0)
         slope = gradient + hessian @ (moved - point) + lasso * sign
@@ -80,9 +80,13 @@ def _proximal_step(
         moved = target
         slope = gradient + hessian @ (moved - point)
         urge = np.where(free, 0, np.abs(slope) - lasso)
-        if urge.max() <= 1e-15:
+        least_urge = min(least_urge, urge.max())
+        if least_urge <= 1e-15:
             break
         sign[urge.argmax()] = -np.sign(slope[urge.argmax()])
+    # Collinear features can swap places for ever over a rounding error, which is no failure.
+    if least_urge > 1e-9:
+        raise ArithmeticError("the search for the signs of the coefficients did not converge")
     return moved - point
 
 

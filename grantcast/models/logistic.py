@@ -7,15 +7,15 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
-from grantcast.functions.arrow import to_matrix
+from grantcast.functions.state import constant
 from grantcast.models.base import Classifier, RowwiseGrid, TrainingSet, probability
 from grantcast.models.linear import LinearGrid, design_matrix
 from grantcast.models.log_loss import log_loss_sums, loss_terms, minimise_log_loss
 from grantcast.operators.classes import ClassCounts
 from grantcast.operators.indicators import NO_INDICATOR
-from grantcast.operators.iteration import solve_together
 
 
 @dataclass(frozen=True)
@@ -30,10 +30,10 @@ class Logistic(Classifier):
 
     @classmethod
     def fit_grid(cls, training: TrainingSet, candidates: Sequence[Logistic]) -> LinearGrid:
-        scalers, size = training.scalers, sum(training.sizes.values())
+        scalers = training.scalers
 
-        def to_block(split: int, batch: pa.RecordBatch) -> np.ndarray:
-            return np.column_stack([batch["outcome"], design_matrix(scalers[split], batch)])
+        def design(split: int, outcomes: np.ndarray, points: np.ndarray) -> np.ndarray:
+            return design_matrix(scalers[split], points, outcomes)
 
         solvers = {
             (split, config): minimise_log_loss(
@@ -44,8 +44,7 @@ class Logistic(Classifier):
             for split, counts in training.counts.items()
             for config, candidate in enumerate(candidates)
         }
-        solutions = solve_together(training.examples, size, to_block, log_loss_sums, solvers)
-        return LinearGrid.of(scalers, solutions, logistic=True)
+        return LinearGrid.of(scalers, training.solve(design, log_loss_sums, solvers), logistic=True)
 
 
 @dataclass(frozen=True)
@@ -57,8 +56,8 @@ class IndicatorLogistic(Classifier):
 
     @classmethod
     def fit_grid(cls, training: TrainingSet, candidates: Sequence[Classifier]) -> IndicatorFit:
-        def to_block(split: int, batch: pa.RecordBatch) -> np.ndarray:
-            return np.column_stack([batch["outcome"], to_matrix(batch["features"])])
+        def design(split: int, outcomes: np.ndarray, slots: np.ndarray) -> np.ndarray:
+            return np.array([outcomes, *slots.T]).T
 
         # A level with one class only drifts towards certainty for ever; 1e-4 is close enough.
         solvers = {
@@ -67,21 +66,30 @@ class IndicatorLogistic(Classifier):
             )
             for split, counts in training.counts.items()
         }
-        size = sum(training.sizes.values())
-        solutions = solve_together(training.examples, size, to_block, _indicator_sums, solvers)
-        return IndicatorFit({split: fit.tolist() for (split, _), (fit, _) in solutions.items()})
+        solutions = training.solve(design, _indicator_sums, solvers)
+        coefficients = {split: fit.tolist() for (split, _), (fit, _) in solutions.items()}
+        return IndicatorFit(coefficients, training.width(training.splits[0]))
 
 
 @dataclass(frozen=True)
 class IndicatorFit(RowwiseGrid):
-    """By split, the intercept followed by the coefficient of each slot."""
+    """By split, the intercept and then the coefficient of each slot. Rows have ``width`` slots."""
 
     coefficients: dict[int, list[float]]
+    width: int
 
     def score_points(self, split: int, points: np.ndarray) -> np.ndarray:
         log_odds = _indicator_log_odds(points.T.astype(np.int64), self.coefficients[split])
         return probability(log_odds)[:, None]
 
+    def formula(self, spark: SparkSession) -> Column | None:
+        if len(self.coefficients) > 1:
+            return None
+        ((intercept, *effects),) = self.coefficients.values()
+        effect = constant(spark, [0.0, *effects], "array<double>")
+        terms = (effect[F.col("features")[at].cast("int")] for at in range(self.width))
+        return 1 / (1 + F.exp(-sum(terms, start=F.lit(intercept))))
+
 
 def _indicator_log_odds(slots: np.ndarray, coefficients: Sequence[float]) -> np.ndarray:
     effects = np.array(coefficients)

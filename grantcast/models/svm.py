@@ -7,19 +7,16 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantcast.conventions import DEFAULT_SEED, FULL_SPLIT
-from grantcast.functions.numeric import random_bits, sigmoid
+from grantcast.functions.numeric import sigmoid
 from grantcast.models.base import Classifier, FittedGrid, TrainingSet
 from grantcast.models.calibration import fit_sigmoids
 from grantcast.models.hinge_loss import add_hinge_sums, hinge_sums, minimise_hinge_loss
 from grantcast.models.linear import LinearGrid, design_matrix
-from grantcast.operators.folds import analysis_rows, assessment_rows, random_folds
-from grantcast.operators.iteration import solve_together
-from grantcast.operators.scaling import Scaler
+from grantcast.operators.folds import analysis_rows, assessment_rows, shuffle_into_folds
 
 CALIBRATION_FOLDS = 3
 
@@ -38,21 +35,30 @@ class LinearSvm(Classifier):
 
     @classmethod
     def fit_grid(cls, training: TrainingSet, candidates: Sequence[LinearSvm]) -> LinearGrid:
-        costs = [candidate.cost for candidate in candidates]
-        size = sum(training.sizes.values())
-        return _fit_machines(training.examples, size, training.scalers, costs)
+        scalers = training.scalers
+
+        def design(split: int, outcomes: np.ndarray, points: np.ndarray) -> np.ndarray:
+            return design_matrix(scalers[split], points) * (2 * outcomes - 1)[:, None]
+
+        solvers = {
+            (split, config): minimise_hinge_loss(training.width(split), candidate.cost)
+            for split in training.splits
+            for config, candidate in enumerate(candidates)
+        }
+        solutions = training.solve(design, hinge_sums, solvers, add_hinge_sums)
+        return LinearGrid.of(scalers, solutions, logistic=False)
 
     def fit(self, training: TrainingSet) -> CalibratedMachine:
         """Fit the machine on one split, and a sigmoid on margins of rows that a machine never saw.
 
         The three machines that give these margins share their passes with the full one.
         """
-        ((split, size),) = training.sizes.items()
-        draw = random_bits(self.seed, "calibration", *training.key)
-        folded = random_folds(training.rows.drop("split"), CALIBRATION_FOLDS, size, draw)
-        scalers = dict.fromkeys(range(CALIBRATION_FOLDS + 1), training.scalers[split])
-        stacked = analysis_rows(folded.drop(*training.key), list(scalers))
-        machines = _fit_machines(stacked, CALIBRATION_FOLDS * size, scalers, [self.cost])
+        ((split, moments),) = training.moments.items()
+        rows = training.rows.drop("split")
+        folded = shuffle_into_folds(rows, CALIBRATION_FOLDS, seed=self.seed, key=training.key)
+        # All four machines standardise by the moments of the full rows.
+        splits = dict.fromkeys(range(CALIBRATION_FOLDS + 1), moments)
+        machines = self.fit_grid(TrainingSet(analysis_rows(folded, list(splits)), splits), [self])
         margins = machines.score(assessment_rows(folded)).selectExpr(
             "outcome", "posexplode(scores) AS (candidate, margin)"
         )
@@ -73,18 +79,3 @@ class CalibratedMachine(FittedGrid):
         with_margin = self.machine.score(rows).withColumn("margin", F.expr("scores[0]"))
         calibrated = sigmoid(f"{self.intercept!r}D + {self.slope!r}D * margin")
         return with_margin.withColumn("scores", F.array(calibrated))
-
-
-def _fit_machines(
-    rows: DataFrame, size: int, scalers: dict[int, Scaler], costs: list[float]
-) -> LinearGrid:
-    def to_block(split: int, batch: pa.RecordBatch) -> np.ndarray:
-        return design_matrix(scalers[split], batch) * (2 * batch["outcome"].to_numpy() - 1)[:, None]
-
-    solvers = {
-        (split, config): minimise_hinge_loss(len(scaler.mean), cost)
-        for split, scaler in scalers.items()
-        for config, cost in enumerate(costs)
-    }
-    solutions = solve_together(rows, size, to_block, hinge_sums, solvers, add_hinge_sums)
-    return LinearGrid.of(scalers, solutions, logistic=False)

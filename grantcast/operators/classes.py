@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from grantcast.conventions import FULL_SPLIT, UnfitDataError
 from grantcast.functions.outcomes import count_denied, count_granted
+from grantcast.functions.state import quoted
 from grantcast.operators.features import Moments
 
 
@@ -62,7 +63,8 @@ def take_census(
 ) -> Census:
     """Count the labelled rows that each split learns from. Splits but the full need a ``fold``."""
     fold = F.lit(-1) if list(splits) == [FULL_SPLIT] else F.col("fold")
-    counts = F.expr(f"array({', '.join(f'count({column})' for column in ['*', *predictors])})")
+    columns = "*", *map(quoted, predictors)
+    counts = F.expr(f"array({', '.join(f'count({column})' for column in columns)})")
     fold_rows = Counter()
     totals = {split: np.zeros((1 + len(predictors), 2), dtype=np.int64) for split in splits}
     for number, outcome, found in rows.groupBy(fold.alias("fold"), "outcome").agg(counts).collect():

@@ -32,6 +32,8 @@ NEGLIGIBLE = 1e-15
 
 _BINS_PER_BANDWIDTH = 4
 _KERNEL_REACH = 10.5
+# A heavy tail has any number of bins, so they are dealt to tasks in runs of this many.
+_BINS_PER_RUN = 2048
 
 
 @dataclass(frozen=True)
@@ -98,11 +100,29 @@ def estimate_densities(
         curves[group] = Curves(split, outcome, feature, *spans[group], bandwidths)
 
     kernel_sums = _sum_kernels(values, curves, terms=3 if approximate else 12)
-    for group, curve in curves.items():
-        mean_kernel = kernel_sums[group] / (curve.n * math.sqrt(2 * math.pi))
-        mean_kernel[mean_kernel < NEGLIGIBLE] = 0
-        curves[group] = replace(curve, densities=mean_kernel / np.array(curve.bandwidths)[:, None])
-    return list(curves.values())
+    return [_with_densities(curve, kernel_sums[group]) for group, curve in curves.items()]
+
+
+def densities_of_counts(
+    name: tuple[int, int, int], values: np.ndarray, counts: np.ndarray, smoothness: Sequence[float]
+) -> Curves:
+    """The curves of a (split, outcome, feature) whose few rising values have been counted."""
+    moments = Moments.of_counts([(values, counts)])
+    ranks = (moments.n - 1) * np.array([0.25, 0.75])
+    neighbours = np.cumsum(counts).searchsorted([np.floor(ranks), np.ceil(ranks)], "right")
+    below, above = values[neighbours]
+    lower, upper = (below + ranks % 1 * (above - below)).tolist()
+    base = silverman_bandwidth(moments.n, moments.deviation.item(), upper - lower, lower)
+    span = moments.n, float(values[0]), float(values[-1])
+    curves = Curves(*name, *span, [base * factor for factor in smoothness])
+    positions = (values - curves.low) / curves.bin_width
+    return _with_densities(curves, _kernel_sums(curves, positions, counts[:, None]))
+
+
+def _with_densities(curves: Curves, kernel_sums: np.ndarray) -> Curves:
+    mean_kernel = kernel_sums / (curves.n * math.sqrt(2 * math.pi))
+    mean_kernel[mean_kernel < NEGLIGIBLE] = 0
+    return replace(curves, densities=mean_kernel / np.array(curves.bandwidths)[:, None])
 
 
 def _sum_kernels(values: DataFrame, curves: dict[int, Curves], terms: int) -> dict[int, np.ndarray]:
@@ -125,7 +145,7 @@ def _sum_kernels(values: DataFrame, curves: dict[int, Curves], terms: int) -> di
         .selectExpr("group", "rint(position) AS bin", "position - rint(position) AS u")
         .groupBy("group", "bin")
         .agg(F.expr(f"array({power_sums}) AS sums"))
-        .repartition(tasks, "group")
+        .repartition(tasks, "group", F.expr(f"rint(bin / {_BINS_PER_RUN})"))
         .mapInArrow(spread_over_grids, PARTIAL_SCHEMA)
     )
     return total_partials(partials, tasks)

@@ -43,6 +43,15 @@ class Moments:
     def is_far_from_zero(self) -> bool:
         return bool(np.any((self.deviation > 0) & (np.abs(self.mean) > 1e5 * self.deviation)))
 
+    @classmethod
+    def of_counts(cls, features: Sequence[tuple[np.ndarray, np.ndarray]]) -> Moments:
+        """From each feature's distinct values, in rising order, and how many rows have each."""
+        figures = []
+        for values, counts in features:
+            mean = values[0] + np.average(values - values[0], weights=counts)
+            figures.append((mean, counts @ (values - mean) ** 2, values[0], values[-1]))
+        return cls(int(counts.sum()), *np.array(figures).T)
+
     @classmethod
     def combine(cls, parts: Iterable[Moments]) -> Moments:
         """The moments of the union of disjoint sets of rows."""

@@ -11,9 +11,6 @@ from grantcast.conventions import DEFAULT_SEED, FULL_SPLIT
 from grantcast.functions.numeric import random_bits
 from grantcast.operators.ranking import number_rows
 
-# From this many rows per fold, independent draws give sizes within a few percent of each other.
-EVEN_BY_CHANCE = 500
-
 
 def deal_folds(
     rows: DataFrame, count: int, order_by: Sequence[str | Column] = ("row_id",), name: str = "fold"
@@ -24,20 +21,14 @@ def deal_folds(
 
 
 def shuffle_into_folds(
-    rows: DataFrame, count: int, name: str = "fold", seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    count: int,
+    name: str = "fold",
+    seed: int = DEFAULT_SEED,
+    key: Sequence[str] = ("row_id",),
 ) -> DataFrame:
     """Random folds whose sizes differ by at most one row, at the price of a sort."""
-    return deal_folds(rows, count, [random_bits(seed, name, "row_id"), "row_id"], name)
-
-
-def random_folds(rows: DataFrame, count: int, size: int, draw: Column) -> DataFrame:
-    """Near-equal folds of ``size`` rows by a random ``draw``.
-
-    Chance alone evens out the folds of all but small tables, so only those are sorted and dealt.
-    """
-    if size < EVEN_BY_CHANCE * count:
-        return deal_folds(rows, count, [draw])
-    return rows.withColumn("fold", (F.pmod(draw, count) + 1).cast("int"))
+    return deal_folds(rows, count, [random_bits(seed, name, *key), *key], name)
 
 
 def analysis_rows(rows: DataFrame, splits: Sequence[int]) -> DataFrame:

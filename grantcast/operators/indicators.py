@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ByteType, StructField, StructType
 
-from grantcast.functions.state import sql_literal
+from grantcast.functions.state import quoted, sql_literal
 from grantcast.operators.pooling import LevelValues, Pool, apply_pools
 
 # Slot of a baseline level or a null code: it switches no indicator on.
@@ -33,29 +30,23 @@ def indicator_slots(pools: Mapping[str, Pool]) -> dict[str, LevelValues]:
 
 def indicator_columns(rows: DataFrame, pools: Mapping[str, Pool]) -> DataFrame:
     """The wide form: a 0/1 column per indicator, null where the predictor has no level."""
-    places = {name: pool.assign(range(len(pool.levels)), -1) for name, pool in pools.items()}
-    kept = rows.drop(*pools).schema
-    added = [StructField(name, ByteType()) for name in indicator_names(pools)]
-    schema = StructType([*kept, *added])
-
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = batch.select(kept.names).columns
-            for name, pool in pools.items():
-                found = places[name].look_up(batch[name])
-                for place in range(1, len(pool.levels)):
-                    columns.append(pa.array((found == place).view(np.int8), mask=found < 0))
-            yield pa.record_batch(columns, schema.names)
-
-    return rows.mapInArrow(expand, schema)
+    others = [quoted(column) for column in rows.columns if column not in pools]
+    indicators = [
+        f"tinyint({quoted(name)} = {sql_literal(level)}) AS {quoted(f'{name}_{level}')}"
+        for name, pool in pools.items()
+        for level in pool.levels[1:]
+    ]
+    return apply_pools(rows, pools).selectExpr(*others, *indicators)
 
 
 def indicator_lists(rows: DataFrame, pools: Mapping[str, Pool]) -> DataFrame:
     """The sparse form: ``width``, the indicators that are 1 and the predictors without a level."""
-    others = [column for column in rows.columns if column not in pools]
-    baselines = {name: sql_literal(next(iter(pool.levels), "")) for name, pool in pools.items()}
-    ones = [f"IF({name} != {baselines[name]}, '{name}_' || {name}, NULL)" for name in pools]
-    missing = [f"IF({name} IS NULL, '{name}', NULL)" for name in pools]
+    others = [quoted(column) for column in rows.columns if column not in pools]
+    ones, missing = [], []
+    for name, pool in pools.items():
+        level, baseline = quoted(name), sql_literal(next(iter(pool.levels), ""))
+        ones.append(f"IF({level} != {baseline}, {sql_literal(f'{name}_')} || {level}, NULL)")
+        missing.append(f"IF({level} IS NULL, {sql_literal(name)}, NULL)")
     return apply_pools(rows, pools).selectExpr(
         *others,
         f"{len(indicator_names(pools))} AS width",

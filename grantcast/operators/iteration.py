@@ -53,12 +53,16 @@ def solve_together(
     statistic: Statistic,
     solvers: Mapping[tuple[int, Hashable], Solver],
     add: Add = operator.add,
+    view: Callable[[int, np.ndarray], np.ndarray] | None = None,
 ) -> dict[tuple[int, Hashable], Any]:
     """Run solvers to their end and return their solutions under the same keys.
 
     A solver's key is the ``split`` that it is fitted on and any tag. ``to_block`` turns some of
     the ``size`` rows, all of one split, into a matrix. Blocks are cached where they arise and are
     never shuffled; those of a lost executor are recomputed.
+
+    With a ``view``, every block serves all splits: ``view(split, block)`` derives a split's matrix
+    during the pass, so that rows are cached once however many splits learn from them.
     """
     tasks = task_count(rows.sparkSession, size)
     packed = rows.coalesce(tasks).mapInArrow(partial(_pack, to_block), _BLOCK_SCHEMA)
@@ -68,7 +72,7 @@ def solve_together(
         queries = {key: next(solver) for key, solver in solvers.items()}
         while queries:
             waiting = list(queries)
-            measure = _measure(statistic, [(key[0], queries[key]) for key in waiting], add)
+            measure = _measure(statistic, [(key[0], queries[key]) for key in waiting], add, view)
             totals = total_partials(blocks.mapInArrow(measure, PARTIAL_SCHEMA), tasks, add)
             for slot, key in enumerate(waiting):
                 try:
@@ -187,16 +191,20 @@ def _pack(to_block: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield block_of(split, parts)
 
 
-def _measure(statistic: Statistic, queries: list[tuple[int, Any]], add: Add) -> Callable:
+def _measure(
+    statistic: Statistic, queries: list[tuple[int, Any]], add: Add, view: Callable | None
+) -> Callable:
     by_split = defaultdict(list)
     for slot, (split, query) in enumerate(queries):
         by_split[split].append((slot, query))
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
         for batch in batches:
-            for split, width, packed in zip(*batch.columns):
-                block = np.frombuffer(packed.as_buffer()).reshape(width.as_py(), -1).T
-                for slot, query in by_split[split.as_py()]:
-                    yield slot, statistic(block, query)
+            for own_split, width, packed in zip(*batch.columns):
+                stored = np.frombuffer(packed.as_buffer()).reshape(width.as_py(), -1).T
+                for split in by_split if view else [own_split.as_py()]:
+                    block = view(split, stored) if view else stored
+                    for slot, query in by_split[split] if len(block) else ():
+                        yield slot, statistic(block, query)
 
     return lambda batches: emit_partials(results(batches), add)

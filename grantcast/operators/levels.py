@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantcast.functions.outcomes import count_granted
-from grantcast.functions.state import small_table
+from grantcast.functions.state import quoted, small_table
 from grantcast.operators.ranking import number_rows_within
 from grantcast.storage import checkpoint
 
 
 def unpivot_codes(rows: DataFrame, predictors: Sequence[str], *keep: str) -> DataFrame:
     """One row per input row and predictor: the ``keep`` columns, ``predictor`` and ``code``."""
-    return rows.unpivot(list(keep), list(predictors), "predictor", "code")
+    return rows.unpivot(list(keep), list(map(quoted, predictors)), "predictor", "code")
 
 
 def count_codes(rows: DataFrame, predictors: Sequence[str], *by: str) -> DataFrame:

@@ -7,6 +7,7 @@ data, the learned pools and everything keyed by their levels are small enough fo
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -15,11 +16,11 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantcast.conventions import FULL_SPLIT
-from grantcast.functions.state import constant, sql_literal
+from grantcast.functions.state import constant, quoted, sql_literal
 from grantcast.operators.classes import Census, ClassCounts, take_census
 from grantcast.operators.levels import unpivot_codes
 
@@ -42,6 +43,23 @@ class LevelValues(NamedTuple):
         position = pc.index_in(codes, pa.array([*self.codes, None], codes.type)).fill_null(-1)
         return np.array([*self.values, self.missing, self.rare])[position.to_numpy()]
 
+    def expression(self, spark: SparkSession, predictor: str) -> Column:
+        """The same lookup in the JVM, as a double.
+
+        Spark searches a map from end to end, so the codes are hashed into many tiny maps.
+        """
+        code, slots = F.col(quoted(predictor)), len(self.codes) | 1
+        default = F.when(code.isNull(), float(self.missing)).otherwise(float(self.rare))
+        if not self.codes:
+            return default
+        is_text = isinstance(self.codes[0], str)
+        maps = [[] for _ in range(slots)]
+        for kept, value in zip(self.codes, self.values):
+            maps[(zlib.crc32(kept.encode()) if is_text else kept) % slots].append((kept, value))
+        table = constant(spark, maps, f"array<map<{'string' if is_text else 'bigint'}, double>>")
+        slot = F.pmod(F.crc32(code) if is_text else code, slots).cast("int")
+        return F.coalesce(F.try_element_at(F.get(table, slot), code), default)
+
 
 @dataclass(frozen=True)
 class Pool:
@@ -114,8 +132,8 @@ def fit_pools_before_and_after(
 ) -> tuple[dict[str, Pool], dict[str, Pool]]:
     """Learn pools without and with some added rows, by treating those as a fold to leave out."""
     old_fold, added_fold = 1, 2
-    together = rows.selectExpr("outcome", *predictors, f"{old_fold} AS fold").union(
-        added.selectExpr("outcome", *predictors, f"{added_fold} AS fold")
+    together = rows.selectExpr("outcome", *map(quoted, predictors), f"{old_fold} AS fold").union(
+        added.selectExpr("outcome", *map(quoted, predictors), f"{added_fold} AS fold")
     )
     census = take_census(together, predictors, [FULL_SPLIT, added_fold])
     pools = fit_pools_by_split(together, census, threshold)
@@ -153,7 +171,7 @@ def apply_pools(rows: DataFrame, pools: Mapping[str, Pool]) -> DataFrame:
         pooled = f"WHEN {name} IS NOT NULL THEN '{OTHER}'" if pool.has_other else ""
         return F.expr(f"CASE WHEN {name} IN ({kept}) THEN string({name}) {pooled} END")
 
-    return rows.withColumns({name: level(name, pool) for name, pool in pools.items()})
+    return rows.withColumns({name: level(quoted(name), pool) for name, pool in pools.items()})
 
 
 def mark_kept(counts: DataFrame, threshold: float) -> DataFrame:

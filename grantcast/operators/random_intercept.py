@@ -31,6 +31,7 @@ def level_log_odds(rows, granted, mu, variance) -> np.ndarray:
         if not moving.any():
             break
         log_odds += step * moving
+    _require_settled(step)
     return np.where(variance == 0, mu, log_odds)
 
 
@@ -102,4 +103,11 @@ def _profile(mu: np.ndarray, variance: np.ndarray) -> Solver:
         mu = mu + step
         if np.abs(step).max() < 1e-8:
             break
+    _require_settled(step)
     return mu, likelihood, variance_slope
+
+
+def _require_settled(last_step: np.ndarray) -> None:
+    """Fail if Newton's method ran out of steps while they were still more than rounding noise."""
+    if not np.all(np.abs(last_step) < 1e-6):
+        raise ArithmeticError(f"the encoding model did not converge in {_MAX_STEPS} steps")

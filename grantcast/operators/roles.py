@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, NumericType
 
+from grantcast.functions.state import quoted
 from grantcast.storage import checkpoint
 
 _NOT_PREDICTORS = ("row_id", "outcome", "fold")
@@ -33,12 +34,12 @@ def as_training_table(rows: DataFrame, outcome: str, key: str | None = None) ->
 
     A table without a ``key`` is given one, which is stored so that it cannot change on a retry.
     """
-    number = F.col(outcome).try_cast("double")
-    row_id = F.col(key).cast("bigint") if key else F.monotonically_increasing_id()
+    number = F.col(quoted(outcome)).try_cast("double")
+    row_id = F.col(quoted(key)).cast("bigint") if key else F.monotonically_increasing_id()
     table = rows.select(
         row_id.alias("row_id"),
         F.when(number.isin(0, 1), number.cast("int")).alias("outcome"),
-        *rows.drop(outcome, key or outcome).columns,
+        *map(quoted, rows.drop(outcome, key or outcome).columns),
     )
     return table if key else checkpoint(table)
 
@@ -59,7 +60,7 @@ def convert_columns(
     rows: DataFrame, columns: Sequence[str], convert: Callable[[Column], Column]
 ) -> DataFrame:
     """Apply one conversion to each of the columns, in a single projection."""
-    return rows.withColumns({name: convert(F.col(name)) for name in columns})
+    return rows.withColumns({name: convert(F.col(quoted(name))) for name in columns})
 
 
 def _number_as_text(number: Column) -> Column:

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import operator
+from collections.abc import Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantcast.conventions import DEFAULT_SEED, FINE_POOLING, FULL_SPLIT
 from grantcast.functions.arrow import array_by_split, from_matrix
-from grantcast.functions.state import small_table
-from grantcast.models.base import TrainingSet
-from grantcast.operators.classes import require_class_rows
+from grantcast.functions.state import quoted, small_table
+from grantcast.models.base import Design, TrainingSet
+from grantcast.operators.classes import ClassCounts, require_class_rows
 from grantcast.operators.components import Components, component_names, fit_components
+from grantcast.operators.densities import Curves, densities_of_counts
 from grantcast.operators.encoding import Encoding, encoded_values, fit_encodings_by_split
+from grantcast.operators.features import Moments, class_moments
+from grantcast.operators.folds import in_full_split
 from grantcast.operators.indicators import indicator_slots
+from grantcast.operators.iteration import Add, Solver, Statistic, solve_together
 from grantcast.operators.pooling import LevelValues, Pool, fit_pools_by_split
 from grantcast.operators.scaling import Scaler
 from grantcast.operators.smote import append_synthetic, synthetic_rows
@@ -69,14 +75,23 @@ class Recipe:
         return fitted
 
     def prepare(self, resamples: Resamples) -> Prepared:
-        """Fit the recipe and store the training rows of every split, ready for any classifier."""
-        require_class_rows(resamples.census.classes)
+        """Fit the recipe and derive the training rows of every split, ready for any classifier.
+
+        Only synthetic rows are stored. All others get their features anew in each pass.
+        """
+        classes = resamples.census.classes
+        require_class_rows(classes)
         fitted = self.fit(resamples)
-        rows = checkpoint(fitted.bake_training(resamples))
+        rows, added = fitted.bake_training(resamples), None
+        moments = class_moments(rows) if fitted.components else fitted.moments_of_counts(classes)
         if self.balance:
-            added = synthetic_rows(rows, resamples.census.classes, self.seed)
-            rows = append_synthetic(rows, checkpoint(added.select(*rows.columns, "synthetic")))
-        return Prepared(resamples, fitted, TrainingSet.of(rows, resamples.census.splits))
+            added = synthetic_rows(rows, classes, self.seed).select(*rows.columns, "synthetic")
+            added = checkpoint(added)
+            rows = append_synthetic(rows, added)
+            for split, by_outcome in class_moments(added).items():
+                for outcome, part in by_outcome.items():
+                    moments[split][outcome] = Moments.combine([moments[split][outcome], part])
+        return Prepared(resamples, fitted, CodedTraining(rows, moments, resamples, fitted, added))
 
 
 @dataclass(frozen=True)
@@ -95,10 +110,16 @@ class FittedRecipe:
     def bake(self, rows: DataFrame) -> DataFrame:
         """Replace the predictors by ``features``, as each row's ``split`` has learned them.
 
-        This is a plain projection: no shuffle, no join, and no row depends on another.
+        This is a plain projection: no shuffle, no join, and no row depends on another. The lookups
+        of a single split run in the JVM, while folds and matrix products go through Arrow.
         """
-        baked = rows.withColumn("features", array_by_split(self._features, *self.predictors))
-        return baked.drop(*self.predictors)
+        if len(self.pools) > 1 or self.components:
+            features = array_by_split(self._features, *map(quoted, self.predictors))
+        else:
+            (lookups,) = self._level_values.values()
+            spark = rows.sparkSession
+            features = F.array(*(lookups[name].expression(spark, name) for name in lookups))
+        return rows.withColumn("features", features).drop(*self.predictors)
 
     def bake_training(self, resamples: Resamples) -> DataFrame:
         """The ``features`` of every row, once for each split that learns from it."""
@@ -106,10 +127,8 @@ class FittedRecipe:
         def stack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for split in self.pools:
-                    part = batch
-                    if split != FULL_SPLIT:
-                        part = batch.filter(batch["fold"].to_numpy() != split)
-                    features = self._features(split, *part.select(self.predictors).columns)
+                    part = batch.filter(batch["fold"].to_numpy() != split)
+                    features = self._features(split, *part["codes"].flatten())
                     yield pa.record_batch(
                         {
                             "split": np.full(len(part), split, dtype=np.int32),
@@ -120,27 +139,93 @@ class FittedRecipe:
                     )
 
         schema = "split int, row_id bigint, outcome int, features array<double>"
-        return resamples.rows.mapInArrow(stack, schema)
+        return resamples.coded().mapInArrow(stack, schema)
+
+    def value_counts(
+        self, split: int, outcome: int, rows: int
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per feature before any projection: its values in a class of so many rows, with counts.
+
+        The pools have counted every level, so this needs no pass over the rows.
+        """
+        tables = []
+        for name, pool in self.pools[split].items():
+            levels = self._level_values[split][name]
+            counts = pool.granted if outcome else np.subtract(pool.rows, pool.granted)
+            counts = np.array([*counts, rows - sum(counts)])
+            pooled = [levels.rare] if pool.has_other else []
+            values = np.array([*levels.values, *pooled, levels.missing], float)
+            distinct, places = np.unique(values[counts > 0], return_inverse=True)
+            tables.append((distinct, np.bincount(places, counts[counts > 0])))
+        return tables
+
+    def moments_of_counts(
+        self, classes: Mapping[int, ClassCounts]
+    ) -> dict[int, dict[int, Moments]]:
+        """The moments of the features before any projection, by split and outcome."""
+        return {
+            split: {
+                outcome: Moments.of_counts(self.value_counts(split, outcome, rows))
+                for outcome, rows in enumerate(counts)
+            }
+            for split, counts in classes.items()
+        }
+
+    def level_numbers(self, *codes: pa.Array) -> list[np.ndarray]:
+        """Inside a task: each predictor's codes as small numbers that serve all splits."""
+        return [
+            LevelValues(kept, range(len(kept)), len(kept), len(kept) + 1).look_up(column)
+            for kept, column in zip(self._ever_kept, codes)
+        ]
+
+    def features_of(self, split: int, level_numbers: Sequence[np.ndarray]) -> np.ndarray:
+        """Inside a task: the features that one split makes of ``level_numbers``."""
+        tables = self._values_by_number[split]
+        points = np.array([table.take(numbers) for table, numbers in zip(tables, level_numbers)]).T
+        return self.components[split].project(points) if self.components else points
+
+    def _features(self, split: int, *codes: pa.Array) -> np.ndarray:
+        return self.features_of(split, self.level_numbers(*codes))
 
     @cached_property
     def _level_values(self) -> dict[int, dict[str, LevelValues]]:
+        """What replaces the codes, already scaled if the recipe scales."""
         if not self.encodings:
             return {split: indicator_slots(pools) for split, pools in self.pools.items()}
-        return {
+        found = {
             split: encoded_values(pools, self.encodings[split])
             for split, pools in self.pools.items()
         }
+        for split, scaler in self.scalers.items():
+            for name, mean, deviation in zip(self.predictors, scaler.mean, scaler.deviation):
+                codes, values, *others = found[split][name]
+                scaled = Scaler([mean], [deviation]).scale(np.array([*values, *others])).tolist()
+                found[split][name] = LevelValues(codes, scaled[:-2], *scaled[-2:])
+        return found
 
-    def _features(self, split: int, *codes: pa.Array) -> np.ndarray:
-        by_predictor = zip(self._level_values[split].values(), codes)
-        points = np.array([values.look_up(column) for values, column in by_predictor], float).T
-        if self.scalers:
-            points = self.scalers[split].scale(points)
-        return self.components[split].project(points) if self.components else points
+    @cached_property
+    def _ever_kept(self) -> list[list]:
+        by_split = self.pools.values()
+        return [
+            sorted({code for pools in by_split for code in pools[name].codes})
+            for name in self.predictors
+        ]
 
-    def only(self, split: int) -> FittedRecipe:
+    @cached_property
+    def _values_by_number(self) -> dict[int, list[np.ndarray]]:
+        def table(kept: list, levels: LevelValues) -> np.ndarray:
+            own = dict(zip(levels.codes, levels.values))
+            values = (own.get(code, levels.rare) for code in kept)
+            return np.array([*values, levels.rare, levels.missing], float)
+
+        return {
+            split: list(map(table, self._ever_kept, lookups.values()))
+            for split, lookups in self._level_values.items()
+        }
+
+    def only(self, *splits: int) -> FittedRecipe:
         steps = self.pools, self.encodings, self.scalers, self.components
-        return FittedRecipe(*({split: step[split]} if step else {} for step in steps))
+        return FittedRecipe(*({split: step[split] for split in splits if step} for step in steps))
 
     def describe(self, spark: SparkSession, split: int = FULL_SPLIT) -> DataFrame:
         """What one split has learned, as ``step``, ``predictor``, ``term``, ``value``."""
@@ -166,6 +251,59 @@ class FittedRecipe:
         return steps
 
 
+@dataclass(frozen=True)
+class CodedTraining(TrainingSet):
+    """Training rows that are stored once, as codes with their fold, plus any ``synthetic`` ones.
+
+    ``rows`` is only a view that applies each split's recipe when it is read.
+    """
+
+    resamples: Resamples
+    recipe: FittedRecipe
+    synthetic: DataFrame | None
+
+    def only(self, splits: Sequence[int]) -> CodedTraining:
+        recipe, added = self.recipe.only(*splits), self.synthetic
+        rows = recipe.bake_training(self.resamples)
+        if added is not None:
+            added = added.where(F.col("split").isin(*splits))
+            rows = append_synthetic(rows, added)
+        moments = {split: self.moments[split] for split in splits}
+        return CodedTraining(rows, moments, self.resamples, recipe, added)
+
+    def solve(
+        self,
+        design: Design,
+        statistic: Statistic,
+        solvers: Mapping[tuple[int, Hashable], Solver],
+        add: Add = operator.add,
+    ) -> dict:
+        if self.synthetic is not None:
+            return super().solve(design, statistic, solvers, add)
+        recipe, coded = self.recipe, in_full_split(self.resamples.coded().drop("row_id"))
+
+        def to_block(_: int, batch: pa.RecordBatch) -> np.ndarray:
+            numbers = recipe.level_numbers(*batch["codes"].flatten())
+            return np.column_stack([batch["fold"], batch["outcome"], *numbers]).astype(float)
+
+        def view(split: int, block: np.ndarray) -> np.ndarray:
+            _, outcomes, *numbers = block.T.compress(block[:, 0] != split, axis=1).astype(np.int64)
+            return design(split, outcomes, recipe.features_of(split, numbers))
+
+        work = sum(self.sizes.values())
+        return solve_together(coded, work, to_block, statistic, solvers, add, view)
+
+    def densities(self, smoothness: Sequence[float]) -> list[Curves]:
+        if self.synthetic is not None or self.recipe.components:
+            return super().densities(smoothness)
+        return [
+            densities_of_counts((split, outcome, feature), *table, smoothness)
+            for split, counts in self.counts.items()
+            for outcome, rows in enumerate(counts)
+            for feature, table in enumerate(self.recipe.value_counts(split, outcome, rows))
+        ]
+
+
 @dataclass(frozen=True)
 class Prepared:
     """A recipe fitted on resamples, with the resulting training rows."""

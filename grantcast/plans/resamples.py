@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from grantcast.conventions import DEFAULT_SEED, FULL_SPLIT
-from grantcast.functions.numeric import random_bits
+from grantcast.functions.state import quoted
 from grantcast.operators.classes import Census, take_census
-from grantcast.operators.folds import assessment_rows, deal_folds, random_folds
+from grantcast.operators.folds import assessment_rows, deal_folds, shuffle_into_folds
 from grantcast.operators.partitioning import spread
 from grantcast.operators.roles import predictors_of
 
@@ -38,7 +39,7 @@ class Resamples:
     @classmethod
     def random(cls, rows: DataFrame, folds: int, seed: int = DEFAULT_SEED) -> Resamples:
         """Random folds for tuning, plus the full split for refitting the winner."""
-        folded = random_folds(rows, folds, rows.count(), random_bits(seed, "fold", "row_id"))
+        folded = shuffle_into_folds(rows, folds, seed=seed)
         return cls.of(folded, [FULL_SPLIT, *range(1, folds + 1)])
 
     @classmethod
@@ -46,6 +47,12 @@ class Resamples:
         census = take_census(rows, predictors_of(rows), splits)
         return cls(spread(rows, census.size, len(census.splits)), census)
 
+    def coded(self) -> DataFrame:
+        """The rows with their predictors as a struct of ``codes``. Without folds, all have -1."""
+        fold = F.col("fold") if self.census.folds else F.lit(-1)
+        codes = F.struct(*map(quoted, self.census.predictors))
+        return self.rows.select("row_id", "outcome", fold.alias("fold"), codes.alias("codes"))
+
     def assessment(self) -> DataFrame:
         """The rows that each split holds out."""
         return assessment_rows(self.rows)

@@ -6,12 +6,14 @@ from numpy.testing import assert_allclose
 
 from grantcast.conventions import UnfitDataError
 from grantcast.functions.state import small_table
+from grantcast.models import hinge_loss, log_loss
 from grantcast.models.base import TrainingSet
 from grantcast.models.calibration import fit_sigmoids
 from grantcast.models.hinge_loss import hinge_sums, minimise_hinge_loss
 from grantcast.models.log_loss import log_loss_sums, minimise_log_loss
 from grantcast.models.logistic import Logistic
 from grantcast.models.svm import LinearSvm
+from grantcast.operators import random_intercept
 from grantcast.operators.iteration import solve_on_block
 from tests import brute_force
 from tests.support import feature_rows, to_frame
@@ -101,3 +103,18 @@ def test_calibration(spark, random, task_rows):
     expected = [(i, len(m), *brute_force.fit_sigmoid(m, y)) for i, (m, y) in enumerate(groups)]
     assert_allclose(fitted, expected, atol=1e-7)
     assert [row.slope for row in fitted[2:]] == [0, 0, 0]
+
+
+def test_solvers_that_run_out_of_steps_say_so(random, monkeypatch):
+    for module in hinge_loss, log_loss:
+        monkeypatch.setattr(module, "_MAX_PASSES", 1)
+    monkeypatch.setattr(random_intercept, "_MAX_STEPS", 1)
+    points, outcomes = hard_problem("plain", random, 200)
+    design, levels = brute_force.with_intercept(points), np.array([[90.0, 80, 1], [70, 10, 1]])
+    for block, statistic, solver in (
+        (design * (2 * outcomes - 1)[:, None], hinge_sums, minimise_hinge_loss(4, 1.0)),
+        (np.column_stack([outcomes, design]), log_loss_sums, minimise_log_loss(np.zeros(5))),
+        (levels, random_intercept.likelihood_sums, random_intercept.maximise_likelihood()),
+    ):
+        with pytest.raises(ArithmeticError, match="did not converge"):
+            solve_on_block(block, statistic, solver)

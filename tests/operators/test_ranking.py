@@ -4,8 +4,8 @@ from collections import Counter
 
 import pytest
 
-from grantcast.functions.numeric import random_bits, random_fraction
-from grantcast.operators.folds import analysis_rows, random_folds, shuffle_into_folds
+from grantcast.functions.numeric import random_fraction
+from grantcast.operators.folds import analysis_rows, shuffle_into_folds
 from grantcast.operators.ranking import number_at_random, number_rows, number_rows_within
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -39,10 +39,10 @@ def test_folds_do_not_depend_on_how_rows_are_stored(spark):
     assert sorted(Counter(row.fold for row in folds).values()) == [200, 200, 201, 201, 201]
 
 
-@pytest.mark.parametrize("size", [10, 20_000])
-def test_no_split_learns_from_its_own_fold(spark, size):
-    folded = random_folds(spark.range(size), 5, size, random_bits(1, "test", "id"))
+@pytest.mark.parametrize("size", [10, 2_499, 2_500, 20_000])
+def test_folds_are_even_at_any_size_and_no_split_learns_from_its_own(spark, size):
+    folded = shuffle_into_folds(spark.range(size).toDF("row_id"), 5)
     stacked = analysis_rows(folded.selectExpr("*", "fold AS home"), range(6))
     counts = {row[:2]: row[2] for row in stacked.groupBy("split", "home").count().collect()}
     assert set(counts) == {(s, fold) for s in range(6) for fold in range(1, 6) if s != fold}
-    assert list(counts.values()) == pytest.approx([size / 5] * 25, rel=0.05)
+    assert all(abs(count - size / 5) < 1 for count in counts.values())

@@ -12,10 +12,17 @@ def plan_of(rows, capsys) -> str:
 
 @pytest.mark.parametrize(
     "job",
-    [categories.dummy_encode, categories.mixed_encoding_apply, classifiers.saved_workflow_scoring],
+    [
+        categories.dummy_encode,
+        categories.mixed_encoding_apply,
+        classifiers.saved_workflow_scoring,
+        classifiers.naive_bayes_nominal,
+    ],
 )
-def test_applying_learned_state_needs_no_shuffle(spark, tables, capsys, job):
-    assert "Exchange" not in plan_of(job(spark, tables.folder), capsys)
+def test_applying_learned_state_needs_neither_a_shuffle_nor_python(spark, tables, capsys, job):
+    plan = plan_of(job(spark, tables.folder), capsys)
+    for node in ("Exchange", "Python", "InArrow"):
+        assert node not in plan
 
 
 @pytest.mark.parametrize(

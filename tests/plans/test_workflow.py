@@ -72,6 +72,32 @@ def test_the_outcomes_of_a_fold_do_not_reach_its_own_scores(requests):
     assert np.abs(before[1::5] - after[1::5]).max() > 0.01
 
 
+@pytest.mark.parametrize("grid", [catalog.ELASTIC_NET_GRID, catalog.SMOOTHNESS_GRID])
+def test_tuning_stores_the_rows_once(requests, monkeypatch, grid):
+    stored, frame = [], type(requests)
+    checkpoint, persist = frame.checkpoint, frame.persist
+
+    def count_checkpoint(rows):
+        stored.append(rows.count())
+        return checkpoint(rows)
+
+    def count_cache(blocks, level):
+        stored.append(blocks.selectExpr("sum(length(block) / width / 8)").first()[0])
+        return persist(blocks, level)
+
+    monkeypatch.setattr(frame, "checkpoint", count_checkpoint)
+    monkeypatch.setattr(frame, "persist", count_cache)
+    Workflow(catalog.ENCODED, grid).fit(requests)
+    assert set(stored) == {400}
+
+
+@pytest.mark.parametrize("job", ["submit_logistic", "submit_naive_bayes"])
+def test_predictors_may_have_any_name(requests, job):
+    renamed = requests.toDF("row_id", "outcome", "role family", "it's `a`.b")
+    results = (catalog.SUBMISSIONS[job].fit(rows).predict(rows) for rows in (requests, renamed))
+    assert_allclose(*(to_frame(result, "row_id").pred_1 for result in results))
+
+
 def test_every_fold_must_leave_both_classes(requests):
     one_denial = requests.withColumn("outcome", F.expr("int(row_id > 0)"))
     with pytest.raises(UnfitDataError, match="outside fold"):
