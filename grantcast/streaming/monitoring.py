@@ -22,6 +22,7 @@ def stream_level_counts(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep every code's rows and grants current, so that pooling and encoding need no rescan."""
     folder = f"{output_folder(spark, output_dir)}/level_counts"
@@ -29,7 +30,7 @@ def stream_level_counts(
     table = KeyedTable(spark, folder, schema, key=["predictor", "code"])
     rows = stream_table(spark, data_dir, "access_train", files_per_batch).where(is_labelled())
     changed = count_codes(rows, PREDICTORS).writeStream.outputMode("update")
-    run_available(spark, changed.foreachBatch(table.merge), folder)
+    run_available(spark, changed.foreachBatch(table.merge), folder, state_partitions)
     frequent = F.col("share") >= FINE_POOLING
     return with_share(table.read()).withColumn("frequent", frequent).drop("share")
 
@@ -39,6 +40,7 @@ def stream_daily_class_balance(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Count denials and grants per UTC day, each message once however often or late it comes."""
     folder = f"{output_folder(spark, output_dir)}/daily_class_balance"
@@ -50,7 +52,8 @@ def stream_daily_class_balance(
         .groupBy(utc_day("event_time").alias("decision_day"))
         .agg(count_denied().alias("denied"), count_granted().alias("granted"))
     )
-    run_available(spark, daily.writeStream.outputMode("update").foreachBatch(table.merge), folder)
+    changed = daily.writeStream.outputMode("update")
+    run_available(spark, changed.foreachBatch(table.merge), folder, state_partitions)
     return table.read().withColumn("granted_share", F.expr("granted / (denied + granted)"))
 
 
@@ -59,6 +62,7 @@ def stream_level_coverage(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Count, per UTC day, the live requests with codes that training pooled or never saw.
 
@@ -77,6 +81,6 @@ def stream_level_coverage(
 
     feed = first_deliveries(stream_table(spark, data_dir, "request_feed", files_per_batch))
     dated = timed_requests(feed).withColumn("request_day", utc_day("event_time"))
-    run_available(spark, dated.writeStream.foreachBatch(count_batch), folder)
+    run_available(spark, dated.writeStream.foreachBatch(count_batch), folder, state_partitions)
     totals = [F.sum(name).alias(name) for name in ROW_COUNTS]
     return table.read().groupBy("request_day", "predictor").agg(*totals)

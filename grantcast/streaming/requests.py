@@ -25,6 +25,9 @@ from grantcast.streaming.runner import run_available
 # A decision labels a request if it follows within this many hours.
 DECISION_HOURS = 168
 
+# The requests of one id are dealt among this many join keys. A stream must keep its first value.
+REQUEST_SALTS = 8
+
 
 def stream_score_requests(
     spark: SparkSession,
@@ -58,38 +61,46 @@ def stream_label_requests(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    state_partitions: int | None = None,
+    salts: int = REQUEST_SALTS,
 ) -> DataFrame:
     """Append a labelled example for each request message and each decision within a week of it."""
     folder = f"{output_folder(spark, output_dir)}/labelled_requests"
     pairs = label_requests(
         stream_table(spark, data_dir, "request_feed", files_per_batch),
         stream_table(spark, data_dir, "decision_feed", files_per_batch),
+        salts,
     )
     sink = pairs.writeStream.format("parquet").option("path", f"{folder}/pairs")
-    run_available(spark, sink, folder)
+    run_available(spark, sink, folder, state_partitions)
     return spark.read.schema(pairs.schema).parquet(f"{folder}/pairs")
 
 
-def label_requests(requests: DataFrame, decisions: DataFrame) -> DataFrame:
+def label_requests(
+    requests: DataFrame, decisions: DataFrame, salts: int = REQUEST_SALTS
+) -> DataFrame:
     """Pair requests with their timely decisions; either side may arrive first, or twice.
 
-    The join key includes the week, so a much-amended id is spread over time and each message is
-    compared only with those that can be close enough.
+    The join key includes the week, so each message is compared only with those that can be close
+    enough. It also includes a salt, which spreads the requests of a much-amended id over several
+    tasks, each of which gets a copy of the decisions.
     """
     week = period_number("event_time", DECISION_HOURS)
     asked = (
         timed_requests(first_deliveries(requests))
         .withColumn("week", F.explode(F.array(week, week + 1)))
+        .withColumn("salt", F.pmod(F.hash("message_id"), salts))
         .withColumnsRenamed({"message_id": "request_message_id", "event_time": "asked"})
     )
     decided = (
         timed_decisions(first_deliveries(decisions.where(is_labelled())))
         .withColumn("week", week)
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         .withColumnsRenamed({"message_id": "decision_message_id", "event_time": "decided"})
     )
     wait = F.unix_micros("decided") - F.unix_micros("asked")
     return (
-        asked.join(decided, ["id", "week"])
+        asked.join(decided, ["id", "week", "salt"])
         .where(wait.between(0, DECISION_HOURS * MICROS_PER_HOUR))
         .select("request_message_id", "decision_message_id", "id", "outcome", *PREDICTORS)
     )

@@ -9,21 +9,27 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 _DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def run_available(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
+def run_available(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, state_partitions: int | None = None
+) -> None:
     """Process all input that the checkpoint in ``folder`` has not seen yet, then stop.
 
-    State never expires here. So unless the session says otherwise, it is kept on disk rather than
-    on the heap, with one store per core.
+    State never expires here, so unless the session says otherwise it is kept on disk rather than on
+    the heap. The first run fixes the number of ``state_partitions`` for good, so choose it for the
+    state to come. It defaults to the session's shuffle partitions if set, or else to its cores.
     """
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _DISK_STATE_STORE,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        _PARTITIONS: spark.sparkContext.defaultParallelism,
     }
+    settings = {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
+    settings[_PARTITIONS] = state_partitions or settings[_PARTITIONS]
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
-    with _unless_set(spark, defaults):
+    with _for_a_moment(spark, settings):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -32,13 +38,16 @@ def run_available(spark: SparkSession, writer: DataStreamWriter, folder: str) ->
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in missing settings for a moment. A stream keeps those that it was started with."""
-    missing = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, defaults[name])
+def _for_a_moment(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings and restore them. A stream keeps those that it was started with."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

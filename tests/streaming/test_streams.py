@@ -1,5 +1,8 @@
 """Every stream ends in the same state when its input is shuffled, cut up and interrupted."""
 
+from datetime import UTC, datetime
+
+import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
@@ -52,6 +55,19 @@ def test_final_state(tables, own_tables, tmp_path, random, job, feeds, statement
     assert_same_rows(result, tables.sql(statement), result.column_names[:2])
 
 
+def test_the_requests_of_one_id_are_labelled_by_several_tasks(own_tables, tmp_path):
+    message = {"id": 1, "logged_at": datetime(2024, 1, 1, tzinfo=UTC), "outcome": 1}
+    for feed, count in ("request_feed", 400), ("decision_feed", 2):
+        own_tables.add(feed, [{**message, "message_id": number} for number in range(count)])
+    result = own_tables.run(
+        requests.stream_label_requests, output_dir=f"{tmp_path}/out", state_partitions=4
+    )
+    expected = own_tables.sql(final_state_sql.LABELLED_REQUESTS)
+    assert_same_rows(result, expected, result.column_names[:2])
+    by_task = [len(pq.read_table(part)) for part in tmp_path.glob("out/*/pairs/part-*")]
+    assert len(by_task) <= 4 and max(by_task) < 0.7 * 800
+
+
 def test_scores_follow_the_current_message(tables, own_tables, tmp_path, random):
     job, output = requests.stream_score_requests, tmp_path / "out"
     final = run_in_pieces(job, ["request_feed"], tables, own_tables, output, random)
