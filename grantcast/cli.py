@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from grantcast.conventions import PREDICTORS, UnfitDataError
+from grantcast.conventions import UnfitDataError
 from grantcast.jobs import (
     assessment,
     categories,
@@ -22,7 +22,7 @@ from grantcast.jobs import (
     validation,
 )
 from grantcast.plans.catalog import SUBMISSIONS
-from grantcast.plans.delivery_run import run_submissions
+from grantcast.plans.delivery_run import Deliveries, run_submissions
 from grantcast.session import build_session
 from grantcast.sources.csv_files import list_files, read_lines
 from grantcast.storage import publish, write_table
@@ -83,7 +83,9 @@ def _parser() -> argparse.ArgumentParser:
     submit.add_argument("score", help="unlabelled CSV file, or a folder of them")
     submit.add_argument("output")
     submit.add_argument("--jobs", nargs="+", choices=SUBMISSIONS, metavar="JOB")
-    submit.add_argument("--predictors", nargs="+", default=PREDICTORS, metavar="COLUMN")
+    submit.add_argument(
+        "--predictors", nargs="+", metavar="COLUMN", help="default: all but ACTION and id"
+    )
     submit.add_argument("--fresh", action="store_true", help="run finished jobs again")
     submit.set_defaults(command=_submit)
 
@@ -102,6 +104,8 @@ def _list(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     job = find_jobs()[options.job]
     writes = "output_dir" in inspect.signature(job).parameters
+    if writes and not options.output:
+        raise SystemExit(f"grantcast: {options.job} writes tables, so it needs --output")
     result = job(build_session(), options.data_dir, *([options.output] if writes else []))
     if options.output:
         result = publish(result, f"{options.output}/results/{options.job}")
@@ -110,13 +114,12 @@ def _run(options: argparse.Namespace) -> None:
 
 def _submit(options: argparse.Namespace) -> None:
     spark = build_session()
+    lines = read_lines(spark, options.train), read_lines(spark, options.score)
     run_submissions(
-        read_lines(spark, options.train),
-        read_lines(spark, options.score),
+        Deliveries.with_any_columns(*lines, only=options.predictors),
         options.output,
         {job: SUBMISSIONS[job] for job in options.jobs or SUBMISSIONS},
         resume=not options.fresh,
-        predictors=options.predictors,
     )
     write_table(list_files(spark, options.train, options.score), f"{options.output}/input_files")
 

@@ -1,31 +1,34 @@
 """Jobs that end in a submission: an ``id,Action`` file with a grant probability per request.
 
 Each ``submit_`` job fits its workflow from the catalog on the labelled requests, tuning it first
-if it has a grid, and writes ``<output_dir>/<job>`` in place of earlier output. It returns ``id``,
-``action`` and the winner's parameters.
+if it has a grid, and writes ``<output_dir>/<job>`` in place of earlier output. The table of its
+cross-validation goes to ``<output_dir>/<job>_tuning``. It returns ``id``, ``action`` and the
+winner's parameters.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantcast.conventions import PREDICTORS
+from grantcast.conventions import FULL_SPLIT
 from grantcast.models.knn import NearestNeighbors
+from grantcast.operators.indicators import indicator_names
 from grantcast.operators.neighbors import APPROXIMATE
 from grantcast.plans.catalog import STANDARDIZED, SUBMISSIONS
-from grantcast.plans.delivery_run import run_submissions
+from grantcast.plans.delivery_run import SCORING_ORDER, Deliveries, run_submissions
 from grantcast.plans.grid import Grid
-from grantcast.plans.workflow import Workflow
-from grantcast.sources.csv_files import write_submission
+from grantcast.plans.workflow import FittedWorkflow, Workflow, fit_all
+from grantcast.sources.csv_files import read_submission_in_order, write_submission
 from grantcast.sources.tables import (
     read_labelled_requests,
     read_scoring_lines,
     read_scoring_requests,
     read_training_lines,
-    require_columns,
 )
-from grantcast.storage import checkpoint, output_folder
+from grantcast.storage import checkpoint, output_folder, write_table
 
 
 def submit_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -159,16 +162,59 @@ def run_all_submissions(
     return _name_settings(predictions, "setting_1", "setting_2")
 
 
+def run_open_schema_submission(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """From CSV deliveries with any columns to one logistic submission in scoring order.
+
+    Every column but ``ACTION`` and ``id`` is a predictor, and text is a category like any code.
+    The submission is returned as read back, with the number of predictors and of their indicators.
+    """
+    folder = output_folder(spark, output_dir)
+    lines = read_training_lines(spark, data_dir), read_scoring_lines(spark, data_dir)
+    inputs = Deliveries.with_any_columns(*lines)
+    fitted = SUBMISSIONS["submit_logistic"].fit(inputs.training(folder))
+    predictions = fitted.predict(inputs.scoring()).withColumnRenamed("pred_1", "action")
+    write_submission(predictions, f"{folder}/submission", SCORING_ORDER)
+    width = len(indicator_names(fitted.recipe.pools[FULL_SPLIT]))
+    sizes = {"predictors": F.lit(len(inputs.predictors)), "width": F.lit(width)}
+    return read_submission_in_order(spark, f"{folder}/submission").withColumns(sizes)
+
+
+def report_submission_tuning(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write all fourteen tuned submissions, and return the tables that chose their winners."""
+    folder = output_folder(spark, output_dir)
+
+    def report(job: str, fitted: FittedWorkflow) -> DataFrame:
+        _write_outputs(fitted, read_scoring_requests(spark, data_dir), f"{folder}/{job}")
+        table, (first, second) = fitted.tuning.table(spark), [*fitted.settings, "NULL"][:2]
+        settings = f"double({first}) AS setting_1", f"double({second}) AS setting_2"
+        metrics = table.drop("config", "fold", *fitted.settings).columns
+        return table.selectExpr(f"'{job}' AS job", "config", "fold", *settings, *metrics)
+
+    tuned = {job: workflow for job, workflow in SUBMISSIONS.items() if workflow.is_tuned}
+    reports = fit_all(tuned, read_labelled_requests(spark, data_dir), report)
+    return reduce(DataFrame.union, reports.values())
+
+
 def submit(spark: SparkSession, data_dir: str, workflow: Workflow, path: str) -> DataFrame:
     """Fit any workflow on the labelled requests and write its submission to ``path``."""
-    require_columns(spark, data_dir, "access_score", PREDICTORS)
+    requests = read_scoring_requests(spark, data_dir)
     fitted = workflow.fit(read_labelled_requests(spark, data_dir))
-    scored = fitted.predict(read_scoring_requests(spark, data_dir))
-    predictions = checkpoint(scored.selectExpr("id", "pred_1 AS action"))
-    write_submission(predictions, path)
+    predictions = _write_outputs(fitted, requests, path)
     return predictions.withColumns({name: F.lit(value) for name, value in fitted.settings.items()})
 
 
+def _write_outputs(fitted: FittedWorkflow, requests: DataFrame, path: str) -> DataFrame:
+    predictions = checkpoint(fitted.predict(requests).selectExpr("id", "pred_1 AS action"))
+    write_submission(predictions, path)
+    if fitted.tuning:
+        write_table(fitted.tuning.table(requests.sparkSession).coalesce(1), f"{path}_tuning")
+    return predictions
+
+
 def _submit_standard(
     spark: SparkSession, data_dir: str, output_dir: str | None, job: str
 ) -> DataFrame:
@@ -182,8 +228,8 @@ def _run(
     workflows: dict[str, Workflow],
     resume: bool,
 ) -> DataFrame:
-    train, score = read_training_lines(spark, data_dir), read_scoring_lines(spark, data_dir)
-    return run_submissions(train, score, output_folder(spark, output_dir), workflows, resume)
+    inputs = Deliveries(read_training_lines(spark, data_dir), read_scoring_lines(spark, data_dir))
+    return run_submissions(inputs, output_folder(spark, output_dir), workflows, resume)
 
 
 def _name_settings(predictions: DataFrame, *names: str) -> DataFrame:

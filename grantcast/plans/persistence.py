@@ -1,13 +1,14 @@
 """Save a fitted workflow in a folder and load it again.
 
-The learned state is plain JSON, so loading runs no stored code. Models that consist of their
-training rows, the forest and the neighbour vote, keep those rows beside it as Parquet.
+The learned state is plain JSON, so loading runs no stored code. What grows with the training
+rows, the trees of a forest and the rows of a neighbour vote, lies beside it as Parquet.
 """
 
 from __future__ import annotations
 
 import json
 from dataclasses import fields, is_dataclass
+from itertools import count
 from typing import Any
 
 import numpy as np
@@ -16,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from grantcast.functions.state import small_table
 from grantcast.models.base import TrainingSet
 from grantcast.models.bayes import DensityRatios
-from grantcast.models.forest import Forest, ForestVote
+from grantcast.models.forest import Forest, GrownForest
 from grantcast.models.knn import NearestNeighbors, NeighborVote
 from grantcast.models.linear import LinearFit, LinearGrid
 from grantcast.models.logistic import IndicatorFit
 from grantcast.models.svm import CalibratedMachine
+from grantcast.operators.binning import Bins
 from grantcast.operators.components import Components
 from grantcast.operators.densities import Curves
 from grantcast.operators.encoding import Encoding
@@ -28,11 +30,13 @@ from grantcast.operators.features import Moments
 from grantcast.operators.pooling import Pool
 from grantcast.operators.scaling import Scaler
 from grantcast.plans.recipe import FittedRecipe
+from grantcast.plans.tuning import TuningReport
 from grantcast.plans.workflow import FittedWorkflow
 from grantcast.storage import is_complete, write_table
 
 _SAVED_TYPES = (
     FittedWorkflow,
+    TuningReport,
     FittedRecipe,
     Pool,
     Encoding,
@@ -46,7 +50,8 @@ _SAVED_TYPES = (
     Curves,
     TrainingSet,
     Moments,
-    ForestVote,
+    GrownForest,
+    Bins,
     Forest,
     NeighborVote,
     NearestNeighbors,
@@ -56,6 +61,7 @@ _TYPES_BY_NAME = {kind.__name__: kind for kind in _SAVED_TYPES}
 
 def save_workflow(spark: SparkSession, workflow: FittedWorkflow, path: str) -> None:
     """Write feature state and model together, in place of an earlier copy."""
+    table_numbers = count(1)
 
     def encode(value: Any) -> Any:
         if is_dataclass(value):
@@ -66,8 +72,9 @@ def save_workflow(spark: SparkSession, workflow: FittedWorkflow, path: str) -> N
         if isinstance(value, np.ndarray):
             return {"array": value.tolist()}
         if isinstance(value, DataFrame):
-            write_table(value, f"{path}/rows")
-            return {"table": "rows"}
+            name = f"table-{next(table_numbers)}"
+            write_table(value, f"{path}/{name}")
+            return {"table": name}
         return [encode(item) for item in value] if isinstance(value, list) else value
 
     state = small_table(spark, [(json.dumps(encode(workflow)),)], "value string")
@@ -91,7 +98,7 @@ def load_workflow(spark: SparkSession, path: str) -> FittedWorkflow:
         if kind == "array":
             return np.array(content)
         if kind == "table":
-            return spark.read.parquet(f"{path}/rows")
+            return spark.read.parquet(f"{path}/{content}")
         return _TYPES_BY_NAME[kind](**{name: decode(item) for name, item in content.items()})
 
     (state,) = spark.read.text(f"{path}/state").collect()

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from statistics import fmean
+from statistics import fmean, stdev
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,19 @@ from grantcast.plans.recipe import Prepared
 PROBABILITY_DECIMALS = 9
 
 
+@dataclass(frozen=True)
+class TuningReport:
+    """The evidence behind a winner, as plain values: a row per candidate and non-empty fold."""
+
+    parameter_columns: list[str]
+    rows: list[list]
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        metrics = "train_rows bigint, n bigint, roc_auc double, mean_auc double, std_err double"
+        columns = ["config int", "fold int", *self.parameter_columns, metrics, "best boolean"]
+        return small_table(spark, self.rows, ", ".join(columns))
+
+
 @dataclass(frozen=True)
 class TuningResults:
     """The AUC of each candidate by fold, which is None for a fold with one class only."""
@@ -30,22 +44,26 @@ class TuningResults:
         known = [auc for auc in self.aucs[candidate].values() if auc is not None]
         return fmean(known) if known else None
 
+    def standard_error(self, candidate: Classifier) -> float | None:
+        known = [auc for auc in self.aucs[candidate].values() if auc is not None]
+        return stdev(known) / math.sqrt(len(known)) if len(known) > 1 else None
+
     @property
     def best(self) -> Classifier:
         """The first of the candidates with the highest mean AUC."""
         means = {candidate: self.mean_auc(candidate) or 0.0 for candidate in self.grid.candidates}
         return next(one for one in means if max(means.values()) - means[one] <= TIE_TOLERANCE)
 
-    def table(self, spark: SparkSession) -> DataFrame:
-        """One row per candidate and non-empty fold, with the candidate's ``mean_auc``."""
-        rows = [
-            (config, fold, *settings, self.fold_rows[fold], auc, self.mean_auc(candidate))
-            for (config, *settings), candidate in zip(self.grid.rows(), self.grid.candidates)
-            for fold, auc in self.aucs[candidate].items()
-        ]
-        metrics = ["n bigint", "roc_auc double", "mean_auc double"]
-        columns = ["config int", "fold int", *self.grid.parameter_columns, *metrics]
-        return small_table(spark, rows, ", ".join(columns))
+    def report(self, train_rows: Mapping[int, int]) -> TuningReport:
+        """All results, given how many rows each fold's fits learned from."""
+        rows, best = [], self.best
+        for (config, *settings), candidate in zip(self.grid.rows(), self.grid.candidates):
+            mean = self.mean_auc(candidate)
+            summary = mean, self.standard_error(candidate), candidate is best and mean is not None
+            for fold, auc in self.aucs[candidate].items():
+                sizes = train_rows[fold], self.fold_rows[fold]
+                rows.append([config, fold, *settings, *sizes, auc, *summary])
+        return TuningReport(self.grid.parameter_columns, rows)
 
 
 def held_out_scores(prepared: Prepared, candidates: Sequence[Classifier]) -> DataFrame:

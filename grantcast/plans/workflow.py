@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantcast.conventions import FULL_SPLIT
 from grantcast.functions.outcomes import hard_class, is_labelled
+from grantcast.functions.state import quoted
 from grantcast.models.base import FittedGrid
 from grantcast.operators.folds import in_full_split
+from grantcast.plans.concurrency import Result, side_by_side
 from grantcast.plans.grid import Grid
 from grantcast.plans.recipe import FittedRecipe, Prepared, Recipe
 from grantcast.plans.resamples import Resamples
-from grantcast.plans.tuning import cross_validate
+from grantcast.plans.tuning import TuningReport, cross_validate
 
 log = logging.getLogger(__name__)
 
@@ -53,24 +58,26 @@ class Workflow:
 
     def fit_prepared(self, prepared: Prepared) -> FittedWorkflow:
         """``fit`` on rows that ``prepare`` has already turned into features."""
-        winner, mean_auc = self.grid.candidates[0], None
+        winner, mean_auc, tuning = self.grid.candidates[0], None, None
         if self.is_tuned:
             results = cross_validate(prepared, self.grid)
             winner, mean_auc = results.best, results.mean_auc(results.best)
+            tuning = results.report(prepared.training.sizes)
             log.info("%s wins with a mean ROC AUC of %s", winner, mean_auc)
         model = winner.fit(prepared.training.only([FULL_SPLIT]))
         recipe = prepared.recipe.only(FULL_SPLIT)
-        return FittedWorkflow(recipe, model, self.grid.settings(winner), mean_auc)
+        return FittedWorkflow(recipe, model, self.grid.settings(winner), mean_auc, tuning)
 
 
 @dataclass(frozen=True)
 class FittedWorkflow:
-    """Frozen features and model, with the winning ``settings`` and their cross-validated AUC."""
+    """Frozen features and model. If tuned: the winning ``settings``, their AUC and all results."""
 
     recipe: FittedRecipe
     model: FittedGrid
     settings: dict[str, float]
     mean_auc: float | None
+    tuning: TuningReport | None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace the predictors by ``pred_1``, the probability of a grant.
@@ -78,10 +85,31 @@ class FittedWorkflow:
         Every row gets one, also with null or unseen codes. The other columns are kept and must
         together identify a row.
         """
-        kept = [column for column in rows.columns if column not in self.recipe.predictors]
+        kept = map(quoted, rows.drop(*self.recipe.predictors).columns)
         return self.model.predict(self.recipe.bake(in_full_split(rows))).select(*kept, "pred_1")
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """``predict``, with ``pred_0`` and the hard ``pred_class`` added."""
         extras = {"pred_0": F.expr("1 - pred_1"), "pred_class": hard_class("pred_1")}
         return self.predict(rows).withColumns(extras)
+
+
+def fit_all(
+    workflows: Mapping[str, Workflow],
+    rows: DataFrame,
+    use: Callable[[str, FittedWorkflow], Result],
+) -> dict[str, Result]:
+    """Fit named workflows side by side, and return what ``use`` makes of each as it is finished.
+
+    Each distinct recipe is prepared once, for all workflows that share it.
+    """
+    sharing = defaultdict(list)
+    for name, workflow in workflows.items():
+        sharing[workflow.preparation].append(name)
+
+    def fit_together(names: list[str]) -> list[tuple[str, Result]]:
+        prepared = workflows[names[0]].prepare(rows)
+        return [(name, use(name, workflows[name].fit_prepared(prepared))) for name in names]
+
+    longest_first = sorted(sharing.values(), key=len, reverse=True)
+    return dict(chain.from_iterable(side_by_side(rows.sparkSession, fit_together, longest_first)))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from grantcast.operators.ranking import number_rows_within
+from grantcast.operators.ranking import number_rows, number_rows_within
 from grantcast.sources.tables import FILES_PER_BATCH
 
 _CSV_OPTIONS = {"header": True, "nullValue": "NA"}
@@ -48,9 +50,13 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     return numbered.drop("block_start", "read_order")
 
 
-def write_submission(predictions: DataFrame, path: str) -> None:
-    """Write ``id`` and ``action`` as a folder of ``id,Action`` files, in place of earlier ones."""
-    predictions.selectExpr("id", "action AS Action").write.csv(path, "overwrite", **_CSV_OPTIONS)
+def write_submission(predictions: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
+    """Write ``id`` and ``action`` as a folder of ``id,Action`` files, in place of earlier ones.
+
+    With ``order_by``, the files are ranges of that order and follow each other by name.
+    """
+    ordered = predictions.orderBy(*order_by) if order_by else predictions
+    ordered.selectExpr("id", "action AS Action").write.csv(path, "overwrite", **_CSV_OPTIONS)
 
 
 def read_submission(spark: SparkSession, path: str) -> DataFrame:
@@ -58,6 +64,15 @@ def read_submission(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_table(spark, path, "id bigint, action double")
 
 
+def read_submission_in_order(spark: SparkSession, path: str) -> DataFrame:
+    """``read_submission`` with each row's ``position`` from 1, through all files in name order."""
+    rows = read_submission(spark, path).selectExpr(
+        "*", "_metadata.file_name", "_metadata.file_block_start", "monotonically_increasing_id() n"
+    )
+    numbered = number_rows(rows, ["file_name", "file_block_start", "n"], "position")
+    return numbered.select("position", "id", "action")
+
+
 def write_ordered_submissions(pairs: DataFrame, path: str) -> None:
     """Write one ``id,Action`` file per ``file_id``, in ``record_no`` order.
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from grantcast.conventions import MEASURES, PREDICTORS, UnfitDataError
 from grantcast.functions.outcomes import is_labelled
@@ -38,7 +38,8 @@ FILES_PER_BATCH = 1000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
+    """Read an input table with its declared schema, all of whose columns it must have."""
+    _require_columns(spark, data_dir, name)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -46,15 +47,23 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read an input table as a stream of arriving files, with its declared schema."""
+    _require_columns(spark, data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only if the path is a pattern, hence the braces.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
-def require_columns(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str]) -> None:
+def _require_columns(spark: SparkSession, data_dir: str, name: str) -> None:
     """Fail if the stored table lacks a column, which a declared schema would fill with nulls."""
-    stored = {column.lower() for column in spark.read.parquet(f"{data_dir}/{name}.parquet").columns}
-    missing = [column for column in columns if column.lower() not in stored]
+    try:
+        stored = spark.read.parquet(f"{data_dir}/{name}.parquet").columns
+    except AnalysisException as error:
+        has_no_files_yet = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+        if has_no_files_yet:
+            return
+        raise
+    declared = StructType.fromDDL(SCHEMAS[name]).names
+    missing = [column for column in declared if column not in map(str.lower, stored)]
     if missing:
         raise UnfitDataError(f"{name} lacks the columns {', '.join(missing)}")
 

@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def tables(spark):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     scale = os.environ.get("TEST_SCALE", "sf0.001")
     return Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale))
 

@@ -1,56 +1,20 @@
 """Each submission against a direct fit of the winner that it names."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
-from numpy.testing import assert_array_equal
+from numpy.testing import assert_allclose, assert_array_equal
 
 from grantcast.conventions import PREDICTORS
 from grantcast.jobs import submissions
 from grantcast.plans.catalog import SUBMISSIONS
 from tests import brute_force
+from tests.jobs.direct_fits import CASES, assert_fits_its_winner, knn
+from tests.support import to_frame
 
 
-def forest(points, outcomes, queries, mtry, min_n):
-    return brute_force.forest(points, outcomes, queries, mtry, min_n, trees=300)
-
-
-def knn(points, outcomes, queries, neighbors):
-    return brute_force.knn_votes(points, outcomes, queries, [neighbors])[neighbors]
-
-
-def machine(points, outcomes, queries, cost):
-    points, queries = brute_force.standardize(points, queries)
-    folds, held_out = np.random.default_rng(0).permutation(len(points)) % 3, np.zeros(len(points))
-    for fold in range(3):
-        beta = brute_force.fit_machine(points[folds != fold], outcomes[folds != fold], cost)
-        held_out[folds == fold] = brute_force.linear_scores(points[folds == fold], beta)
-    intercept, slope = brute_force.fit_sigmoid(held_out, outcomes)
-    margins = brute_force.linear_scores(queries, brute_force.fit_machine(points, outcomes, cost))
-    return brute_force.sigmoid(intercept + slope * margins)
-
-
-# Job, features, direct model, and the mean error allowed; that is large only where draws differ.
-CASES = [
-    ("submit_elastic_net", "encoded", brute_force.logistic, 1e-6),
-    ("submit_forest", "encoded", forest, 0.03),
-    ("submit_naive_bayes", "encoded", brute_force.kernel_bayes, 1e-6),
-    ("submit_knn", "standardized", knn, 1e-5),
-    ("submit_naive_bayes_pca", "components", brute_force.kernel_bayes, 1e-6),
-    ("submit_knn_pca", "components", knn, 1e-5),
-    ("submit_svm_pca", "components", machine, 0.02),
-    ("submit_logistic_smote", "encoded", brute_force.logistic, 0.03),
-    ("submit_elastic_net_smote", "encoded", brute_force.logistic, 0.03),
-    ("submit_forest_smote", "encoded", forest, 0.05),
-    ("submit_naive_bayes_smote", "encoded", brute_force.kernel_bayes, 0.03),
-    ("submit_knn_smote", "standardized", knn, 0.06),
-    ("submit_naive_bayes_pca_smote", "components", brute_force.kernel_bayes, 0.05),
-    ("submit_knn_pca_smote", "components", knn, 0.06),
-    ("submit_svm_pca_smote", "components", machine, 0.04),
-]
-
-
-def run_submission(tables, job):
-    result = tables.result(job, "id")
+def run_submission(tables, job, **options):
+    result = tables.result(job, "id", **options)
     assert_array_equal(result.id, tables.scoring.id)
     assert result.action.between(0, 1).all()
     same_codes = tables.scoring[list(PREDICTORS)].astype(str).agg(" ".join, axis=1)
@@ -58,17 +22,46 @@ def run_submission(tables, job):
     return result
 
 
-@pytest.mark.parametrize("name, stage, model, allowed", CASES, ids=[case[0] for case in CASES])
-def test_submission_matches_a_direct_fit_of_its_winner(tables, name, stage, model, allowed):
-    result = run_submission(tables, getattr(submissions, name))
+@pytest.mark.parametrize("case", CASES, ids=[case[0] for case in CASES])
+def test_submission_matches_a_direct_fit_of_its_winner(tables, tmp_path, case):
+    name, stage, model, allowed = case
+    result = run_submission(tables, getattr(submissions, name), output_dir=str(tmp_path))
     grid = SUBMISSIONS[name].grid
     winner = {parameter: result[parameter].unique().item() for parameter in grid.parameters}
     assert winner in map(grid.settings, grid.candidates)
-    threshold = 0.01 if name == "submit_logistic_smote" else 0.001
-    points, outcomes, queries, _ = tables.features(stage, threshold=threshold)
-    if name.endswith("_smote"):
-        points, outcomes = brute_force.smote(points, outcomes)
-    assert np.mean(np.abs(result.action - model(points, outcomes, queries, **winner))) < allowed
+    assert_fits_its_winner(tables, case, winner, result.action)
+    if not winner:
+        return
+
+    def fresh_auc(settings):
+        folds = (tables.features(stage, fold) for fold in range(1, 6))
+        return np.mean([brute_force.auc(model(*fit, **settings), truth) for *fit, truth in folds])
+
+    tuning = to_frame(pq.read_table(tmp_path / f"{name}_tuning"))
+    assert tuning[tuning.best][list(winner)].drop_duplicates().to_dict("records") == [winner]
+    assert_allclose(tuning[tuning.best].mean_auc, tuning.mean_auc.max())
+    is_deterministic = allowed < 1e-4
+    if is_deterministic:
+        assert fresh_auc(winner) >= max(map(fresh_auc, map(grid.settings, grid.candidates))) - 0.03
+
+
+def test_report_submission_tuning(tables, tmp_path):
+    job = submissions.report_submission_tuning
+    report = tables.result(job, "config", "fold", output_dir=str(tmp_path))
+    assert report.job.nunique() == 14
+    for name, rows in report.groupby("job"):
+        workflow, by_config = SUBMISSIONS[name], rows.groupby("config").roc_auc
+        settings = rows[["config", "setting_1", "setting_2"]].dropna(axis=1)
+        assert_allclose(settings, np.repeat(workflow.grid.rows(), workflow.folds, axis=0))
+        assert (abs(rows.n - len(tables.training) / workflow.folds) < 1).all()
+        added = rows.train_rows + rows.n - len(tables.training)
+        assert (added > 0).all() if workflow.recipe.balance else (added == 0).all()
+        assert_allclose(rows.mean_auc, by_config.transform("mean"))
+        assert_allclose(rows.std_err, by_config.transform("sem"), atol=1e-12)
+        winner = rows.config[rows.mean_auc >= rows.mean_auc.max() - 1e-9].min()
+        assert_array_equal(rows.best, rows.config == winner)
+        assert len(pq.read_table(tmp_path / f"{name}_tuning")) == len(rows)
+        assert any((tmp_path / name).glob("part-*.csv"))
 
 
 def test_submit_logistic(tables):

@@ -9,12 +9,15 @@ from grantcast.conventions import UnfitDataError
 from grantcast.jobs import ingest_sql, submissions
 from grantcast.models.logistic import Logistic
 from grantcast.plans import catalog
-from grantcast.plans.delivery_run import run_submissions
+from grantcast.plans.delivery_run import Deliveries, run_submissions
 from grantcast.plans.grid import Grid
 from grantcast.plans.workflow import Workflow
 from grantcast.sources.csv_files import read_lines, read_submission
 from tests import brute_force
-from tests.support import assert_same_rows, to_frame
+from tests.jobs.direct_fits import CASES, assert_fits_its_winner
+from tests.support import Tables, assert_same_rows, to_frame
+
+SOURCE_ORDER = "file_id", "line_no"
 
 
 def test_the_short_run(spark, tables, tmp_path):
@@ -42,15 +45,23 @@ def test_the_short_run(spark, tables, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == rejected
 
 
-def test_the_full_run(tables):
+def test_the_full_run(spark, tables):
     keys = ["file_id", "record_no", "id"]
     result = tables.result(submissions.run_all_submissions, *keys)
     records = to_frame(tables.sql(ingest_sql.SCORING_RECORDS), *keys)
     assert set(result.job) == set(catalog.SUBMISSIONS) and result.action.between(0, 1).all()
+    delivered, cases = Tables(spark, tables.folder), {case[0]: case for case in CASES}
+    delivered.training = to_frame(tables.sql(ingest_sql.ACCEPTED_TRAINING_RECORDS), *SOURCE_ORDER)
+    delivered.scoring = records
     for job, rows in result.groupby("job"):
+        grid = catalog.SUBMISSIONS[job].grid
         assert rows[keys].values.tolist() == records[keys].values.tolist()
         (winner,) = rows[["setting_1", "setting_2"]].drop_duplicates().dropna(axis=1).values
-        assert tuple(winner) in [row[1:] for row in catalog.SUBMISSIONS[job].grid.rows()]
+        assert tuple(winner) in [row[1:] for row in grid.rows()]
+        if job in cases:
+            choices = map(grid.settings, grid.candidates)
+            settings = next(one for one in choices if list(one.values()) == list(winner))
+            assert_fits_its_winner(delivered, cases[job], settings, rows.action)
 
 
 @pytest.fixture
@@ -63,7 +74,7 @@ def files(tmp_path):
 
 def run(spark, files, workflows):
     lines = [read_lines(spark, f"{files}/{name}.csv") for name in ("train", "score")]
-    return run_submissions(*lines, f"{files}/out", workflows, predictors=["a", "b"])
+    return run_submissions(Deliveries(*lines, ["a", "b"]), f"{files}/out", workflows)
 
 
 @dataclass(frozen=True)
@@ -103,12 +114,53 @@ def test_submitting_from_the_command_line(spark, files):
     (part,) = (files / "out/submissions/submit_logistic").glob("part-*")
     header, *lines = part.read_text().splitlines()
     assert header == "id,Action"
-    assert sorted(line.split(",")[0] for line in lines) == ["1", "1", "NA", "NA"]
+    assert [line.split(",")[0] for line in lines] == ["1", "1", "NA", "NA"]
     predictions = spark.read.parquet(f"{files}/out/predictions/submit_logistic")
     traced = predictions.join(spark.read.parquet(f"{files}/out/input_files"), "file_id")
     assert [row.path.endswith("score.csv") for row in traced.collect()] == [True] * 4
 
 
+def test_the_command_line_takes_its_predictors_from_the_header(spark, tmp_path):
+    paths = [str(tmp_path / name) for name in ("train.csv", "score.csv", "out")]
+    records = ["1,red"] * 3 + ["0,red", "1,blue"] + ["0,blue"] * 3
+    (tmp_path / "train.csv").write_text("\n".join(["ACTION,role family", *records]))
+    (tmp_path / "score.csv").write_text("id,role\n7,red\n")
+    with pytest.raises(SystemExit, match="no scoring file has the columns role family"):
+        cli.main(["submit", *paths])
+    (tmp_path / "score.csv").write_text("Role Family,id\nred,7\nblue,5\n")
+    cli.main(["submit", *paths, "--jobs", "submit_logistic"])
+    written = read_submission(spark, f"{tmp_path}/out/submissions/submit_logistic").collect()
+    assert dict(written) == pytest.approx({7: 0.75, 5: 0.25}, abs=1e-3)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_any_columns_give_an_ordered_submission(own_tables):
+    def deliver(name, files):
+        numbered = ((key, *line) for key, texts in files.items() for line in enumerate(texts, 1))
+        own_tables.add(name, [dict(zip([*SOURCE_ORDER, "line_text"], line)) for line in numbered])
+
+    # The missing value counts as the first level, which is -3: integers come first, by value.
+    grants = {"12": 1, "12.0": 3, "other": 1, "9": 3, "-3": 1, "NA": 1}
+    records = [f"{int(n < k)},{value},,x" for value, k in grants.items() for n in range(4)]
+    unusable = ["ACTION,never", "7,1"]
+    deliver("train_lines", {1: ["Action,a.b `c`,outcome,", *records], 2: unusable})
+    values = ["+12", "other", "9", "-3", "unseen"] * 20
+    asked = [f"{value},,{number % 7}" for number, value in enumerate(values)]
+    header = "A.B `C`,outcome,id"
+    deliver("score_lines", {10: [header, *asked[50:], "broken"], 9: [header, *asked[:50]]})
+    result = own_tables.result(submissions.run_open_schema_submission, "position")
+    assert list(result.position) == list(range(1, 102))
+    assert list(result.id) == [number % 7 for number in range(100)] + [None]
+    expected = [0.5, 0.25, 0.75, 0.25, 0.25] * 20 + [0.25]
+    assert list(result.action) == pytest.approx(expected, abs=1e-3)
+    assert set(zip(result.predictors, result.width)) == {(2, 3)}
+
+
+def test_a_job_that_writes_needs_an_output_folder(tables):
+    with pytest.raises(SystemExit, match="--output"):
+        cli.main(["run", "submit_logistic", tables.folder])
+
+
 def test_running_a_job_again_replaces_its_output(spark, tables, tmp_path, capsys):
     for _ in range(2):
         cli.main(["run", "submit_logistic", tables.folder, "--output", str(tmp_path)])
