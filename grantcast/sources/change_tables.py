@@ -85,6 +85,10 @@ class KeyedTable:
         columns = StructType.fromDDL(self.schema).names
         return self._resolve(matching).where("NOT deleted").select(*columns)
 
+    def changed_keys(self, after: int | None) -> DataFrame:
+        """The keys that the commits after this one have written, once for each time."""
+        return self._changes.read(self._changes.commits(after)).select(*self.key)
+
     def last_commit(self) -> int | None:
         return self._changes.last_commit()
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +30,9 @@ class TrainingStore:
     """One training row per id whose current decision grants or denies its current request.
 
     A second table keeps each id's current message of either feed. That is where a decision waits
-    for its request, and what stops a late, older message from undoing a newer one. Commits are
-    numbered by the ``logged_at`` they reach up to, so the last one tells where to resume.
+    for its request, and what stops a late, older message from undoing a newer one. So messages may
+    be merged in any order and any number of times. The training table follows the second table
+    commit by commit, and catches up with it after a stop between the two.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -41,33 +44,36 @@ class TrainingStore:
     def rows(self) -> DataFrame:
         return self._training.read()
 
-    def catch_up(self, requests: DataFrame, decisions: DataFrame, increments: int) -> None:
-        """Merge everything logged since the last commit, in so many equally long increments."""
-        done = self._training.last_commit()
-        arrivals = _logged(requests.select("logged_at").union(decisions.select("logged_at")), done)
-        first, last = arrivals.selectExpr(
-            "unix_micros(min(logged_at))", "unix_micros(max(logged_at))"
-        ).first()
+    def merge_in_increments(self, messages: DataFrame, increments: int) -> None:
+        """Merge ``both_feeds`` in so many equally long stretches of ``logged_at``."""
+        messages = checkpoint(messages.withColumn("logged", F.unix_micros("logged_at")))
+        first, last = messages.agg(F.min("logged"), F.max("logged")).first()
         if first is None:
             return
         ends = {last - (last - first) * remaining // increments for remaining in range(increments)}
-        for end in sorted(ends):
-            self.merge(_logged(requests, done, end), _logged(decisions, done, end), commit=end)
-            done = end
+        for start, end in pairwise([first - 1, *sorted(ends)]):
+            self.merge(messages.where(F.col("logged").between(start + 1, end)))
+
+    def merge(self, messages: DataFrame) -> None:
+        """Insert, update or delete the rows of the ids that some of ``both_feeds`` are about."""
+        commit = (self._messages.last_commit() or 0) + 1
+        self._messages.merge(latest(messages, ["id", "feed"]), commit)
+        self.catch_up()
 
-    def merge(self, requests: DataFrame, decisions: DataFrame, commit: int) -> None:
-        """Insert, update or delete the rows of the ids that these messages are about."""
-        asked = timed_requests(requests).withColumn("feed", F.lit("request"))
-        decided = timed_decisions(decisions).withColumn("feed", F.lit("decision"))
-        arrived = asked.unionByName(decided, allowMissingColumns=True)
-        self._messages.merge(latest(arrived, ["id", "feed"]), commit)
-        current = checkpoint(self._messages.read(matching=arrived.select("id").distinct()))
+    def catch_up(self) -> None:
+        """Rewrite the training rows of all ids that have had a message since they were written."""
+        done, commit = self._training.last_commit(), self._messages.last_commit()
+        if done == commit:
+            return
+        touched = self._messages.changed_keys(after=done).select("id").distinct()
+        current = checkpoint(self._messages.read(matching=touched))
         pairs = pair_current(current.where("feed = 'request'"), current.where("feed = 'decision'"))
         withdrawn = F.expr("(outcome IN (0, 1)) IS NOT TRUE")
         self._training.merge(pairs.withColumn("deleted", withdrawn), commit)
 
 
-def _logged(feed: DataFrame, after: int | None, up_to: int | None = None) -> DataFrame:
-    if after is not None:
-        feed = feed.where(f"logged_at > timestamp_micros({after})")
-    return feed if up_to is None else feed.where(f"logged_at <= timestamp_micros({up_to})")
+def both_feeds(requests: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The messages of two tables or streams as one, each with its ``feed`` and ``event_time``."""
+    asked = timed_requests(requests).withColumn("feed", F.lit("request"))
+    decided = timed_decisions(decisions).withColumn("feed", F.lit("decision"))
+    return asked.unionByName(decided, allowMissingColumns=True)

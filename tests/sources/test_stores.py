@@ -1,10 +1,10 @@
 """Stored tables: replacing, merging, repeating and resuming."""
 
 from datetime import UTC, datetime, timedelta
+from itertools import permutations
 from math import nan
 from types import SimpleNamespace
 
-import pyarrow as pa
 import pytest
 
 from grantcast.conventions import UnfitDataError
@@ -14,7 +14,7 @@ from grantcast.sources.change_tables import KeyedTable
 from grantcast.sources.csv_files import read_lines
 from grantcast.sources.delivery_store import DeliveryStore
 from grantcast.sources.tables import SCHEMAS, read_table
-from grantcast.sources.training_store import TrainingStore
+from grantcast.sources.training_store import TrainingStore, both_feeds
 from grantcast.storage import shared_folder
 from tests.support import assert_same_rows
 
@@ -104,13 +104,27 @@ def test_merging_resumes_after_a_stop_and_ignores_repeats(spark, own_tables, tmp
         read_table(spark, own_tables.folder, feed).where("message_id < 3")
         for feed in ("request_feed", "decision_feed")
     ]
-    TrainingStore(spark, f"{tmp_path}/out/live_training").merge(*first_messages, commit=2 * 10**15)
+    TrainingStore(spark, f"{tmp_path}/out/live_training").merge(both_feeds(*first_messages))
     check([1, 3])
+    as_late_as_the_last = decision(6, 2, 1, 6)
+    own_tables.add("decision_feed", [as_late_as_the_last])
+    check([1, 2, 3])
 
 
-def test_a_missing_predictor_column_is_an_error(own_tables):
-    own_tables.add("access_score", pa.table({"id": [1], "resource_id": [2]}))
-    with pytest.raises(UnfitDataError, match="manager_id"):
+def test_a_feed_that_lags_behind_loses_nothing(tables, own_tables, tmp_path):
+    decisions = tables.arrow("decision_feed").sort_by("logged_at")
+    own_tables.add("request_feed", tables.arrow("request_feed"))
+    for arrived in decisions[: len(decisions) // 2], decisions[len(decisions) // 2 :]:
+        own_tables.add("decision_feed", arrived)
+        merged = own_tables.run(upkeep.merge_training_rows, output_dir=f"{tmp_path}/out")
+    assert_same_rows(merged, tables.sql(upkeep_sql.CURRENT_TRAINING_ROWS), ["id"])
+
+
+@pytest.mark.parametrize("lacking, whole", [*permutations(["access_train", "access_score"])])
+def test_a_missing_predictor_column_is_an_error(tables, own_tables, lacking, whole):
+    own_tables.add(lacking, tables.arrow(lacking).drop_columns("manager_id"))
+    own_tables.add(whole, tables.arrow(whole))
+    with pytest.raises(UnfitDataError, match=f"{lacking} lacks the columns manager_id"):
         own_tables.run(profiling.scoring_level_coverage)
 
 
