@@ -89,7 +89,8 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_rows: int = BLOCK
                 shape = bits.as_py(), -1, math.ceil(len(ids) / 64)
                 slices = np.frombuffer(slices.as_py(), np.uint64).reshape(shape)
                 for start in range(0, len(asked), _QUERIES_AT_ONCE):
-                    yield _best_in_block(ids, slices, asked.values.slice(start, _QUERIES_AT_ONCE), k)
+                    some = asked.values.slice(start, _QUERIES_AT_ONCE)
+                    yield _best_in_block(ids, slices, some, k)
 
     meetings = index_blocks.join(query_blocks.hint("merge"), ["group", "lane"])
     hits = meetings.select("ids", "bits", "slices", "queries").mapInArrow(search_blocks, _HITS)

@@ -78,7 +78,7 @@ def _sum_strip(slices: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _multiples(number: np.ndarray, largest: int) -> np.ndarray:
-    """The multiples from 0 to at least ``largest`` along a new middle axis, by repeated doubling."""
+    """The multiples from 0 to at least ``largest`` along a new middle axis, by doubling."""
     table = np.zeros_like(number)[:, None]
     for bit in range(int(largest).bit_length()):
         table = np.concatenate([table, _add(table, _shifted(number, bit)[:, None])], axis=1)

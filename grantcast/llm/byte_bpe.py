@@ -58,7 +58,8 @@ def decode_tokens(encoded: DataFrame, rank_file: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = ByteCodec(ranks.value)
         for batch in bounded(batches, "token_ids", _BATCH_SIZE):
-            decoded = [codec.decode(ids.values.drop_null().to_numpy()) for ids in batch["token_ids"]]
+            lists = (ids.values.drop_null().to_numpy() for ids in batch["token_ids"])
+            decoded = [codec.decode(ids) for ids in lists]
             yield batch.append_column("decoded", pa.array(decoded, pa.binary()))
 
     ids = F.coalesce("token_ids", F.array()).cast("array<int>").alias("token_ids")

@@ -92,8 +92,8 @@ def format_conversations(
     The input has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Turns are
     ordered by number with nulls last, then by role and text. Repeated rows are repeated turns, a
     null role or text is empty, and null ids form one conversation. There is one span for the text
-    of each turn in a trained role, with ``start`` and ``end`` in code points (from 0, end exclusive)
-    and ``byte_start`` and ``byte_end`` in UTF-8.
+    of each turn in a trained role, with ``start`` and ``end`` in code points (from 0, end
+    exclusive) and ``byte_start`` and ``byte_end`` in UTF-8.
 
     Turns are escaped where they lie, and then shuffled once. An output row has to fit in memory, so
     give ``turns_per_part`` if a conversation may not: part p then holds the turns numbered from

@@ -15,7 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each pass renames every node after the first of its neighbourhood and drops the links that this
     turns into loops. Ordering by id collapses a star at once. Every other pass uses a random order,
-    which shrinks any graph, even a long chain, by a constant share (Bögeholz, Brand and Todor 2020).
+    which shrinks any graph, even a long chain, by a constant share (Bögeholz et al. 2020).
     """
     links = checkpoint(links.select("a", "b"))
     names = links.selectExpr("a AS node", "a AS component")

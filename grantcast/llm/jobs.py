@@ -143,7 +143,9 @@ def tokenize_and_verify(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
     )
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode every document, and report digests of the ids and of the bytes."""
     docs = read_table(spark, data_dir, "documents")
     return tokenize_and_verify(docs, tokenizer_dir).drop("token_ids")

@@ -48,7 +48,7 @@ PHRASE_WORDS = 3
 def judge_documents(
     docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
-    """``doc_id``, the counts of its whole ``text``, its ``failed_rules`` and whether it is ``kept``.
+    """``doc_id``, the counts of its whole ``text``, its ``failed_rules``, and ``kept`` if none.
 
     There is one row per input row, and other columns are ignored. A null text is empty: all its
     counts are zero, and a ratio to zero fails no rule. A text of n words takes O(n log n) steps.

@@ -50,7 +50,7 @@ class Similarity:
 
     @property
     def least_overlap(self) -> float:
-        """The share of their summed weights that two sets need in common, less a rounding margin."""
+        """The share of their summed weights that two sets need in common, less rounding."""
         return self.threshold / (1 + self.threshold) * (1 - 1e-9)
 
     def idf(self, frequency: np.ndarray, documents: int) -> np.ndarray:
@@ -123,4 +123,5 @@ class _Profiler:
 
     @cached_property
     def _sampler(self) -> BandSampler:
-        return BandSampler(self.similarity.bands, self.similarity.band_samples, self.similarity.seed)
+        similarity = self.similarity
+        return BandSampler(similarity.bands, similarity.band_samples, similarity.seed)

@@ -29,7 +29,7 @@ def is_phone_number(match: Column) -> Column:
 
 
 def is_iban(match: Column) -> Column:
-    """15 to 34 characters that leave 1 modulo 97, with the first four last and A to Z as 10 to 35."""
+    """15 to 34 characters that leave 1 modulo 97, the first four read last and A as 10."""
 
     def append(remainder: Column, symbol: Column) -> Column:
         value = F.conv(symbol, 36, 10).cast("int")

@@ -50,18 +50,19 @@ def page_records(
 ) -> DataFrame:
     """The bytes of one WARC ``record`` for each row of ``page_id``, ``url`` and ``html``.
 
-    Of the pages with an equal payload of ``min_revisit_bytes`` or more, that with the smallest id is
-    a response, and the others are revisits that refer to it and omit the payload. A null html is an
-    empty payload, a null url gives the record's own id as the target, and a page with a null id is
-    always a response. A repeated row gives a repeated record. Other columns are ignored.
+    Of the pages with an equal payload of ``min_revisit_bytes`` or more, that with the smallest id
+    is a response, and the others are revisits that refer to it and omit the payload. A null html is
+    an empty payload, a null url gives the record's own id as the target, and a page with a null id
+    is always a response. A repeated row gives a repeated record. Other columns are ignored.
     """
     body = text_or_empty("html").cast("binary")
     digested = pages.select("page_id", "url", body.alias("body"), F.sha2(body, 256).alias("digest"))
     large = digested.where(F.length("body") >= min_revisit_bytes).select("page_id", "digest")
-    revisits = with_group_totals(checkpoint(large), "digest", "page_id", original=(F.min, "page_id"))
-    revisits = broadcast_if_few(revisits.where("page_id > original").distinct())
+    grouped = with_group_totals(checkpoint(large), "digest", "page_id", original=(F.min, "page_id"))
+    revisits = broadcast_if_few(grouped.where("page_id > original").distinct())
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    return digested.join(revisits, ["page_id", "digest"], "left").select(_record(date).alias("record"))
+    marked = digested.join(revisits, ["page_id", "digest"], "left")
+    return marked.select(_record(date).alias("record"))
 
 
 def write_archives(records: DataFrame, folder: str, compress: bool = True) -> int:
@@ -142,7 +143,8 @@ def archived_pages(records: DataFrame) -> DataFrame:
     def page_id(name: str) -> Column:
         return F.regexp_extract(field(name), "<urn:page:(.*)>", 1).try_cast("bigint")
 
-    size = F.when(is_response, F.length("payload")).otherwise(field("payload-length").cast("bigint"))
+    stated_size = field("payload-length").cast("bigint")
+    size = F.when(is_response, F.length("payload")).otherwise(stated_size)
     declared = F.substring_index(field("warc-payload-digest"), ":", -1)
     return records.select(
         page_id("warc-record-id").alias("page_id"),

@@ -17,7 +17,7 @@ _CHUNK_BYTES = 8_192
 
 
 class Record(NamedTuple):
-    """Header fields by lower-case name, the block if it was wanted, and the offset of what follows."""
+    """Header fields by lower-case name, the block if wanted, and the offset of what follows."""
 
     fields: dict[str, str]
     block: bytes | None

@@ -64,7 +64,8 @@ def test_only_conflicts_are_escaped_and_parts_add_up(spark):
         "<|im_start|>assistant\né\\u003c|im_end|><|im_end|>\n"
         "<|im_start|>user\n<|im_end|>\n"
     )
-    assert [whole.formatted[span.start : span.end] for span in whole.loss_spans] == ["é\\u003c|im_end|>"]
+    (span,) = whole.loss_spans
+    assert whole.formatted[span.start : span.end] == "é\\u003c|im_end|>"
     parts = sorted(format_conversations(turns, turns_per_part=2).collect())
     assert [part.part for part in parts] == [0, 1]
     assert "".join(part.formatted for part in parts) == whole.formatted

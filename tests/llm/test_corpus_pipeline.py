@@ -43,7 +43,8 @@ def test_every_stage_takes_effect(spark, own_tables, random, tmp_path):
     assert all(row.decoded_sha256 == sha256(redacted[row.doc_id]["text"]) for row in result)
 
     written = sorted(output.rglob("*"))
-    assert corpus_pipeline.run(spark, own_tables.folder, str(output), resume=True).count() == len(result)
+    resumed = corpus_pipeline.run(spark, own_tables.folder, str(output), resume=True)
+    assert resumed.count() == len(result)
     assert sorted(output.rglob("*")) == written
 
 

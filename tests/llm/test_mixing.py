@@ -79,8 +79,9 @@ def test_the_order_is_that_of_a_fair_queue(spark, random, many_partitions):
 
 
 def test_unweighted_sources_repeated_rows_and_a_budget_beyond_supply(spark):
-    rows = [(1, "a", "x y"), (1, "a", "x y"), (2, "b", "x"), (3, "c", "x " * 50_000), (None, "a", "x")]
-    weights = small_table(spark, [("a", 0.3), ("b", None), ("z", 1.0)], "source string, weight double")
+    rows = [(1, "a", "x y")] * 2 + [(2, "b", "x"), (3, "c", "x " * 50_000), (None, "a", "x")]
+    listed = [("a", 0.3), ("b", None), ("z", 1.0)]
+    weights = small_table(spark, listed, "source string, weight double")
     result = by_id(plan_mix(table(spark, rows, SCHEMA), weights).summary())
     outcome = {key: (row["target"], row["taken"]) for key, row in result.items()}
     assert outcome == {1: (12, 12), 2: (0, 0), 3: (0, 0)}

@@ -50,7 +50,8 @@ def test_base_spans_of_sample_and_odd_texts(tables, own_tables, random):
     for key, text in enumerate(texts):
         row, spans = result[key], direct_spans(text)
         assert row["base_sha256"] == sha256(",".join(spans)), text
-        assert [span for span in row["spans"].split(",") if span.split(":")[0] in BASE_KINDS] == spans
+        listed = row["spans"].split(",")
+        assert [span for span in listed if span.split(":")[0] in BASE_KINDS] == spans
         for kind in BASE_KINDS:
             assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in spans)
 

@@ -45,7 +45,8 @@ def test_the_rules_count_right_and_follow_the_labels(tables):
 
 def test_counts_of_odd_texts(spark, random):
     texts = jumbles(random, ["a", "b ", "😀 ", " ", "\n", "\r\n", "\x0b", "\xa0", "#", "<"], 300, 60)
-    texts += [None, "", "a a a", "a a a a", "x\nx\n \n \nx\r\n", " ".join(prose(random, 50_000) * 2)]
+    texts += [None, "", "a a a", "a a a a", "x\nx\n \n \nx\r\n"]
+    texts += [" ".join(prose(random, 50_000) * 2)]
     result = by_id(judge_documents(documents(spark, texts)))
     for key, text in enumerate(texts):
         assert direct_counts(text).items() <= result[key].items(), text
@@ -77,7 +78,8 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark, random):
 
 def test_own_rules_and_no_documents(spark):
     rules = [Rule("wordy", "n_words", maximum=1)]
-    assert [row.text for row in keep_passing(documents(spark, ["a", "a b"]), rules).collect()] == ["a"]
+    (kept,) = keep_passing(documents(spark, ["a", "a b"]), rules).collect()
+    assert kept.text == "a"
     assert judge_documents(documents(spark, [])).collect() == []
 
 
@@ -86,7 +88,8 @@ def test_the_classifier_never_learns_from_held_out_labels(tables, own_tables):
         return zlib.crc32(str(key).encode()) % 5 == 0
 
     labels = tables.arrow("labels")
-    flipped = [{**row, "quality": 0} if held_out(row["doc_id"]) else row for row in labels.to_pylist()]
+    rows = labels.to_pylist()
+    flipped = [{**row, "quality": 0} if held_out(row["doc_id"]) else row for row in rows]
     own_tables.add("labels", pa.Table.from_pylist(flipped, labels.schema))
     own_tables.add("documents", tables.arrow("documents").select(["doc_id", "text"]))
     result, again = (by_id(folder.run(jobs.quality_scores)) for folder in (tables, own_tables))

@@ -21,7 +21,8 @@ def direct_search(rows, k):
     ]
     hits = []
     for query_id, query in sorted(dict(codes).items()):
-        scored = sorted((-sum(map(int.__mul__, query, c)), key) for key, c in codes if key != query_id)
+        others = ((key, vector) for key, vector in codes if key != query_id)
+        scored = sorted((-sum(a * b for a, b in zip(query, vector)), key) for key, vector in others)
         hits += [(query_id, rank, key, -loss) for rank, (loss, key) in enumerate(scored[:k], 1)]
     return hits
 

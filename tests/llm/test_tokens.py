@@ -31,7 +31,7 @@ def odd_texts(random):
 def byte_library():
     lines = Path(vocabulary_path(jobs.BYTE_VOCABULARY)).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def library_counts(name, texts):
@@ -41,7 +41,8 @@ def library_counts(name, texts):
 
 def test_the_counting_job(tables):
     texts, result = sample_texts(tables), by_id(tables.run(jobs.token_counts))
-    for (key, text), count in zip(texts.items(), library_counts(jobs.WORD_VOCABULARY, texts.values())):
+    counts = library_counts(jobs.WORD_VOCABULARY, texts.values())
+    for (key, text), count in zip(texts.items(), counts):
         assert list(result[key].values()) == [key, len(text.encode()), count, count > 2048]
 
 

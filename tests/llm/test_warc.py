@@ -37,10 +37,10 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, random, compress):
     assert write_archives(page_records(table(spark, rows, SCHEMA)), folder, compress) == len(rows)
     found = archived_pages(read_archives(spark, folder, split_bytes=3_000)).drop("url").collect()
     originals = {3: 2, 9: 6}
-    expected = [
-        (key, len(body), sha256(body), "revisit" if key in originals else "response", originals.get(key))
-        for key, body in ((key, (html or "").encode()) for key, _, html in rows)
-    ]
+    expected = []
+    for key, _, html in rows:
+        body, kind = (html or "").encode(), "revisit" if key in originals else "response"
+        expected.append((key, len(body), sha256(body), kind, originals.get(key)))
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
     with pytest.raises(FileExistsError):
         write_archives(spark.sql("SELECT binary('') AS record"), folder)
@@ -58,7 +58,8 @@ def test_records_inside_payloads_are_not_records(spark, tmp_path):
 
 def test_damage_is_reported_unless_it_is_tolerated(spark, tmp_path):
     # The second record is deliberately cut short.
-    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(record(b"one")) + gzip.compress(record(b"two"))[:-9])
+    one, two = (gzip.compress(record(block)) for block in (b"one", b"two"))
+    (tmp_path / "a.warc.gz").write_bytes(one + two[:-9])
     with pytest.raises(PythonException, match="no well-formed WARC record"):
         read_archives(spark, str(tmp_path)).collect()
     assert payloads(read_archives(spark, str(tmp_path), strict=False)) == [b"one"]
