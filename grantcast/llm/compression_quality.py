@@ -1,13 +1,15 @@
 """A quality classifier that compresses each text with a dictionary of good and one of bad text.
 
 A text's *margin* is the number of bytes that the good dictionary saves over the bad one, per byte
-of text. A sigmoid, fitted on texts that neither dictionary has seen, turns it into a probability.
+of text. The whole text is compressed in short windows, each on its own, because a long text would
+soon be its own best dictionary. A sigmoid, fitted on texts that neither dictionary has seen, turns
+the margin into a probability.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,46 +21,56 @@ from grantcast.conventions import DEFAULT_SEED
 from grantcast.functions.numeric import random_bits
 from grantcast.llm.batches import bounded
 from grantcast.llm.expressions import text_or_empty
-from grantcast.models.calibration import fit_sigmoids
+from grantcast.models.log_loss import loss_terms, minimise_log_loss
+from grantcast.operators.iteration import solve_on_block
 from grantcast.storage import checkpoint
 
 LEVEL = 3
+WINDOW_BYTES = 512
 PASSAGE_BYTES = 2_048
 
 # Added to a text's length, so that a byte more or less says little about a very short text.
-_DAMPING_BYTES = 32
+_DAMPING_BYTES = 256
 _BATCH_BYTES = 1 << 22
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """Two zstandard dictionaries and the sigmoid of their margin."""
+    """Two zstandard dictionaries and the sigmoid of their margin.
+
+    The log-odds are ``intercept + slope * margin + shift * evidence``. The *evidence* grows from 0
+    to 1 with a text's length, so that a very short text falls back on the share of good ones.
+    """
 
     good: bytes
     bad: bytes
     intercept: float = 0.0
     slope: float = 0.0
+    shift: float = 0.0
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, the ``margin`` of its whole ``text`` and the ``score``, from 0 to 1.
+        """``doc_id``, the ``margin`` and ``evidence`` of its whole ``text``, and the ``score``.
 
-        There is one row per input row, and equal texts get equal scores. A null or empty text has
-        margin 0. Other columns are ignored, and nothing is shuffled.
+        There is one row per input row, scores lie between 0 and 1, and equal texts get equal ones.
+        A null or empty text has no margin and no evidence. Other columns are ignored, and nothing
+        is shuffled.
         """
         dictionaries = self.good, self.bad
 
-        def margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            good, bad = map(_compressor, dictionaries)
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            compressors = list(map(_compressor, dictionaries))
             for batch in bounded(batches, "text", _BATCH_BYTES):
-                margin = [
-                    (len(bad.compress(text)) - len(good.compress(text)))
-                    / (len(text) + _DAMPING_BYTES)
-                    for text in batch["text"].to_pylist()
-                ]
-                yield pa.record_batch({"doc_id": batch["doc_id"], "margin": np.array(margin)})
-
-        measured = _encoded(docs).mapInArrow(margins, "doc_id bigint, margin double")
-        log_odds = self.intercept + self.slope * F.col("margin")
+                texts = batch["text"].to_pylist()
+                good, bad = (_compressed_sizes(compressor, texts) for compressor in compressors)
+                size = np.array(list(map(len, texts)))
+                margin, evidence = np.array([bad - good, size]) / (size + _DAMPING_BYTES)
+                yield pa.record_batch(
+                    {"doc_id": batch["doc_id"], "margin": margin, "evidence": evidence}
+                )
+
+        schema = "doc_id bigint, margin double, evidence double"
+        measured = _encoded(docs).mapInArrow(measure, schema)
+        log_odds = self.intercept + self.slope * F.col("margin") + self.shift * F.col("evidence")
         return measured.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
@@ -67,7 +79,7 @@ def fit_classifier(
     labels: DataFrame,
     sample_rows: int = 20_000,
     passages: int = 4_000,
-    dictionary_bytes: int = 16_384,
+    dictionary_bytes: int = 65_536,
     seed: int = DEFAULT_SEED,
 ) -> CompressionClassifier:
     """Learn from the documents that ``labels`` gives a ``quality`` of 1 (good) or 0 (bad).
@@ -98,11 +110,25 @@ def fit_classifier(
     classifier = CompressionClassifier(good, bad)
 
     unseen = sample.where(calibrates)
-    margins = classifier.score(unseen).join(unseen.select("doc_id", "outcome").distinct(), "doc_id")
-    sigmoid = fit_sigmoids(checkpoint(margins.withColumn("model", F.lit(0))), ["model"]).first()
-    if sigmoid is None:
-        return classifier
-    return replace(classifier, intercept=sigmoid["intercept"], slope=sigmoid["slope"])
+    outcomes = unseen.select("doc_id", "outcome").distinct()
+    measured = classifier.score(unseen).dropDuplicates(["doc_id"]).join(outcomes, "doc_id")
+    rows = sorted(measured.select("outcome", "margin", "evidence").collect())
+    return CompressionClassifier(good, bad, *_calibrate(np.array(rows))) if rows else classifier
+
+
+def _calibrate(rows: np.ndarray) -> list[float]:
+    """Fit rows of (outcome, margin, evidence) to Platt's targets, which keep the fit finite."""
+    good = rows[:, 0].sum()
+    targets = np.where(rows[:, 0], (good + 1) / (good + 2), 1 / (len(rows) - good + 2))
+    prior = float(np.log(targets.mean() / (1 - targets.mean())))
+
+    def sums(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        loss, residual, curvature = loss_terms(prior + features @ weights, targets)
+        hessian = (features.T * curvature) @ features
+        return np.concatenate([[len(features), loss], residual @ features, hessian.ravel()])
+
+    weights, _ = solve_on_block(rows[:, 1:], sums, minimise_log_loss(np.zeros(2)))
+    return [prior, *weights.tolist()]
 
 
 def _encoded(docs: DataFrame) -> DataFrame:
@@ -126,6 +152,14 @@ def _train_dictionary(chosen: DataFrame, size: int) -> bytes:
         return b"".join(passages)
 
 
+def _compressed_sizes(compressor: zstandard.ZstdCompressor, texts: list[bytes]) -> np.ndarray:
+    def size(text: bytes) -> int:
+        starts = range(0, len(text), WINDOW_BYTES)
+        return sum(len(compressor.compress(text[at : at + WINDOW_BYTES])) for at in starts)
+
+    return np.array(list(map(size, texts)))
+
+
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(
         level=LEVEL,
