@@ -169,6 +169,18 @@ def logistic(points, outcomes, queries, penalty=0.0, mixture=0.0) -> np.ndarray:
     return sigmoid(linear_scores(queries, beta))
 
 
+def determined_logistic(points, outcomes, queries) -> tuple[np.ndarray, np.ndarray]:
+    """Unpenalised probabilities, and which of them the likelihood fixes.
+
+    It does so only within the span of the training rows that are not separated.
+    """
+    beta = fit_logistic(points, outcomes)
+    firm = with_intercept(points[np.abs(linear_scores(points, beta)) < 15])
+    design, gram = with_intercept(queries), firm.T @ firm
+    determined = np.abs(design @ np.linalg.pinv(gram, 1e-10) @ gram - design).max(axis=1) < 1e-6
+    return sigmoid(design @ beta), determined
+
+
 def log_loss(points, targets, beta) -> float:
     log_odds = with_intercept(points) @ beta
     return np.mean(np.logaddexp(0, log_odds) - targets * log_odds)

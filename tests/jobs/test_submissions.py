@@ -68,12 +68,8 @@ def test_submit_logistic(tables):
     result, training = run_submission(tables, submissions.submit_logistic), tables.training
     points = brute_force.indicators(training, training, 0.01)
     queries = brute_force.indicators(training, tables.scoring, 0.01)
-    beta = brute_force.fit_logistic(points, training.outcome.to_numpy())
-    # The likelihood fixes a row's probability only within the span of the rows not separated.
-    firm = brute_force.with_intercept(points[np.abs(brute_force.linear_scores(points, beta)) < 15])
-    design, gram = brute_force.with_intercept(queries), firm.T @ firm
-    determined = np.abs(design @ np.linalg.pinv(gram, 1e-10) @ gram - design).max(axis=1) < 1e-6
-    expected = brute_force.sigmoid(design @ beta)
+    outcomes = training.outcome.to_numpy()
+    expected, determined = brute_force.determined_logistic(points, outcomes, queries)
     assert determined.mean() > 0.2
     assert np.abs(result.action - expected)[determined].max() < 1e-4
 
