@@ -24,9 +24,11 @@ def level_log_odds(rows, granted, mu, variance) -> np.ndarray:
     # Newton's method cannot overshoot when it starts at the sigmoid's inflection point.
     log_odds = np.zeros(np.broadcast(rows, granted, mu, variance).shape)
     for _ in range(_MAX_STEPS):
-        p = 1 / (1 + np.exp(-log_odds))
-        excess = mu - log_odds + variance * (granted - rows * p)
-        step = excess / (1 + variance * rows * p * (1 - p))
+        odds_against = np.exp(-log_odds)
+        # Taking 1 - p instead of q would lose all digits for a huge level with grants only.
+        p, q = 1 / (1 + odds_against), odds_against / (1 + odds_against)
+        excess = mu - log_odds + variance * (granted * q - (rows - granted) * p)
+        step = excess / (1 + variance * rows * p * q)
         moving = np.abs(step) > 1e-13
         if not moving.any():
             break
