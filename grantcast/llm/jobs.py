@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantcast.llm import bit_sliced, chat, warc
-from grantcast.llm.byte_bpe import decode_tokens, encode_texts
+from grantcast.llm.byte_bpe import encode_texts
 from grantcast.llm.compression_quality import fit_classifier
 from grantcast.llm.mixing import Mix, cycle_weights, plan_mix
 from grantcast.llm.near_duplicates import find_near_duplicates
@@ -134,7 +134,7 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_and_verify(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The ``token_ids`` of each row, their number, and digests of them and of their decoding."""
     ranks = vocabulary_path(BYTE_VOCABULARY, tokenizer_dir)
-    return decode_tokens(encode_texts(docs, ranks), ranks).select(
+    return encode_texts(docs, ranks, and_decode=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
