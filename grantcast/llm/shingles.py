@@ -4,7 +4,7 @@ There are about as many shingles as words, far too many to be rows. So the docum
 blocks of bounded size, and shingles travel in packed arrays:
 
 1. Each block sends its distinct shingles, with its own counts, to buckets by hash.
-2. Each bucket adds up the counts and answers every block that asked.
+2. Each bucket adds up the counts, and answers each block about the shingles that are shared.
 3. Each block joins the answers to its postings, which went along without being opened.
 
 A block mentions a shingle once, so no bucket is hot however common a passage is.
@@ -13,21 +13,31 @@ A block mentions a shingle once, so no bucket is hot however common a passage is
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from grantcast.functions.arrow import keep_freed_memory
 from grantcast.llm.batches import bounded, run_starts
-
-_PACKETS = "block bigint, bucket bigint, arrays array<binary>"
+from grantcast.llm.packing import PACKED_LIST, compress, decompress, pack_lists, unpack_lists
+
+# A question has keys and counts from place ``start`` of its block's vocabulary, and an answer has
+# the ``places`` of its keys. A block's ``own`` arrays travel under a negative bucket.
+_PACKETS = (
+    f"block bigint, bucket bigint, start bigint, keys {PACKED_LIST}, counts {PACKED_LIST}, "
+    f"places {PACKED_LIST}, own array<binary>"
+)
+_PACKED = pa.struct({"first": pa.int64(), "width": pa.int64(), "content": pa.binary()})
+_PACKET_TYPES = {
+    **dict.fromkeys(["block", "bucket", "start"], pa.int64()),
+    **dict.fromkeys(["keys", "counts", "places"], _PACKED),
+    "own": pa.list_(pa.binary()),
+}
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -61,7 +71,7 @@ def map_shingled_blocks(
         keep_freed_memory()
         first = TaskContext.get().partitionId() << 32
         for block, batch in enumerate(bounded(batches, "text", block_bytes), first):
-            yield _questions(block, batch, width, buckets)
+            yield from _questions(block, batch, width, buckets).to_batches()
 
     def finish(packets: pa.Table) -> pa.Table:
         return function(_reassemble(packets))
@@ -81,7 +91,7 @@ def shingle_keys(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     is_word = pc.greater(pc.binary_length(split.flatten()), 0)
     owner = pc.list_parent_indices(split).filter(is_word).to_numpy()
     coded = split.flatten().filter(is_word).dictionary_encode()
-    spellings = pc.utf8_lower(coded.dictionary).cast(pa.large_binary()).to_pylist()
+    spellings = pc.utf8_lower(coded.dictionary).cast(pa.binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
     lengths = np.bincount(owner, minlength=len(texts))
@@ -104,7 +114,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def _questions(block: int, batch: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
+def _questions(block: int, batch: pa.RecordBatch, width: int, buckets: int) -> pa.Table:
     keys, sizes = shingle_keys(batch["text"], width)
     digests = b"".join(map(xxhash.xxh3_128_digest, np.split(keys, np.cumsum(sizes)[:-1])))
     vocabulary, terms = np.unique(keys, return_inverse=True)
@@ -113,56 +123,53 @@ def _questions(block: int, batch: pa.RecordBatch, width: int, buckets: int) -> p
     terms, documents = np.divmod(postings, len(batch))
     frequencies = np.bincount(terms)
 
-    own = batch["doc_id"].to_numpy(), np.frombuffer(digests, np.uint64), documents, counts
-    packets = {-1 - block: own}
+    identities = batch["doc_id"].to_numpy(), np.frombuffer(digests, np.uint64)
+    own = list(map(compress, (*identities, documents, counts, frequencies)))
     homes = ((vocabulary >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-    for start, end in pairwise([*run_starts(homes), len(homes)]):
-        packets[int(homes[start])] = _gaps(vocabulary[start:end]), frequencies[start:end]
-    packed = [list(map(_pack, arrays)) for arrays in packets.values()]
-    return pa.record_batch({"block": [block] * len(packed), "bucket": [*packets], "arrays": packed})
+    starts = run_starts(homes)
+    questions = _packets(
+        block=np.full(len(starts), block),
+        bucket=homes[starts],
+        start=starts,
+        keys=pack_lists(vocabulary, starts, rising=True),
+        counts=pack_lists(frequencies, starts),
+    )
+    return pa.concat_tables([_packets(block=[block], bucket=[-1 - block], own=[own]), questions])
 
 
 def _answer(packets: pa.Table) -> pa.Table:
     if packets["bucket"][0].as_py() < 0:
         return packets
-    gaps, counts = zip(*(map(_unpack, arrays) for arrays in packets["arrays"].to_pylist()))
-    asked = [np.cumsum(steps) for steps in gaps]
-    _, terms = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.bincount(terms, np.concatenate(counts)).astype(np.uint64)[terms]
-    frequencies = np.split(totals, np.cumsum([len(keys) for keys in asked])[:-1])
-    answers = [
-        [_pack(_gaps(keys[frequency > 1])), _pack(frequency), _pack(own)]
-        for keys, frequency, own in zip(asked, frequencies, counts)
-    ]
-    return packets.drop_columns("arrays").append_column("arrays", pa.array(answers))
+    keys, asker = unpack_lists(packets["keys"], rising=True)
+    _, terms = np.unique(keys, return_inverse=True)
+    totals = np.bincount(terms, unpack_lists(packets["counts"])[0])[terms]
+    shared = np.flatnonzero(totals > 1)
+    places = shared + (packets["start"].to_numpy() - run_starts(asker))[asker[shared]]
+    starts = run_starts(asker[shared])
+    answered = asker[shared[starts]]
+    return _packets(
+        block=packets["block"].to_numpy()[answered],
+        bucket=packets["bucket"].to_numpy()[answered],
+        keys=pack_lists(keys[shared], starts, rising=True),
+        counts=pack_lists(totals[shared], starts),
+        places=pack_lists(places, starts, rising=True),
+    )
 
 
 def _reassemble(packets: pa.Table) -> ShingledBlock:
-    own, *answers = packets.sort_by("bucket")["arrays"].to_pylist()
-    doc_ids, digests, document, count = (_unpack(packed).view(np.int64) for packed in own)
-    gaps, totals, asked = zip(*(map(_unpack, arrays) for arrays in answers))
-    frequency, postings = np.concatenate(totals), np.concatenate(asked).view(np.int64)
-    key = np.zeros(len(frequency), np.uint64)
-    key[frequency > 1] = np.concatenate([np.cumsum(steps) for steps in gaps])
+    (own,) = packets["own"].drop_null().to_pylist()
+    doc_ids, digests, document, count, postings = (decompress(part).view(np.int64) for part in own)
+    answers = packets.filter(packets["own"].is_null())
+    places, _ = unpack_lists(answers["places"], rising=True)
+    frequency, key = np.ones(len(postings), np.uint64), np.zeros(len(postings), np.uint64)
+    frequency[places], _ = unpack_lists(answers["counts"])
+    key[places], _ = unpack_lists(answers["keys"], rising=True)
     by_posting = np.repeat(frequency, postings), np.repeat(key, postings)
     return ShingledBlock(doc_ids, digests.reshape(-1, 2), document, count, *by_posting)
 
 
-def _gaps(rising: np.ndarray) -> np.ndarray:
-    return np.diff(rising, prepend=np.uint64(0))
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Integers with their bytes sorted by significance, which makes small ones compress well."""
-    values = values.astype("<u8")
-    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    planes = values.view(np.uint8).reshape(-1, 8)[:, :width].T
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    for place, plane in enumerate(planes):
-        values[:, place] = plane
-    return values.view("<u8").ravel()
+def _packets(**columns) -> pa.Table:
+    """Rows of ``_PACKETS``, with nulls in the columns that are not given."""
+    size = len(columns["block"])
+    filled = {name: columns.get(name, pa.nulls(size, kind)) for name, kind in _PACKET_TYPES.items()}
+    return pa.table(filled, pa.schema(_PACKET_TYPES))
