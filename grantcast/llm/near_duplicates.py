@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from grantcast.llm.batches import from_lists
 from grantcast.llm.components import connected_components, rename
-from grantcast.llm.groups import broadcast_if_few, with_group_totals
+from grantcast.llm.groups import broadcast_if_few, checkpoint_and_release, with_group_totals
 from grantcast.llm.text_profiles import Similarity, profile_texts
 from grantcast.llm.weighted_minhash import overlap
 from grantcast.storage import checkpoint
@@ -41,7 +41,7 @@ def find_near_duplicates(
     into one class. Other columns are ignored. A task holds about ``task_bytes`` of texts or sets
     at a time; the result does not depend on it.
     """
-    profiles = checkpoint(profile_texts(docs, similarity, task_bytes))
+    profiles = checkpoint_and_release(profile_texts(docs, similarity, task_bytes))
     firsts = profiles.where("fingerprint IS NOT NULL")
     texts = with_group_totals(
         firsts.select("first_id", "fingerprint"),
@@ -50,12 +50,9 @@ def find_near_duplicates(
         text_id=(F.min, "first_id"),
     )
     texts = checkpoint(texts.groupBy("first_id").agg(F.min("text_id").alias("text_id")))
-    sets = checkpoint(
-        firsts.where("size(bands) > 0")
-        .join(texts.where("first_id = text_id"), "first_id")
-        .drop("doc_id", "first_id", "fingerprint")
-    )
-    labels = _label_texts(sets, similarity, task_bytes)
+    banded = firsts.where("size(bands) > 0").withColumnRenamed("first_id", "text_id")
+    distinct = banded.join(texts.where("first_id = text_id"), "text_id", "left_semi")
+    labels = _label_texts(_bucket_members(distinct), banded, similarity, task_bytes)
     classes = with_group_totals(labels, "label", "text_id", component=(F.min, "text_id"))
     named = rename(texts, "text_id", classes.withColumnRenamed("text_id", "node"))
     return (
@@ -83,14 +80,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.to(docs.schema)
 
 
-def _label_texts(sets: DataFrame, similarity: Similarity, task_bytes: int) -> DataFrame:
-    """``text_id`` and a ``label`` that is equal exactly for connected texts."""
-    members = _bucket_members(sets)
+def _label_texts(
+    members: DataFrame, profiles: DataFrame, similarity: Similarity, task_bytes: int
+) -> DataFrame:
+    """Each member's ``text_id`` and a ``label`` that is equal exactly for connected texts."""
     pivots = checkpoint(
         members.groupBy("text_id").agg(
             F.min("pivot")["text_id"].alias("pivot"), F.max("bytes").alias("bytes")
         )
     )
+    sets = profiles.join(pivots, "text_id", "left_semi").drop("doc_id", "fingerprint", "rarity")
+    sets = checkpoint_and_release(sets)
     stars = pivots.selectExpr(
         "text_id", "text_id AS label", "bytes", "explode(array_distinct(array(pivot, text_id))) AS hub"
     )
@@ -114,11 +114,11 @@ def _label_texts(sets: DataFrame, similarity: Similarity, task_bytes: int) -> Da
         earlier_rows = rows
 
 
-def _bucket_members(sets: DataFrame) -> DataFrame:
+def _bucket_members(profiles: DataFrame) -> DataFrame:
     """Texts with their buckets, except where a bucket holds no other text within their reach."""
     size = "12 * size(keys) + 8 * size(bands) AS bytes"
     members = with_group_totals(
-        sets.selectExpr("text_id", "total", "reach", "rarity", size, "explode(bands) AS bucket"),
+        profiles.selectExpr("text_id", "total", "reach", "rarity", size, "explode(bands) AS bucket"),
         "bucket",
         "text_id",
         texts=(F.sum, F.lit(1)),
@@ -202,5 +202,5 @@ def _links(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
         moved = labels != labels[merged]
         return pa.table({"a": labels[moved], "b": labels[merged][moved]})
 
-    filled = tiles.join(sets.drop("rarity"), "text_id")
+    filled = tiles.join(sets, "text_id")
     return filled.groupBy("hub", "tile").applyInArrow(link_tile, "a bigint, b bigint")
