@@ -46,14 +46,16 @@ def build_index(quantized: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame
     def slice_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), block_rows):
-                block = batch.slice(start, block_rows).sort_by("vec_id")
+                block = batch.slice(start, block_rows)
                 ids, slices = block["vec_id"].to_numpy(), bitmaps.to_slices(_matrix(block["codes"]))
                 bits = pa.array([len(slices)], pa.int32())
                 yield pa.record_batch(
                     {"first_id": ids[:1], "ids": [ids], "bits": bits, "slices": [slices.tobytes()]}
                 )
 
-    return quantized.select("vec_id", "codes").mapInArrow(slice_blocks, _INDEX)
+    # The order lets ties go to earlier rows, and makes a retried task cut the very same blocks.
+    ordered = quantized.select("vec_id", "codes").sortWithinPartitions("vec_id", "codes")
+    return ordered.mapInArrow(slice_blocks, _INDEX)
 
 
 def search(index: DataFrame, queries: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:

@@ -76,7 +76,7 @@ def with_running_totals(
     ranged = rows.repartitionByRange(*within, *order_by)
     ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
 
-    in_order = Window.partitionBy(*within or [F.col("_range").isNull()]).orderBy("_range")
+    in_order = Window.partitionBy(*within).orderBy("_range")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     shift = F.struct(*(F.sum(name).over(earlier).alias(name) for name in values))
     shifts = (

@@ -37,8 +37,8 @@ def find_near_duplicates(
 
     Whole texts are compared, ignoring case and white space. A text of fewer words than a shingle
     matches only its copies, and null, empty and blank texts form one class. A similarity equal to
-    the threshold links. A repeated row is a copy of itself, and different texts under one id fall
-    into one class. Other columns are ignored. A task holds about ``task_bytes`` of texts or sets
+    the threshold links. A repeated row is a copy of itself, and rows that share an id are taken to
+    share their text. Other columns are ignored. A task holds about ``task_bytes`` of texts or sets
     at a time; the result does not depend on it.
     """
     profiles = checkpoint_and_release(profile_texts(docs, similarity, task_bytes))
@@ -91,9 +91,8 @@ def _label_texts(
     )
     sets = profiles.join(pivots, "text_id", "left_semi").drop("doc_id", "fingerprint", "rarity")
     sets = checkpoint_and_release(sets)
-    stars = pivots.selectExpr(
-        "text_id", "text_id AS label", "bytes", "explode(array_distinct(array(pivot, text_id))) AS hub"
-    )
+    hubs = "explode(array_distinct(array(pivot, text_id))) AS hub"
+    stars = pivots.selectExpr("text_id", "text_id AS label", "bytes", hubs)
     tiles = _tiles(_grids(stars.withColumn("probe", F.expr("hub = text_id")), task_bytes))
     parents = _links(tiles, sets, similarity).selectExpr("a AS node", "b AS component")
     labels = rename(pivots.selectExpr("text_id", "text_id AS label"), "label", parents)
@@ -117,17 +116,17 @@ def _label_texts(
 def _bucket_members(profiles: DataFrame) -> DataFrame:
     """Texts with their buckets, except where a bucket holds no other text within their reach."""
     size = "12 * size(keys) + 8 * size(bands) AS bytes"
+    columns = "text_id", "total", "reach", "rarity", size, "explode(bands) AS bucket"
     members = with_group_totals(
-        profiles.selectExpr("text_id", "total", "reach", "rarity", size, "explode(bands) AS bucket"),
+        profiles.selectExpr(*columns),
         "bucket",
         "text_id",
         texts=(F.sum, F.lit(1)),
         lightest=(F.min, "total"),
         pivot=(F.min, F.struct("rarity", "text_id")),
     )
-    return checkpoint(
-        members.where("texts > 1 AND reach >= lightest").select("bucket", "text_id", "bytes", "pivot")
-    )
+    within_reach = members.where("texts > 1 AND reach >= lightest")
+    return checkpoint(within_reach.select("bucket", "text_id", "bytes", "pivot"))
 
 
 def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
@@ -150,7 +149,7 @@ def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _grids(pools: DataFrame, task_bytes: int) -> DataFrame:
-    """Into how many ``rows`` the probes of each hub are dealt, and all its texts into ``columns``."""
+    """Into how many ``rows`` a hub's probes are dealt, and all its texts into ``columns``."""
     share = F.col("bytes") / task_bytes
     grids = with_group_totals(
         checkpoint(pools),
@@ -181,7 +180,7 @@ def _tiles(grids: DataFrame, every_row: bool = True) -> DataFrame:
 
 
 def _links(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verified links from label ``a`` to the label ``b`` of a probe, at most one per text and tile."""
+    """Verified links from label ``a`` to label ``b`` of a probe; at most one per text and tile."""
     least_overlap = similarity.least_overlap
 
     def link_tile(tile: pa.Table) -> pa.Table:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -135,7 +135,7 @@ def _words_in_repeated_phrases(tokens: Column) -> Column:
     return F.when(F.size(tokens) > PHRASE_WORDS, count).otherwise(0)
 
 
-def _recurring(items: Column, key) -> Column:
+def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items that share their key, which leads their sort order, with another item."""
 
     def among(ordered: Column) -> Column:
