@@ -172,7 +172,9 @@ def _tiles(grids: DataFrame, every_row: bool = True) -> DataFrame:
             if(probe AND row < {rows}, sequence(row * columns, (row + 1) * columns - 1), array()))
     """
     dealt = grids.selectExpr(
-        "*", "pmod(xxhash64(1, text_id), rows) AS row", "pmod(xxhash64(2, text_id), columns) AS column"
+        "*",
+        "pmod(xxhash64(1, text_id), rows) AS row",
+        "pmod(xxhash64(2, text_id), columns) AS column",
     )
     return dealt.withColumn("tile", F.explode(F.expr(places))).selectExpr(
         "hub", "tile", "text_id", "label", "probe AND tile DIV columns = row AS probe"
