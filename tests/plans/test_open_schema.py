@@ -24,7 +24,7 @@ def records(lines):
     """Every record as a dictionary by lower-case header name, which is empty if it is broken."""
     files = defaultdict(list)
     for file_id, _, text in sorted(zip(*lines.to_pydict().values())):
-        text = text.removeprefix("﻿").removesuffix("\r")
+        text = text.removeprefix("\N{BYTE ORDER MARK}").removesuffix("\r")
         files[file_id] += [text] if text.strip(" ") else []
     for header, *body in filter(None, files.values()):
         names = [name.lower() for name in fields(header)]
