@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import heapq
 import json
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +16,13 @@ from tokenizers import Tokenizer
 
 from grantcast.llm.batches import bounded
 from grantcast.llm.expressions import text_or_empty
-from grantcast.llm.vocabularies import SAFE_CUT, share_vocabulary
+from grantcast.llm.vocabularies import cut_into_words, share_vocabulary
 
-_BATCH_BYTES = 1 << 22
-_REMEMBERED_WORDS = 1 << 18
+# Each distinct word of so much text is counted once.
+_BATCH_BYTES = 1 << 25
+_REMEMBERED_PIECES = 1 << 19
+# Stands for a symbol that has been merged away, and for the ends of a word.
+_GONE = -1
 
 # Settings of a tokenizer file that change counts in ways that this module does not follow.
 _UNSUPPORTED_MODEL = (
@@ -45,9 +49,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = TokenCounter(definition.value)
         for batch in bounded(batches, "text", _BATCH_BYTES):
-            counts = pa.array(map(counter.count, batch["text"].to_pylist()), pa.int64())
+            counts = pa.array(counter.count(batch["text"]))
             yield batch.drop_columns("text").append_column("n_tokens", counts)
-        counter.forget()
 
     texts = docs.select(
         F.col("doc_id").cast("bigint"),
@@ -57,32 +60,37 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return texts.mapInArrow(count, "doc_id bigint, n_bytes bigint, n_tokens bigint")
 
 
-def count_merges(symbols: list[str], ranks: Mapping[tuple[str, str], int]) -> int:
+def count_merges(
+    symbols: list[int], ranks: Sequence[Mapping[int, int]], results: Sequence[int]
+) -> int:
     """Merge the adjacent pair of the lowest rank, leftmost first, until none is left.
 
-    The symbols form a linked list and the pairs wait in a heap. An entry whose pair has changed
-    since it was pushed no longer has its rank, and is skipped when it comes up.
+    ``ranks[left][right]`` is the rank of a pair, and ``results`` has the symbol that each rank
+    makes. The symbols form a linked list, and pairs wait in a heap as ``rank * size + position``.
+    An entry whose pair has changed since it was pushed no longer has its rank, and is skipped.
     """
-    symbols = [*symbols, ""]
-    after = list(range(1, len(symbols) + 1))
-    before = list(range(-1, len(symbols) - 1))
-    pairs = enumerate(zip(symbols, symbols[1:]))
-    heap = [(ranks[pair], left) for left, pair in pairs if pair in ranks]
-    heapq.heapify(heap)
-    merges = 0
+    size = len(symbols)
+    heap = [
+        rank * size + left
+        for left in range(size - 1)
+        if (rank := ranks[symbols[left]].get(symbols[left + 1])) is not None
+    ]
+    heapify(heap)
+    symbols, merges = [*symbols, _GONE], 0
+    after, before = [*range(1, size + 2)], [*range(-1, size)]
     while heap:
-        rank, left = heapq.heappop(heap)
+        rank, left = divmod(heappop(heap), size)
         right = after[left]
-        if ranks.get((symbols[left], symbols[right])) != rank:
+        if ranks[symbols[left]].get(symbols[right]) != rank:
             continue
-        symbols[left], symbols[right] = symbols[left] + symbols[right], ""
-        after[left] = after[right]
-        before[after[right]] = left
+        merged, previous, following = results[rank], before[left], after[right]
+        symbols[left], symbols[right] = merged, _GONE
+        after[left], before[following] = following, left
         merges += 1
-        for first, second in (before[left], left), (left, after[left]):
-            rank = ranks.get((symbols[first], symbols[second]))
-            if rank is not None:
-                heapq.heappush(heap, (rank, first))
+        if (rank := ranks[symbols[previous]].get(merged)) is not None:
+            heappush(heap, rank * size + previous)
+        if (rank := ranks[merged].get(symbols[following])) is not None:
+            heappush(heap, rank * size + left)
     return merges
 
 
@@ -92,53 +100,59 @@ class TokenCounter:
     def __init__(self, definition: bytes):
         settings = json.loads(definition)
         self._model, self._added = settings["model"], settings["added_tokens"]
-        self._ranks = {
-            tuple(merge.split(" ") if isinstance(merge, str) else merge): rank
-            for rank, merge in enumerate(self._model.pop("merges", ()))
-        }
+        if self._model.get("type", "BPE") != "BPE" or not settings.get("pre_tokenizer"):
+            raise ValueError("only BPE tokenizers with a pre-tokenizer are supported")
+        self._ids, self._results = self._model["vocab"], []
+        # The extra last entry stays empty and serves the symbol that is gone.
+        self._ranks = [{} for _ in range(max(self._ids.values()) + 2)]
+        for rank, merge in enumerate(self._model.pop("merges", ())):
+            left, right = merge.split(" ") if isinstance(merge, str) else merge
+            self._ranks[self._ids[left]][self._ids[right]] = rank
+            self._results.append(self._ids[left + right])
+        self._word_end = self._model.get("end_of_word_suffix") or ""
         no_model = {"type": "BPE", "vocab": {}, "merges": []}
         rules = Tokenizer.from_str(json.dumps({**settings, "model": no_model, "added_tokens": []}))
         self._normalizer, self._splitter = rules.normalizer, rules.pre_tokenizer
         longest_first = sorted((token["content"] for token in self._added), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
-        self._word_tokens = lru_cache(_REMEMBERED_WORDS)(self._count_word)
-        self._piece_tokens = lru_cache(_REMEMBERED_WORDS)(self._count_piece)
+        self._piece_tokens = lru_cache(_REMEMBERED_PIECES)(self._count_piece)
 
     def check_supported(self) -> None:
         """Fail if the file asks for anything that would make the counts wrong."""
-        if self._model.get("type", "BPE") != "BPE" or self._splitter is None:
-            raise ValueError("only BPE tokenizers with a pre-tokenizer are supported")
         flags = [*_UNSUPPORTED_ADDED, *(["normalized"] if self._normalizer is not None else [])]
         used = [name for name in _UNSUPPORTED_MODEL if self._model.get(name)]
         used += [flag for flag in flags if any(token[flag] for token in self._added)]
-        probe = "It's 12.\nA  b, c\n\n d"
-        by_word = [piece for word in SAFE_CUT.split(probe) for piece in self._pieces(word)]
-        if by_word != self._pieces(probe):
+        probe = "It's 12.\nA  b, c?!\n\n d"
+        words = cut_into_words(pa.array([probe]))[0].to_pylist()
+        if [piece for word in words for piece in self._pieces(word)] != self._pieces(probe):
             used.append("pieces that span words")
+        added = pa.array([f"  {token['content']}" for token in self._added] or [""])
+        if any(len(cut_into_words(added[at : at + 1])[0]) > 1 for at in range(len(added))):
+            used.append("added tokens that span words")
         if used:
             raise ValueError(f"unsupported tokenizer settings: {', '.join(used)}")
 
-    def count(self, text: str) -> int:
-        """The number of tokens of a text."""
-        stretches = self._special.split(text)
-        ordinary = sum(sum(map(self._word_tokens, SAFE_CUT.split(part))) for part in stretches)
-        return ordinary + len(stretches) - 1
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens of each of some non-null texts."""
+        words, bounds = cut_into_words(texts)
+        words, piece_tokens = words.dictionary_encode(), self._piece_tokens
 
-    def forget(self) -> None:
-        """Free the remembered counts, which would otherwise outlast the task in a reused worker."""
-        self._word_tokens.cache_clear()
-        self._piece_tokens.cache_clear()
+        def word_tokens(word: str) -> int:
+            stretches = self._special.split(word)
+            ordinary = [piece_tokens(piece) for part in stretches for piece in self._pieces(part)]
+            return sum(ordinary) + len(stretches) - 1
+
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        by_word = np.fromiter(map(word_tokens, distinct), np.int64)
+        so_far = np.append(0, by_word[words.indices.to_numpy()].cumsum())
+        return np.diff(so_far[bounds])
 
     def _pieces(self, text: str) -> list[str]:
         if self._normalizer is not None:
             text = self._normalizer.normalize_str(text)
         return [piece for piece, _ in self._splitter.pre_tokenize_str(text)]
 
-    def _count_word(self, word: str) -> int:
-        return sum(map(self._piece_tokens, self._pieces(word)))
-
     def _count_piece(self, piece: str) -> int:
-        last = piece[-1:] + (self._model.get("end_of_word_suffix") or "")
-        known = self._model["vocab"]
-        symbols = [symbol for symbol in (*piece[:-1], last) if symbol in known]
-        return len(symbols) - count_merges(symbols, self._ranks)
+        found = map(self._ids.get, [*piece[:-1], piece[-1:] + self._word_end])
+        symbols = [symbol for symbol in found if symbol is not None]
+        return len(symbols) - count_merges(symbols, self._ranks, self._results)

@@ -4,14 +4,45 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 # No token of the supported vocabularies runs from a visible character into the blank after it.
 SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
 
+# By the byte before a cut and the byte after it.
+_MAY_CUT_BETWEEN = np.zeros((256, 256), bool)
+_MAY_CUT_BETWEEN[0x21:, list(b" \n")] = True
+_MAY_CUT_BETWEEN[np.ix_(list(string.ascii_letters.encode()), list(b".,;:!?"))] = True
+
+# The last two bytes of each white space character beyond ASCII.
+_WIDE_BLANK_ENDS = [
+    int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()
+]
+
+
+def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut non-null texts at safe places and between a letter and punctuation, without a copy.
+
+    Returns the words, each with the blanks before it, and the number of words up to each text
+    and, last, of all words.
+    """
+    texts = texts.cast(pa.large_string())
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    data = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
+    cuts = 2 + np.flatnonzero(_MAY_CUT_BETWEEN[data[1:-1], data[2:]])
+    cuts = cuts[~np.isin(data[cuts - 2].astype(np.uint16) << 8 | data[cuts - 1], _WIDE_BLANK_ENDS)]
+    places = cuts.searchsorted(bounds - bounds[0])
+    cuts = np.insert(cuts + bounds[0], places, bounds)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+    return words, places + np.arange(len(places))
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """A file in the folder of vocabularies, which the variable ``TOKENIZER_DIR`` names if None."""
