@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantcast.llm.groups import with_salt
 from grantcast.storage import checkpoint
 
 
@@ -29,13 +31,21 @@ def connected_components(links: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(F.min_by("neighbour", order).alias("component"))
         )
-        names = rename(names, "component", renamed) if step else renamed
-        contracted = rename(rename(links, "a", renamed), "b", renamed).where("a != b")
-        links = checkpoint(contracted.distinct())
+        names = checkpoint(rename(names, ["component"], renamed)) if step else renamed
+        links = checkpoint(rename(links, ["a", "b"], renamed).where("a != b").distinct())
 
 
-def rename(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their components. Nodes that have none stay as they are."""
-    names = components.select(F.col("node").alias(column), F.col("component").alias("_name"))
-    joined = rows.join(names, column, "left")
-    return joined.withColumn(column, F.coalesce("_name", column)).select(*rows.columns)
+def rename(rows: DataFrame, columns: Sequence[str], components: DataFrame) -> DataFrame:
+    """Replace the nodes in some columns by their components. Those that have none stay as they are.
+
+    One node may stand in a large share of the rows. So the rows are salted, and each node's
+    component is sent to just the salts that hold it. The rows are read twice.
+    """
+    salted = with_salt(rows, *rows.columns)
+    wanted = salted.select(F.explode(F.array(*columns)).alias("node"), "_salt").distinct()
+    names = wanted.join(components, "node")
+    for column in columns:
+        lookup = names.select(F.col("node").alias(column), "_salt", F.expr("component AS _name"))
+        joined = salted.join(lookup, [column, "_salt"], "left")
+        salted = joined.withColumn(column, F.coalesce("_name", column)).drop("_name")
+    return salted.select(*rows.columns)

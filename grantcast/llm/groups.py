@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from grantcast.storage import checkpoint
 
 BROADCAST_ROWS = 500_000
+# Salts are hashed to partitions, so it takes several for each to fill them evenly.
+SALTS_PER_PARTITION = 8
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -19,6 +21,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def with_salt(rows: DataFrame, *spread_by: str) -> DataFrame:
+    """Add a ``_salt`` that spreads any key over all partitions, and is the same on a retry."""
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+
+
 def checkpoint_and_release(rows: DataFrame) -> DataFrame:
     """Checkpoint rows and have Spark drop the shuffle files behind them at once.
 
@@ -53,8 +61,7 @@ def with_group_totals(
     Each total is a pair of ``F.sum``, ``F.min`` or ``F.max`` and its argument. Rows are salted by
     ``spread_by``, so only one partial total per salt ever meets the others of its key.
     """
-    salts = shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    salted = with_salt(rows, spread_by)
     partial = salted.groupBy(key, "_salt").agg(
         *(combine(value).alias(name) for name, (combine, value) in totals.items())
     )

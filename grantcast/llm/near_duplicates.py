@@ -54,7 +54,7 @@ def find_near_duplicates(
     distinct = banded.join(texts.where("first_id = text_id"), "text_id", "left_semi")
     labels = _label_texts(_bucket_members(distinct), banded, similarity, task_bytes)
     classes = with_group_totals(labels, "label", "text_id", component=(F.min, "text_id"))
-    named = rename(texts, "text_id", classes.withColumnRenamed("text_id", "node"))
+    named = rename(texts, ["text_id"], classes.withColumnRenamed("text_id", "node"))
     return (
         profiles.select("doc_id", "first_id")
         .join(named, "first_id")
@@ -94,8 +94,9 @@ def _label_texts(
     hubs = "explode(array_distinct(array(pivot, text_id))) AS hub"
     stars = pivots.selectExpr("text_id", "text_id AS label", "bytes", hubs)
     tiles = _tiles(_grids(stars.withColumn("probe", F.expr("hub = text_id")), task_bytes))
-    parents = _links(tiles, sets, similarity).selectExpr("a AS node", "b AS component")
-    labels = rename(pivots.selectExpr("text_id", "text_id AS label"), "label", parents)
+    parents = _links(tiles, sets, similarity).selectExpr("a AS text_id", "b AS parent")
+    labels = pivots.join(parents, "text_id", "left")
+    labels = labels.selectExpr("text_id", "coalesce(parent, text_id) AS label")
 
     earlier_rows = math.inf
     while True:
@@ -107,7 +108,7 @@ def _label_texts(
         # One row of tiles often merges so many classes that most other rows are no longer needed.
         finish = rows == 1 or 2 * rows > earlier_rows
         tiles = _tiles(grids, every_row=finish)
-        labels = rename(labels, "label", connected_components(_links(tiles, sets, similarity)))
+        labels = rename(labels, ["label"], connected_components(_links(tiles, sets, similarity)))
         if finish:
             return checkpoint(labels)
         earlier_rows = rows
