@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -22,7 +22,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 SEGMENT_CHARS = 16_384
 _BATCH_SIZE = 1 << 20
-_ENCODED = "doc_id bigint, token_ids array<int>"
+_ENCODED = "token_ids array<int>"
 _DECODED = f"{_ENCODED}, decoded binary"
 
 # A long match of ``\s+(?!\S)``. Python alone counts the four separator controls as white space.
@@ -31,13 +31,18 @@ _LONG_BLANK_PIECE = re.compile(rf"(?<!{_BLANK})({_BLANK}{{1000,}})(?![\S\x1c-\x1
 
 
 def encode_texts(
-    docs: DataFrame, rank_file: str, segment_chars: int = SEGMENT_CHARS, and_decode: bool = False
+    docs: DataFrame,
+    rank_file: str,
+    segment_chars: int = SEGMENT_CHARS,
+    and_decode: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """``doc_id`` and the ``token_ids`` of the whole ``text``, one row per input row.
 
     The strings of special tokens are ordinary text. A null or empty text has no ids. A long text
     is encoded in segments of about ``segment_chars``, cut where no token can cross, so its ids are
-    those of the uncut text. Other columns are ignored, and nothing is shuffled.
+    those of the uncut text. Other columns are ignored unless ``keep`` names them, and nothing is
+    shuffled.
 
     ``and_decode`` gives what ``decode_tokens`` would make of the result, without a second worker.
     """
@@ -47,13 +52,15 @@ def encode_texts(
         codec = ByteCodec(ranks.value, segment_chars)
         for batch in bounded(batches, "text", _BATCH_SIZE):
             ids = [codec.encode(text) for text in batch["text"].to_pylist()]
-            columns = {"doc_id": batch["doc_id"], "token_ids": to_lists(ids, np.int32)}
+            columns = {name: batch[name] for name in ("doc_id", *keep)}
+            columns["token_ids"] = to_lists(ids, np.int32)
             if and_decode:
                 columns["decoded"] = pa.array(map(codec.decode, ids), pa.binary())
             yield pa.record_batch(columns)
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    return texts.mapInArrow(encode, _DECODED if and_decode else _ENCODED)
+    texts = docs.select(F.col("doc_id").cast("bigint"), *keep, text_or_empty().alias("text"))
+    kept = texts.drop("text").schema.toNullable().toDDL()
+    return texts.mapInArrow(encode, f"{kept}, {_DECODED if and_decode else _ENCODED}")
 
 
 def decode_tokens(encoded: DataFrame, rank_file: str) -> DataFrame:
@@ -72,7 +79,8 @@ def decode_tokens(encoded: DataFrame, rank_file: str) -> DataFrame:
             yield batch.append_column("decoded", pa.array(decoded, pa.binary()))
 
     ids = F.coalesce("token_ids", F.array()).cast("array<int>").alias("token_ids")
-    return encoded.select(F.col("doc_id").cast("bigint"), ids).mapInArrow(decode, _DECODED)
+    lists = encoded.select(F.col("doc_id").cast("bigint"), ids)
+    return lists.mapInArrow(decode, f"doc_id bigint, {_DECODED}")
 
 
 class ByteCodec:

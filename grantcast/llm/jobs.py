@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,15 +133,21 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.format_conversations(read_table(spark, data_dir, "conversations"))
 
 
-def tokenize_and_verify(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The ``token_ids`` of each row, their number, and digests of them and of their decoding."""
+def tokenize_and_verify(
+    docs: DataFrame, tokenizer_dir: str | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The ``token_ids`` of each row, their number, and digests of them and of their decoding.
+
+    The columns that ``keep`` names follow unchanged.
+    """
     ranks = vocabulary_path(BYTE_VOCABULARY, tokenizer_dir)
-    return encode_texts(docs, ranks, and_decode=True).select(
+    return encode_texts(docs, ranks, and_decode=True, keep=keep).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
+        *keep,
     )
 
 
