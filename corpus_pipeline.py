@@ -4,6 +4,9 @@
 
 Each stage is written as a Parquet table and read again by the next, so a lost executor costs at
 most the running stage, and a run that was stopped can continue after its last complete one.
+
+Every stage reads whole texts of any length and turns an empty table into an empty table. All but
+the last return the columns that they were given, whatever further ones there are.
 """
 
 from __future__ import annotations
@@ -17,33 +20,52 @@ from grantcast.llm.jobs import read_table, standard_mix, tokenize_and_verify
 from grantcast.llm.near_duplicates import drop_near_duplicates
 from grantcast.llm.personal_data import redact
 from grantcast.llm.quality_rules import keep_passing
+from grantcast.llm.stored_order import select_with_position
 from grantcast.session import build_session
 from grantcast.storage import is_complete, output_folder, publish
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass every quality rule."""
+    """The documents that pass every quality rule.
+
+    A null or empty text is too short. A count right at a threshold passes, and each repeated row
+    is judged by itself.
+    """
     return keep_passing(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of exact and near copies."""
+    """One document of each group of exact and near copies: that with the smallest id.
+
+    Null and blank texts are one group, a repeated row stays once, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with placeholders for their personal data and ``n_chars`` to match."""
-    return redact(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """All documents, with placeholders for their personal data and any ``n_chars`` to match.
+
+    A null text stays null, repeated rows stay repeated, and overlapping spans become one.
+    """
+    return redact(docs).withColumn("n_chars", F.length("text")).to(docs.schema.toNullable())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, each as often as the mix takes it."""
+    """The documents in training order, each as often as the mix takes it.
+
+    Null is a source like any other, and ties go to the smaller id. Rows without an id or without
+    words are not taken, and rows that share an id are taken together.
+    """
     return standard_mix(docs).arrange(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, with digests that show that they decode to its text."""
-    return tokenize_and_verify(docs)
+    """The token ids of every row, with digests that show that they decode to its text.
+
+    ``position`` numbers the rows in training order, and so tells the uses of a document apart. It
+    is null unless ``docs`` was read from Parquet. A null or empty text has no ids.
+    """
+    return tokenize_and_verify(select_with_position(docs, "doc_id", "text"), keep=["position"])
 
 
 STAGES = [
