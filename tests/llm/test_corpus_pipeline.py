@@ -10,7 +10,9 @@ import pytest
 import corpus_pipeline
 from grantcast.llm import jobs
 from grantcast.llm.__main__ import main
-from tests.llm.support import by_id, prose, sha256
+from tests.llm.support import by_id, prose, sha256, table
+
+SCHEMA = "text string, doc_id bigint, lang string, source string, n_chars int"
 
 
 def test_every_stage_takes_effect(spark, own_tables, random, tmp_path):
@@ -39,7 +41,8 @@ def test_every_stage_takes_effect(spark, own_tables, random, tmp_path):
     assert redacted[14]["n_chars"] == len(redacted[14]["text"])
     copies = Counter(stages[3]["doc_id"].to_pylist())
     assert copies[0] == copies[14] == 3 and len(copies) < len(redacted)
-    assert Counter(row.doc_id for row in result) == copies
+    in_order = sorted((row.position, row.doc_id) for row in result)
+    assert in_order == list(enumerate(stages[3]["doc_id"].to_pylist()))
     assert all(row.decoded_sha256 == sha256(redacted[row.doc_id]["text"]) for row in result)
 
     written = sorted(output.rglob("*"))
@@ -48,6 +51,35 @@ def test_every_stage_takes_effect(spark, own_tables, random, tmp_path):
     assert sorted(output.rglob("*")) == written
 
 
+@pytest.mark.parametrize(
+    ("stage", "ids"),
+    [
+        (corpus_pipeline.filter_quality, [1, 1, 2, 3, None]),
+        (corpus_pipeline.deduplicate, [1, 3, 4, None]),
+        (corpus_pipeline.redact_personal_data, [1, 1, 2, 3, 4, 5, None]),
+        (corpus_pipeline.mix_sources, [1, 1, 2] * 3 + [3]),
+        (corpus_pipeline.tokenize, [1, 1, 2, 3, 4, 5, None]),
+    ],
+)
+def test_a_stage_on_odd_rows(spark, random, stage, ids):
+    text, long = (" ".join(prose(random, size)) for size in (50, 40_000))
+    rows = [(text, key, "en", None, len(text)) for key in (1, 1, 2, None)]
+    rows += [(long, 3, None, "a", len(long)), (None, 4, None, None, None), ("", 5, "", "", 0)]
+    docs = table(spark, rows, SCHEMA).selectExpr("*", "1 AS `a.b`")
+    result = stage(spark, docs, "")
+    found = result.collect()
+    assert Counter(row.doc_id for row in found) == Counter(ids)
+    if stage is corpus_pipeline.tokenize:
+        assert {row.decoded_sha256 for row in found} == set(map(sha256, [text, long, ""]))
+    else:
+        assert result.dtypes == docs.dtypes and set(found) <= set(docs.collect())
+
+
+def test_an_empty_table_passes_through_all_stages(spark, own_tables, tmp_path):
+    own_tables.add("documents", table(spark, [], SCHEMA).toArrow())
+    assert corpus_pipeline.run(spark, own_tables.folder, str(tmp_path / "stages")).collect() == []
+
+
 @pytest.mark.parametrize(
     ("job", "shuffles"),
     [(jobs.quality_verdicts, 0), (jobs.personal_data_report, 0), (jobs.formatted_chats, 1)],
