@@ -7,10 +7,12 @@ of one, and writing a commit again leaves the table as it was.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +20,9 @@ from grantcast.functions.state import small_table
 from grantcast.operators.messages import latest
 from grantcast.storage import child_names, is_complete, write_table
 
+# The most ranges of keys that a lookup pushes down to the Parquet reader.
+KEY_RANGES = 32
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -61,7 +66,8 @@ class KeyedTable:
     """One row per key, changed by inserts, updates and deletes.
 
     Of the rows written for a key, the last by ``version`` and then by commit holds. Every so many
-    commits they are resolved into a snapshot, so that a read never replays a long history.
+    commits they are resolved into a snapshot, so that a read never replays a long history. A
+    snapshot is sorted by key, so that a lookup can skip most of it.
     """
 
     spark: SparkSession
@@ -78,12 +84,21 @@ class KeyedTable:
         self._changes.write(changes, commit)
         pending = self._changes.commits(after=self._snapshots.last_commit())
         if len(pending) >= self.commits_per_snapshot:
-            self._snapshots.write(self._resolve(None), pending[-1])
+            self._snapshots.write(self._resolve(self._written()).orderBy(*self.key), pending[-1])
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match a table of some of the key columns."""
-        columns = StructType.fromDDL(self.schema).names
-        return self._resolve(matching).where("NOT deleted").select(*columns)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(self._written())
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current rows whose leading key column, a whole number, is in a table of such keys.
+
+        The scan is given a few ranges that cover all the keys. Where they lie close together, as
+        recently issued ids do, it skips the row groups in between.
+        """
+        column = self.key[0]
+        nearby = self._written().where(_covering_ranges(keys, column))
+        return self._current(nearby.join(keys.select(column).distinct(), column, "left_semi"))
 
     def changed_keys(self, after: int | None) -> DataFrame:
         """The keys that the commits after this one have written, once for each time."""
@@ -92,14 +107,17 @@ class KeyedTable:
     def last_commit(self) -> int | None:
         return self._changes.last_commit()
 
-    def _resolve(self, matching: DataFrame | None) -> DataFrame:
+    def _written(self) -> DataFrame:
         snapshot = self._snapshots.last_commit()
         rows = self._changes.read(self._changes.commits(after=snapshot))
-        if snapshot is not None:
-            rows = rows.unionByName(self._snapshots.read([snapshot]))
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        return latest(rows, self.key, [*self.version, "commit"])
+        return rows if snapshot is None else rows.unionByName(self._snapshots.read([snapshot]))
+
+    def _resolve(self, written: DataFrame) -> DataFrame:
+        return latest(written, self.key, [*self.version, "commit"])
+
+    def _current(self, written: DataFrame) -> DataFrame:
+        columns = StructType.fromDDL(self.schema).names
+        return self._resolve(written).where("NOT deleted").select(*columns)
 
     @property
     def _changes(self) -> AppendTable:
@@ -108,3 +126,14 @@ class KeyedTable:
     @property
     def _snapshots(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.path}/snapshots", f"{self.schema}, deleted boolean")
+
+
+def _covering_ranges(keys: DataFrame, column: str) -> Column:
+    """A condition that holds for all the keys, made of at most ``KEY_RANGES`` tight ranges."""
+    key = F.col(column)
+    low, high = keys.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    stretch = F.shiftright(key.cast("bigint"), ((high - low) // (KEY_RANGES - 1)).bit_length())
+    ranges = keys.groupBy(stretch).agg(F.min(key), F.max(key)).dropna().collect()
+    return reduce(operator.or_, (key.between(first, last) for _, first, last in sorted(ranges)))

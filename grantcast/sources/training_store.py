@@ -65,8 +65,7 @@ class TrainingStore:
         done, commit = self._training.last_commit(), self._messages.last_commit()
         if done == commit:
             return
-        touched = self._messages.changed_keys(after=done).select("id").distinct()
-        current = checkpoint(self._messages.read(matching=touched))
+        current = checkpoint(self._messages.look_up(self._messages.changed_keys(after=done)))
         pairs = pair_current(current.where("feed = 'request'"), current.where("feed = 'decision'"))
         withdrawn = F.expr("(outcome IN (0, 1)) IS NOT TRUE")
         self._training.merge(pairs.withColumn("deleted", withdrawn), commit)

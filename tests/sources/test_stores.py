@@ -40,6 +40,22 @@ def test_keyed_table_across_snapshots_replays_and_unfinished_commits(spark, tmp_
     assert sorted(table.read().collect()) == [(1, 6), (3, 5)]
 
 
+def test_a_lookup_pushes_its_key_ranges_down_to_the_scan(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), "k bigint, v int", ["k"], commits_per_snapshot=2)
+    for commit, first in enumerate([0, 500, 998]):
+        table.merge(spark.range(first, 1000).selectExpr("id AS k", f"{commit} AS v"), commit)
+
+    def look_up(*keys):
+        return table.look_up(small_table(spark, zip(keys), "k bigint"))
+
+    found = look_up(3, 997, 999, 999, None)
+    found.explain("formatted")
+    assert "And(GreaterThanOrEqual(k,997),LessThanOrEqual(k,999))" in capsys.readouterr().out
+    assert sorted(found.collect()) == [(3, 0), (997, 1), (999, 2)]
+    assert look_up(-(2**63), 7, 2**63 - 1).collect() == [(7, 0)]
+    assert look_up().collect() == []
+
+
 def test_loading_a_file_again_replaces_its_rows(spark, tmp_path):
     store = DeliveryStore(spark, str(tmp_path))
     # The bad records are made up for this test.
