@@ -29,7 +29,9 @@ class Bins:
     def fit(cls, rows: DataFrame) -> Bins:
         """Find the cuts with one quantile sketch per split and feature, over all rows."""
         steps = 2**BIN_BITS - 2
-        levels = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")
+        # One text is planned much faster than thousands of literals.
+        listed = F.lit(" ".join(str(step / steps) for step in range(steps + 1)))
+        levels = F.split(listed, " ").cast("array<double>")
         sketches = (
             rows.selectExpr("split", "posexplode(features) AS (feature, x)")
             .groupBy("split", "feature")
