@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantcast.llm.batches import bounded, to_lists
+from grantcast.llm.batches import bounded, release_memory_after_task, to_lists
 from grantcast.llm.expressions import text_or_empty
 from grantcast.llm.vocabularies import SAFE_CUT, share_vocabulary
 
@@ -49,6 +49,7 @@ def encode_texts(
     ranks = share_vocabulary(docs.sparkSession, rank_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory_after_task()
         codec = ByteCodec(ranks.value, segment_chars)
         for batch in bounded(batches, "text", _BATCH_SIZE):
             ids = [codec.encode(text) for text in batch["text"].to_pylist()]
@@ -72,6 +73,7 @@ def decode_tokens(encoded: DataFrame, rank_file: str) -> DataFrame:
     ranks = share_vocabulary(encoded.sparkSession, rank_file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory_after_task()
         codec = ByteCodec(ranks.value)
         for batch in bounded(batches, "token_ids", _BATCH_SIZE):
             lists = (ids.values.drop_null().to_numpy() for ids in batch["token_ids"])

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantcast.llm.batches import from_lists
+from grantcast.llm.batches import from_lists, release_memory_after_task
 from grantcast.llm.components import connected_components, rename
 from grantcast.llm.groups import broadcast_if_few, checkpoint_and_release, with_group_totals
 from grantcast.llm.text_profiles import Similarity, profile_texts
@@ -187,6 +187,7 @@ def _links(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
     least_overlap = similarity.least_overlap
 
     def link_tile(tile: pa.Table) -> pa.Table:
+        release_memory_after_task()
         labels, classes = np.unique(tile["label"].to_numpy(), return_inverse=True)
         total, reach = tile["total"].to_numpy(), tile["reach"].to_numpy()
         keys = [signed.view(np.uint64) for signed in from_lists(tile["keys"])]

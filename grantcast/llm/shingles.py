@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from grantcast.functions.arrow import keep_freed_memory
-from grantcast.llm.batches import bounded, run_starts
+from grantcast.llm.batches import bounded, release_memory_after_task, run_starts
 from grantcast.llm.packing import PACKED_LIST, compress, decompress, pack_lists, unpack_lists
 
 # A question has keys and counts from place ``start`` of its block's vocabulary, and an answer has
@@ -39,6 +39,8 @@ _PACKET_TYPES = {
     "own": pa.list_(pa.binary()),
 }
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Text that is split into words at a time, which takes about ten times its size.
+_SPLIT_BYTES = 1 << 20
 
 
 class ShingledBlock(NamedTuple):
@@ -69,11 +71,13 @@ def map_shingled_blocks(
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep_freed_memory()
+        release_memory_after_task()
         first = TaskContext.get().partitionId() << 32
         for block, batch in enumerate(bounded(batches, "text", block_bytes), first):
             yield from _questions(block, batch, width, buckets).to_batches()
 
     def finish(packets: pa.Table) -> pa.Table:
+        release_memory_after_task()
         return function(_reassemble(packets))
 
     # The sort makes a retried task cut the very same blocks.
@@ -115,7 +119,8 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def _questions(block: int, batch: pa.RecordBatch, width: int, buckets: int) -> pa.Table:
-    keys, sizes = shingle_keys(batch["text"], width)
+    parts = (shingle_keys(part["text"], width) for part in bounded([batch], "text", _SPLIT_BYTES))
+    keys, sizes = map(np.concatenate, zip(*parts))
     digests = b"".join(map(xxhash.xxh3_128_digest, np.split(keys, np.cumsum(sizes)[:-1])))
     vocabulary, terms = np.unique(keys, return_inverse=True)
     owners = np.repeat(np.arange(len(batch)), sizes)
@@ -138,6 +143,7 @@ def _questions(block: int, batch: pa.RecordBatch, width: int, buckets: int) -> p
 
 
 def _answer(packets: pa.Table) -> pa.Table:
+    release_memory_after_task()
     if packets["bucket"][0].as_py() < 0:
         return packets
     keys, asker = unpack_lists(packets["keys"], rising=True)
