@@ -9,24 +9,21 @@ import numpy as np
 
 from grantcast.llm.shingles import scramble
 
-_TABLE_BITS = 13
-_KEYS_AT_ONCE = 1_024
+_KEYS_AT_ONCE = 128
 
 
 class BandSampler:
     """Draws samples that two weighted sets share with the probability of their similarity.
 
-    Each key needs three random numbers per sample. They are rows of three seeded tables, picked by
-    separate bits of the key, which is several times faster than hashing them anew.
+    Each key needs three random numbers per sample, and each of them is its own 64-bit hash of the
+    seed, the key and the sample. The winner among n keys is a one-in-n draw, so numbers that keys
+    took from a common stock would let a single heavy key beat many light ones too often.
     """
 
     def __init__(self, bands: int, band_samples: int, seed: int):
-        random = np.random.default_rng(seed)
-        shape = 1 << _TABLE_BITS, bands * band_samples
+        salts = np.random.SeedSequence(seed).generate_state(3 * bands * band_samples, np.uint64)
         self._bands = bands
-        self._steps, scales = random.standard_exponential((2, 2, *shape), np.float32).sum(axis=0)
-        self._log_scales = np.log(scales)
-        self._phases = random.random(shape, np.float32)
+        self._salts = salts.reshape(3, 1, -1)
 
     def samples(self, keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """A hash of the winning key and its quantised weight, for every sample."""
@@ -43,10 +40,9 @@ class BandSampler:
         return hashes.view(np.int64)
 
     def _winners(self, keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        step, log_scale, phase = (
-            table[(keys.view(np.int64) >> place * _TABLE_BITS) % len(table)]
-            for place, table in enumerate((self._steps, self._log_scales, self._phases))
-        )
+        step_bits, scale_bits, phase_bits = _hash(_hash(keys.copy())[:, None] ^ self._salts)
+        step, log_scale = _gamma(step_bits), np.log(_gamma(scale_bits))
+        phase, _ = _uniforms(phase_bits)
         level = np.floor(np.log(weights, dtype=np.float32)[:, None] / step + phase)
         marks = log_scale - step * (level - phase + 1)
         winner = marks.argmin(axis=0), np.arange(marks.shape[1])
@@ -61,3 +57,27 @@ def overlap(
     places = np.minimum(keys.searchsorted(other_keys), len(keys) - 1)
     smaller = np.minimum(weights[places], other_weights)
     return smaller[keys[places] == other_keys].sum(dtype=np.float64)
+
+
+def _hash(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser, in place. Unlike in ``scramble``, every bit affects every other."""
+    values ^= values >> np.uint64(30)
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(31)
+    return values
+
+
+def _uniforms(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two uniform draws strictly between 0 and 1, from the halves of each hash."""
+    draws = hashes.view(np.uint32).astype(np.float32)
+    draws += 0.5
+    # Just under 2**-32, so that a half which was rounded up to 2**32 stays below 1.
+    draws *= 2.0**-32 - 2.0**-56
+    return draws[:, ::2], draws[:, 1::2]
+
+
+def _gamma(hashes: np.ndarray) -> np.ndarray:
+    """A positive Gamma(2, 1) draw from each hash."""
+    return -np.log(np.multiply(*_uniforms(hashes)))

@@ -87,6 +87,17 @@ def test_samples_agree_as_often_as_the_sets_are_similar(random, size):
     assert agreement == pytest.approx(similarity, abs=0.045)
 
 
+def test_very_long_texts_agree_as_often_as_they_are_similar(random):
+    shared = random.integers(0, 1 << 64, 1_000_000, np.uint64)
+    # Each set has one key of its own, for the joint weight of its private shingles.
+    weights = np.append(np.ones(len(shared)), len(shared) / 8).astype(np.float32)
+    sampler = BandSampler(25, 5, seed=1)
+    own_keys = random.integers(0, 1 << 64, 4, np.uint64)
+    samples = [sampler.samples(np.append(shared, own), weights) for own in own_keys]
+    agreement = np.mean([one == other for one, other in combinations(samples, 2)])
+    assert agreement == pytest.approx(0.8, abs=0.06)
+
+
 def test_components_of_a_sorted_chain_and_a_star(spark):
     links = [(at, at + 1) for at in range(12)] + [(99, leaf) for leaf in range(50, 80)]
     found = by_id(connected_components(small_table(spark, links, "a bigint, b bigint")), "node")
