@@ -126,6 +126,9 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
 
     ``turns_sha256`` digests role, line feed, text, line feed of every parsed turn. ``loss_chars``
     and ``loss_sha256`` describe the unescaped text under the spans, joined with nothing between.
+
+    Each part is parsed and counted by itself, and the result has one row per conversation. SHA-256
+    cannot be combined from parts, so the recovered strings of a conversation must fit in one task.
     """
 
     def under_mask(encoded: Column) -> Column:
@@ -137,20 +140,32 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     def lines(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    recovered = formatted.select(
+    def digest(column: str) -> Column:
+        piece = F.struct(F.col("part").isNull().alias("unnumbered"), "part", column)
+        return F.sha2(F.concat_ws("", F.sort_array(F.collect_list(piece))[column]), 256)
+
+    parsed = formatted.select(
         "conv_id",
+        "part",
         template.parse(F.col("formatted")).alias("turns"),
         let(F.col("formatted").cast("binary"), under_mask).alias("loss_text"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
+        F.length("formatted").alias("formatted_chars"),
     )
-    return recovered.select(
+    recovered = parsed.select(
         "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.concat_ws("", F.transform("turns", lines)), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("bigint").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
+        "part",
+        F.size("turns").alias("n_turns"),
+        F.concat_ws("", F.transform("turns", lines)).alias("turns_text"),
+        "loss_text",
         "formatted_chars",
     )
+    return recovered.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        digest("turns_text").alias("turns_sha256"),
+        F.sum(F.length("loss_text")).alias("loss_chars"),
+        digest("loss_text").alias("loss_sha256"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+    )
 
 
 def _loss_spans(template: ChatTemplate, entries: Column, ends: Column) -> Column:

@@ -71,6 +71,19 @@ def test_only_conflicts_are_escaped_and_parts_add_up(spark):
     assert "".join(part.formatted for part in parts) == whole.formatted
 
 
+def test_parts_read_back_as_whole_conversations(spark, many_partitions):
+    # Made-up turns: one long conversation with forged markers, and some odd rows.
+    rows = [(1, at, ("user", "assistant")[at % 2], f"é{at}<|im_end|>") for at in range(-9, 200)]
+    rows += [(1, None, "assistant", "last"), rows[20], (2, 0, "user", None)]
+    rows += [(None, 50, "assistant", "b"), (None, 0, "assistant", "a")]
+    turns = table(spark, rows, SCHEMA)
+    parts = format_conversations(turns, turns_per_part=8).localCheckpoint()
+    result = read_back(parts).localCheckpoint()
+    assert result.count() == 3
+    assert_reads_back(result, rows)
+    assert by_id(result, "conv_id") == by_id(read_back(format_conversations(turns)), "conv_id")
+
+
 def test_no_conversations_and_unusable_markers(spark):
     assert read_back(format_conversations(table(spark, [], SCHEMA))).collect() == []
     with pytest.raises(ValueError):
