@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantcast.llm.groups import with_salt
-from grantcast.storage import checkpoint
+from grantcast.storage import checkpoint, checkpoint_with_size
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     turns into loops. Ordering by id collapses a star at once. Every other pass uses a random order,
     which shrinks any graph, even a long chain, by a constant share (Bögeholz et al. 2020).
     """
-    links = checkpoint(links.select("a", "b"))
+    links = checkpoint_with_size(links.select("a", "b"))
     names = links.selectExpr("a AS node", "a AS component")
     for step in count():
         if links.isEmpty():
@@ -31,8 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(F.min_by("neighbour", order).alias("component"))
         )
-        names = checkpoint(rename(names, ["component"], renamed)) if step else renamed
-        links = checkpoint(rename(links, ["a", "b"], renamed).where("a != b").distinct())
+        names = checkpoint_with_size(rename(names, ["component"], renamed)) if step else renamed
+        links = checkpoint_with_size(rename(links, ["a", "b"], renamed).where("a != b").distinct())
 
 
 def rename(rows: DataFrame, columns: Sequence[str], components: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Near-duplicate classes agree with comparing all pairs."""
 
 import math
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -102,3 +103,14 @@ def test_components_of_a_sorted_chain_and_a_star(spark):
     links = [(at, at + 1) for at in range(12)] + [(99, leaf) for leaf in range(50, 80)]
     found = by_id(connected_components(small_table(spark, links, "a bigint, b bigint")), "node")
     assert sorted(Counter(row["component"] for row in found.values()).values()) == [13, 31]
+
+
+def estimated_units(rows, capsys):
+    """The units of the sizes that Spark assumes for the checkpoints behind some rows."""
+    rows.explain("cost")
+    return set(re.findall(r"LogicalRDD.*sizeInBytes=[\d.]+ ?([^,)]+)", capsys.readouterr().out))
+
+
+def test_size_estimates_do_not_compound_from_pass_to_pass(spark, capsys):
+    components = connected_components(spark.range(6).selectExpr("id AS a", "id + 1 AS b"))
+    assert estimated_units(components, capsys) in ({"B"}, {"KiB"})
