@@ -25,7 +25,7 @@ from grantcast.llm.components import connected_components, rename
 from grantcast.llm.groups import broadcast_if_few, checkpoint_and_release, with_group_totals
 from grantcast.llm.text_profiles import Similarity, profile_texts
 from grantcast.llm.weighted_minhash import overlap
-from grantcast.storage import checkpoint
+from grantcast.storage import checkpoint, checkpoint_with_size
 
 TASK_BYTES = 8 << 20
 
@@ -100,7 +100,7 @@ def _label_texts(
 
     earlier_rows = math.inf
     while True:
-        labels = checkpoint(labels)
+        labels = checkpoint_with_size(labels)
         grids = _grids(_unsettled(members, labels), task_bytes)
         rows = grids.agg(F.max("rows")).first()[0]
         if rows is None:
@@ -110,7 +110,7 @@ def _label_texts(
         tiles = _tiles(grids, every_row=finish)
         labels = rename(labels, ["label"], connected_components(_links(tiles, sets, similarity)))
         if finish:
-            return checkpoint(labels)
+            return checkpoint_with_size(labels)
         earlier_rows = rows
 
 

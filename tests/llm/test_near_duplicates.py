@@ -114,3 +114,12 @@ def estimated_units(rows, capsys):
 def test_size_estimates_do_not_compound_from_pass_to_pass(spark, capsys):
     components = connected_components(spark.range(6).selectExpr("id AS a", "id + 1 AS b"))
     assert estimated_units(components, capsys) in ({"B"}, {"KiB"})
+
+
+def test_the_labels_of_texts_carry_their_real_size(spark, random, capsys):
+    original = prose(random, 150)
+    texts = [" ".join(edited(random, original, 1)) for _ in range(3)]
+    result = find_near_duplicates(documents(spark, texts))
+    units = estimated_units(result, capsys)
+    assert units and units <= {"B", "KiB"}
+    assert found_classes(result) == {0: 0, 1: 0, 2: 0}
