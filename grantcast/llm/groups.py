@@ -13,8 +13,6 @@ BROADCAST_ROWS = 500_000
 # Salts are hashed to partitions, so it takes several for each to fill them evenly.
 SALTS_PER_PARTITION = 8
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
@@ -27,22 +25,6 @@ def with_salt(rows: DataFrame, *spread_by: str) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
 
 
-def checkpoint_and_release(rows: DataFrame) -> DataFrame:
-    """Checkpoint rows and have Spark drop the shuffle files behind them at once.
-
-    Nothing can need those again, but they would stay until the application collects its garbage.
-    """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        # A query takes the setting over when it is made.
-        rows = rows.select("*")
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
-    return checkpoint(rows)
-
-
 def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Narrow rows for a join: counted, then broadcast if within the limit and shuffled if not."""
     rows = checkpoint(rows)

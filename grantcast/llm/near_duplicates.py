@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from grantcast.llm.batches import from_lists, release_memory_after_task
 from grantcast.llm.components import connected_components, rename
-from grantcast.llm.groups import broadcast_if_few, checkpoint_and_release, with_group_totals
+from grantcast.llm.groups import broadcast_if_few, with_group_totals
 from grantcast.llm.text_profiles import Similarity, profile_texts
 from grantcast.llm.weighted_minhash import overlap
-from grantcast.storage import checkpoint, checkpoint_with_size
+from grantcast.storage import checkpoint, checkpoint_and_release, checkpoint_with_size
 
 TASK_BYTES = 8 << 20
 

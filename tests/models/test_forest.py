@@ -8,7 +8,7 @@ from grantcast.models import forest_growth, gini
 from grantcast.models.base import TrainingSet
 from grantcast.models.forest import Forest
 from tests import brute_force
-from tests.support import feature_rows, to_frame
+from tests.support import feature_rows, shuffle_files, to_frame
 
 
 def noisy_problem(random, size):
@@ -115,3 +115,15 @@ def test_a_root_that_draws_only_constant_features_stays_a_leaf(spark, size, task
 def test_rows_that_cannot_be_split_give_their_share(spark, size):
     forest = grow(spark, np.ones((size, 2)), np.arange(size) % 4 > 0, Forest())
     assert scores_of(spark, forest, [[0, 5]]).item() == pytest.approx(0.75, abs=0.2 / size**0.5)
+
+
+def test_growing_in_loads_frees_the_copies_of_the_rows(spark, random, monkeypatch):
+    points, outcomes = noisy_problem(random, 8000)
+    training = TrainingSet.of(feature_rows(spark, points.round(), outcomes).checkpoint())
+    forest, cores = Forest(3, trees=6, task_rows=7000), spark.sparkContext.defaultParallelism
+    at_once, before = forest.fit(training), shuffle_files(spark)
+    monkeypatch.setattr(forest_growth, "LOAD_ROWS_PER_CORE", 20_000 // cores)
+    in_loads = forest.fit(training)
+    nodes = [to_frame(one.nodes(), "tree", "node") for one in (at_once, in_loads)]
+    assert len(in_loads.subtrees) == 3 and nodes[0].equals(nodes[1])
+    assert sum(size for path, size in shuffle_files(spark).items() if path not in before) < 100_000

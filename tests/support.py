@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import suppress
 from functools import cache, cached_property
 from pathlib import Path
 
@@ -51,6 +52,16 @@ def feature_rows(spark: SparkSession, points, outcomes=None, key: str = "row_id"
     return small_table(spark, rows, schema).repartition(3)
 
 
+def shuffle_files(spark: SparkSession) -> dict[Path, int]:
+    """The bytes of each shuffle file that a local session has on disk."""
+    sizes = {}
+    for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString():
+        for path in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes
+
+
 class Tables:
     """A folder of input tables, seen through Spark, DuckDB and pandas."""
 
