@@ -127,3 +127,14 @@ def test_growing_in_loads_frees_the_copies_of_the_rows(spark, random, monkeypatc
     nodes = [to_frame(one.nodes(), "tree", "node") for one in (at_once, in_loads)]
     assert len(in_loads.subtrees) == 3 and nodes[0].equals(nodes[1])
     assert sum(size for path, size in shuffle_files(spark).items() if path not in before) < 100_000
+
+
+def test_scoring_in_loads_keeps_only_the_last_load_on_disk(spark, random, monkeypatch):
+    (points, outcomes), (queries, _) = noisy_problem(random, 500), noisy_problem(random, 10_000)
+    forest = grow(spark, points.round(), outcomes, Forest(3, trees=24, task_rows=450))
+    cores, before = spark.sparkContext.defaultParallelism, shuffle_files(spark)
+    monkeypatch.setattr(forest_growth, "LOAD_ROWS_PER_CORE", 70_000 // cores)
+    scores = scores_of(spark, forest, queries)[:, 0]
+    left = sum(size for path, size in shuffle_files(spark).items() if path not in before)
+    assert left < 10 * 24 * len(queries)
+    assert scores == pytest.approx(brute_force.stored_forest(to_frame(forest.nodes()), queries))
