@@ -12,6 +12,8 @@ TIE_SCALE = 1e9
 
 _BLOCK_POINTS = 384
 _QUERIES_AT_ONCE = 4096
+# A point's paths down a tree fork at every cut within its radius, so there can be very many.
+_PATHS_AT_ONCE = 16_384
 
 
 def split_by_variance(points: np.ndarray, leaf_points: float) -> SplitTree:
@@ -51,12 +53,13 @@ def other_leaves_within(
     tree: SplitTree, points: np.ndarray, radius: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a point and a leaf, other than its own, whose region its radius reaches."""
-    reach, found = _widen(radius), []
-    point, node = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
-    gaps = np.zeros_like(points)
-    while len(point):
+    reach, found = _widen(radius), [(np.zeros(0, np.int32),) * 2]
+    point, node = np.arange(len(points), dtype=np.int32), np.zeros(len(points), dtype=np.int64)
+    waiting = [(point, node, np.zeros_like(points))]
+    while waiting:
+        point, node, gaps = waiting.pop()
         arrived = tree.left[node] == node
-        found.append((point[arrived], node[arrived]))
+        found.append((point[arrived], node[arrived].astype(np.int32)))
         point, node, gaps = point[~arrived], node[~arrived], gaps[~arrived]
         feature, left = tree.feature[node], tree.left[node]
         offset = points[point, feature] - tree.threshold[node]
@@ -66,9 +69,12 @@ def other_leaves_within(
         point = np.concatenate([point, point[crosses]])
         node = np.concatenate([left + (offset > 0), (left + (offset <= 0))[crosses]])
         gaps = np.concatenate([gaps, far_gaps[crosses]])
+        for start in range(0, len(point), _PATHS_AT_ONCE):
+            part = slice(start, start + _PATHS_AT_ONCE)
+            waiting.append((point[part], node[part], gaps[part]))
     point, leaf = map(np.concatenate, zip(*found))
     away = leaf != tree.route(points)[point]
-    return point[away], leaf[away]
+    return point[away], leaf[away].astype(np.int64)
 
 
 class CellSearch:

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from grantcast.functions.arrow import keep_freed_memory, split_batch, to_matrix
 from grantcast.operators.cell_search import TIE_SCALE, CellSearch, other_leaves_within
@@ -107,13 +107,14 @@ def _search_cells(
     if cells.is_uncut:
         pairs = _visit(residents, visitors, visits, search.pairs, pair_schema)
     else:
-        fields = [*pair_schema, *(visitors.schema[name] for name in _SEARCH_COLUMNS)]
+        fields = [*pair_schema, visitors.schema["features"], visitors.schema["_radius"]]
         either = StructType([StructField(field.name, field.dataType) for field in fields])
+        either.add("_cells", ArrayType(LongType()))
         at_home = checkpoint(_visit(residents, visitors, visits, search.pairs_and_probes, either))
-        probes = at_home.where("cell IS NOT NULL").select(*visitors.columns)
+        probes = at_home.withColumn("cell", F.explode("_cells")).select(*visitors.columns)
         visits = dict(probes.groupBy("cell").count().collect())
         elsewhere = _visit(residents, probes, visits, search.pairs, pair_schema)
-        pairs = at_home.where("cell IS NULL").drop(*_SEARCH_COLUMNS).unionByName(elsewhere)
+        pairs = at_home.where("_cells IS NULL").select(*pair_schema.names).unionByName(elsewhere)
     return _ranked(pairs, queries, corpus, k)
 
 
@@ -210,16 +211,20 @@ class _Search:
         return self._search(residents, visitors)[0]
 
     def pairs_and_probes(self, residents: pa.Table, visitors: pa.Table) -> pa.Table:
-        """The pairs, followed by a copy of each visitor for every other cell it has to see."""
+        """The pairs, followed by the visitors that have other ``_cells`` to see, each once."""
         pairs, radius = self._search(residents, visitors)
         layout = layout_of(visitors["cell"][0].as_py())
         points = to_matrix(visitors["features"])
         visitor, leaf = other_leaves_within(self.trees[layout], points, radius * self.shrink)
+        reached = np.bincount(visitor)
+        leaving = np.flatnonzero(reached)
+        offsets = np.append(0, reached[leaving].cumsum()).astype(np.int32)
+        cells = cell_id(layout, leaf[np.argsort(visitor, kind="stable")])
         probes = (
             visitors.drop_columns(["cell", "_radius"])
-            .take(visitor)
-            .append_column("cell", pa.array(cell_id(layout, leaf)))
-            .append_column("_radius", pa.array(radius[visitor]))
+            .take(leaving)
+            .append_column("_radius", pa.array(radius[leaving]))
+            .append_column("_cells", pa.ListArray.from_arrays(offsets, cells))
         )
         return pa.concat_tables([pairs, probes], promote_options="default")
 

@@ -1,13 +1,17 @@
 """The neighbour join and class balancing, on data with ties, outliers and a hot point."""
 
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
 from grantcast.conventions import UnfitDataError
+from grantcast.functions.arrow import from_matrix
 from grantcast.operators import neighbors, smote
+from grantcast.operators.cell_search import split_by_variance
 from grantcast.operators.cells import CellMap
 from grantcast.operators.classes import ClassCounts
 from grantcast.operators.neighbors import APPROXIMATE, Points, nearest_neighbors
@@ -102,3 +106,19 @@ def test_equal_classes_add_nothing(spark, random):
 def test_five_minority_rows_are_too_few(spark, random):
     with pytest.raises(UnfitDataError, match="at least 6"):
         balance(spark, random.normal(size=(25, 2)), np.arange(25) >= 5)
+
+
+def test_a_task_does_not_copy_a_query_for_each_cell_within_its_reach(random):
+    points = random.normal(size=(2000, 30))
+    cells = CellMap([0], [split_by_variance(points, 8)])
+    rows = pa.table({"features": from_matrix(points), "cell": np.zeros(2000, int)})
+    # With fewer residents than neighbours wanted, every query has to see every other cell.
+    residents = rows.slice(0, 1).append_column("row_id", pa.array([0]))
+    visitors = rows.append_column("_radius", pa.array(np.full(2000, np.inf)))
+    visitors = visitors.append_column("query", pa.array(range(2000)))
+    tracemalloc.start()
+    found = neighbors._Search(cells, 5, 1.0, ["row_id"]).pairs_and_probes(residents, visitors)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak + found.nbytes < 80_000_000
+    assert len(found["_cells"].combine_chunks().flatten()) == 2000 * (cells.count - 1)
