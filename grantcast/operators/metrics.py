@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantcast.conventions import DEFAULT_SEED
 from grantcast.functions.arrow import split_batch, to_matrix
 from grantcast.functions.outcomes import hard_class, is_labelled
 from grantcast.operators.partitioning import MOST_TASK_ROWS
+from grantcast.storage import checkpoint
 
 # Mean AUCs this close count as equal when a winner is chosen.
 TIE_TOLERANCE = 1e-9
 
 PROBABILITY_BINS = 2**14
 
+# A run holds the distinct scores of some rows of one class in rising order, with their counts.
+_RUNS = "split bigint, position bigint, outcome bigint, scores binary, counts binary"
+_RUN_ROWS = 30_000
+_SAMPLES_PER_RANGE = 2_000
+
 
 def roc_auc(scored: DataFrame, groups: Sequence[str], score: str) -> DataFrame:
     """The exact area under the ROC curve per group, with its ``positives`` and ``negatives``.
@@ -49,43 +60,101 @@ def candidate_aucs(
 ) -> DataFrame:
     """The ``roc_auc`` per ``split`` and ``position`` in the ``scores`` of labelled rows.
 
-    Scores are first cut to so many ``decimals``, if given. Where no split has over ``task_rows``
-    rows, a candidate's scores travel as arrays to one task, which is several times faster.
+    Scores are first cut to so many ``decimals``, if given. They travel as sorted arrays. Where a
+    split has over ``task_rows`` rows, these are cut into ranges of scores of about that size. Only
+    the bounds of the ranges come from a sample; the result is exact.
     """
-    if largest_split > task_rows:
-        each = scored.selectExpr("split", "outcome", "posexplode(scores) AS (position, score)")
-        if decimals is not None:
-            each = each.withColumn("score", F.expr(f"rint(score * 1e{decimals})"))
-        return roc_auc(each, ["split", "position"], "score").select("split", "position", "roc_auc")
-
-    def by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for split, part in split_batch(batch, "split"):
-                scores, granted = to_matrix(part["scores"]).T, part["outcome"].to_numpy() == 1
-                scores = scores if decimals is None else np.rint(scores * 10.0**decimals)
-                yield pa.record_batch(
+    key, ranges = ["split", "position"], math.ceil(largest_split / task_rows)
+    sample_step = math.ceil(task_rows / _SAMPLES_PER_RANGE)
+    runs = scored.select("split", "outcome", "scores").mapInArrow(
+        partial(_sorted_runs, decimals, sample_step), f"{_RUNS}, sample array<double>"
+    )
+    if ranges > 1:
+        runs = _cut_into_ranges(checkpoint(runs), ranges)
+    else:
+        runs = runs.drop("sample").withColumn("_range", F.expr("0L"))
+    counts = "positives bigint, negatives bigint, _pairs double"
+    totals = runs.groupBy(*key, "_range").applyInArrow(
+        _pairs_in_range, f"split bigint, position bigint, _range bigint, {counts}"
+    )
+    if ranges > 1:
+        totals = _count_ordered_pairs(totals, key, "_range")
+    return _pair_share(totals).select(*key, "roc_auc")
+
+
+def _sorted_runs(
+    decimals: int | None, sample_step: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def runs_of(split: int, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows, runs = pa.Table.from_batches(parts), []
+        granted = rows["outcome"].to_numpy() == 1
+        for position, column in enumerate(to_matrix(rows["scores"]).T):
+            column = column if decimals is None else np.rint(column * 10.0**decimals)
+            for outcome, members in enumerate([~granted, granted]):
+                scores, counts = np.unique(column[members], return_counts=True)
+                runs.append(
                     {
-                        "split": np.full(len(scores), split),
-                        "position": np.arange(len(scores)),
-                        "denied": [row[~granted].tobytes() for row in scores],
-                        "granted": [row[granted].tobytes() for row in scores],
+                        "split": split,
+                        "position": position,
+                        "outcome": outcome,
+                        "scores": scores.tobytes(),
+                        "counts": counts.astype(np.uint32).tobytes(),
+                        "sample": scores[random.integers(sample_step) :: sample_step],
                     }
                 )
+        return pa.RecordBatch.from_pylist(runs)
 
-    def area(parts: pa.Table) -> pa.Table:
-        packed = (b"".join(parts[outcome].to_pylist()) for outcome in ("denied", "granted"))
-        denied, granted = (np.sort(np.frombuffer(scores)) for scores in packed)
-        below = [np.searchsorted(denied, granted, side) for side in ("left", "right")]
-        auc = np.mean(below) / len(denied) if len(denied) and len(granted) else None
-        key = parts.select(["split", "position"]).slice(0, 1)
-        return key.append_column("roc_auc", pa.array([auc], pa.float64()))
+    pending, random = defaultdict(list), np.random.default_rng(DEFAULT_SEED)
+    for split, part in (pair for batch in batches for pair in split_batch(batch, "split")):
+        pending[split].append(part)
+        if sum(map(len, pending[split])) >= _RUN_ROWS:
+            yield runs_of(split, pending.pop(split))
+    yield from map(runs_of, pending, pending.values())
 
-    return (
-        scored.select("split", "outcome", "scores")
-        .mapInArrow(by_class, "split bigint, position bigint, denied binary, granted binary")
+
+def _cut_into_ranges(runs: DataFrame, ranges: int) -> DataFrame:
+    """The pieces of all runs with their ``_range``. Equal scores fall into the same one."""
+    levels = [step / ranges for step in range(1, ranges)]
+    quantiles = (
+        runs.select("split", "position", F.explode("sample").alias("score"))
         .groupBy("split", "position")
-        .applyInArrow(area, "split bigint, position bigint, roc_auc double")
+        .agg(F.percentile_approx("score", levels, 100 * ranges))
     )
+    bounds = {(split, position): found for split, position, found in quantiles.collect()}
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (run,) in (one.slice(at, 1).to_pylist() for one in batches for at in range(len(one))):
+            scores, counts = np.frombuffer(run["scores"]), np.frombuffer(run["counts"], np.uint32)
+            cuts = scores.searchsorted(bounds.get((run["split"], run["position"]), []))
+            pieces = [
+                dict(run, scores=scores[a:b].tobytes(), counts=counts[a:b].tobytes(), _range=number)
+                for number, (a, b) in enumerate(pairwise([0, *cuts, len(scores)]))
+                if a < b
+            ]
+            if pieces:
+                yield pa.RecordBatch.from_pylist(pieces)
+
+    tasks = max(runs.sparkSession.sparkContext.defaultParallelism, len(bounds) * ranges // 4)
+    pieces = runs.drop("sample").mapInArrow(cut, f"{_RUNS}, _range bigint")
+    return pieces.repartition(tasks, "split", "position", "_range")
+
+
+def _pairs_in_range(runs: pa.Table) -> pa.Table:
+    """The rows of each class, and their pairs in which the granted row scores higher."""
+
+    def merged(outcome: int) -> tuple[np.ndarray, np.ndarray]:
+        own = runs.filter(runs["outcome"].to_numpy() == outcome)
+        scores = np.frombuffer(b"".join(own["scores"].to_pylist()))
+        counts = np.frombuffer(b"".join(own["counts"].to_pylist()), np.uint32)
+        order = np.argsort(scores, kind="stable")
+        return scores[order], counts[order].astype(np.int64)
+
+    (denied, negatives), (granted, positives) = merged(0), merged(1)
+    running = np.append(0.0, negatives.cumsum())
+    pairs = [positives @ running[denied.searchsorted(granted, side)] for side in ("left", "right")]
+    key = runs.select(["split", "position", "_range"]).slice(0, 1).to_pydict()
+    totals = {"positives": [positives.sum()], "negatives": [negatives.sum()]}
+    return pa.table({**key, **totals, "_pairs": [np.mean(pairs)]})
 
 
 def _count_by_score(scored: DataFrame, groups: Sequence[str], score: Column) -> DataFrame:

@@ -101,6 +101,18 @@ def test_candidate_aucs(spark, random, task_rows):
     assert [row.roc_auc for row in found] == pytest.approx(expected + [None] * 4, abs=1e-12)
 
 
+def test_the_scores_of_large_splits_never_become_rows(spark, random, capsys):
+    outcomes = random.integers(2, size=6000)
+    noisy = outcomes + random.normal(size=6000)
+    scores = np.column_stack([noisy, noisy.round(), np.zeros(6000), np.exp(9 * noisy)])
+    rows = feature_rows(spark, scores, outcomes).withColumnRenamed("features", "scores")
+    found = metrics.candidate_aucs(rows, 6000, task_rows=2500)
+    found.explain()
+    assert "explode" not in capsys.readouterr().out
+    expected = [brute_force.auc(column, outcomes) for column in scores.T]
+    assert [row.roc_auc for row in sorted(found.collect())] == pytest.approx(expected, abs=1e-12)
+
+
 def test_partial_sums_of_many_tasks_are_added_in_a_tree(spark):
     def add_ids(batches):
         return emit_partials((i % 2, i) for batch in batches for i in batch["id"].to_pylist())
