@@ -4,7 +4,9 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
+from grantcast.conventions import PREDICTORS
 from grantcast.jobs import submissions
 from tests import brute_force
 
@@ -44,6 +46,24 @@ def indicators(training, rows, name):
     return columns
 
 
+@pytest.fixture
+def tables(tables, own_tables):
+    """The sample deliveries and one more, in which some requests are both granted and denied.
+
+    The classes of the smallest sample can be separated, so by itself it fixes no probability.
+    """
+    for name in ("train_lines", "score_lines"):
+        own_tables.add(name, tables.arrow(name))
+    # These decisions are made up for the test.
+    lines = [",".join(["action", *PREDICTORS])]
+    for number, row in zip(range(20), filter(None, records(tables.arrow("score_lines")))):
+        codes = [str(row[name]) if type(row.get(name)) is int else "" for name in PREDICTORS]
+        lines += [",".join([action, *codes]) for action in "01" + "1" * (number % 4)]
+    added = [{"file_id": 10**9, "line_no": n, "line_text": text} for n, text in enumerate(lines, 1)]
+    own_tables.add("train_lines", added)
+    return own_tables
+
+
 def test_the_sample_deliveries(tables):
     training = [row for row in records(tables.arrow("train_lines")) if row.get("action") in (0, 1)]
     scoring = list(records(tables.arrow("score_lines")))
