@@ -9,11 +9,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantcast.functions.arrow import map_features
-from grantcast.functions.state import with_split_state
+from grantcast.functions.state import quoted, with_split_state
 from grantcast.models.base import Classifier, FittedGrid, TrainingSet
-from grantcast.operators.neighbors import EXACT, Points, nearest_neighbors
-from grantcast.storage import checkpoint
+from grantcast.operators.neighbors import EXACT, Points, neighbor_lists
 
 
 def rank_weights(k: int, width: int) -> np.ndarray:
@@ -51,31 +49,24 @@ class NeighborVote(FittedGrid):
 
     def score(self, rows: DataFrame) -> DataFrame:
         training, counts = self.training, [candidate.neighbors for candidate in self.candidates]
-        rows = checkpoint(rows.withColumn("_hash", F.xxhash64("features")))
-        point = ["_hash", "split", "features"]
         scalers, renamed = training.scalers, {name: f"_neighbor_{name}" for name in training.key}
-        scaled = map_features(lambda split, points: scalers[split].scale(points))
-        corpus = training.rows.select("split", scaled.alias("features"), "outcome", *renamed)
-        corpus = corpus.withColumnsRenamed({"outcome": "_vote", **renamed})
-        numbered = {"_query": F.monotonically_increasing_id(), "_scaled": scaled}
-        distinct = checkpoint(rows.select(*point).distinct().withColumns(numbered))
-        pairs = nearest_neighbors(
-            Points(distinct.selectExpr("_query", "split", "_scaled AS features"), ["_query"]),
+        corpus = training.rows.select("split", "features", "outcome", *renamed)
+        corpus = corpus.withColumnsRenamed({"outcome": "_votes", **renamed})
+        kept = F.struct("split", *map(quoted, rows.drop("split", "features").columns))
+        lists = neighbor_lists(
+            Points(rows.select("split", "features", kept.alias("_row")), ["_row"]),
             Points(corpus, list(renamed.values()), training.sizes),
             max(counts),
             shrink=max(candidate.shrink for candidate in self.candidates),
+            scale=lambda split, points: scalers[split].scale(points),
         )
         weights = {
             split: [rank_weights(min(k, size), training.width(split)) for k in counts]
             for split, size in training.sizes.items()
         }
-        votes = {f"_vote_{i}": f"_vote * get(_state[{i}], place - 1)" for i in range(len(counts))}
+        votes = "zip_with(weights, _votes, (weight, vote) -> coalesce(weight * vote, 0D))"
         # Cutting the sums to twelve decimals makes a unanimous vote exactly 1.
-        totals = ", ".join(f"rint(sum({vote}) * 1e12) / 1e12" for vote in votes)
-        scores = (
-            with_split_state(pairs, weights, "array<array<double>>", votes)
-            .groupBy("_query", "split")
-            .agg(F.expr(f"array({totals}) AS scores"))
-        )
-        scored = distinct.join(scores, ["_query", "split"]).select(*point, "scores")
-        return rows.join(scored, point).drop("_hash", "features")
+        total = f"rint(aggregate({votes}, 0D, (so_far, vote) -> so_far + vote) * 1e12) / 1e12"
+        scores = {"scores": f"transform(_state, weights -> {total})"}
+        scored = with_split_state(lists, weights, "array<array<double>>", scores)
+        return scored.select("_row.*", "scores")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from grantcast.functions.arrow import positions_by_key, row_products
+from grantcast.functions.arrow import positions_by_key
 from grantcast.operators.split_tree import SplitTree
 
 # Distances that agree to nine decimals are tied.
@@ -85,7 +85,7 @@ class CellSearch:
 
     def __init__(self, points: np.ndarray, k: int, shrink: float = 1.0):
         self.points, self.k, self.shrink = points, k, shrink
-        block_points, useful = max(_BLOCK_POINTS, 16 * k), _first_copies(points, k)
+        block_points, useful = max(_BLOCK_POINTS, 16 * k), first_copies(points, k)
         self.tree = split_by_variance(points[useful], block_points)
         self.blocks = {
             leaf: _Block(useful[members], points[useful[members]])
@@ -142,15 +142,32 @@ class CellSearch:
         return query[kept], point[kept], distance[kept]
 
 
-def _first_copies(points: np.ndarray, k: int) -> np.ndarray:
+def first_copies(points: np.ndarray, k: int) -> np.ndarray:
     """The positions of all points except the copies of a point that follow its first k."""
-    # Sorting along a skew direction brings equal points together.
-    direction = np.sqrt([np.arange(points.shape[1]) + np.pi])
-    order = np.argsort(row_products(points, direction)[:, 0], kind="stable")
-    changes = np.cumsum(np.any(np.diff(points[order], axis=0, prepend=np.nan) != 0, axis=1))
+    order, is_new = _equal_together(points)
+    changes = np.cumsum(is_new)
     return np.append(order[:k], order[k:][changes[k:] != changes[:-k]])
 
 
+def distinct_points(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of points that stand for their copies, and for each point which one does."""
+    order, is_new = _equal_together(points)
+    number = np.empty(len(points), np.int32)
+    number[order] = np.cumsum(is_new) - 1
+    return order[is_new], number
+
+
+def _equal_together(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A stable order of the points, and where in it a point differs from the one before."""
+    # Sorting along a skew direction brings equal points together.
+    direction = np.sqrt(np.arange(points.shape[1]) + np.pi)
+    order = np.argsort(sum(map(np.multiply, direction, points.T)), kind="stable")
+    is_new = np.arange(len(points)) == 0
+    for values in (column.take(order) for column in points.T):
+        is_new[1:] |= values[1:] != values[:-1]
+    return order, is_new
+
+
 class _Block:
     def __init__(self, members: np.ndarray, points: np.ndarray):
         self.members, self.centre = members, points.mean(axis=0)

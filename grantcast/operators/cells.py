@@ -20,6 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from grantcast.functions.arrow import split_batch, to_matrix
 from grantcast.functions.state import small_table, with_split_state
 from grantcast.operators.cell_search import split_by_variance
+from grantcast.operators.parcels import Parcels
 from grantcast.operators.split_tree import SplitTree
 
 _SAMPLED_PER_CELL = 256
@@ -46,7 +47,7 @@ class CellMap:
     trees: Sequence[SplitTree]
 
     @classmethod
-    def fit(cls, rows: DataFrame, sizes: Mapping[int, int], cell_rows: int) -> CellMap:
+    def fit(cls, rows: DataFrame | Parcels, sizes: Mapping[int, int], cell_rows: int) -> CellMap:
         """Find cells of about ``cell_rows`` at most. ``sizes`` bounds the rows of each split.
 
         Like the bounds of a range partitioning, the cuts come from samples, which go by each row's
@@ -76,7 +77,7 @@ class CellMap:
             return listed.withColumn("cell", F.explode("cell"))
 
         def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for layout, part, leaves in self._route(batches):
+            for layout, part, leaves in self.route(batches):
                 yield part.append_column("cell", pa.array(cell_id(layout, leaves)))
 
         return rows.mapInArrow(label, _with_cell(rows.schema))
@@ -89,14 +90,15 @@ class CellMap:
             return {cell_id(layout, 0): sizes[split] for layout, split in layouts if split in sizes}
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for layout, _, leaves in self._route(batches):
+            for layout, _, leaves in self.route(batches):
                 found, counts = np.unique(leaves, return_counts=True)
                 yield pa.record_batch({"cell": cell_id(layout, found), "n": counts})
 
         tallies = rows.select("split", "features").mapInArrow(tally, "cell bigint, n bigint")
         return dict(tallies.groupBy("cell").sum("n").collect())
 
-    def _route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Inside a task: each layout with some of its rows and the leaves that they reach."""
         for batch in batches:
             for split, part in split_batch(batch, "split"):
                 points = to_matrix(part["features"])
@@ -104,13 +106,13 @@ class CellMap:
                     if self.splits[layout] == split:
                         yield layout, part, tree.route(points)
 
-    def _refine(self, rows: DataFrame, cell_rows: float) -> CellMap:
+    def _refine(self, rows: DataFrame | Parcels, cell_rows: float) -> CellMap:
         rates = [_sampling_rates(tree, cell_rows) for tree in self.trees]
         if not any(rate.any() for rate in rates):
             return self
 
         def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for layout, part, leaves in self._route(batches):
+            for layout, part, leaves in self.route(batches):
                 # Multiplying by a random odd number gives each layout and pass its own sample.
                 mixer = np.random.default_rng([layout, len(rates[layout])]).integers(2**63) | 1
                 draws = (part["_draw"].to_numpy() * mixer).view(np.uint64) / 2.0**64
@@ -125,7 +127,8 @@ class CellMap:
             return pa.table({"layout": [layout], "leaf": [leaf], "tree": [pickle.dumps(arrays)]})
 
         cuts = (
-            rows.mapInArrow(sample, _with_cell(rows.schema))
+            rows.mapInArrow(sample, _with_cell(rows.schema).toNullable())
+            .select("cell", "features", "_draw")
             .groupBy("cell")
             .applyInArrow(cut, "layout bigint, leaf bigint, tree binary")
         )
@@ -150,13 +153,13 @@ def meet_in_cells(
     visitors: DataFrame,
     shards: Mapping[int, int],
     work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType,
+    schema: StructType | str,
     shards_per_task: int,
 ) -> DataFrame:
     """Call ``work`` with the residents of a cell and one shard of its visitors, for all shards.
 
     A busy cell is given several ``shards``: its visitors are dealt among them by a hash of the
-    whole row, and its residents are copied to each.
+    whole row, and its residents are copied to each. Both carry the number of their ``_shard``.
     """
     spark = residents.sparkSession
     plan, total = [], 0
@@ -177,7 +180,7 @@ def meet_in_cells(
     def work_on_shard(cell_residents: pa.Table, shard_visitors: pa.Table) -> pa.Table:
         if not cell_residents.num_rows or not shard_visitors.num_rows:
             return pa.table({})
-        return work(cell_residents.drop_columns("_shard"), shard_visitors.drop_columns("_shard"))
+        return work(cell_residents, shard_visitors)
 
     every_shard = "explode(sequence(_first_shard, _first_shard + _shards - 1))"
     one_shard = f"_first_shard + pmod(hash({', '.join(visitors.columns)}), _shards)"

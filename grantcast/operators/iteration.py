@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from grantcast.functions.arrow import split_batch, to_matrix
 from grantcast.functions.state import small_table
 from grantcast.operators.partitioning import task_count
-from grantcast.session import held_setting
+from grantcast.session import SMALL_BATCHES, held_setting
 from grantcast.storage import checkpoint
 
 Statistic = Callable[[np.ndarray, Any], Any]
@@ -39,8 +39,6 @@ _BLOCK_SCHEMA = "split bigint, width bigint, block binary"
 
 # Rows per cached block: large enough to hide Python's overhead, small enough for the CPU cache.
 BLOCK_ROWS = 8192
-# Arrow batches are sized for plain rows. Of blocks, they would hand a worker most of a partition.
-_SMALL_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 # Partial sums that one task, or the application itself, adds up.
 FAN_IN = 64
 # The largest group that is solved inside one task.
@@ -76,7 +74,7 @@ def solve_together(
         while queries:
             waiting = list(queries)
             measure = _measure(statistic, [(key[0], queries[key]) for key in waiting], add, view)
-            with held_setting(rows.sparkSession, *_SMALL_BATCHES):
+            with held_setting(rows.sparkSession, *SMALL_BATCHES):
                 totals = total_partials(blocks.mapInArrow(measure, PARTIAL_SCHEMA), tasks, add)
             for slot, key in enumerate(waiting):
                 try:

@@ -2,6 +2,7 @@
 
 The corpus is cut into cells. Each query first searches the cell it falls into, which bounds its
 k-th distance, and then only the other cells that this radius reaches. The result is exact.
+Rows travel between these steps in parcels, and equal queries that share a task are searched once.
 
 A corpus with more cells than one map may list is first cut into regions in just the same way. These
 are searched one after the other, each with a map of its own, so neither maps nor cells ever grow.
@@ -16,14 +17,37 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
-
-from grantcast.functions.arrow import keep_freed_memory, split_batch, to_matrix
-from grantcast.operators.cell_search import TIE_SCALE, CellSearch, other_leaves_within
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
+
+from grantcast.functions.arrow import (
+    from_matrix,
+    keep_freed_memory,
+    map_features,
+    positions_by_key,
+    split_batch,
+    to_matrix,
+)
+from grantcast.operators.cell_search import (
+    TIE_SCALE,
+    CellSearch,
+    distinct_points,
+    first_copies,
+    other_leaves_within,
+)
 from grantcast.operators.cells import CellMap, cell_id, count_by_split, layout_of, meet_in_cells
-from grantcast.storage import checkpoint, scratch_folder
+from grantcast.operators.parcels import (
+    PARCELS,
+    Addressed,
+    Batches,
+    Packing,
+    Parcels,
+    gather_by_split,
+)
+from grantcast.session import SMALL_BATCHES, held_setting
+from grantcast.storage import checkpoint, checkpoint_and_release, scratch_folder
 
 CELL_ROWS = 32_768
 # The cells of a region if all were full. Its map, which every task receives, has about twice that.
@@ -35,7 +59,16 @@ EXACT = 1.0
 APPROXIMATE = 0.5
 
 _SHARD_QUERIES = (1024, 32_768)
+# Queries are dealt to the shards of a cell in parcels of this many.
+_PARCEL_QUERIES = 512
+_MERGED_PAIRS = 131_072
+_LISTED_QUERIES = 4096
 _SEARCH_COLUMNS = ("features", "cell", "_radius")
+# The kinds of parcels that a search in the queries' own cells leaves.
+_VISITORS, _PAIRS, _PROBES = range(3)
+
+# Makes the points between which distances count from a split and some of its features.
+Scale = Callable[[int, np.ndarray], np.ndarray]
 
 
 class Points(NamedTuple):
@@ -60,15 +93,39 @@ def nearest_neighbors(
     ``features``, plus ``distance`` and a ``place`` from 1. Distances that agree to nine decimals
     go to the lower corpus key.
     """
+    lists = neighbor_lists(queries, corpus, k, shrink, cell_rows, region_cells)
+    return _as_pairs(lists, _neighbor_columns(corpus))
+
+
+def neighbor_lists(
+    queries: Points,
+    corpus: Points,
+    k: int,
+    shrink: float = EXACT,
+    cell_rows: int = CELL_ROWS,
+    region_cells: int = REGION_CELLS,
+    scale: Scale | None = None,
+) -> DataFrame:
+    """``nearest_neighbors`` with one row per query, after any ``scale`` of both sides' features.
+
+    The columns of the corpus and ``distance`` are arrays, with the nearest neighbour first.
+    """
     corpus = corpus._replace(sizes=corpus.sizes or count_by_split(corpus.rows))
-    if max(corpus.sizes.values(), default=0) > cell_rows:
-        corpus = corpus._replace(rows=checkpoint(_first_copies(corpus.rows, k, corpus.key)))
     queries = queries._replace(rows=queries.rows.withColumn("_radius", F.lit(math.inf)))
     search = partial(_search_cells, k=k, shrink=shrink, cell_rows=cell_rows)
     if sum(corpus.sizes.values()) <= region_cells * cell_rows:
-        return search(queries, corpus)
-    regions = _Regions(_cut(corpus, region_cells * cell_rows), search)
-    return _ranked(regions.candidates(queries, corpus, k, shrink), queries, corpus, k)
+        return search(queries, corpus, scale=scale)
+    if scale:
+        queries, corpus = (
+            side._replace(rows=side.rows.withColumn("features", map_features(scale)))
+            for side in (queries, corpus)
+        )
+    corpus = corpus._replace(rows=checkpoint(_first_copies(corpus.rows, k, corpus.key)))
+    listed = _neighbor_columns(corpus)
+    coarse = CellMap.fit(_with_draws(corpus), corpus.sizes, region_cells * cell_rows)
+    regions = _Regions(coarse, lambda *sides: _as_pairs(search(*sides), listed))
+    pairs = _ranked(regions.candidates(queries, corpus, k, shrink), queries, corpus, k)
+    return _as_lists(pairs, listed)
 
 
 def neighbors_within(
@@ -94,28 +151,58 @@ def neighbors_within(
     return pairs.where("row_id != neighbor_id").withColumn("place", place).where(f"place <= {k}")
 
 
+def _neighbor_columns(corpus: Points) -> list[str]:
+    return [*corpus.rows.drop("split", "features").columns, "distance"]
+
+
+def _as_pairs(lists: DataFrame, listed: Sequence[str]) -> DataFrame:
+    own = lists.drop(*listed).columns
+    pairs = lists.select(*own, F.posexplode(F.arrays_zip(*listed)).alias("_before", "_neighbor"))
+    return pairs.select(*own, "_neighbor.*", F.expr("_before + 1 AS place"))
+
+
+def _as_lists(pairs: DataFrame, listed: Sequence[str]) -> DataFrame:
+    own = pairs.drop("place", *listed).columns
+    in_order = F.sort_array(F.collect_list(F.struct("place", *listed))).alias("_neighbors")
+    return pairs.groupBy(*own).agg(in_order).select(*own, *(f"_neighbors.{one}" for one in listed))
+
+
 def _search_cells(
-    queries: Points, corpus: Points, k: int, shrink: float, cell_rows: int
+    queries: Points,
+    corpus: Points,
+    k: int,
+    shrink: float,
+    cell_rows: int,
+    scale: Scale | None = None,
 ) -> DataFrame:
-    """The join on one map of cells. No query looks further than its ``_radius``."""
-    cells = _cut(corpus, cell_rows)
-    search = _Search(cells, k, shrink, list(corpus.key))
-    residents, visitors = cells.assign(corpus.rows).drop("split"), cells.assign(queries.rows)
-    visits = cells.visits(queries.rows, queries.sizes)
-    both_sides = [*visitors.schema, *residents.schema, StructField("distance", DoubleType())]
-    pair_schema = StructType([one for one in both_sides if one.name not in _SEARCH_COLUMNS])
-    if cells.is_uncut:
-        pairs = _visit(residents, visitors, visits, search.pairs, pair_schema)
-    else:
-        fields = [*pair_schema, visitors.schema["features"], visitors.schema["_radius"]]
-        either = StructType([StructField(field.name, field.dataType) for field in fields])
-        either.add("_cells", ArrayType(LongType()))
-        at_home = checkpoint(_visit(residents, visitors, visits, search.pairs_and_probes, either))
-        probes = at_home.withColumn("cell", F.explode("_cells")).select(*visitors.columns)
-        visits = dict(probes.groupBy("cell").count().collect())
-        elsewhere = _visit(residents, probes, visits, search.pairs, pair_schema)
-        pairs = at_home.where("_cells IS NULL").select(*pair_schema.names).unionByName(elsewhere)
-    return _ranked(pairs, queries, corpus, k)
+    """The lists from one map of cells. No query looks further than its ``_radius``."""
+    with held_setting(corpus.rows.sparkSession, *SMALL_BATCHES):
+        useful = _store_useful(corpus, k, scale)
+        cells = CellMap.fit(useful, corpus.sizes, cell_rows)
+        residents = _send_to_cells(useful, cells, _without(useful.schema, "split", "_draw"))
+        visitors = _send_to_cells(queries.rows, cells, queries.rows.schema, scale, _PARCEL_QUERIES)
+        visitors = visitors.stored()
+        visits = dict(visitors.packed.groupBy("address").sum("n").collect())
+        search = _Search(cells, k, shrink, list(corpus.key))
+        trip = _Trip(search, residents.schema, visitors.schema)
+        if cells.is_uncut:
+            return _visit(residents, visitors, visits, trip.stay_at_home, trip.list_schema)
+
+        kinds = f"{PARCELS}, kind bigint"
+        at_home = checkpoint_and_release(_visit(residents, visitors, visits, trip.set_out, kinds))
+        leaving = Parcels(at_home.where(f"kind = {_PROBES}"), trip.probe_schema)
+        tallies = leaving.mapInArrow(_count_probes, "cell bigint, n bigint")
+        visits = dict(tallies.groupBy("cell").sum("n").collect())
+        probes = Parcels.of(leaving, _address_probes, _without(trip.probe_schema, "_cells"))
+        away = checkpoint_and_release(_visit(residents, probes, visits, trip.look_around, kinds))
+
+    def come_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return trip.come_home(batches)
+
+    found = at_home.where(f"kind != {_PROBES}").union(away)
+    found = found.selectExpr("int(address) AS _home", "kind", "parcel")
+    by_home = found.repartitionById(max(2, at_home.rdd.getNumPartitions()), "_home")
+    return by_home.groupBy("_home").applyInArrow(come_home, trip.list_schema)
 
 
 def _ranked(pairs: DataFrame, queries: Points, corpus: Points, k: int) -> DataFrame:
@@ -125,9 +212,72 @@ def _ranked(pairs: DataFrame, queries: Points, corpus: Points, k: int) -> DataFr
     return pairs.withColumn("place", F.row_number().over(by_distance)).where(f"place <= {k}")
 
 
-def _cut(corpus: Points, most_rows: int) -> CellMap:
-    drawn = corpus.rows.selectExpr("split", "features", f"xxhash64({', '.join(corpus.key)}) _draw")
-    return CellMap.fit(drawn, corpus.sizes, most_rows)
+def _with_draws(corpus: Points) -> DataFrame:
+    return corpus.rows.withColumn("_draw", F.xxhash64(*corpus.key))
+
+
+def _without(schema: StructType, *names: str) -> StructType:
+    return StructType([field for field in schema if field.name not in names])
+
+
+def _scaled(rows: pa.RecordBatch, scale: Scale | None) -> pa.RecordBatch:
+    if scale is None:
+        return rows
+    points = scale(rows["split"][0].as_py(), to_matrix(rows["features"]))
+    return rows.set_column(rows.schema.get_field_index("features"), "features", from_matrix(points))
+
+
+def _store_useful(corpus: Points, k: int, scale: Scale | None) -> Parcels:
+    """Read the corpus once. A parcel keeps only the ``k`` first of its rows with equal features."""
+    by_key = [(name, "ascending") for name in corpus.key]
+
+    def thin(batches: Batches) -> Addressed:
+        for rows in gather_by_split(batches):
+            rows = _scaled(rows.sort_by(by_key), scale)
+            yield rows["split"][0].as_py(), rows.take(first_copies(to_matrix(rows["features"]), k))
+
+    drawn = _with_draws(corpus)
+    split_by_split = Parcels.of(drawn, thin, drawn.schema).packed.sortWithinPartitions("address")
+    return Parcels(split_by_split, drawn.schema).stored()
+
+
+def _send_to_cells(
+    rows: DataFrame | Parcels,
+    cells: CellMap,
+    schema: StructType,
+    scale: Scale | None = None,
+    parcel_rows: int = CELL_ROWS,
+) -> Parcels:
+    packing = Packing(schema)
+
+    def address(batches: Batches) -> Addressed:
+        gathered = (_scaled(part, scale) for part in gather_by_split(batches))
+        for layout, part, leaves in cells.route(gathered):
+            part = packing.conform(part)
+            for cell, members in _in_parcels(cell_id(layout, leaves), parcel_rows):
+                yield cell, part.take(members)
+
+    return Parcels.of(rows, address, schema)
+
+
+def _in_parcels(addresses: np.ndarray, parcel_rows: int) -> Iterator[tuple[int, np.ndarray]]:
+    for address, members in positions_by_key(addresses):
+        for start in range(0, len(members), parcel_rows):
+            yield address, members[start : start + parcel_rows]
+
+
+def _count_probes(batches: Batches) -> Batches:
+    for probes in batches:
+        cells, counts = np.unique(probes["_cells"].flatten().to_numpy(), return_counts=True)
+        yield pa.record_batch({"cell": cells, "n": counts})
+
+
+def _address_probes(batches: Batches) -> Addressed:
+    for probes in batches:
+        cells, probes = probes["_cells"], probes.drop_columns("_cells")
+        probe = cells.value_parent_indices().to_numpy()
+        for cell, members in _in_parcels(cells.flatten().to_numpy(), _PARCEL_QUERIES):
+            yield cell, probes.take(probe[members])
 
 
 class _Regions(NamedTuple):
@@ -177,16 +327,17 @@ class _Regions(NamedTuple):
 
 
 def _visit(
-    residents: DataFrame,
-    visitors: DataFrame,
+    residents: Parcels,
+    visitors: Parcels,
     visits: Mapping[int, int],
     work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType,
+    schema: StructType | str,
 ) -> DataFrame:
-    cores = residents.sparkSession.sparkContext.defaultParallelism
+    cores = residents.packed.sparkSession.sparkContext.defaultParallelism
     per_shard = np.clip(sum(visits.values()) / cores, *_SHARD_QUERIES)
     shards = {cell: math.ceil(count / per_shard) for cell, count in sorted(visits.items()) if count}
-    return meet_in_cells(residents, visitors, shards, work, schema, shards_per_task=16)
+    sides = (side.packed.withColumnRenamed("address", "cell") for side in (residents, visitors))
+    return meet_in_cells(*sides, shards, work, schema, shards_per_task=16)
 
 
 def _first_copies(corpus: DataFrame, k: int, corpus_key: Sequence[str]) -> DataFrame:
@@ -200,6 +351,113 @@ def _first_copies(corpus: DataFrame, k: int, corpus_key: Sequence[str]) -> DataF
     return corpus.withColumn("_copy", copy).where(f"_copy <= {k}").drop("_copy")
 
 
+class _Trip:
+    """What tasks do with the parcels of one shard of a cell.
+
+    The distinct queries of a shard are known by its number, their ``_home``, and a ``_query``
+    number. The pairs that they find in other cells are sent back to that address.
+    """
+
+    def __init__(self, search: _Search, residents: StructType, visitors: StructType):
+        ticket = [StructField(name, IntegerType()) for name in ("_query", "_home")]
+        neighbor = [*_without(residents, "features"), StructField("distance", DoubleType())]
+        probe = [*ticket, visitors["features"], visitors["_radius"]]
+        lists = [StructField(field.name, ArrayType(field.dataType)) for field in neighbor]
+        self.list_schema = StructType([*_without(visitors, *_SEARCH_COLUMNS), *lists]).toNullable()
+        self.probe_schema = StructType([*probe, StructField("_cells", ArrayType(LongType()))])
+        self.search, self.residents, self.visitors = search, Packing(residents), Packing(visitors)
+        self.waiting = Packing(StructType([*_without(visitors, *_SEARCH_COLUMNS), ticket[0]]))
+        self.leaving, self.arriving = Packing(self.probe_schema), Packing(StructType(probe))
+        self.pairs = Packing(StructType([ticket[0], *neighbor]))
+        self.lists = Packing(self.list_schema)
+
+    def stay_at_home(self, residents: pa.Table, visitors: pa.Table) -> pa.Table:
+        """The finished lists, where there is no other cell to see."""
+        waiting, asking = self._distinct(visitors)
+        pairs = self.pairs.conform(self.search.pairs(self.residents.table(residents), asking))
+        return pa.Table.from_batches(self._lists(waiting, pairs), self.lists.layout)
+
+    def set_out(self, residents: pa.Table, visitors: pa.Table) -> pa.Table:
+        """A parcel each of the visitors, their pairs in their own cell, and their probes."""
+        home, (waiting, asking) = visitors["_shard"][0].as_py(), self._distinct(visitors)
+        found = self.search.pairs_and_probes(self.residents.table(residents), asking)
+        pairs = found["_cells"].null_count
+        return _by_kind(
+            {
+                _VISITORS: self.waiting.pack([(home, waiting)]),
+                _PAIRS: self.pairs.pack([(home, self.pairs.conform(found.slice(0, pairs)))]),
+                _PROBES: self.leaving.pack([(home, self.leaving.conform(found.slice(pairs)))]),
+            }
+        )
+
+    def look_around(self, residents: pa.Table, probes: pa.Table) -> pa.Table:
+        """The pairs that probes from other cells find here, addressed to their homes."""
+        pairs = self.search.pairs(self.residents.table(residents), self.arriving.table(probes))
+        homes, pairs = positions_by_key(pairs["_home"].to_numpy()), self.pairs.conform(pairs)
+        return _by_kind({_PAIRS: self.pairs.pack((home, pairs.take(at)) for home, at in homes)})
+
+    def come_home(self, batches: Batches) -> Batches:
+        """The finished lists of one home, from its visitors and the pairs of all cells."""
+        found, unranked = [], 0
+        for parcels in batches:
+            for kind, part in split_batch(parcels, "kind"):
+                if kind == _VISITORS:
+                    (waiting,) = self.waiting.unpack(part)
+                    continue
+                for pairs in self.pairs.unpack(part):
+                    unranked += len(pairs) if found else 0
+                    found.append(pairs)
+                    if unranked > max(_MERGED_PAIRS, len(found[0])):
+                        found, unranked = [self._nearest(found)], 0
+        if found:
+            yield from self._lists(waiting, self._nearest(found) if unranked else found[0])
+
+    def _distinct(self, parcels: pa.Table) -> tuple[pa.RecordBatch, pa.Table]:
+        """The visitors with their ``_query`` number, and one query for each number."""
+        visitors = self.visitors.table(parcels)
+        radius = visitors["_radius"].to_numpy()
+        first, query = distinct_points(to_matrix(visitors["features"]))
+        widest = np.zeros(len(first))
+        np.maximum.at(widest, query, radius)
+        asking = {
+            "_query": np.arange(len(first), dtype=np.int32),
+            "_home": pa.repeat(parcels["_shard"][0], len(first)),
+            "cell": pa.repeat(parcels["cell"][0], len(first)),
+            "features": visitors["features"].take(first),
+            "_radius": widest,
+        }
+        waiting = self.waiting.conform(visitors.append_column("_query", pa.array(query)))
+        return waiting, pa.table(asking)
+
+    def _nearest(self, found: list[pa.RecordBatch]) -> pa.RecordBatch:
+        pairs = pa.Table.from_batches(found).combine_chunks()
+        tie = pa.array(np.rint(pairs["distance"].to_numpy() * TIE_SCALE))
+        by_distance = [(name, "ascending") for name in ("_query", "_tie", *self.search.corpus_key)]
+        order = pc.sort_indices(pairs.append_column("_tie", tie), by_distance).to_numpy()
+        query = pairs["_query"].to_numpy()[order]
+        kept = order[np.arange(len(query)) - query.searchsorted(query) < self.search.k]
+        return self.pairs.conform(pairs.take(kept))
+
+    def _lists(self, waiting: pa.RecordBatch, pairs: pa.RecordBatch) -> Batches:
+        """Give each visitor the pairs of its query, which come by query and nearest first."""
+        counts = np.bincount(pairs["_query"].to_numpy(), minlength=len(waiting))
+        offsets = np.append(0, counts.cumsum()).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(offsets, column) for column in pairs.columns[1:]]
+        waiting = waiting.filter(counts[waiting["_query"].to_numpy()] > 0)
+        for start in range(0, len(waiting), _LISTED_QUERIES):
+            *own, query = waiting.slice(start, _LISTED_QUERIES).columns
+            yield pa.record_batch([*own, *(one.take(query) for one in lists)], self.lists.layout)
+
+
+def _by_kind(parcels: Mapping[int, Batches]) -> pa.Table:
+    marked = [
+        batch.append_column("kind", pa.repeat(kind, len(batch)))
+        for kind, batches in parcels.items()
+        for batch in batches
+    ]
+    return pa.Table.from_batches(marked) if marked else pa.table({})
+
+
 class _Search:
     """What a task does with one cell and its visiting queries."""
 
@@ -235,10 +493,13 @@ class _Search:
         visitor, resident, distance = search.nearest(
             to_matrix(visitors["features"]), visitors["_radius"].to_numpy()
         )
-        pairs = visitors.drop_columns(list(_SEARCH_COLUMNS)).take(visitor)
-        for name in residents.drop_columns(["features", "cell"]).column_names:
-            pairs = pairs.append_column(name, residents[name].take(resident))
+        pairs = {
+            name: side[name].take(rows)
+            for side, rows in ((visitors, visitor), (residents, resident))
+            for name in side.column_names
+            if name not in _SEARCH_COLUMNS
+        }
         found = np.bincount(visitor, minlength=len(visitors))
         radius = visitors["_radius"].to_numpy().copy()
         radius[found == self.k] = distance[np.cumsum(found)[found == self.k] - 1]
-        return pairs.append_column("distance", pa.array(distance)), radius
+        return pa.table({**pairs, "distance": distance}), radius

@@ -17,6 +17,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Arrow batches are sized for plain rows. Of blocks, they would hand a worker most of a partition.
+SMALL_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None

@@ -17,7 +17,7 @@ from grantcast.operators.classes import ClassCounts
 from grantcast.operators.neighbors import APPROXIMATE, Points, nearest_neighbors
 from tests import brute_force
 from tests.jobs.balance_checks import check_balanced_table
-from tests.support import feature_rows, to_frame
+from tests.support import feature_rows, shuffled_by, to_frame
 
 
 def awkward_points(random, count):
@@ -122,3 +122,32 @@ def test_a_task_does_not_copy_a_query_for_each_cell_within_its_reach(random):
     tracemalloc.stop()
     assert peak + found.nbytes < 80_000_000
     assert len(found["_cells"].combine_chunks().flatten()) == 2000 * (cells.count - 1)
+
+
+def test_the_search_shuffles_parcels_instead_of_single_rows(spark, random):
+    def points(count, key):
+        rows = spark.range(0, count, 1, 2).selectExpr(
+            "0 AS split", f"id AS {key}", f"array(sin(id + {count}), cos(3 * id)) AS features"
+        )
+        return Points(rows, [key], {0: count})
+
+    with shuffled_by(spark) as shuffled:
+        pairs = nearest_neighbors(points(5000, "query"), points(9000, "row_id"), 5, cell_rows=3000)
+        assert len(pairs.toArrow()) == 5 * 5000
+    # Some 4,096 of these are the sample that the cells are cut by.
+    assert 0 < shuffled["records"] < 5000
+
+
+@pytest.mark.parametrize("region_cells", [2, 100], ids=["regions", "one map"])
+def test_lists_of_scaled_features_are_exact(spark, random, region_cells):
+    queries, points, factors = awkward_points(random, 90), awkward_points(random, 900), [1, 2, 4, 8]
+    lists = neighbors.neighbor_lists(
+        Points(feature_rows(spark, queries, key="query").drop("outcome"), ["query"]),
+        Points(feature_rows(spark, points), ["row_id"]),
+        3,
+        cell_rows=400,
+        region_cells=region_cells,
+        scale=lambda _, features: features * factors,
+    )
+    positions, _ = brute_force.nearest(queries * factors, points * factors, 3)
+    assert_array_equal(np.stack(to_frame(lists, "query").row_id), positions)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import suppress
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from functools import cache, cached_property
 from pathlib import Path
 
@@ -62,6 +64,24 @@ def shuffle_files(spark: SparkSession) -> dict[Path, int]:
     return sizes
 
 
+@contextmanager
+def shuffled_by(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended: the ``records`` and ``bytes`` that its jobs shuffled."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        if tracker.getStageInfo(number):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            totals.update(records=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+
+
 class Tables:
     """A folder of input tables, seen through Spark, DuckDB and pandas."""
 
