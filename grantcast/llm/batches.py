@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import ctypes
-import platform
-import weakref
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 
 
 def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
@@ -45,20 +41,3 @@ def from_lists(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
         column = column.combine_chunks()
     values = column.values.to_numpy()
     return [values[start:end] for start, end in pairwise(column.offsets.to_pylist())]
-
-
-def release_memory_after_task() -> None:
-    """Have this worker give its freed memory back to the system once the running task has ended.
-
-    Spark keeps Python workers for later tasks. Each would otherwise go on holding its peak, beside
-    whatever the executor runs next.
-    """
-    task = TaskContext.get()
-    if task is not None and not hasattr(task, "memory_release"):
-        task.memory_release = weakref.finalize(task, _release_memory)
-
-
-def _release_memory() -> None:
-    pa.default_memory_pool().release_unused()
-    if platform.libc_ver()[0] == "glibc":
-        ctypes.CDLL(None).malloc_trim(0)

@@ -13,7 +13,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantcast.llm.batches import bounded, release_memory_after_task, to_lists
+from grantcast.functions.memory import release_memory_after_task
+from grantcast.llm.batches import bounded, to_lists
 from grantcast.llm.expressions import text_or_empty
 from grantcast.llm.vocabularies import SAFE_CUT, share_vocabulary
 

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantcast.llm.batches import from_lists, release_memory_after_task
+from grantcast.functions.memory import release_memory_after_task
+from grantcast.llm.batches import from_lists
 from grantcast.llm.components import connected_components, rename
 from grantcast.llm.groups import broadcast_if_few, with_group_totals
 from grantcast.llm.text_profiles import Similarity, profile_texts

@@ -22,8 +22,9 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from grantcast.functions.memory import release_memory_after_task
 from grantcast.functions.arrow import keep_freed_memory
-from grantcast.llm.batches import bounded, release_memory_after_task, run_starts
+from grantcast.llm.batches import bounded, run_starts
 from grantcast.llm.packing import PACKED_LIST, compress, decompress, pack_lists, unpack_lists
 
 # A question has keys and counts from place ``start`` of its block's vocabulary, and an answer has

@@ -14,6 +14,8 @@ _BLOCK_POINTS = 384
 _QUERIES_AT_ONCE = 4096
 # A point's paths down a tree fork at every cut within its radius, so there can be very many.
 _PATHS_AT_ONCE = 16_384
+# A query far from its own block can have every point of the cell within its first radius.
+_PAIRS_AT_ONCE = 65_536
 
 
 def split_by_variance(points: np.ndarray, leaf_points: float) -> SplitTree:
@@ -124,24 +126,37 @@ class CellSearch:
         # A query whose own block lacks k points needs its whole radius to be sure of finding them.
         shrink = np.where(self.is_small[home], 1.0, self.shrink)
         reach, block_reach = _widen(radius), _widen(radius * shrink)
-        columns, pairs = queries.T.copy(), []
+        columns, pairs, held = queries.T.copy(), [], 0
         for leaf, block in self.blocks.items():
             gaps = columns - np.clip(columns, block.low, block.high)
             reached = np.einsum("ij,ij->j", gaps, gaps) <= block_reach
             visitors = np.flatnonzero(reached | (home == leaf))
             squares, error = block.squared_distances(queries[visitors])
             close = np.flatnonzero(~(squares > (reach[visitors] + error)[:, None]))
-            visitor, member = np.divmod(close, len(block.members))
-            pairs.append((visitors[visitor], block.members[member]))
-        query, point = map(np.concatenate, zip(*pairs))
-        offsets = queries.take(query, axis=0) - self.points.take(point, axis=0)
-        distance = np.sqrt(np.einsum("ij,ij->i", offsets, offsets))
+            for some in np.array_split(close, 1 + len(close) // _PAIRS_AT_ONCE):
+                visitor, member = np.divmod(some, len(block.members))
+                query, point = visitors[visitor], block.members[member]
+                offsets = queries.take(query, axis=0) - self.points.take(point, axis=0)
+                pairs.append((query, point, np.sqrt(np.einsum("ij,ij->i", offsets, offsets))))
+                if (held := held + len(some)) > _PAIRS_AT_ONCE + self.k * len(queries):
+                    query, _, distance = best = self._best(pairs, len(queries))
+                    last = np.flatnonzero(_places(query, len(queries)) == self.k - 1)
+                    reach[query[last]] = np.minimum(reach[query[last]], _widen(distance[last]))
+                    block_reach, pairs, held = np.minimum(block_reach, reach), [best], len(query)
+        return self._best(pairs, len(queries))
+
+    def _best(self, pairs: list[tuple], queries: int) -> tuple[np.ndarray, ...]:
+        query, point, distance = map(np.concatenate, zip(*pairs))
         order = np.lexsort((point, np.rint(distance * TIE_SCALE), query.astype(np.int16)))
-        first = np.searchsorted(query[order], np.arange(len(queries)))
-        kept = order[np.arange(len(order)) - first[query[order]] < self.k]
+        kept = order[_places(query[order], queries) < self.k]
         return query[kept], point[kept], distance[kept]
 
 
+def _places(query: np.ndarray, queries: int) -> np.ndarray:
+    """For pairs that are sorted by query, the place of each among those of its query, from 0."""
+    return np.arange(len(query)) - query.searchsorted(np.arange(queries))[query]
+
+
 def first_copies(points: np.ndarray, k: int) -> np.ndarray:
     """The positions of all points except the copies of a point that follow its first k."""
     order, is_new = _equal_together(points)

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from grantcast.functions.arrow import split_batch
+from grantcast.functions.memory import release_memory_after_task
 from grantcast.storage import checkpoint
 
 PARCELS = "address bigint, n bigint, parcel binary"
@@ -40,6 +41,7 @@ class Packing:
 
     def pack(self, addressed: Addressed) -> Batches:
         """A row of ``PARCELS`` for each batch that is not empty."""
+        release_memory_after_task()
         pending, size, codec = [], 0, pa.Codec("zstd")
         for address, rows in addressed:
             if len(rows):
@@ -54,6 +56,7 @@ class Packing:
             yield pa.RecordBatch.from_pylist(pending)
 
     def unpack(self, parcels: pa.Table | pa.RecordBatch) -> Batches:
+        release_memory_after_task()
         codec = pa.Codec("zstd")
         for parcel in (one.as_buffer() for one in parcels["parcel"]):
             raw = codec.decompress(parcel[8:], int.from_bytes(parcel[:8]))

@@ -11,7 +11,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 from grantcast.conventions import UnfitDataError
 from grantcast.functions.arrow import from_matrix
 from grantcast.operators import neighbors, smote
-from grantcast.operators.cell_search import split_by_variance
+from grantcast.operators.cell_search import CellSearch, split_by_variance
 from grantcast.operators.cells import CellMap
 from grantcast.operators.classes import ClassCounts
 from grantcast.operators.neighbors import APPROXIMATE, Points, nearest_neighbors
@@ -151,3 +151,15 @@ def test_lists_of_scaled_features_are_exact(spark, random, region_cells):
     )
     positions, _ = brute_force.nearest(queries * factors, points * factors, 3)
     assert_array_equal(np.stack(to_frame(lists, "query").row_id), positions)
+
+
+def test_a_task_holds_few_pairs_when_a_whole_cell_is_within_reach(random):
+    # Seen from the axis of a sphere, all of its points are tied.
+    points, queries = np.zeros((3000, 9)), np.zeros((600, 9))
+    points[:, 1:], queries[:, 0] = random.choice([-1.0, 1.0], (3000, 8)), np.arange(600)
+    tracemalloc.start()
+    _, found, _ = CellSearch(points, 10).nearest(queries, np.full(600, np.inf))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert_array_equal(found, np.tile(np.arange(10), 600))
+    assert peak < 50_000_000
