@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from grantcast.conventions import MEASURES, PREDICTORS, UnfitDataError
 from grantcast.functions.outcomes import is_labelled
 from grantcast.operators.partitioning import spread
+from grantcast.storage import stored_bytes
 
 CODE_COLUMNS = ", ".join(f"{name} bigint" for name in PREDICTORS)
 _MEASURE_COLUMNS = ", ".join(f"{name} double" for name in MEASURES)
@@ -53,6 +54,11 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The stored size of an input table."""
+    return stored_bytes(spark, f"{data_dir}/{name}.parquet")
+
+
 def _require_columns(spark: SparkSession, data_dir: str, name: str) -> None:
     """Fail if the stored table lacks a column, which a declared schema would fill with nulls."""
     try:

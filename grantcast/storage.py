@@ -123,6 +123,13 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(folder)]
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or below a path, which may be a pattern."""
+    file_system, pattern = _locate(spark, path)
+    matches = file_system.globStatus(pattern) or []
+    return sum(file_system.getContentSummary(one.getPath()).getLength() for one in matches)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as Spark resolves it, with its file system spelled out."""
     file_system, location = _locate(spark, path)

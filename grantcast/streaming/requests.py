@@ -18,7 +18,12 @@ from grantcast.operators.messages import (
 from grantcast.plans.catalog import LIVE_WORKFLOW
 from grantcast.plans.persistence import has_workflow, load_workflow, save_workflow
 from grantcast.sources.change_tables import KeyedTable
-from grantcast.sources.tables import FILES_PER_BATCH, read_labelled_requests, stream_table
+from grantcast.sources.tables import (
+    FILES_PER_BATCH,
+    read_labelled_requests,
+    stream_table,
+    table_bytes,
+)
 from grantcast.storage import output_folder
 from grantcast.streaming.runner import run_available
 
@@ -72,7 +77,8 @@ def stream_label_requests(
         salts,
     )
     sink = pairs.writeStream.format("parquet").option("path", f"{folder}/pairs")
-    run_available(spark, sink, folder, state_partitions)
+    backlog = sum(table_bytes(spark, data_dir, feed) for feed in ("request_feed", "decision_feed"))
+    run_available(spark, sink, folder, state_partitions, backlog)
     return spark.read.schema(pairs.schema).parquet(f"{folder}/pairs")
 
 

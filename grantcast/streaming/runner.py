@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -10,24 +11,44 @@ from pyspark.sql.streaming import DataStreamWriter
 
 _DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_STORE = "spark.sql.streaming.stateStore"
+
+# The Parquet bytes of a backlog whose rows one partition takes into its state.
+BACKLOG_BYTES_PER_PARTITION = 3 << 20
 
 
 def run_available(
-    spark: SparkSession, writer: DataStreamWriter, folder: str, state_partitions: int | None = None
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    folder: str,
+    state_partitions: int | None = None,
+    backlog_bytes: int = 0,
 ) -> None:
     """Process all input that the checkpoint in ``folder`` has not seen yet, then stop.
 
     State never expires here, so unless the session says otherwise it is kept on disk rather than on
     the heap. The first run fixes the number of ``state_partitions`` for good, so choose it for the
     state to come. It defaults to the session's shuffle partitions if set, or else to its cores.
+
+    A stream that keeps all its input as state gives its ``backlog_bytes``. These raise the default
+    so that a task's share is bounded. Stores are then closed after each task, since all that stay
+    open hold memory, and do not count their rows, which takes a read before each write.
     """
+    cores = spark.sparkContext.defaultParallelism
+    needed = math.ceil(backlog_bytes / BACKLOG_BYTES_PER_PARTITION)
     defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _DISK_STATE_STORE,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        _PARTITIONS: spark.sparkContext.defaultParallelism,
+        f"{_STORE}.providerClass": _DISK_STATE_STORE,
+        f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        _PARTITIONS: cores,
     }
+    if needed > 1:
+        defaults |= {
+            f"{_STORE}.unloadOnCommit": "true",
+            f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "false",
+            f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+        }
     settings = {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
-    settings[_PARTITIONS] = state_partitions or settings[_PARTITIONS]
+    settings[_PARTITIONS] = state_partitions or max(int(settings[_PARTITIONS]), needed)
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
     with _for_a_moment(spark, settings):
         query = writer.start()

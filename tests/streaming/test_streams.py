@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
-from grantcast.streaming import final_state_sql, monitoring, requests
+from grantcast.streaming import final_state_sql, monitoring, requests, runner
 from grantcast.streaming.loading import stream_load_training_csv
 from tests import brute_force
 from tests.support import assert_same_rows, to_frame
@@ -68,6 +68,22 @@ def test_the_requests_of_one_id_are_labelled_by_several_tasks(own_tables, tmp_pa
     assert len(by_task) <= 4 and max(by_task) < 0.7 * 800
 
 
+def test_state_partitions_grow_with_the_backlog(own_tables, tmp_path, monkeypatch):
+    def deliver_and_run(feeds):
+        for feed, ids in feeds.items():
+            own_tables.add(feed, [{**message, "id": one, "message_id": one} for one in ids])
+        return own_tables.run(requests.stream_label_requests, output_dir=f"{tmp_path}/out")
+
+    message = {"logged_at": datetime(2024, 1, 1, tzinfo=UTC), "outcome": 1}
+    monkeypatch.setattr(runner, "BACKLOG_BYTES_PER_PARTITION", 700, raising=False)
+    assert len(deliver_and_run({"request_feed": range(60), "decision_feed": range(30)})) == 30
+    backlog = sum(part.stat().st_size for part in tmp_path.glob("tables/*/*.parquet"))
+    partitions = list(tmp_path.glob("out/*/checkpoint/state/0/[0-9]*"))
+    assert len(partitions) == -(-backlog // 700) > 8
+    resumed = deliver_and_run({"decision_feed": range(20, 60)})
+    assert_same_rows(resumed, own_tables.sql(final_state_sql.LABELLED_REQUESTS), ["id"])
+
+
 def test_scores_follow_the_current_message(tables, own_tables, tmp_path, random):
     job, output = requests.stream_score_requests, tmp_path / "out"
     final = run_in_pieces(job, ["request_feed"], tables, own_tables, output, random)
