@@ -57,26 +57,45 @@ def other_leaves_within(
     """Pairs of a point and a leaf, other than its own, whose region its radius reaches."""
     reach, found = _widen(radius), [(np.zeros(0, np.int32),) * 2]
     point, node = np.arange(len(points), dtype=np.int32), np.zeros(len(points), dtype=np.int64)
-    waiting = [(point, node, np.zeros_like(points))]
+    _, waiting = _descend(tree, points, reach, point, node, np.zeros(points.shape))
     while waiting:
         point, node, gaps = waiting.pop()
-        arrived = tree.left[node] == node
-        found.append((point[arrived], node[arrived].astype(np.int32)))
-        point, node, gaps = point[~arrived], node[~arrived], gaps[~arrived]
-        feature, left = tree.feature[node], tree.left[node]
-        offset = points[point, feature] - tree.threshold[node]
-        far_gaps = gaps.copy()
-        far_gaps[np.arange(len(point)), feature] = offset**2
-        crosses = far_gaps.sum(axis=1) <= reach[point]
-        point = np.concatenate([point, point[crosses]])
-        node = np.concatenate([left + (offset > 0), (left + (offset <= 0))[crosses]])
-        gaps = np.concatenate([gaps, far_gaps[crosses]])
-        for start in range(0, len(point), _PATHS_AT_ONCE):
-            part = slice(start, start + _PATHS_AT_ONCE)
-            waiting.append((point[part], node[part], gaps[part]))
+        leaf, forks = _descend(tree, points, reach, point, node, gaps)
+        found.append((point, leaf.astype(np.int32)))
+        waiting += forks
     point, leaf = map(np.concatenate, zip(*found))
-    away = leaf != tree.route(points)[point]
-    return point[away], leaf[away].astype(np.int64)
+    return point, leaf.astype(np.int64)
+
+
+def _descend(
+    tree: SplitTree,
+    points: np.ndarray,
+    reach: np.ndarray,
+    point: np.ndarray,
+    node: np.ndarray,
+    gaps: np.ndarray,
+) -> tuple[np.ndarray, list[tuple]]:
+    """Follow paths to their leaves on the near side of every cut, and list those that fork off.
+
+    A path's ``gaps`` are its point's squared distances from its node, feature by feature. They
+    change only on the far side of a cut, so only a fork needs a copy.
+    """
+    width, forks = points.shape[1], []
+    values, starts = points.take(point, axis=0), np.arange(len(point)) * width
+    spare = reach.take(point) - gaps.sum(axis=1)
+    while (inner := (left := tree.left.take(node)) != node).any():
+        feature = tree.feature.take(node)
+        offset = values.take(starts + feature) - tree.threshold.take(node)
+        at = np.flatnonzero(inner & (offset**2 - gaps.take(starts + feature) <= spare))
+        forks.append((at, left[at] + (offset[at] <= 0), feature[at], offset[at] ** 2))
+        node = left + (offset > 0)
+    if not forks:
+        return node, []
+    path, far, feature, gap = map(np.concatenate, zip(*forks))
+    point, gaps = point.take(path), gaps.take(path, axis=0)
+    gaps[np.arange(len(path)), feature] = gap
+    parts = (slice(start, start + _PATHS_AT_ONCE) for start in range(0, len(path), _PATHS_AT_ONCE))
+    return node, [(point[part], far[part], gaps[part]) for part in parts]
 
 
 class CellSearch:
@@ -122,15 +141,18 @@ class CellSearch:
 
     def _search(self, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, ...]:
         home = self.tree.route(queries)
-        radius = np.fmin(radius, self._first_radius(queries, home))
+        # An exact search gains too little from narrowing a radius that another cell has set.
+        fresh, radius = np.isinf(radius) | (self.shrink < 1), radius.copy()
+        radius[fresh] = np.fmin(radius[fresh], self._first_radius(queries[fresh], home[fresh]))
         # A query whose own block lacks k points needs its whole radius to be sure of finding them.
         shrink = np.where(self.is_small[home], 1.0, self.shrink)
         reach, block_reach = _widen(radius), _widen(radius * shrink)
-        columns, pairs, held = queries.T.copy(), [], 0
+        columns, gaps, pairs, held = queries.T.copy(), np.empty(queries.T.shape), [], 0
         for leaf, block in self.blocks.items():
-            gaps = columns - np.clip(columns, block.low, block.high)
+            np.minimum(np.maximum(columns, block.low, out=gaps), block.high, out=gaps)
+            gaps -= columns
             reached = np.einsum("ij,ij->j", gaps, gaps) <= block_reach
-            visitors = np.flatnonzero(reached | (home == leaf))
+            visitors = np.flatnonzero(reached | (fresh & (home == leaf)))
             squares, error = block.squared_distances(queries[visitors])
             close = np.flatnonzero(~(squares > (reach[visitors] + error)[:, None]))
             for some in np.array_split(close, 1 + len(close) // _PAIRS_AT_ONCE):

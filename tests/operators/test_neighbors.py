@@ -10,7 +10,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from grantcast.conventions import UnfitDataError
 from grantcast.functions.arrow import from_matrix
-from grantcast.operators import neighbors, smote
+from grantcast.operators import cell_search, neighbors, smote
 from grantcast.operators.cell_search import CellSearch, split_by_variance
 from grantcast.operators.cells import CellMap
 from grantcast.operators.classes import ClassCounts
@@ -163,3 +163,16 @@ def test_a_task_holds_few_pairs_when_a_whole_cell_is_within_reach(random):
     tracemalloc.stop()
     assert_array_equal(found, np.tile(np.arange(10), 600))
     assert peak < 50_000_000
+
+
+def test_a_query_whose_radius_reaches_no_block_is_compared_with_no_point(random, monkeypatch):
+    compared, measure = [], cell_search._Block.squared_distances
+
+    def record(block, queries):
+        compared.append(len(queries))
+        return measure(block, queries)
+
+    monkeypatch.setattr(cell_search._Block, "squared_distances", record)
+    search = CellSearch(random.uniform(size=(2000, 3)), 5)
+    found, _, _ = search.nearest(random.uniform(size=(100, 3)) + 5, np.ones(100))
+    assert len(found) == sum(compared) == 0
