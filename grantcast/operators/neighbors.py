@@ -140,15 +140,29 @@ def neighbors_within(
     Another row with equal features is a neighbour at distance 0. ``with_features`` adds both
     rows' features as ``source_features`` and ``neighbor_features``.
     """
+    lists = neighbor_lists_within(rows, sizes, k, shrink, with_features)
+    return _as_pairs(lists, lists.drop(*rows.columns, "source_features").columns)
+
+
+def neighbor_lists_within(
+    rows: DataFrame,
+    sizes: Mapping[int, int],
+    k: int,
+    shrink: float = EXACT,
+    with_features: bool = False,
+) -> DataFrame:
+    """``neighbors_within`` in the form of ``neighbor_lists``."""
     queries, corpus = rows, rows.selectExpr("split", "row_id AS neighbor_id", "features")
     if with_features:
         queries = queries.selectExpr("*", "features AS source_features")
         corpus = corpus.selectExpr("*", "features AS neighbor_features")
-    pairs = nearest_neighbors(
-        Points(queries, ["row_id"], sizes), Points(corpus, ["neighbor_id"], sizes), k + 1, shrink
-    )
-    place = F.expr("row_number() OVER (PARTITION BY row_id, split ORDER BY place)")
-    return pairs.where("row_id != neighbor_id").withColumn("place", place).where(f"place <= {k}")
+    corpus = Points(corpus, ["neighbor_id"], sizes)
+    lists = neighbor_lists(Points(queries, ["row_id"], sizes), corpus, k + 1, shrink)
+    others = {
+        name: F.expr(f"slice(filter({name}, (one, i) -> neighbor_id[i] != row_id), 1, {k})")
+        for name in _neighbor_columns(corpus)
+    }
+    return lists.withColumns(others)
 
 
 def _neighbor_columns(corpus: Points) -> list[str]:

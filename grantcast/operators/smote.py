@@ -12,7 +12,7 @@ from grantcast.functions.numeric import random_choice, random_fraction
 from grantcast.functions.state import with_split_state
 from grantcast.operators.classes import ClassCounts, require_class_rows
 from grantcast.operators.features import feature_columns
-from grantcast.operators.neighbors import EXACT, neighbors_within
+from grantcast.operators.neighbors import EXACT, neighbor_lists_within
 from grantcast.operators.ranking import number_at_random
 
 NEIGHBORS = 5
@@ -62,10 +62,14 @@ def synthetic_rows(
     minority = minority_rows(rows, counts).select("split", "row_id", "outcome", "features")
     order = random_fraction(seed, "turn", "split", "row_id")
     in_turn = number_at_random(minority, sum(sizes.values()), order, "_first")
-    pairs = neighbors_within(in_turn, sizes, neighbors, shrink, with_features=True)
+    sources = neighbor_lists_within(in_turn, sizes, neighbors, shrink, with_features=True)
+    (width,) = in_turn.agg(F.max(F.size("features"))).first()
+    place = random_choice(neighbors, seed, "neighbor", "split", "row_id")
+    chosen = {name: F.element_at(name, place) for name in ("neighbor_id", "neighbor_features")}
     return (
-        _take_turns(pairs.withColumnRenamed("row_id", "source_id"), counts)
-        .where(F.col("place") == random_choice(neighbors, seed, "neighbor", "split", "row_id"))
+        _take_turns(sources.withColumnRenamed("row_id", "source_id"), counts)
+        .where(place <= F.size("neighbor_id"))
+        .withColumns(chosen)
         .withColumn("gap", random_fraction(seed, "gap", "split", "row_id"))
         .selectExpr(
             "split",
@@ -75,11 +79,18 @@ def synthetic_rows(
             "source_id",
             "neighbor_id",
             "gap",
-            "zip_with(source_features, neighbor_features, (a, b) -> a + gap * (b - a)) AS features",
+            f"{_in_between(width or 1)} AS features",
         )
     )
 
 
+def _in_between(width: int) -> str:
+    """SQL for a synthetic row's features, spelled out because Spark cannot compile a lambda."""
+    ends = ((f"get(source_features, {i})", f"get(neighbor_features, {i})") for i in range(width))
+    values = ", ".join(f"{a} + gap * ({b} - {a})" for a, b in ends)
+    return f"slice(array({values}), 1, size(source_features))"
+
+
 def _take_turns(sources: DataFrame, counts: Mapping[int, ClassCounts]) -> DataFrame:
     """Give the i-th of a split's m sources the new row ids i, i + m, i + 2m and so on."""
     states = {split: (min(count), max(count) - min(count)) for split, count in counts.items()}

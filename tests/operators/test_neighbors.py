@@ -15,6 +15,7 @@ from grantcast.operators.cell_search import CellSearch, split_by_variance
 from grantcast.operators.cells import CellMap
 from grantcast.operators.classes import ClassCounts
 from grantcast.operators.neighbors import APPROXIMATE, Points, nearest_neighbors
+from grantcast.storage import checkpoint
 from tests import brute_force
 from tests.jobs.balance_checks import check_balanced_table
 from tests.support import feature_rows, shuffled_by, to_frame
@@ -176,3 +177,11 @@ def test_a_query_whose_radius_reaches_no_block_is_compared_with_no_point(random,
     search = CellSearch(random.uniform(size=(2000, 3)), 5)
     found, _, _ = search.nearest(random.uniform(size=(100, 3)) + 5, np.ones(100))
     assert len(found) == sum(compared) == 0
+
+
+def test_balancing_shuffles_no_row_per_neighbor(spark, random):
+    rows = feature_rows(spark, random.normal(size=(2500, 2)), np.arange(2500) >= 1000)
+    rows = checkpoint(rows)
+    with shuffled_by(spark) as shuffled:
+        assert len(smote.synthetic_rows(rows, {0: ClassCounts(1000, 1500)}).toArrow()) == 500
+    assert 0 < shuffled["records"] < 2 * 1000
