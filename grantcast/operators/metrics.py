@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from grantcast.conventions import DEFAULT_SEED
 from grantcast.functions.arrow import split_batch, to_matrix
+from grantcast.functions.memory import release_memory_after_task
 from grantcast.functions.outcomes import hard_class, is_labelled
 from grantcast.operators.partitioning import MOST_TASK_ROWS
 from grantcast.storage import checkpoint
@@ -141,20 +142,24 @@ def _cut_into_ranges(runs: DataFrame, ranges: int) -> DataFrame:
 
 def _pairs_in_range(runs: pa.Table) -> pa.Table:
     """The rows of each class, and their pairs in which the granted row scores higher."""
-
-    def merged(outcome: int) -> tuple[np.ndarray, np.ndarray]:
-        own = runs.filter(runs["outcome"].to_numpy() == outcome)
-        scores = np.frombuffer(b"".join(own["scores"].to_pylist()))
-        counts = np.frombuffer(b"".join(own["counts"].to_pylist()), np.uint32)
-        order = np.argsort(scores, kind="stable")
-        return scores[order], counts[order].astype(np.int64)
-
-    (denied, negatives), (granted, positives) = merged(0), merged(1)
-    running = np.append(0.0, negatives.cumsum())
-    pairs = [positives @ running[denied.searchsorted(granted, side)] for side in ("left", "right")]
+    release_memory_after_task()
+
+    def runs_of(outcome: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for own, scores, counts in zip(runs["outcome"], runs["scores"], runs["counts"]):
+            if own.as_py() == outcome:
+                yield np.frombuffer(scores.as_buffer()), np.frombuffer(counts.as_buffer(), "uint32")
+
+    denied, negatives = map(np.concatenate, zip(([], []), *runs_of(0)))
+    order = np.argsort(denied, kind="stable")
+    denied, running = denied[order], np.append(0.0, negatives[order].cumsum())
+    positives, pairs = 0, 0.0
+    for granted, counts in runs_of(1):
+        below, up_to = (running[denied.searchsorted(granted, side)] for side in ("left", "right"))
+        positives += int(counts.sum())
+        pairs += counts @ (below + up_to) / 2
     key = runs.select(["split", "position", "_range"]).slice(0, 1).to_pydict()
-    totals = {"positives": [positives.sum()], "negatives": [negatives.sum()]}
-    return pa.table({**key, **totals, "_pairs": [np.mean(pairs)]})
+    totals = {"positives": [positives], "negatives": [int(running[-1])]}
+    return pa.table({**key, **totals, "_pairs": [pairs]})
 
 
 def _count_by_score(scored: DataFrame, groups: Sequence[str], score: Column) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from grantcast.conventions import DEFAULT_SEED, FINE_POOLING, FULL_SPLIT
 from grantcast.functions.arrow import array_by_split, from_matrix
 from grantcast.functions.state import quoted, small_table
-from grantcast.models.base import Design, TrainingSet
+from grantcast.models.base import Design, FittedGrid, RowwiseGrid, TrainingSet
 from grantcast.operators.classes import ClassCounts, require_class_rows
 from grantcast.operators.components import Components, component_names, fit_components
 from grantcast.operators.densities import Curves, densities_of_counts
@@ -121,6 +121,15 @@ class FittedRecipe:
             features = F.array(*(lookups[name].expression(spark, name) for name in lookups))
         return rows.withColumn("features", features).drop(*self.predictors)
 
+    def bake_and_score(self, rows: DataFrame, fits: RowwiseGrid) -> DataFrame:
+        """Replace the predictors by ``scores``. One worker makes the features and scores them."""
+
+        def scores(split: int, *codes: pa.Array) -> np.ndarray:
+            return fits.score_points(split, self._features(split, *codes))
+
+        column = array_by_split(scores, *map(quoted, self.predictors))
+        return rows.withColumn("scores", column).drop(*self.predictors)
+
     def bake_training(self, resamples: Resamples) -> DataFrame:
         """The ``features`` of every row, once for each split that learns from it."""
 
@@ -317,6 +326,13 @@ class Prepared:
         baked = self.recipe.bake(self.resamples.assessment())
         return baked.select("split", "row_id", "outcome", "features")
 
+    def score_held_out(self, fits: FittedGrid) -> DataFrame:
+        """The ``held_out`` rows with ``scores`` in place of their features."""
+        if not isinstance(fits, RowwiseGrid):
+            return fits.score(self.held_out())
+        scored = self.recipe.bake_and_score(self.resamples.assessment(), fits)
+        return scored.select("split", "row_id", "outcome", "scores")
+
 
 def _scaler_from_counts(pools: dict[str, Pool], encodings: dict[str, Encoding], n: int) -> Scaler:
     """An encoded column has one value per level, so its moments follow from the level counts."""

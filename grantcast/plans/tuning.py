@@ -14,6 +14,7 @@ from grantcast.models.base import Classifier
 from grantcast.operators.metrics import TIE_TOLERANCE, candidate_aucs
 from grantcast.plans.grid import Grid
 from grantcast.plans.recipe import Prepared
+from grantcast.session import SMALL_BATCHES, held_setting
 
 # Probabilities that agree to so many decimals are ranked as ties, so noise cannot decide an AUC.
 PROBABILITY_DECIMALS = 9
@@ -69,7 +70,7 @@ class TuningResults:
 def held_out_scores(prepared: Prepared, candidates: Sequence[Classifier]) -> DataFrame:
     """Every row with the ``scores`` of all candidates, from the fits that did not see its fold."""
     training = prepared.training.only(prepared.resamples.census.folds)
-    return candidates[0].fit_grid(training, candidates).score(prepared.held_out())
+    return prepared.score_held_out(candidates[0].fit_grid(training, candidates))
 
 
 def cross_validate(prepared: Prepared, grid: Grid) -> TuningResults:
@@ -78,6 +79,7 @@ def cross_validate(prepared: Prepared, grid: Grid) -> TuningResults:
     decimals = PROBABILITY_DECIMALS if distinct[0].grid_scores_are_probabilities else None
     by_fit = candidate_aucs(held_out_scores(prepared, distinct), max(fold_rows.values()), decimals)
     aucs = {candidate: {} for candidate in distinct}
-    for fold, position, auc in sorted(by_fit.collect()):
-        aucs[distinct[position]][fold] = auc
+    with held_setting(by_fit.sparkSession, *SMALL_BATCHES):
+        for fold, position, auc in sorted(by_fit.collect()):
+            aucs[distinct[position]][fold] = auc
     return TuningResults(grid, fold_rows, aucs)
