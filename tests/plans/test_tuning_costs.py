@@ -1,9 +1,12 @@
 """What cross-validation asks of the executors."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
-from numpy.testing import assert_array_equal
+from numpy.testing import assert_allclose, assert_array_equal
 
+from grantcast.models.base import TrainingSet
 from grantcast.models.logistic import Logistic
 from grantcast.plans import catalog
 from grantcast.plans.resamples import Resamples
@@ -26,3 +29,11 @@ def test_held_out_rows_are_baked_and_scored_by_one_worker(resamples, capsys):
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
     stepwise = Logistic().fit(prepared.training).score(prepared.held_out())
     assert_array_equal(*(np.stack(to_frame(one, "row_id").scores) for one in (scored, stepwise)))
+
+
+def test_balanced_fits_need_no_copy_of_the_original_rows_per_fold(resamples):
+    training = catalog.balanced(catalog.ENCODED).prepare(resamples).training
+    stacked = Logistic().fit(TrainingSet(training.rows, training.moments))
+    shared = Logistic().fit(replace(training, rows=training.rows.limit(0)))
+    for split in training.splits:
+        assert_allclose(shared.fits[split][0].coefficients, stacked.fits[split][0].coefficients)
