@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from grantcast.conventions import DEFAULT_SEED, FULL_SPLIT
 from grantcast.functions.numeric import random_bits
-from grantcast.operators.ranking import number_rows
+from grantcast.operators.ranking import number_by_hash, number_rows
 
 
 def deal_folds(
     rows: DataFrame, count: int, order_by: Sequence[str | Column] = ("row_id",), name: str = "fold"
 ) -> DataFrame:
     """Deal the rows, in order, to folds 1, 2, ..., ``count``, 1, 2 and so on."""
-    numbered = number_rows(rows, order_by, name)
-    return numbered.withColumn(name, F.expr(f"CAST(({name} - 1) % {count} + 1 AS INT)"))
+    return _in_turn(number_rows(rows, order_by, name), count, name)
 
 
 def shuffle_into_folds(
@@ -26,9 +25,18 @@ def shuffle_into_folds(
     name: str = "fold",
     seed: int = DEFAULT_SEED,
     key: Sequence[str] = ("row_id",),
+    size: int | None = None,
 ) -> DataFrame:
-    """Random folds whose sizes differ by at most one row, at the price of a sort."""
-    return deal_folds(rows, count, [random_bits(seed, name, *key), *key], name)
+    """Random folds whose sizes differ by at most one row, at the price of a sort.
+
+    The rows are counted first, unless their ``size`` is given.
+    """
+    size, bits = rows.count() if size is None else size, random_bits(seed, name, *key)
+    return _in_turn(number_by_hash(rows, size, bits, key, name), count, name)
+
+
+def _in_turn(numbered: DataFrame, count: int, name: str) -> DataFrame:
+    return numbered.withColumn(name, F.expr(f"CAST(({name} - 1) % {count} + 1 AS INT)"))
 
 
 def analysis_rows(rows: DataFrame, splits: Sequence[int]) -> DataFrame:

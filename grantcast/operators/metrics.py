@@ -29,6 +29,7 @@ PROBABILITY_BINS = 2**14
 _RUNS = "split bigint, position bigint, outcome bigint, scores binary, counts binary"
 _RUN_ROWS = 30_000
 _SAMPLES_PER_RANGE = 2_000
+_RANGES_PER_TASK = 4
 
 
 def roc_auc(scored: DataFrame, groups: Sequence[str], score: str) -> DataFrame:
@@ -71,11 +72,11 @@ def candidate_aucs(
         partial(_sorted_runs, decimals, sample_step), f"{_RUNS}, sample array<double>"
     )
     if ranges > 1:
-        runs = _cut_into_ranges(checkpoint(runs), ranges)
+        by_range = _cut_into_ranges(checkpoint(runs), ranges).groupBy("_turn", *key, "_range")
     else:
-        runs = runs.drop("sample").withColumn("_range", F.expr("0L"))
+        by_range = runs.drop("sample").withColumn("_range", F.expr("0L")).groupBy(*key, "_range")
     counts = "positives bigint, negatives bigint, _pairs double"
-    totals = runs.groupBy(*key, "_range").applyInArrow(
+    totals = by_range.applyInArrow(
         _pairs_in_range, f"split bigint, position bigint, _range bigint, {counts}"
     )
     if ranges > 1:
@@ -114,7 +115,10 @@ def _sorted_runs(
 
 
 def _cut_into_ranges(runs: DataFrame, ranges: int) -> DataFrame:
-    """The pieces of all runs with their ``_range``. Equal scores fall into the same one."""
+    """The pieces of all runs with their ``_range``. Equal scores fall into the same one.
+
+    Ranges are dealt to tasks by their ``_turn``, since a hash would heap many of them on one.
+    """
     levels = [step / ranges for step in range(1, ranges)]
     quantiles = (
         runs.select("split", "position", F.explode("sample").alias("score"))
@@ -135,9 +139,12 @@ def _cut_into_ranges(runs: DataFrame, ranges: int) -> DataFrame:
             if pieces:
                 yield pa.RecordBatch.from_pylist(pieces)
 
-    tasks = max(runs.sparkSession.sparkContext.defaultParallelism, len(bounds) * ranges // 4)
+    cores = runs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(len(bounds) * ranges / _RANGES_PER_TASK))
+    positions = 1 + max((position for _, position in bounds), default=0)
+    turn = F.expr(f"int(pmod((split * {positions} + position) * {ranges} + _range, {tasks}))")
     pieces = runs.drop("sample").mapInArrow(cut, f"{_RUNS}, _range bigint")
-    return pieces.repartition(tasks, "split", "position", "_range")
+    return pieces.withColumn("_turn", turn).repartitionById(tasks, "_turn")
 
 
 def _pairs_in_range(runs: pa.Table) -> pa.Table:

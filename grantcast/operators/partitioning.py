@@ -10,6 +10,7 @@ from grantcast.storage import checkpoint
 
 FEWEST_TASK_ROWS = 10_000
 MOST_TASK_ROWS = 2_000_000
+MOST_SORTED_ROWS = 1_000_000
 
 
 def task_count(spark: SparkSession, rows: int) -> int:
@@ -18,6 +19,12 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(1, worthwhile, math.ceil(rows / MOST_TASK_ROWS))
 
 
+def sort_task_count(spark: SparkSession, rows: int) -> int:
+    """``task_count`` for a sort, whose tasks hold their rows. All cores get equally many."""
+    cores, needed = spark.sparkContext.defaultParallelism, math.ceil(rows / MOST_SORTED_ROWS)
+    return cores * math.ceil(needed / cores) if needed > cores else max(2, task_count(spark, rows))
+
+
 def spread(rows: DataFrame, size: int, work_per_row: float = 1) -> DataFrame:
     """Share out a table of middling ``size`` that would otherwise keep only a few cores busy.
 

@@ -15,19 +15,27 @@ from pyspark.sql import functions as F
 
 from grantcast.conventions import FULL_SPLIT
 from grantcast.functions.state import with_split_state
-from grantcast.operators.partitioning import task_count
+from grantcast.operators.partitioning import sort_task_count
 from grantcast.storage import checkpoint
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str | Column], name: str) -> DataFrame:
     """Number all rows from 1 in the given order."""
-    ranged = _freeze(rows.repartitionByRange(*order_by), order_by)
-    return _number_splits(ranged.withColumn("split", F.lit(FULL_SPLIT)), name).drop("split")
+    return _number_all(_freeze(rows.repartitionByRange(*order_by), order_by), name)
+
+
+def number_by_hash(
+    rows: DataFrame, size: int, bits: Column, key: Sequence[str], name: str
+) -> DataFrame:
+    """``number_rows`` by 64 random ``bits`` and then a key. Their ranges need no sample."""
+    tasks = sort_task_count(rows.sparkSession, size)
+    task = F.shiftright((F.shiftright(bits, 32) + 2**31) * tasks, 32).cast("int")
+    return _number_all(_freeze(rows.repartitionById(tasks, task), [bits, *key]), name)
 
 
 def number_at_random(rows: DataFrame, size: int, fraction: Column, name: str) -> DataFrame:
     """Number the rows of each split in the order of a uniform draw, which is its own range key."""
-    tasks = max(2, task_count(rows.sparkSession, size))
+    tasks = sort_task_count(rows.sparkSession, size)
     drawn = rows.withColumn(name, fraction)
     ranged = drawn.repartitionById(tasks, F.expr(f"int({name} * {tasks})"))
     return _number_splits(_freeze(ranged, ["split", name, "row_id"]), name)
@@ -63,6 +71,10 @@ def _range_sizes(ranged: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
+def _number_all(ranged: DataFrame, name: str) -> DataFrame:
+    return _number_splits(ranged.withColumn("split", F.lit(FULL_SPLIT)), name).drop("split")
+
+
 def _number_splits(ranged: DataFrame, name: str) -> DataFrame:
     """Splits are few, so their shifts, one per range, need no join."""
     sizes = sorted(_range_sizes(ranged, ["split"]).collect())

@@ -3,9 +3,11 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from grantcast.functions.numeric import random_fraction
-from grantcast.operators.folds import analysis_rows, shuffle_into_folds
+from grantcast.functions.numeric import random_bits, random_fraction
+from grantcast.operators import partitioning
+from grantcast.operators.folds import analysis_rows, deal_folds, shuffle_into_folds
 from grantcast.operators.ranking import number_at_random, number_rows, number_rows_within
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -46,3 +48,16 @@ def test_folds_are_even_at_any_size_and_no_split_learns_from_its_own(spark, size
     counts = {row[:2]: row[2] for row in stacked.groupBy("split", "home").count().collect()}
     assert set(counts) == {(s, fold) for s in range(6) for fold in range(1, 6) if s != fold}
     assert all(abs(count - size / 5) < 1 for count in counts.values())
+
+
+def rows_of_largest_task(rows):
+    return max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_the_tasks_that_sort_random_folds_do_not_grow_with_the_table(spark, monkeypatch):
+    rows = spark.range(20_000).toDF("row_id")
+    expected = sorted(deal_folds(rows, 5, [random_bits(3, "fold", "row_id"), "row_id"]).collect())
+    monkeypatch.setattr(partitioning, "MOST_SORTED_ROWS", 500, raising=False)
+    folded = shuffle_into_folds(rows, 5, seed=3)
+    assert rows_of_largest_task(folded) < 750
+    assert sorted(folded.collect()) == expected
