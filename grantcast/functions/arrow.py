@@ -28,6 +28,11 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
+    """The batch with other values in one of its columns."""
+    return batch.set_column(batch.schema.get_field_index(name), name, values)
+
+
 def row_products(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """``points @ weights.T``, except that equal rows always give exactly equal results."""
     return sum(np.multiply.outer(*columns) for columns in zip(weights.T, points.T.copy())).T

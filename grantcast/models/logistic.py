@@ -16,6 +16,12 @@ from grantcast.models.linear import LinearGrid, design_matrix
 from grantcast.models.log_loss import log_loss_sums, loss_terms, minimise_log_loss
 from grantcast.operators.classes import ClassCounts
 from grantcast.operators.indicators import NO_INDICATOR
+from grantcast.operators.iteration import Solver
+
+# Fits with at most this penalty lie within a Newton step or two of each other.
+FAINT_PENALTY = 2e-5
+# From so many rows on, the arithmetic of a pass outweighs the cost of starting it.
+SHARED_START_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -35,17 +41,28 @@ class Logistic(Classifier):
         def design(split: int, outcomes: np.ndarray, points: np.ndarray) -> np.ndarray:
             return design_matrix(scalers[split], points, outcomes)
 
+        faint = [candidate for candidate in candidates if candidate.penalty <= FAINT_PENALTY]
+        sharing = faint if len(faint) > 2 else []
         solvers = {
-            (split, config): minimise_log_loss(
-                _intercept_only(counts, training.width(split)),
-                lasso=candidate.penalty * candidate.mixture,
-                ridge=candidate.penalty * (1 - candidate.mixture),
+            (split, config): candidate._solver(
+                counts,
+                training.width(split),
+                shared_start=candidate in sharing and sum(counts) >= SHARED_START_ROWS,
             )
             for split, counts in training.counts.items()
             for config, candidate in enumerate(candidates)
         }
         return LinearGrid.of(scalers, training.solve(design, log_loss_sums, solvers), logistic=True)
 
+    def _solver(self, counts: ClassCounts, width: int, shared_start: bool) -> Solver:
+        """Solvers with a ``shared_start`` ask the same until they are close to their own minima."""
+        start = _intercept_only(counts, width)
+        if shared_start:
+            roughly = 1e-4 * sum(counts)
+            start, _ = yield from minimise_log_loss(start, ridge=FAINT_PENALTY, tolerance=roughly)
+        lasso, ridge = self.penalty * self.mixture, self.penalty * (1 - self.mixture)
+        return (yield from minimise_log_loss(start, lasso, ridge))
+
 
 @dataclass(frozen=True)
 class IndicatorLogistic(Classifier):

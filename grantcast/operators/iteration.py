@@ -24,8 +24,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantcast.conventions import FULL_SPLIT
 from grantcast.functions.arrow import split_batch, to_matrix
 from grantcast.functions.state import small_table
+from grantcast.operators.parcels import Parcels
 from grantcast.operators.partitioning import task_count
 from grantcast.session import SMALL_BATCHES, held_setting
 from grantcast.storage import checkpoint
@@ -56,7 +58,7 @@ class SplitRows(NamedTuple):
 
 
 def solve_together(
-    rows: DataFrame,
+    rows: DataFrame | Parcels,
     size: int,
     to_block: Callable[[int, pa.RecordBatch], np.ndarray],
     statistic: Statistic,
@@ -74,6 +76,8 @@ def solve_together(
     With a ``view``, every block serves all splits: ``view(split, block)`` derives a split's matrix
     during the pass, so that rows are cached once however many splits learn from them.
     ``added`` rows join those of their own split, and never go through the view.
+
+    Solvers of one split that ask the same in a pass share one total, which they must not change.
     """
     packed, tasks = _as_blocks(rows, size, to_block, shared=view is not None)
     if added:
@@ -84,11 +88,11 @@ def solve_together(
         solutions = {}
         queries = {key: next(solver) for key, solver in solvers.items()}
         while queries:
-            waiting = list(queries)
-            measure = _measure(statistic, [(key[0], queries[key]) for key in waiting], add, view)
+            asked, slots = _distinct_queries(queries)
+            measure = _measure(statistic, asked, add, view)
             with held_setting(rows.sparkSession, *SMALL_BATCHES):
                 totals = total_partials(blocks.mapInArrow(measure, PARTIAL_SCHEMA), tasks, add)
-            for slot, key in enumerate(waiting):
+            for key, slot in slots.items():
                 try:
                     queries[key] = solvers[key].send(totals[slot])
                 except StopIteration as finished:
@@ -179,6 +183,16 @@ def total_partials(partials: DataFrame, tasks: int, add: Add = operator.add) ->
     return _add_by_slot(((slot, pickle.loads(packed)) for slot, packed in partials.collect()), add)
 
 
+def _distinct_queries(queries: Mapping[tuple, Any]) -> tuple[list[tuple[int, Any]], dict]:
+    """Each pair of a split and a query once, and for each solver the place of its own."""
+    asked, places, slots = [], {}, {}
+    for key, query in queries.items():
+        slots[key] = places.setdefault((key[0], pickle.dumps(query)), len(asked))
+        if slots[key] == len(asked):
+            asked.append((key[0], query))
+    return asked, slots
+
+
 def _add_by_slot(results: Iterable[tuple[int, Any]], add: Add) -> dict[int, Any]:
     totals = {}
     for slot, result in results:
@@ -187,14 +201,16 @@ def _add_by_slot(results: Iterable[tuple[int, Any]], add: Add) -> dict[int, Any]
 
 
 def _as_blocks(
-    rows: DataFrame, size: int, to_block: Callable, shared: bool
+    rows: DataFrame | Parcels, size: int, to_block: Callable, shared: bool
 ) -> tuple[DataFrame, int]:
     tasks = task_count(rows.sparkSession, size)
-    packed = rows.coalesce(tasks).mapInArrow(partial(_pack, to_block), _BLOCK_SCHEMA)
+    packed = rows.coalesce(tasks).mapInArrow(partial(_pack, to_block, shared), _BLOCK_SCHEMA)
     return packed.withColumn("shared", F.lit(shared)), tasks
 
 
-def _pack(to_block: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(
+    to_block: Callable, shared: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Turn rows into column-major blocks, which later passes read without any conversion."""
 
     def block_of(split: int, parts: list[np.ndarray]) -> pa.RecordBatch:
@@ -205,7 +221,7 @@ def _pack(to_block: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
     pending = defaultdict(list)
     for batch in batches:
-        for split, part in split_batch(batch, "split"):
+        for split, part in [(FULL_SPLIT, batch)] if shared else split_batch(batch, "split"):
             pending[split].append(to_block(split, part))
             if sum(map(len, pending[split])) >= BLOCK_ROWS:
                 yield block_of(split, pending.pop(split))

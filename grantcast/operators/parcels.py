@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -85,6 +85,13 @@ class Parcels:
     def stored(self) -> Parcels:
         return Parcels(checkpoint(self.packed), self.schema)
 
+    @property
+    def sparkSession(self) -> SparkSession:
+        return self.packed.sparkSession
+
+    def coalesce(self, tasks: int) -> Parcels:
+        return Parcels(self.packed.coalesce(tasks), self.schema)
+
     def mapInArrow(
         self, function: Callable[[Batches], Batches], schema: StructType | str
     ) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Hashable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantcast.conventions import DEFAULT_SEED, FINE_POOLING, FULL_SPLIT
-from grantcast.functions.arrow import array_by_split, from_matrix
+from grantcast.functions.arrow import array_by_split, from_matrix, with_column
 from grantcast.functions.state import quoted, small_table
 from grantcast.models.base import Design, FittedGrid, RowwiseGrid, TrainingSet, design_rows
 from grantcast.operators.classes import ClassCounts, require_class_rows
@@ -21,12 +21,13 @@ from grantcast.operators.components import Components, component_names, fit_comp
 from grantcast.operators.densities import Curves, densities_of_counts
 from grantcast.operators.encoding import Encoding, encoded_values, fit_encodings_by_split
 from grantcast.operators.features import Moments, class_moments
-from grantcast.operators.folds import in_full_split
 from grantcast.operators.indicators import indicator_slots
 from grantcast.operators.iteration import Add, Solver, Statistic, solve_together
+from grantcast.operators.parcels import Batches, Parcels
 from grantcast.operators.pooling import LevelValues, Pool, fit_pools_by_split
 from grantcast.operators.scaling import Scaler
 from grantcast.operators.smote import append_synthetic, synthetic_rows
+from grantcast.operators.unbaked import Unbaked, baked
 from grantcast.plans.resamples import Resamples
 from grantcast.storage import checkpoint
 
@@ -132,23 +133,26 @@ class FittedRecipe:
 
     def bake_training(self, resamples: Resamples) -> DataFrame:
         """The ``features`` of every row, once for each split that learns from it."""
+        return baked(self.training_rows(resamples.packed))
 
-        def stack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def training_rows(self, coded: DataFrame | Parcels) -> Unbaked:
+        """``bake_training`` of the coded rows of resamples, left to the tasks that read them."""
+        return self._unbaked(coded, operator.ne)
+
+    def _unbaked(self, coded: DataFrame | Parcels, serves: Callable) -> Unbaked:
+        """Each row for every split that it ``serves``, which compares its own with that one."""
+
+        def bake(batches: Batches) -> Batches:
             for batch in batches:
+                numbers = self.level_numbers(*batch["features"].flatten())
+                own, batch = batch["split"].to_numpy(), _without_codes(batch)
                 for split in self.pools:
-                    part = batch.filter(batch["fold"].to_numpy() != split)
-                    features = self._features(split, *part["codes"].flatten())
-                    yield pa.record_batch(
-                        {
-                            "split": np.full(len(part), split, dtype=np.int32),
-                            "row_id": part["row_id"],
-                            "outcome": part["outcome"],
-                            "features": from_matrix(features),
-                        }
-                    )
-
-        schema = "split int, row_id bigint, outcome int, features array<double>"
-        return resamples.coded().mapInArrow(stack, schema)
+                    if len(at := np.flatnonzero(serves(own, split))):
+                        points = self.features_of(split, [column.take(at) for column in numbers])
+                        part = with_column(batch.take(at), "features", from_matrix(points))
+                        yield with_column(part, "split", pa.repeat(np.int32(split), len(at)))
+
+        return Unbaked(coded, bake)
 
     def value_counts(
         self, split: int, outcome: int, rows: int
@@ -287,11 +291,11 @@ class CodedTraining(TrainingSet):
         solvers: Mapping[tuple[int, Hashable], Solver],
         add: Add = operator.add,
     ) -> dict:
-        recipe, coded = self.recipe, in_full_split(self.resamples.coded().drop("row_id"))
+        recipe, coded = self.recipe, self.resamples.packed
 
         def to_block(_: int, batch: pa.RecordBatch) -> np.ndarray:
-            numbers = recipe.level_numbers(*batch["codes"].flatten())
-            return np.column_stack([batch["fold"], batch["outcome"], *numbers]).astype(float)
+            numbers = recipe.level_numbers(*batch["features"].flatten())
+            return np.column_stack([batch["split"], batch["outcome"], *numbers]).astype(float)
 
         def view(split: int, block: np.ndarray) -> np.ndarray:
             _, outcomes, *numbers = block.T.compress(block[:, 0] != split, axis=1).astype(np.int64)
@@ -334,6 +338,10 @@ class Prepared:
         return scored.select("split", "row_id", "outcome", "scores")
 
 
+def _without_codes(batch: pa.RecordBatch) -> pa.RecordBatch:
+    return with_column(batch, "features", pa.nulls(len(batch)))
+
+
 def _scaler_from_counts(pools: dict[str, Pool], encodings: dict[str, Encoding], n: int) -> Scaler:
     """An encoded column has one value per level, so its moments follow from the level counts."""
     means, deviations = [], []

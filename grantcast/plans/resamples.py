@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from grantcast.conventions import DEFAULT_SEED, FULL_SPLIT
 from grantcast.functions.state import quoted
 from grantcast.operators.classes import Census, take_census
 from grantcast.operators.folds import assessment_rows, deal_folds, shuffle_into_folds
+from grantcast.operators.parcels import Parcels
 from grantcast.operators.partitioning import spread
 from grantcast.operators.roles import predictors_of
 
@@ -48,10 +50,17 @@ class Resamples:
         return cls(spread(rows, census.size, len(census.splits)), census)
 
     def coded(self) -> DataFrame:
-        """The rows with their predictors as a struct of ``codes``. Without folds, all have -1."""
+        """Each row with its codes as ``features``, and the ``split`` that holds it out or -1."""
         fold = F.col("fold") if self.census.folds else F.lit(-1)
-        codes = F.struct(*map(quoted, self.census.predictors))
-        return self.rows.select("row_id", "outcome", fold.alias("fold"), codes.alias("codes"))
+        codes = F.struct(*map(quoted, self.census.predictors)).alias("features")
+        keys = F.col("row_id").cast("bigint"), F.col("outcome").cast("int")
+        return self.rows.select(fold.cast("int").alias("split"), *keys, codes)
+
+    @cached_property
+    def packed(self) -> Parcels:
+        """The ``coded`` rows, stored once in the form in which later passes read them fastest."""
+        coded = self.coded()
+        return Parcels.of(coded, enumerate, coded.schema).stored()
 
     def assessment(self) -> DataFrame:
         """The rows that each split holds out."""

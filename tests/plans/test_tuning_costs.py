@@ -6,12 +6,14 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
+from grantcast.models import logistic
 from grantcast.models.base import TrainingSet
 from grantcast.models.logistic import Logistic
+from grantcast.operators import iteration
 from grantcast.plans import catalog
 from grantcast.plans.resamples import Resamples
 from grantcast.plans.tuning import held_out_scores
-from tests.support import to_frame
+from tests.support import feature_rows, to_frame
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +39,26 @@ def test_balanced_fits_need_no_copy_of_the_original_rows_per_fold(resamples):
     shared = Logistic().fit(replace(training, rows=training.rows.limit(0)))
     for split in training.splits:
         assert_allclose(shared.fits[split][0].coefficients, stacked.fits[split][0].coefficients)
+
+
+@pytest.mark.parametrize("noise", [1, 0], ids=["overlapping", "separable"])
+def test_faint_penalties_share_their_way_to_the_same_minima(spark, random, monkeypatch, noise):
+    asked, measure = [], iteration._measure
+
+    def record(statistic, queries, *others):
+        asked[-1] += len(queries)
+        return measure(statistic, queries, *others)
+
+    def fit(shared_start_rows):
+        asked.append(0)
+        monkeypatch.setattr(logistic, "SHARED_START_ROWS", shared_start_rows, raising=False)
+        return Logistic.fit_grid(training, catalog.ELASTIC_NET_GRID.candidates)
+
+    points = random.normal(size=(2000, 3))
+    outcomes = points @ [1, -0.5, 0] + noise * random.logistic(size=2000) > 0
+    training = TrainingSet.of(feature_rows(spark, points, outcomes))
+    monkeypatch.setattr(iteration, "_measure", record)
+    grids = fit(2001), fit(2000)
+    assert_allclose(*([one.objective for one in grid.fits[0]] for grid in grids), atol=1e-10)
+    assert_allclose(*(grid.score_points(0, points) for grid in grids), atol=1e-6)
+    assert asked[1] < 0.7 * asked[0]
