@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -18,6 +18,7 @@ from grantcast.functions.arrow import split_batch, to_matrix
 from grantcast.functions.memory import release_memory_after_task
 from grantcast.functions.outcomes import hard_class, is_labelled
 from grantcast.operators.partitioning import MOST_TASK_ROWS
+from grantcast.operators.unbaked import FeatureRows
 from grantcast.storage import checkpoint
 
 # Mean AUCs this close count as equal when a winner is chosen.
@@ -31,6 +32,9 @@ _RUN_ROWS = 30_000
 _SAMPLES_PER_RANGE = 2_000
 _RANGES_PER_TASK = 4
 
+# Makes a row of scores per point from a split and some of its features.
+Scorer = Callable[[int, np.ndarray], np.ndarray]
+
 
 def roc_auc(scored: DataFrame, groups: Sequence[str], score: str) -> DataFrame:
     """The exact area under the ROC curve per group, with its ``positives`` and ``negatives``.
@@ -55,21 +59,25 @@ def binned_roc_auc(scored: DataFrame, groups: Sequence[str], probability: str) -
 
 
 def candidate_aucs(
-    scored: DataFrame,
+    scored: FeatureRows,
     largest_split: int,
     decimals: int | None = None,
     task_rows: int = MOST_TASK_ROWS,
+    scorer: Scorer | None = None,
 ) -> DataFrame:
     """The ``roc_auc`` per ``split`` and ``position`` in the ``scores`` of labelled rows.
 
     Scores are first cut to so many ``decimals``, if given. They travel as sorted arrays. Where a
     split has over ``task_rows`` rows, these are cut into ranges of scores of about that size. Only
     the bounds of the ranges come from a sample; the result is exact.
+
+    With a ``scorer`` the rows have ``features`` instead, and the worker that sorts also scores.
     """
     key, ranges = ["split", "position"], math.ceil(largest_split / task_rows)
     sample_step = math.ceil(task_rows / _SAMPLES_PER_RANGE)
-    runs = scored.select("split", "outcome", "scores").mapInArrow(
-        partial(_sorted_runs, decimals, sample_step), f"{_RUNS}, sample array<double>"
+    rows = scored if scorer else scored.select("split", "outcome", "scores")
+    runs = rows.mapInArrow(
+        partial(_sorted_runs, scorer, decimals, sample_step), f"{_RUNS}, sample array<double>"
     )
     if ranges > 1:
         by_range = _cut_into_ranges(checkpoint(runs), ranges).groupBy("_turn", *key, "_range")
@@ -85,12 +93,13 @@ def candidate_aucs(
 
 
 def _sorted_runs(
-    decimals: int | None, sample_step: int, batches: Iterator[pa.RecordBatch]
+    scorer: Scorer | None, decimals: int | None, sample_step: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def runs_of(split: int, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows, runs = pa.Table.from_batches(parts), []
         granted = rows["outcome"].to_numpy() == 1
-        for position, column in enumerate(to_matrix(rows["scores"]).T):
+        matrix = scorer(split, to_matrix(rows["features"])) if scorer else to_matrix(rows["scores"])
+        for position, column in enumerate(matrix.T):
             column = column if decimals is None else np.rint(column * 10.0**decimals)
             for outcome, members in enumerate([~granted, granted]):
                 scores, counts = np.unique(column[members], return_counts=True)
@@ -106,6 +115,7 @@ def _sorted_runs(
                 )
         return pa.RecordBatch.from_pylist(runs)
 
+    release_memory_after_task()
     pending, random = defaultdict(list), np.random.default_rng(DEFAULT_SEED)
     for split, part in (pair for batch in batches for pair in split_batch(batch, "split")):
         pending[split].append(part)

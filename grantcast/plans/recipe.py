@@ -29,6 +29,7 @@ from grantcast.operators.scaling import Scaler
 from grantcast.operators.smote import append_synthetic, synthetic_rows
 from grantcast.operators.unbaked import Unbaked, baked
 from grantcast.plans.resamples import Resamples
+from grantcast.session import SMALL_BATCHES, held_setting
 from grantcast.storage import checkpoint
 
 
@@ -80,6 +81,10 @@ class Recipe:
 
         Only synthetic rows are stored. All others get their features anew in each pass.
         """
+        with held_setting(resamples.rows.sparkSession, *SMALL_BATCHES):
+            return self._prepare(resamples)
+
+    def _prepare(self, resamples: Resamples) -> Prepared:
         classes = resamples.census.classes
         require_class_rows(classes)
         fitted = self.fit(resamples)
@@ -139,6 +144,10 @@ class FittedRecipe:
         """``bake_training`` of the coded rows of resamples, left to the tasks that read them."""
         return self._unbaked(coded, operator.ne)
 
+    def own_split_rows(self, coded: DataFrame | Parcels) -> Unbaked:
+        """``bake`` of coded rows, left to the tasks that read them."""
+        return self._unbaked(coded, operator.eq)
+
     def _unbaked(self, coded: DataFrame | Parcels, serves: Callable) -> Unbaked:
         """Each row for every split that it ``serves``, which compares its own with that one."""
 
@@ -308,7 +317,8 @@ class CodedTraining(TrainingSet):
 
     def densities(self, smoothness: Sequence[float]) -> list[Curves]:
         if self.synthetic is not None or self.recipe.components:
-            return super().densities(smoothness)
+            with held_setting(self.rows.sparkSession, *SMALL_BATCHES):
+                return super().densities(smoothness)
         return [
             densities_of_counts((split, outcome, feature), *table, smoothness)
             for split, counts in self.counts.items()

@@ -7,10 +7,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from statistics import fmean, stdev
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from grantcast.functions.state import small_table
-from grantcast.models.base import Classifier
+from grantcast.models.base import Classifier, FittedGrid, RowwiseGrid
 from grantcast.operators.metrics import TIE_TOLERANCE, candidate_aucs
 from grantcast.plans.grid import Grid
 from grantcast.plans.recipe import Prepared
@@ -69,17 +69,31 @@ class TuningResults:
 
 def held_out_scores(prepared: Prepared, candidates: Sequence[Classifier]) -> DataFrame:
     """Every row with the ``scores`` of all candidates, from the fits that did not see its fold."""
-    training = prepared.training.only(prepared.resamples.census.folds)
-    return prepared.score_held_out(candidates[0].fit_grid(training, candidates))
+    return prepared.score_held_out(_fit_folds(prepared, candidates))
 
 
 def cross_validate(prepared: Prepared, grid: Grid) -> TuningResults:
     """Fit and assess every candidate on every fold. Equal candidates are fitted once."""
     distinct, fold_rows = list(dict.fromkeys(grid.candidates)), prepared.resamples.census.fold_rows
     decimals = PROBABILITY_DECIMALS if distinct[0].grid_scores_are_probabilities else None
-    by_fit = candidate_aucs(held_out_scores(prepared, distinct), max(fold_rows.values()), decimals)
     aucs = {candidate: {} for candidate in distinct}
-    with held_setting(by_fit.sparkSession, *SMALL_BATCHES):
-        for fold, position, auc in sorted(by_fit.collect()):
-            aucs[distinct[position]][fold] = auc
+    for fold, position, auc in sorted(_assess(prepared, _fit_folds(prepared, distinct), decimals)):
+        aucs[distinct[position]][fold] = auc
     return TuningResults(grid, fold_rows, aucs)
+
+
+def _fit_folds(prepared: Prepared, candidates: Sequence[Classifier]) -> FittedGrid:
+    training = prepared.training.only(prepared.resamples.census.folds)
+    return candidates[0].fit_grid(training, candidates)
+
+
+def _assess(prepared: Prepared, fits: FittedGrid, decimals: int | None) -> list[Row]:
+    """The AUC of every fold and candidate."""
+    resamples, scorer = prepared.resamples, None
+    if isinstance(fits, RowwiseGrid):
+        rows, scorer = prepared.recipe.own_split_rows(resamples.packed), fits.score_points
+    else:
+        rows = prepared.score_held_out(fits)
+    with held_setting(resamples.rows.sparkSession, *SMALL_BATCHES):
+        largest_fold = max(resamples.census.fold_rows.values())
+        return candidate_aucs(rows, largest_fold, decimals, scorer=scorer).collect()

@@ -1,5 +1,6 @@
 """What cross-validation asks of the executors."""
 
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -10,9 +11,10 @@ from grantcast.models import logistic
 from grantcast.models.base import TrainingSet
 from grantcast.models.logistic import Logistic
 from grantcast.operators import iteration
+from grantcast.operators.metrics import candidate_aucs
 from grantcast.plans import catalog
 from grantcast.plans.resamples import Resamples
-from grantcast.plans.tuning import held_out_scores
+from grantcast.plans.tuning import cross_validate, held_out_scores
 from tests.support import feature_rows, to_frame
 
 
@@ -62,3 +64,31 @@ def test_faint_penalties_share_their_way_to_the_same_minima(spark, random, monke
     assert_allclose(*([one.objective for one in grid.fits[0]] for grid in grids), atol=1e-10)
     assert_allclose(*(grid.score_points(0, points) for grid in grids), atol=1e-6)
     assert asked[1] < 0.7 * asked[0]
+
+
+@pytest.fixture
+def workers_per_task(spark, monkeypatch, capsys):
+    """For each table that is collected or stored, the most Python steps in one of its stages."""
+    found, frame = [], type(spark.range(0))
+
+    def recording(action):
+        def run(rows):
+            rows.explain()
+            stages = re.split(r"Exchange|Scan", capsys.readouterr().out)
+            found.append(max(len(re.findall(r"InArrow|ArrowEvalPython", one)) for one in stages))
+            return action(rows)
+
+        return run
+
+    for name in ("collect", "checkpoint"):
+        monkeypatch.setattr(frame, name, recording(getattr(frame, name)))
+    return found
+
+
+def test_tuning_balanced_naive_bayes_takes_one_worker_per_task(resamples, workers_per_task):
+    prepared = catalog.balanced(catalog.COMPONENTS).prepare(resamples)
+    results = cross_validate(prepared, catalog.SMOOTHNESS_GRID)
+    assert max(workers_per_task) == 1
+    candidates = catalog.SMOOTHNESS_GRID.candidates
+    for fold, place, auc in candidate_aucs(held_out_scores(prepared, candidates), 200, 9).collect():
+        assert results.aucs[candidates[place]][fold] == auc
