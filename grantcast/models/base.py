@@ -20,6 +20,7 @@ from grantcast.operators.densities import Curves, estimate_densities
 from grantcast.operators.features import Moments, class_moments
 from grantcast.operators.iteration import Add, Solver, SplitRows, Statistic, solve_together
 from grantcast.operators.scaling import Scaler
+from grantcast.operators.unbaked import FeatureRows
 
 # Makes the matrix that a statistic reads from a split and some of its outcomes and features.
 Design = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
@@ -81,6 +82,10 @@ class TrainingSet:
         rows = self.rows.where(f"split IN ({', '.join(map(str, splits))})")
         return TrainingSet(rows, {split: self.moments[split] for split in splits})
 
+    def rows_for_tasks(self) -> FeatureRows:
+        """The ``rows``, in the form that suits a single pass of Python tasks."""
+        return self.rows
+
     def solve(
         self,
         design: Design,
@@ -100,6 +105,9 @@ class TrainingSet:
 class FittedGrid(ABC):
     """Candidates of one family, each fitted on every split of a training set."""
 
+    # True for fits that can also score ``Unbaked`` rows.
+    takes_unbaked: ClassVar[bool] = False
+
     @abstractmethod
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by ``scores``, an array with the score of each candidate.
@@ -110,7 +118,12 @@ class FittedGrid(ABC):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by the score of the only candidate, as ``pred_1``."""
-        return self.score(rows).withColumn("pred_1", F.expr("scores[0]")).drop("scores")
+        return as_prediction(self.score(rows))
+
+
+def as_prediction(scored: DataFrame) -> DataFrame:
+    """Replace ``scores`` by that of the only candidate, as ``pred_1``."""
+    return scored.withColumn("pred_1", F.expr("scores[0]")).drop("scores")
 
 
 class RowwiseGrid(FittedGrid):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from grantcast.functions.state import quoted, with_split_state
 from grantcast.models.base import Classifier, FittedGrid, TrainingSet
 from grantcast.operators.neighbors import EXACT, Points, neighbor_lists
+from grantcast.operators.unbaked import FeatureRows
 
 
 def rank_weights(k: int, width: int) -> np.ndarray:
@@ -34,7 +36,7 @@ class NearestNeighbors(Classifier):
     def fit_grid(
         cls, training: TrainingSet, candidates: Sequence[NearestNeighbors]
     ) -> NeighborVote:
-        return NeighborVote(TrainingSet(training.rows, training.moments), list(candidates))
+        return NeighborVote(training, list(candidates))
 
 
 @dataclass(frozen=True)
@@ -47,14 +49,17 @@ class NeighborVote(FittedGrid):
     training: TrainingSet
     candidates: list[NearestNeighbors]
 
-    def score(self, rows: DataFrame) -> DataFrame:
+    takes_unbaked: ClassVar[bool] = True
+
+    def score(self, rows: FeatureRows) -> DataFrame:
         training, counts = self.training, [candidate.neighbors for candidate in self.candidates]
         scalers, renamed = training.scalers, {name: f"_neighbor_{name}" for name in training.key}
-        corpus = training.rows.select("split", "features", "outcome", *renamed)
-        corpus = corpus.withColumnsRenamed({"outcome": "_votes", **renamed})
-        kept = F.struct("split", *map(quoted, rows.drop("split", "features").columns))
+        voters = "outcome AS _votes", *(f"{name} AS {new}" for name, new in renamed.items())
+        corpus = training.rows_for_tasks().transform(
+            lambda labelled: labelled.selectExpr("split", "features", *voters)
+        )
         lists = neighbor_lists(
-            Points(rows.select("split", "features", kept.alias("_row")), ["_row"]),
+            Points(rows.transform(_as_queries), ["_row"]),
             Points(corpus, list(renamed.values()), training.sizes),
             max(counts),
             shrink=max(candidate.shrink for candidate in self.candidates),
@@ -70,3 +75,8 @@ class NeighborVote(FittedGrid):
         scores = {"scores": f"transform(_state, weights -> {total})"}
         scored = with_split_state(lists, weights, "array<array<double>>", scores)
         return scored.select("_row.*", "scores")
+
+
+def _as_queries(rows: DataFrame) -> DataFrame:
+    kept = F.struct("split", *map(quoted, rows.drop("split", "features").columns))
+    return rows.select("split", "features", kept.alias("_row"))

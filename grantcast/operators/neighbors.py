@@ -46,6 +46,7 @@ from grantcast.operators.parcels import (
     Parcels,
     gather_by_split,
 )
+from grantcast.operators.unbaked import FeatureRows, baked
 from grantcast.session import SMALL_BATCHES, held_setting
 from grantcast.storage import checkpoint, checkpoint_and_release, scratch_folder
 
@@ -74,7 +75,7 @@ Scale = Callable[[int, np.ndarray], np.ndarray]
 class Points(NamedTuple):
     """Rows with ``split`` and finite ``features``, their unique key and, if known, their number."""
 
-    rows: DataFrame
+    rows: FeatureRows
     key: Sequence[str]
     sizes: Mapping[int, int] | None = None
 
@@ -110,11 +111,13 @@ def neighbor_lists(
 
     The columns of the corpus and ``distance`` are arrays, with the nearest neighbour first.
     """
-    corpus = corpus._replace(sizes=corpus.sizes or count_by_split(corpus.rows))
-    queries = queries._replace(rows=queries.rows.withColumn("_radius", F.lit(math.inf)))
+    corpus = corpus._replace(sizes=corpus.sizes or count_by_split(baked(corpus.rows)))
+    unbounded = queries.rows.transform(lambda rows: rows.withColumn("_radius", F.lit(math.inf)))
+    queries = queries._replace(rows=unbounded)
     search = partial(_search_cells, k=k, shrink=shrink, cell_rows=cell_rows)
     if sum(corpus.sizes.values()) <= region_cells * cell_rows:
         return search(queries, corpus, scale=scale)
+    queries, corpus = (side._replace(rows=baked(side.rows)) for side in (queries, corpus))
     if scale:
         queries, corpus = (
             side._replace(rows=side.rows.withColumn("features", map_features(scale)))
@@ -166,7 +169,7 @@ def neighbor_lists_within(
 
 
 def _neighbor_columns(corpus: Points) -> list[str]:
-    return [*corpus.rows.drop("split", "features").columns, "distance"]
+    return [*_without(corpus.rows.schema, "split", "features").names, "distance"]
 
 
 def _as_pairs(lists: DataFrame, listed: Sequence[str]) -> DataFrame:
@@ -226,8 +229,8 @@ def _ranked(pairs: DataFrame, queries: Points, corpus: Points, k: int) -> DataFr
     return pairs.withColumn("place", F.row_number().over(by_distance)).where(f"place <= {k}")
 
 
-def _with_draws(corpus: Points) -> DataFrame:
-    return corpus.rows.withColumn("_draw", F.xxhash64(*corpus.key))
+def _with_draws(corpus: Points) -> FeatureRows:
+    return corpus.rows.transform(lambda rows: rows.withColumn("_draw", F.xxhash64(*corpus.key)))
 
 
 def _without(schema: StructType, *names: str) -> StructType:
@@ -256,7 +259,7 @@ def _store_useful(corpus: Points, k: int, scale: Scale | None) -> Parcels:
 
 
 def _send_to_cells(
-    rows: DataFrame | Parcels,
+    rows: FeatureRows | Parcels,
     cells: CellMap,
     schema: StructType,
     scale: Scale | None = None,

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from grantcast.operators.parcels import Batches, Parcels
@@ -20,11 +20,16 @@ class Unbaked:
     """``coded`` rows with codes in place of their ``features``, and the step that bakes them.
 
     ``bake`` replaces the ``features`` and may repeat a row under other values of ``split``. It
-    passes all other columns on.
+    passes all other columns on. ``ready`` rows have the same columns and need no baking.
     """
 
     coded: DataFrame | Parcels
     bake: Callable[[Batches], Batches]
+    ready: DataFrame | None = None
+
+    @property
+    def sparkSession(self) -> SparkSession:
+        return self.coded.sparkSession
 
     @property
     def schema(self) -> StructType:
@@ -32,12 +37,18 @@ class Unbaked:
         fields = [features if field.name == "features" else field for field in self.coded.schema]
         return StructType(fields).toNullable()
 
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> Unbaked:
+        """Change columns other than ``split`` and ``features``, of rows that are not packed."""
+        ready = None if self.ready is None else change(self.ready)
+        return Unbaked(change(self.coded), self.bake, ready)
+
     def mapInArrow(
         self, function: Callable[[Batches], Batches], schema: StructType | str
     ) -> DataFrame:
         """``DataFrame.mapInArrow`` on the baked rows."""
         bake = self.bake
-        return self.coded.mapInArrow(lambda batches: function(bake(batches)), schema)
+        found = self.coded.mapInArrow(lambda batches: function(bake(batches)), schema)
+        return found if self.ready is None else found.union(self.ready.mapInArrow(function, schema))
 
 
 FeatureRows = DataFrame | Unbaked

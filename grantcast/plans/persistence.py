@@ -64,6 +64,8 @@ def save_workflow(spark: SparkSession, workflow: FittedWorkflow, path: str) -> N
     table_numbers = count(1)
 
     def encode(value: Any) -> Any:
+        if isinstance(value, TrainingSet):
+            value = TrainingSet(value.rows, value.moments)
         if is_dataclass(value):
             content = {field.name: encode(getattr(value, field.name)) for field in fields(value)}
             return {type(value).__name__: content}

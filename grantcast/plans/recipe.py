@@ -27,7 +27,7 @@ from grantcast.operators.parcels import Batches, Parcels
 from grantcast.operators.pooling import LevelValues, Pool, fit_pools_by_split
 from grantcast.operators.scaling import Scaler
 from grantcast.operators.smote import append_synthetic, synthetic_rows
-from grantcast.operators.unbaked import Unbaked, baked
+from grantcast.operators.unbaked import FeatureRows, Unbaked, baked
 from grantcast.plans.resamples import Resamples
 from grantcast.session import SMALL_BATCHES, held_setting
 from grantcast.storage import checkpoint
@@ -113,13 +113,17 @@ class FittedRecipe:
     def predictors(self) -> list[str]:
         return list(next(iter(self.pools.values())))
 
+    @property
+    def _bakes_in_python(self) -> bool:
+        return len(self.pools) > 1 or bool(self.components)
+
     def bake(self, rows: DataFrame) -> DataFrame:
         """Replace the predictors by ``features``, as each row's ``split`` has learned them.
 
         This is a plain projection: no shuffle, no join, and no row depends on another. The lookups
         of a single split run in the JVM, while folds and matrix products go through Arrow.
         """
-        if len(self.pools) > 1 or self.components:
+        if self._bakes_in_python:
             features = array_by_split(self._features, *map(quoted, self.predictors))
         else:
             (lookups,) = self._level_values.values()
@@ -127,6 +131,13 @@ class FittedRecipe:
             features = F.array(*(lookups[name].expression(spark, name) for name in lookups))
         return rows.withColumn("features", features).drop(*self.predictors)
 
+    def score(self, rows: DataFrame, fits: FittedGrid) -> DataFrame:
+        """``fits.score`` of the baked rows, without a Python worker that only bakes."""
+        if self._bakes_in_python and fits.takes_unbaked:
+            coded = rows.withColumn("features", F.struct(*map(quoted, self.predictors)))
+            return fits.score(self.own_split_rows(coded.drop(*self.predictors)))
+        return fits.score(self.bake(rows))
+
     def bake_and_score(self, rows: DataFrame, fits: RowwiseGrid) -> DataFrame:
         """Replace the predictors by ``scores``. One worker makes the features and scores them."""
 
@@ -293,6 +304,13 @@ class CodedTraining(TrainingSet):
         moments = {split: self.moments[split] for split in splits}
         return CodedTraining(rows, moments, self.resamples, recipe, added)
 
+    def rows_for_tasks(self) -> FeatureRows:
+        rows = self.recipe.training_rows(self.resamples.coded())
+        if self.synthetic is None:
+            return rows
+        marked = rows.transform(lambda coded: coded.withColumn("synthetic", F.lit(False)))
+        return replace(marked, ready=self.synthetic)
+
     def solve(
         self,
         design: Design,
@@ -337,14 +355,13 @@ class Prepared:
 
     def held_out(self) -> DataFrame:
         """Each fold's own rows, never balanced, with features learned without them."""
-        baked = self.recipe.bake(self.resamples.assessment())
-        return baked.select("split", "row_id", "outcome", "features")
+        rows = self.recipe.bake(self.resamples.assessment())
+        return rows.select("split", "row_id", "outcome", "features")
 
     def score_held_out(self, fits: FittedGrid) -> DataFrame:
         """The ``held_out`` rows with ``scores`` in place of their features."""
-        if not isinstance(fits, RowwiseGrid):
-            return fits.score(self.held_out())
-        scored = self.recipe.bake_and_score(self.resamples.assessment(), fits)
+        score = self.recipe.bake_and_score if isinstance(fits, RowwiseGrid) else self.recipe.score
+        scored = score(self.resamples.assessment(), fits)
         return scored.select("split", "row_id", "outcome", "scores")
 
 

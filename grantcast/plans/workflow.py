@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from grantcast.conventions import FULL_SPLIT
 from grantcast.functions.outcomes import hard_class, is_labelled
 from grantcast.functions.state import quoted
-from grantcast.models.base import FittedGrid
+from grantcast.models.base import FittedGrid, as_prediction
 from grantcast.operators.folds import in_full_split
 from grantcast.plans.concurrency import Result, side_by_side
 from grantcast.plans.grid import Grid
@@ -86,7 +86,8 @@ class FittedWorkflow:
         together identify a row.
         """
         kept = map(quoted, rows.drop(*self.recipe.predictors).columns)
-        return self.model.predict(self.recipe.bake(in_full_split(rows))).select(*kept, "pred_1")
+        scored = self.recipe.score(in_full_split(rows), self.model)
+        return as_prediction(scored).select(*kept, "pred_1")
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """``predict``, with ``pred_0`` and the hard ``pred_class`` added."""

@@ -9,6 +9,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from grantcast.models import logistic
 from grantcast.models.base import TrainingSet
+from grantcast.models.knn import NearestNeighbors
 from grantcast.models.logistic import Logistic
 from grantcast.operators import iteration
 from grantcast.operators.metrics import candidate_aucs
@@ -92,3 +93,12 @@ def test_tuning_balanced_naive_bayes_takes_one_worker_per_task(resamples, worker
     candidates = catalog.SMOOTHNESS_GRID.candidates
     for fold, place, auc in candidate_aucs(held_out_scores(prepared, candidates), 200, 9).collect():
         assert results.aucs[candidates[place]][fold] == auc
+
+
+def test_the_neighbor_search_bakes_its_rows_in_its_own_workers(resamples, workers_per_task):
+    prepared = catalog.balanced(catalog.COMPONENTS).prepare(resamples)
+    scored = held_out_scores(prepared, [NearestNeighbors()])
+    assert max(workers_per_task) == 1
+    training = TrainingSet(prepared.training.rows, prepared.training.moments)
+    stepwise = NearestNeighbors().fit(training).score(prepared.held_out())
+    assert_array_equal(*(np.stack(to_frame(one, "row_id").scores) for one in (scored, stepwise)))
