@@ -107,6 +107,8 @@ class FittedGrid(ABC):
 
     # True for fits that can also score ``Unbaked`` rows.
     takes_unbaked: ClassVar[bool] = False
+    # True for fits that give very many rows the same score.
+    has_few_scores: ClassVar[bool] = False
 
     @abstractmethod
     def score(self, rows: DataFrame) -> DataFrame:

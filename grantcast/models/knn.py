@@ -50,6 +50,7 @@ class NeighborVote(FittedGrid):
     candidates: list[NearestNeighbors]
 
     takes_unbaked: ClassVar[bool] = True
+    has_few_scores: ClassVar[bool] = True
 
     def score(self, rows: FeatureRows) -> DataFrame:
         training, counts = self.training, [candidate.neighbors for candidate in self.candidates]

@@ -92,6 +92,14 @@ def candidate_aucs(
     return _pair_share(totals).select(*key, "roc_auc")
 
 
+def counted_candidate_aucs(scored: DataFrame, decimals: int | None = None) -> DataFrame:
+    """``candidate_aucs`` for scores with few distinct values, which Spark counts without Python."""
+    each = scored.selectExpr("split", "outcome", "posexplode(scores) AS (position, score)")
+    if decimals is not None:
+        each = each.withColumn("score", F.rint(F.col("score") * 10.0**decimals))
+    return roc_auc(each, ["split", "position"], "score").select("split", "position", "roc_auc")
+
+
 def _sorted_runs(
     scorer: Scorer | None, decimals: int | None, sample_step: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from grantcast.functions.state import small_table
 from grantcast.models.base import Classifier, FittedGrid, RowwiseGrid
-from grantcast.operators.metrics import TIE_TOLERANCE, candidate_aucs
+from grantcast.operators.metrics import TIE_TOLERANCE, candidate_aucs, counted_candidate_aucs
 from grantcast.plans.grid import Grid
 from grantcast.plans.recipe import Prepared
 from grantcast.session import SMALL_BATCHES, held_setting
@@ -95,5 +95,7 @@ def _assess(prepared: Prepared, fits: FittedGrid, decimals: int | None) -> list[
     else:
         rows = prepared.score_held_out(fits)
     with held_setting(resamples.rows.sparkSession, *SMALL_BATCHES):
+        if fits.has_few_scores:
+            return counted_candidate_aucs(rows, decimals).collect()
         largest_fold = max(resamples.census.fold_rows.values())
         return candidate_aucs(rows, largest_fold, decimals, scorer=scorer).collect()

@@ -102,3 +102,11 @@ def test_the_neighbor_search_bakes_its_rows_in_its_own_workers(resamples, worker
     training = TrainingSet(prepared.training.rows, prepared.training.moments)
     stepwise = NearestNeighbors().fit(training).score(prepared.held_out())
     assert_array_equal(*(np.stack(to_frame(one, "row_id").scores) for one in (scored, stepwise)))
+
+
+def test_votes_are_ranked_without_a_second_worker(resamples, workers_per_task):
+    prepared, candidates = catalog.COMPONENTS.prepare(resamples), catalog.SHORT_KNN_GRID.candidates
+    results = cross_validate(prepared, catalog.SHORT_KNN_GRID)
+    assert max(workers_per_task) == 1
+    for fold, place, auc in candidate_aucs(held_out_scores(prepared, candidates), 200, 9).collect():
+        assert results.aucs[candidates[place]][fold] == auc
