@@ -133,6 +133,9 @@ class FittedRecipe:
 
     def score(self, rows: DataFrame, fits: FittedGrid) -> DataFrame:
         """``fits.score`` of the baked rows, without a Python worker that only bakes."""
+        scores_in_python = isinstance(fits, RowwiseGrid) and fits.formula(rows.sparkSession) is None
+        if self._bakes_in_python and scores_in_python:
+            return self.bake_and_score(rows, fits)
         if self._bakes_in_python and fits.takes_unbaked:
             coded = rows.withColumn("features", F.struct(*map(quoted, self.predictors)))
             return fits.score(self.own_split_rows(coded.drop(*self.predictors)))

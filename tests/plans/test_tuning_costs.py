@@ -9,13 +9,17 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from grantcast.models import logistic
 from grantcast.models.base import TrainingSet
+from grantcast.models.bayes import KernelBayes
 from grantcast.models.knn import NearestNeighbors
 from grantcast.models.logistic import Logistic
 from grantcast.operators import iteration
+from grantcast.operators.folds import in_full_split
 from grantcast.operators.metrics import candidate_aucs
 from grantcast.plans import catalog
+from grantcast.plans.grid import Grid
 from grantcast.plans.resamples import Resamples
 from grantcast.plans.tuning import cross_validate, held_out_scores
+from grantcast.plans.workflow import Workflow
 from tests.support import feature_rows, to_frame
 
 
@@ -110,3 +114,12 @@ def test_votes_are_ranked_without_a_second_worker(resamples, workers_per_task):
     assert max(workers_per_task) == 1
     for fold, place, auc in candidate_aucs(held_out_scores(prepared, candidates), 200, 9).collect():
         assert results.aucs[candidates[place]][fold] == auc
+
+
+def test_naive_bayes_on_components_predicts_with_one_worker(resamples, workers_per_task):
+    rows = resamples.rows.drop("fold")
+    fitted = Workflow(catalog.COMPONENTS, Grid.of(KernelBayes())).fit(rows)
+    predictions = fitted.predict(rows).collect()
+    assert max(workers_per_task) == 1
+    stepwise = fitted.model.predict(fitted.recipe.bake(in_full_split(rows))).drop("split")
+    assert sorted(predictions) == sorted(stepwise.collect())
