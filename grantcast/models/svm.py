@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantcast.conventions import DEFAULT_SEED, FULL_SPLIT
+from grantcast.functions.arrow import to_matrix
 from grantcast.functions.numeric import sigmoid
-from grantcast.models.base import Classifier, FittedGrid, TrainingSet
+from grantcast.models.base import Classifier, Design, FittedGrid, TrainingSet
 from grantcast.models.calibration import fit_sigmoids
 from grantcast.models.hinge_loss import add_hinge_sums, hinge_sums, minimise_hinge_loss
 from grantcast.models.linear import LinearGrid, design_matrix
 from grantcast.operators.folds import analysis_rows, assessment_rows, shuffle_into_folds
+from grantcast.operators.iteration import Add, Solver, Statistic, solve_together
 
 CALIBRATION_FOLDS = 3
 
@@ -54,11 +58,12 @@ class LinearSvm(Classifier):
         The three machines that give these margins share their passes with the full one.
         """
         ((split, moments),) = training.moments.items()
-        rows = training.rows.drop("split")
-        folded = shuffle_into_folds(rows, CALIBRATION_FOLDS, seed=self.seed, key=training.key)
+        rows, key, size = training.rows.drop("split"), training.key, training.sizes[split]
+        folded = shuffle_into_folds(rows, CALIBRATION_FOLDS, seed=self.seed, key=key, size=size)
         # All four machines standardise by the moments of the full rows.
         splits = dict.fromkeys(range(CALIBRATION_FOLDS + 1), moments)
-        machines = self.fit_grid(TrainingSet(analysis_rows(folded, list(splits)), splits), [self])
+        stacked = analysis_rows(folded, list(splits))
+        machines = self.fit_grid(_CalibrationFolds(stacked, splits, folded), [self])
         margins = machines.score(assessment_rows(folded)).selectExpr(
             "outcome", "posexplode(scores) AS (candidate, margin)"
         )
@@ -67,6 +72,30 @@ class LinearSvm(Classifier):
         return CalibratedMachine(full, sigmoid_fit.intercept, sigmoid_fit.slope)
 
 
+@dataclass(frozen=True)
+class _CalibrationFolds(TrainingSet):
+    """Splits with the same features and scales, so one copy of the ``folded`` rows serves all."""
+
+    folded: DataFrame
+
+    def solve(
+        self,
+        design: Design,
+        statistic: Statistic,
+        solvers: Mapping[tuple[int, Hashable], Solver],
+        add: Add = operator.add,
+    ) -> dict:
+        def to_block(split: int, batch: pa.RecordBatch) -> np.ndarray:
+            matrix = design(split, batch["outcome"].to_numpy(), to_matrix(batch["features"]))
+            return np.column_stack([batch["fold"], matrix])
+
+        def view(split: int, block: np.ndarray) -> np.ndarray:
+            return block.T[1:].compress(block[:, 0] != split, axis=1).T
+
+        rows = self.folded.select("fold", "outcome", "features")
+        return solve_together(rows, self.sizes[FULL_SPLIT], to_block, statistic, solvers, add, view)
+
+
 @dataclass(frozen=True)
 class CalibratedMachine(FittedGrid):
     """Its score is ``sigmoid(intercept + slope * margin)``; the ``margin`` is given as well."""

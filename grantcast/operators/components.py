@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import zip_longest
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantcast.functions.arrow import row_products
+from grantcast.functions.arrow import row_products, split_batch, to_matrix
+from grantcast.operators.iteration import total_in_tasks
+from grantcast.operators.unbaked import FeatureRows, Unbaked
 
 
 @dataclass(frozen=True)
@@ -56,18 +59,35 @@ def component_names(count: int) -> list[str]:
 
 
 def fit_components(
-    centred: DataFrame, width: int, variance_share: float, splits: Sequence[int]
+    centred: FeatureRows, width: int, variance_share: float, splits: Sequence[int]
 ) -> dict[int, Components]:
     """Learn the components of every split from one aggregation of its centred ``features``."""
+    add_up = _products_in_tasks if isinstance(centred, Unbaked) else _products
     rows, columns = np.triu_indices(width)
-    products = ", ".join(f"sum(x{i} * x{j})" for i, j in zip(rows, columns))
-    totals = (
-        centred.selectExpr("split", *(f"coalesce(features[{i}], 0) AS x{i}" for i in range(width)))
-        .groupBy("split")
-        .agg(F.expr("count(*)"), F.expr(f"array({products}) AS products"))
-    )
     covariances = {split: np.zeros((width, width)) for split in splits}
-    for split, n, sums in totals.collect():
+    for split, n, sums in add_up(centred, width):
         matrix = covariances[split]
         matrix[rows, columns] = matrix[columns, rows] = np.divide(sums, max(n - 1, 1))
     return {split: Components.of(matrix, variance_share) for split, matrix in covariances.items()}
+
+
+def _products(centred: DataFrame, width: int) -> list[tuple]:
+    """Each split with its number of rows and the summed products of all pairs of features."""
+    products = ", ".join(f"sum(x{i} * x{j})" for i, j in zip(*np.triu_indices(width)))
+    return (
+        centred.selectExpr("split", *(f"coalesce(features[{i}], 0) AS x{i}" for i in range(width)))
+        .groupBy("split")
+        .agg(F.expr("count(*)"), F.expr(f"array({products}) AS products"))
+        .collect()
+    )
+
+
+def _products_in_tasks(centred: Unbaked, width: int) -> list[tuple]:
+    pairs = np.triu_indices(width)
+
+    def of_batch(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        for split, part in split_batch(batch, "split"):
+            points = to_matrix(part["features"])
+            yield split, np.append(len(points), (points.T @ points)[pairs])
+
+    return [(split, sums[0], sums[1:]) for split, sums in total_in_tasks(centred, of_batch).items()]

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import astuple, dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantcast.functions.arrow import split_batch, to_matrix
 from grantcast.functions.state import with_split_state
+from grantcast.operators.iteration import total_in_tasks
+from grantcast.operators.unbaked import FeatureRows, Unbaked
 
 
 def assemble(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -67,12 +71,14 @@ class Moments:
         )
 
 
-def class_moments(rows: DataFrame) -> dict[int, dict[int, Moments]]:
+def class_moments(rows: FeatureRows) -> dict[int, dict[int, Moments]]:
     """The moments of finite features by split and then by outcome.
 
     One aggregation gives them. Only if a mean dwarfs its feature's spread, so that the sums have
     lost digits, a second one measures the features from those means.
     """
+    if isinstance(rows, Unbaked):
+        return _moments_in_tasks(rows)
     values = rows.selectExpr("split", "outcome", "posexplode(features) AS (feature, x)")
     moments = _moments_about(values.selectExpr("*", "0D AS origin"))
     overall = {split: Moments.combine(parts.values()) for split, parts in moments.items()}
@@ -83,6 +89,27 @@ def class_moments(rows: DataFrame) -> dict[int, dict[int, Moments]]:
     return _moments_about(with_split_state(values, means, "array<double>", origin))
 
 
+def _moments_in_tasks(rows: Unbaked) -> dict[int, dict[int, Moments]]:
+    """Each batch is measured from its own means, by the worker that has baked it."""
+
+    def of_batch(batch: pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
+        for split, both in split_batch(batch, "split"):
+            points, outcomes = to_matrix(both["features"]), both["outcome"].to_numpy()
+            for outcome in np.unique(outcomes).tolist():
+                columns = points.compress(outcomes == outcome, axis=0).T.copy()
+                mean, extremes = columns.mean(axis=1), (columns.min(axis=1), columns.max(axis=1))
+                squares = np.square(columns - mean[:, None]).sum(axis=1)
+                yield 2 * split + outcome, (columns.shape[1], mean, squares, *extremes)
+
+    def add(first: tuple, second: tuple) -> tuple:
+        return astuple(Moments.combine([Moments(*first), Moments(*second)]))
+
+    moments = defaultdict(dict)
+    for slot, figures in sorted(total_in_tasks(rows, of_batch, add).items()):
+        moments[slot // 2][slot % 2] = Moments(*figures)
+    return dict(moments)
+
+
 def _moments_about(values: DataFrame) -> dict[int, dict[int, Moments]]:
     figures = "array(avg(x - origin) + min(origin), var_pop(x - origin) * count(*), min(x), max(x))"
     summary = values.groupBy("split", "outcome", "feature").agg(F.expr("count(*)"), F.expr(figures))

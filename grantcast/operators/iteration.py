@@ -15,7 +15,7 @@ import pickle
 from collections import defaultdict
 from collections.abc import Callable, Generator, Hashable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -29,6 +29,7 @@ from grantcast.functions.arrow import split_batch, to_matrix
 from grantcast.functions.state import small_table
 from grantcast.operators.parcels import Parcels
 from grantcast.operators.partitioning import task_count
+from grantcast.operators.unbaked import FeatureRows
 from grantcast.session import SMALL_BATCHES, held_setting
 from grantcast.storage import checkpoint
 
@@ -183,6 +184,19 @@ def total_partials(partials: DataFrame, tasks: int, add: Add = operator.add) ->
     return _add_by_slot(((slot, pickle.loads(packed)) for slot, packed in partials.collect()), add)
 
 
+def total_in_tasks(
+    rows: FeatureRows,
+    results: Callable[[pa.RecordBatch], Iterable[tuple[int, Any]]],
+    add: Add = operator.add,
+) -> dict[int, Any]:
+    """One pass that totals the ``results`` of all batches by their slots."""
+    partials = rows.mapInArrow(
+        lambda batches: emit_partials(chain.from_iterable(map(results, batches)), add),
+        PARTIAL_SCHEMA,
+    )
+    return total_partials(partials, partials.rdd.getNumPartitions(), add)
+
+
 def _distinct_queries(queries: Mapping[tuple, Any]) -> tuple[list[tuple[int, Any]], dict]:
     """Each pair of a split and a query once, and for each solver the place of its own."""
     asked, places, slots = [], {}, {}

@@ -71,7 +71,7 @@ class Recipe:
             }
             fitted = replace(fitted, scalers=scalers)
         if self.variance_share is not None:
-            centred, width = fitted.bake_training(resamples), len(census.predictors)
+            centred, width = fitted.training_rows(resamples.packed), len(census.predictors)
             components = fit_components(centred, width, self.variance_share, splits)
             fitted = replace(fitted, components=components)
         return fitted
@@ -89,7 +89,10 @@ class Recipe:
         require_class_rows(classes)
         fitted = self.fit(resamples)
         rows, added = fitted.bake_training(resamples), None
-        moments = class_moments(rows) if fitted.components else fitted.moments_of_counts(classes)
+        if fitted.components:
+            moments = class_moments(fitted.training_rows(resamples.packed))
+        else:
+            moments = fitted.moments_of_counts(classes)
         if self.balance:
             added = synthetic_rows(rows, classes, self.seed).select(*rows.columns, "synthetic")
             added = checkpoint(added)

@@ -1,7 +1,8 @@
 """What cross-validation asks of the executors."""
 
 import re
-from dataclasses import replace
+from dataclasses import astuple, replace
+from itertools import product
 
 import numpy as np
 import pytest
@@ -12,9 +13,13 @@ from grantcast.models.base import TrainingSet
 from grantcast.models.bayes import KernelBayes
 from grantcast.models.knn import NearestNeighbors
 from grantcast.models.logistic import Logistic
+from grantcast.models.svm import LinearSvm
 from grantcast.operators import iteration
+from grantcast.operators.components import fit_components
+from grantcast.operators.features import class_moments
 from grantcast.operators.folds import in_full_split
 from grantcast.operators.metrics import candidate_aucs
+from grantcast.operators.unbaked import baked
 from grantcast.plans import catalog
 from grantcast.plans.grid import Grid
 from grantcast.plans.resamples import Resamples
@@ -123,3 +128,26 @@ def test_naive_bayes_on_components_predicts_with_one_worker(resamples, workers_p
     assert max(workers_per_task) == 1
     stepwise = fitted.model.predict(fitted.recipe.bake(in_full_split(rows))).drop("split")
     assert sorted(predictions) == sorted(stepwise.collect())
+
+
+def test_the_machines_of_a_calibration_share_one_copy_of_the_rows(spark, random, monkeypatch):
+    cached, as_blocks = [], iteration._as_blocks
+
+    def record(rows, *others, **options):
+        cached.append(rows.count())
+        return as_blocks(rows, *others, **options)
+
+    monkeypatch.setattr(iteration, "_as_blocks", record)
+    points = random.normal(size=(300, 2))
+    outcomes = points[:, 0] + random.normal(size=300) > 0
+    assert LinearSvm().fit(TrainingSet.of(feature_rows(spark, points, outcomes))).slope > 0
+    assert cached == [300]
+
+
+def test_sums_in_the_baking_workers_equal_those_of_the_baked_table(resamples):
+    rows = catalog.STANDARDIZED.fit(resamples).training_rows(resamples.packed)
+    components = [fit_components(one, 2, 1.0, [1, 2, 3]) for one in (rows, baked(rows))]
+    moments = [class_moments(one) for one in (rows, baked(rows))]
+    for split, outcome in product([1, 2, 3], [0, 1]):
+        assert_allclose(*(one[split].variances for one in components))
+        assert_allclose(*(np.hstack(astuple(one[split][outcome])) for one in moments))
