@@ -16,7 +16,7 @@ def deal_folds(
     rows: DataFrame, count: int, order_by: Sequence[str | Column] = ("row_id",), name: str = "fold"
 ) -> DataFrame:
     """Deal the rows, in order, to folds 1, 2, ..., ``count``, 1, 2 and so on."""
-    return _in_turn(number_rows(rows, order_by, name), count, name)
+    return _in_turn(number_rows(rows, order_by, name, rows.count()), count, name)
 
 
 def shuffle_into_folds(

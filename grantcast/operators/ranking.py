@@ -19,9 +19,12 @@ from grantcast.operators.partitioning import sort_task_count
 from grantcast.storage import checkpoint
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[str | Column], name: str) -> DataFrame:
-    """Number all rows from 1 in the given order."""
-    return _number_all(_freeze(rows.repartitionByRange(*order_by), order_by), name)
+def number_rows(
+    rows: DataFrame, order_by: Sequence[str | Column], name: str, size: int | None = None
+) -> DataFrame:
+    """Number all rows from 1 in the given order. Their ``size``, if known, bounds each task."""
+    tasks = [] if size is None else [sort_task_count(rows.sparkSession, size)]
+    return _number_all(_freeze(rows.repartitionByRange(*tasks, *order_by), order_by), name)
 
 
 def number_by_hash(

@@ -61,3 +61,10 @@ def test_the_tasks_that_sort_random_folds_do_not_grow_with_the_table(spark, monk
     folded = shuffle_into_folds(rows, 5, seed=3)
     assert rows_of_largest_task(folded) < 750
     assert sorted(folded.collect()) == expected
+
+
+def test_the_tasks_that_sort_dealt_folds_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "MOST_SORTED_ROWS", 500, raising=False)
+    folded = deal_folds(spark.range(20_000).toDF("row_id").repartition(3), 5)
+    assert rows_of_largest_task(folded) < 1000
+    assert all(fold == row_id % 5 + 1 for row_id, fold in folded.collect())
