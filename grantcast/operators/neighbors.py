@@ -38,6 +38,7 @@ from grantcast.operators.cell_search import (
     other_leaves_within,
 )
 from grantcast.operators.cells import CellMap, cell_id, count_by_split, layout_of, meet_in_cells
+from grantcast.operators.codebook import REPEATED_VALUES, Codebook, repeated_values
 from grantcast.operators.parcels import (
     PARCELS,
     Addressed,
@@ -196,21 +197,24 @@ def _search_cells(
     with held_setting(corpus.rows.sparkSession, *SMALL_BATCHES):
         useful = _store_useful(corpus, k, scale)
         cells = CellMap.fit(useful, corpus.sizes, cell_rows)
-        residents = _send_to_cells(useful, cells, _without(useful.schema, "split", "_draw"))
-        visitors = _send_to_cells(queries.rows, cells, queries.rows.schema, scale, _PARCEL_QUERIES)
-        visitors = visitors.stored()
+        repeated = useful.mapInArrow(repeated_values, REPEATED_VALUES)
+        codebook = None if cells.is_uncut else Codebook.of(repeated)
+        send = partial(_send_to_cells, cells, codebook)
+        residents = send(useful, _without(useful.schema, "split", "_draw"))
+        visitors = send(queries.rows, queries.rows.schema, scale, _PARCEL_QUERIES).stored()
         visits = dict(visitors.packed.groupBy("address").sum("n").collect())
         search = _Search(cells, k, shrink, list(corpus.key))
-        trip = _Trip(search, residents.schema, visitors.schema)
+        trip = _Trip(search, residents.schema, visitors.schema, codebook)
         if cells.is_uncut:
             return _visit(residents, visitors, visits, trip.stay_at_home, trip.list_schema)
 
         kinds = f"{PARCELS}, kind bigint"
         at_home = checkpoint_and_release(_visit(residents, visitors, visits, trip.set_out, kinds))
-        leaving = Parcels(at_home.where(f"kind = {_PROBES}"), trip.probe_schema)
+        leaving = Parcels(at_home.where(f"kind = {_PROBES}"), trip.probe_schema, codebook)
         tallies = leaving.mapInArrow(_count_probes, "cell bigint, n bigint")
         visits = dict(tallies.groupBy("cell").sum("n").collect())
-        probes = Parcels.of(leaving, _address_probes, _without(trip.probe_schema, "_cells"))
+        arriving = _without(trip.probe_schema, "_cells")
+        probes = Parcels.of(leaving, _address_probes, arriving, codebook)
         away = checkpoint_and_release(_visit(residents, probes, visits, trip.look_around, kinds))
 
     def come_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,8 +263,9 @@ def _store_useful(corpus: Points, k: int, scale: Scale | None) -> Parcels:
 
 
 def _send_to_cells(
-    rows: FeatureRows | Parcels,
     cells: CellMap,
+    codebook: Codebook | None,
+    rows: FeatureRows | Parcels,
     schema: StructType,
     scale: Scale | None = None,
     parcel_rows: int = CELL_ROWS,
@@ -274,7 +279,7 @@ def _send_to_cells(
             for cell, members in _in_parcels(cell_id(layout, leaves), parcel_rows):
                 yield cell, part.take(members)
 
-    return Parcels.of(rows, address, schema)
+    return Parcels.of(rows, address, schema, codebook)
 
 
 def _in_parcels(addresses: np.ndarray, parcel_rows: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -375,16 +380,23 @@ class _Trip:
     number. The pairs that they find in other cells are sent back to that address.
     """
 
-    def __init__(self, search: _Search, residents: StructType, visitors: StructType):
+    def __init__(
+        self,
+        search: _Search,
+        residents: StructType,
+        visitors: StructType,
+        codebook: Codebook | None,
+    ):
         ticket = [StructField(name, IntegerType()) for name in ("_query", "_home")]
         neighbor = [*_without(residents, "features"), StructField("distance", DoubleType())]
         probe = [*ticket, visitors["features"], visitors["_radius"]]
         lists = [StructField(field.name, ArrayType(field.dataType)) for field in neighbor]
         self.list_schema = StructType([*_without(visitors, *_SEARCH_COLUMNS), *lists]).toNullable()
         self.probe_schema = StructType([*probe, StructField("_cells", ArrayType(LongType()))])
-        self.search, self.residents, self.visitors = search, Packing(residents), Packing(visitors)
+        self.search, coded = search, partial(Packing, codebook=codebook)
+        self.residents, self.visitors = coded(residents), coded(visitors)
         self.waiting = Packing(StructType([*_without(visitors, *_SEARCH_COLUMNS), ticket[0]]))
-        self.leaving, self.arriving = Packing(self.probe_schema), Packing(StructType(probe))
+        self.leaving, self.arriving = coded(self.probe_schema), coded(StructType(probe))
         self.pairs = Packing(StructType([ticket[0], *neighbor]))
         self.lists = Packing(self.list_schema)
 

@@ -6,17 +6,19 @@ only travel from one Python task to the next are therefore left packed in betwee
 
 from __future__ import annotations
 
+import struct
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from grantcast.functions.arrow import split_batch
+from grantcast.functions.arrow import from_matrix, split_batch, to_matrix
 from grantcast.functions.memory import release_memory_after_task
+from grantcast.operators.codebook import CODE_BYTES, Codebook
 from grantcast.storage import checkpoint
 
 PARCELS = "address bigint, n bigint, parcel binary"
@@ -26,13 +28,15 @@ Addressed = Iterable[tuple[int, pa.RecordBatch]]
 
 _GATHERED_BYTES = 16 << 20
 _SENT_BYTES = 1 << 20
+# The bytes of a parcel before compression, and how many features of each row it holds as codes.
+_HEADER = "<QI"
 
 
 class Packing:
-    """Inside a task: packs and unpacks rows of one schema."""
+    """Inside a task: packs and unpacks rows of one schema, their ``features`` by any codebook."""
 
-    def __init__(self, schema: StructType):
-        self.layout = to_arrow_schema(schema.toNullable())
+    def __init__(self, schema: StructType, codebook: Codebook | None = None):
+        self.layout, self.codebook = to_arrow_schema(schema.toNullable()), codebook
 
     def conform(self, rows: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
         """The columns of the schema as one batch."""
@@ -45,8 +49,8 @@ class Packing:
         pending, size, codec = [], 0, pa.Codec("zstd")
         for address, rows in addressed:
             if len(rows):
-                raw = (rows if rows.schema == self.layout else self.conform(rows)).serialize()
-                parcel = raw.size.to_bytes(8) + codec.compress(raw, asbytes=True)
+                raw, width = self._write(rows if rows.schema == self.layout else self.conform(rows))
+                parcel = struct.pack(_HEADER, len(raw), width) + codec.compress(raw, asbytes=True)
                 pending.append({"address": address, "n": len(rows), "parcel": parcel})
                 size += len(parcel)
             if size >= _SENT_BYTES:
@@ -59,13 +63,26 @@ class Packing:
         release_memory_after_task()
         codec = pa.Codec("zstd")
         for parcel in (one.as_buffer() for one in parcels["parcel"]):
-            raw = codec.decompress(parcel[8:], int.from_bytes(parcel[:8]))
-            yield pa.ipc.read_record_batch(raw, self.layout)
+            size, width = struct.unpack_from(_HEADER, parcel)
+            yield self._read(codec.decompress(parcel[struct.calcsize(_HEADER) :], size), width)
 
     def table(self, parcels: pa.Table | pa.RecordBatch) -> pa.Table:
         """All rows of some parcels."""
         return pa.Table.from_batches(self.unpack(parcels), self.layout).combine_chunks()
 
+    def _write(self, rows: pa.RecordBatch) -> tuple[pa.Buffer | bytes, int]:
+        if self.codebook and (codes := self.codebook.encode(points := to_matrix(rows["features"]))):
+            return b"".join([rows.drop_columns("features").serialize(), codes]), points.shape[1]
+        return rows.serialize(), 0
+
+    def _read(self, raw: pa.Buffer, width: int) -> pa.RecordBatch:
+        if not width:
+            return pa.ipc.read_record_batch(raw, self.layout)
+        place = self.layout.get_field_index("features")
+        rows, field = pa.ipc.read_record_batch(raw, self.layout.remove(place)), self.layout[place]
+        points = self.codebook.decode(raw[len(raw) - CODE_BYTES * width * len(rows) :], width)
+        return rows.add_column(place, field, from_matrix(points).cast(field.type))
+
 
 @dataclass(frozen=True)
 class Parcels:
@@ -73,30 +90,36 @@ class Parcels:
 
     packed: DataFrame
     schema: StructType
+    codebook: Codebook | None = None
 
     @classmethod
     def of(
-        cls, rows: DataFrame | Parcels, address: Callable[[Batches], Addressed], schema: StructType
+        cls,
+        rows: DataFrame | Parcels,
+        address: Callable[[Batches], Addressed],
+        schema: StructType,
+        codebook: Codebook | None = None,
     ) -> Parcels:
         """Pack what ``address`` makes of each partition of the rows."""
-        packing = Packing(schema)
-        return cls(rows.mapInArrow(lambda batches: packing.pack(address(batches)), PARCELS), schema)
+        packing = Packing(schema, codebook)
+        packed = rows.mapInArrow(lambda batches: packing.pack(address(batches)), PARCELS)
+        return cls(packed, schema, codebook)
 
     def stored(self) -> Parcels:
-        return Parcels(checkpoint(self.packed), self.schema)
+        return replace(self, packed=checkpoint(self.packed))
 
     @property
     def sparkSession(self) -> SparkSession:
         return self.packed.sparkSession
 
     def coalesce(self, tasks: int) -> Parcels:
-        return Parcels(self.packed.coalesce(tasks), self.schema)
+        return replace(self, packed=self.packed.coalesce(tasks))
 
     def mapInArrow(
         self, function: Callable[[Batches], Batches], schema: StructType | str
     ) -> DataFrame:
         """``DataFrame.mapInArrow`` on the rows inside, a parcel at a time."""
-        packing = Packing(self.schema)
+        packing = Packing(self.schema, self.codebook)
         return self.packed.mapInArrow(
             lambda batches: function(rows for one in batches for rows in packing.unpack(one)),
             schema,

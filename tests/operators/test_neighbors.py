@@ -10,10 +10,12 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from grantcast.conventions import UnfitDataError
 from grantcast.functions.arrow import from_matrix
+from grantcast.functions.state import small_table
 from grantcast.operators import cell_search, neighbors, smote
 from grantcast.operators.cell_search import CellSearch, split_by_variance
 from grantcast.operators.cells import CellMap
 from grantcast.operators.classes import ClassCounts
+from grantcast.operators.codebook import REPEATED_VALUES, Codebook
 from grantcast.operators.neighbors import APPROXIMATE, Points, nearest_neighbors
 from grantcast.storage import checkpoint
 from tests import brute_force
@@ -185,3 +187,30 @@ def test_balancing_shuffles_no_row_per_neighbor(spark, random):
     with shuffled_by(spark) as shuffled:
         assert len(smote.synthetic_rows(rows, {0: ClassCounts(1000, 1500)}).toArrow()) == 500
     assert 0 < shuffled["records"] < 2 * 1000
+
+
+def test_features_with_few_values_travel_in_fewer_bytes(spark, random, monkeypatch):
+    def search():
+        with shuffled_by(spark) as shuffled:
+            pairs = nearest_neighbors(asking, corpus, 1, cell_rows=200)
+            assert_array_equal(to_frame(pairs, "query").row_id, positions.ravel())
+        return shuffled["bytes"]
+
+    points = np.column_stack([random.choice(random.normal(size=100), 6300) for _ in range(9)])
+    points[0, 0] = 0.123
+    asking = feature_rows(spark, points[:300], key="query").drop("outcome")
+    asking = Points(checkpoint(asking), ["query"])
+    corpus = Points(checkpoint(feature_rows(spark, points[300:])), ["row_id"])
+    positions, _ = brute_force.nearest(points[:300], points[300:], 1)
+    with_codebook = search()
+    monkeypatch.setattr(neighbors, "Codebook", SimpleNamespace(of=lambda _: None), raising=False)
+    assert with_codebook < 0.7 * search()
+
+
+def test_a_codebook_restores_every_bit_or_declines(spark, random):
+    points = np.append([0.0, -0.0, np.nan], random.normal(size=29_997)).reshape(-1, 3)
+    listed = [(0, 0, bits) for bits in points.view(np.int64).ravel().tolist()]
+    codebook = Codebook.of(small_table(spark, listed, REPEATED_VALUES))
+    assert codebook.decode(codebook.encode(points), 3).tobytes() == points.tobytes()
+    points[-1, -1] = 0.123
+    assert codebook.encode(points) is None
