@@ -80,6 +80,7 @@ class Recipe:
         """Fit the recipe and derive the training rows of every split, ready for any classifier.
 
         Only synthetic rows are stored. All others get their features anew in each pass.
+        Components and balancing take further passes, for which the codes are packed first.
         """
         with held_setting(resamples.rows.sparkSession, *SMALL_BATCHES):
             return self._prepare(resamples)
@@ -88,9 +89,10 @@ class Recipe:
         classes = resamples.census.classes
         require_class_rows(classes)
         fitted = self.fit(resamples)
-        rows, added = fitted.bake_training(resamples), None
+        coded = resamples.packed if self.balance or fitted.components else resamples.coded()
+        rows, added = baked(fitted.training_rows(coded)), None
         if fitted.components:
-            moments = class_moments(fitted.training_rows(resamples.packed))
+            moments = class_moments(fitted.training_rows(coded))
         else:
             moments = fitted.moments_of_counts(classes)
         if self.balance:
@@ -100,7 +102,8 @@ class Recipe:
             for split, by_outcome in class_moments(added).items():
                 for outcome, part in by_outcome.items():
                     moments[split][outcome] = Moments.combine([moments[split][outcome], part])
-        return Prepared(resamples, fitted, CodedTraining(rows, moments, resamples, fitted, added))
+        training = CodedTraining(rows, moments, resamples, coded, fitted, added)
+        return Prepared(resamples, fitted, training)
 
 
 @dataclass(frozen=True)
@@ -155,7 +158,7 @@ class FittedRecipe:
 
     def bake_training(self, resamples: Resamples) -> DataFrame:
         """The ``features`` of every row, once for each split that learns from it."""
-        return baked(self.training_rows(resamples.packed))
+        return baked(self.training_rows(resamples.coded()))
 
     def training_rows(self, coded: DataFrame | Parcels) -> Unbaked:
         """``bake_training`` of the coded rows of resamples, left to the tasks that read them."""
@@ -298,17 +301,18 @@ class CodedTraining(TrainingSet):
     """
 
     resamples: Resamples
+    coded: DataFrame | Parcels
     recipe: FittedRecipe
     synthetic: DataFrame | None
 
     def only(self, splits: Sequence[int]) -> CodedTraining:
         recipe, added = self.recipe.only(*splits), self.synthetic
-        rows = recipe.bake_training(self.resamples)
+        rows = baked(recipe.training_rows(self.coded))
         if added is not None:
             added = added.where(F.col("split").isin(*splits))
             rows = append_synthetic(rows, added)
         moments = {split: self.moments[split] for split in splits}
-        return CodedTraining(rows, moments, self.resamples, recipe, added)
+        return CodedTraining(rows, moments, self.resamples, self.coded, recipe, added)
 
     def rows_for_tasks(self) -> FeatureRows:
         rows = self.recipe.training_rows(self.resamples.coded())
@@ -324,7 +328,7 @@ class CodedTraining(TrainingSet):
         solvers: Mapping[tuple[int, Hashable], Solver],
         add: Add = operator.add,
     ) -> dict:
-        recipe, coded = self.recipe, self.resamples.packed
+        recipe, coded = self.recipe, self.coded
 
         def to_block(_: int, batch: pa.RecordBatch) -> np.ndarray:
             numbers = recipe.level_numbers(*batch["features"].flatten())
@@ -357,7 +361,7 @@ class Prepared:
 
     resamples: Resamples
     recipe: FittedRecipe
-    training: TrainingSet
+    training: CodedTraining
 
     def held_out(self) -> DataFrame:
         """Each fold's own rows, never balanced, with features learned without them."""

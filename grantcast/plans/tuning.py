@@ -91,7 +91,7 @@ def _assess(prepared: Prepared, fits: FittedGrid, decimals: int | None) -> list[
     """The AUC of every fold and candidate."""
     resamples, scorer = prepared.resamples, None
     if isinstance(fits, RowwiseGrid):
-        rows, scorer = prepared.recipe.own_split_rows(resamples.packed), fits.score_points
+        rows, scorer = prepared.recipe.own_split_rows(prepared.training.coded), fits.score_points
     else:
         rows = prepared.score_held_out(fits)
     with held_setting(resamples.rows.sparkSession, *SMALL_BATCHES):
