@@ -7,8 +7,9 @@ from numpy.testing import assert_array_equal
 from grantcast.models import forest_growth, gini
 from grantcast.models.base import TrainingSet
 from grantcast.models.forest import Forest
+from grantcast.operators.binning import Bins
 from tests import brute_force
-from tests.support import feature_rows, shuffle_files, to_frame
+from tests.support import feature_rows, shuffle_files, shuffled_by, to_frame
 
 
 def noisy_problem(random, size):
@@ -138,3 +139,35 @@ def test_scoring_in_loads_keeps_only_the_last_load_on_disk(spark, random, monkey
     left = sum(size for path, size in shuffle_files(spark).items() if path not in before)
     assert left < 10 * 24 * len(queries)
     assert scores == pytest.approx(brute_force.stored_forest(to_frame(forest.nodes()), queries))
+
+
+def rows_in_splits(spark, size, splits):
+    return spark.range(0, size, 1, 2).selectExpr(
+        f"int(id % {splits}) AS split",
+        "id AS row_id",
+        "int(pmod(xxhash64(id), 3) > 0) AS outcome",
+        "array(double(pmod(hash(id), 13)), double(pmod(hash(id, 1), 11))) AS features",
+    )
+
+
+def test_a_load_does_not_carry_the_votes_of_finished_forests(spark, monkeypatch):
+    training = TrainingSet.of(rows_in_splits(spark, 9000, 3), range(3))
+    forest = Forest.fit_grid(training, [Forest(mtry, trees=2) for mtry in (1, 2)])
+    queries = rows_in_splits(spark, 60_000, 3)
+    with shuffled_by(spark) as at_once:
+        expected = to_frame(forest.score(queries), "row_id").scores
+    monkeypatch.setattr(forest_growth, "LOAD_ROWS_PER_CORE", 1)
+    with shuffled_by(spark) as in_loads:
+        scores = to_frame(forest.score(queries), "row_id").scores
+    assert_array_equal(np.stack(scores), np.stack(expected))
+    assert in_loads["bytes"] < 2 * at_once["bytes"]
+
+
+def test_a_load_unpacks_only_the_blocks_of_its_own_splits(spark):
+    rows = rows_in_splits(spark, 100, 1)
+    blocks = Bins.fit(rows).pack(rows, rows.row_id)
+    # Made up for the test: a block of another split that cannot be unpacked.
+    other = spark.sql("SELECT 1L AS split, 2L AS width, X'00' AS rows")
+    bundle = forest_growth.Bundle(0, 1, range(1), gini.Nodes.leaves([100], [1]))
+    pieces = forest_growth.send_to_anchors(blocks.union(other), [bundle])
+    assert to_frame(pieces).n.sum() == 100
